@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +56,19 @@ def _activity_features() -> list[Column]:
 
 def _with_chance(snapshots: DataFrame, features: list[Column]) -> DataFrame:
     """Fit the earlier snapshots, and give the current ones the ``chance`` of their outcome."""
-    described = snapshots.withColumns(
-        {"features": array_to_vector(F.array(*features)), "label": F.col("outcome").cast("double")}
-    )
-    training, current = described.where("step > 0"), described.where("step = 0")
+    training, current = snapshots.where("step > 0"), snapshots.where("step = 0")
     examples, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
     if positives in (0, examples):
         return current.withColumn("chance", F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=1 / examples, tol=1e-5).fit(training)
-    return model.transform(current).withColumn("chance", vector_to_array("probability")[1])
+    model = LogisticRegression(regParam=1 / examples, tol=1e-5).fit(
+        training.select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.col("outcome").cast("double").alias("label"),
+        )
+    )
+    # Scoring is a plain expression, so the result holds no reference to the model.
+    terms = [weight * feature for weight, feature in zip(model.coefficients.tolist(), features)]
+    return current.withColumn("chance", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def churn_scores(baskets: DataFrame, as_of: date, months: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +53,8 @@ def household_segments(summaries: DataFrame, count: int = 6, seed: int = 1) -> D
     points = materialize(_standardized(summaries))
     if points.isEmpty():
         return points.selectExpr("household_id", "0 AS segment", "0D AS distance")
-    model = KMeans(featuresCol="point", k=count, seed=seed, maxIter=50, tol=0.02).fit(points)
+    vectors = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.02).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     mean_point = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))])
 
