@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any
 
 from tillworks.errors import SchemaError
@@ -70,32 +72,40 @@ class FlowConfig:
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> FlowConfig:
-        """Build a configuration from nested settings, as laid out in ``examples/config.yaml``."""
+        """Build a configuration from nested settings, as laid out in ``examples/config.yaml``.
+
+        Other top-level sections are ignored, so the file can be shared with other tools.
+        """
         paths = settings["paths"]
-        options = {
-            name: settings[name]
-            for name in ("files", "stop_on_failed_checks", "promo_discount_threshold")
-            if name in settings
-        }
-        sections = {
-            "csv": CsvOptions,
-            "quality": QualityPolicy,
-            "database": Database,
-            "retry": RetryPolicy,
-        }
-        options |= {name: kind(**settings[name]) for name, kind in sections.items() if name in settings}
+        plain = ("files", "stop_on_failed_checks", "promo_discount_threshold")
+        sections = {"csv": CsvOptions, "quality": QualityPolicy, "retry": RetryPolicy}
+        options = {name: settings[name] for name in plain if name in settings}
+        for name, section in sections.items():
+            if name in settings:
+                options[name] = section(**settings[name])
         if "schemas" in settings:
             options["schemas"] = {
                 name: DatasetSchema(name, **schema) for name, schema in settings["schemas"].items()
             }
-        return cls(paths["raw_data"], paths["warehouse"], paths.get("processed_data"), **options)
+        if "database" in settings:
+            options["database"] = _database(**settings["database"])
+        warehouse = paths["warehouse_db"] if "warehouse_db" in paths else paths["warehouse"]
+        return cls(paths["raw_data"], warehouse, paths.get("processed_data"), **options)
 
     @classmethod
     def from_file(cls, path: str | os.PathLike) -> FlowConfig:
-        """Read a configuration from a YAML or JSON file. Needs PyYAML."""
+        """Read a configuration from a ``.json`` file, or from a YAML file if PyYAML is there."""
+        text = Path(path).read_text(encoding="utf-8")
+        if Path(path).suffix == ".json":
+            return cls.from_mapping(json.loads(text))
         try:
             import yaml
         except ImportError as error:
-            raise ImportError("reading a configuration file needs PyYAML") from error
-        with open(path, encoding="utf-8") as file:
-            return cls.from_mapping(yaml.safe_load(file))
+            raise ImportError("reading a YAML configuration needs PyYAML") from error
+        return cls.from_mapping(yaml.safe_load(text))
+
+
+def _database(url: str, properties: Mapping[str, Any] | None = None, **options: Any) -> Database:
+    """Fill in ``${NAME}`` from the environment, so that no password need be in the file."""
+    given = {name: os.path.expandvars(str(value)) for name, value in (properties or {}).items()}
+    return Database(os.path.expandvars(url), given, **options)

@@ -5,6 +5,10 @@ class RefusedInput(Exception):
     """The input itself is at fault, so trying again cannot help."""
 
 
+class MissingInput(RefusedInput, FileNotFoundError):
+    """There is no file where a dataset should be."""
+
+
 class SchemaError(RefusedInput):
     """The input has the wrong shape: no schema, a missing column or a value of the wrong type."""
 

@@ -8,10 +8,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.config import FlowConfig
+from tillworks.functions.aggregates import total
 from tillworks.operators import baskets, cleaning
 from tillworks.operators.casting import typed
+from tillworks.operators.frames import union_all
 from tillworks.plans.runs import Run, RunReport
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
 from tillworks.warehouse.tables import Version, Warehouse
@@ -70,3 +73,18 @@ def run_basket_flow(
     run.stage("extract", lambda: inputs.update(extract(spark, config)))
     staged = run.stage("transform", lambda: transform(inputs or extract(spark, config), warehouse))
     return run.finish(run.stage("load", lambda: load(staged, warehouse)))
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Measure the three stored tables. After a whole run they agree on households and spend."""
+    return union_all(
+        warehouse.table(name)
+        .read()
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("household_id").alias("household_count"),
+            total("sales_amount" if name == LINES else "total_spend").alias("spend"),
+        )
+        for name in TABLES
+    )

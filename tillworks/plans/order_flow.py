@@ -6,11 +6,15 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.config import FlowConfig
 from tillworks.errors import RefusedInput, SchemaError
+from tillworks.functions.aggregates import total
+from tillworks.functions.dates import week_start
 from tillworks.operators import orders
+from tillworks.operators.frames import no_rows, union_all
 from tillworks.plans.runs import Run, RunReport
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
 from tillworks.warehouse.checks import Upserted, enforce_schema
@@ -21,13 +25,19 @@ log = logging.getLogger(__name__)
 
 
 class Target(NamedTuple):
-    """The declaration of a warehouse table."""
+    """The declaration of a warehouse table; ``amount`` is the column of its control total."""
 
     name: str
     columns: str
     key: list[str]
+    amount: str | None = None
     by_month: str | None = None
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns."""
+        return StructType.fromDDL(self.columns)
+
     def table_in(self, warehouse: Warehouse) -> Table:
         """Address the table in a Parquet warehouse."""
         return warehouse.table(self.name, self.by_month)
@@ -39,6 +49,7 @@ FACTS = Target(
     quantity bigint, unit_price double, discount double NOT NULL, transaction_date date NOT NULL,
     line_total double""",
     orders.LINE_KEY,
+    amount="line_total",
     by_month="transaction_date",
 )
 PRODUCTS = Target(
@@ -53,6 +64,7 @@ WEEKLY = Target(
     order_count bigint NOT NULL, item_count bigint NOT NULL, avg_basket_size double NOT NULL,
     category_count bigint NOT NULL""",
     orders.WEEK_KEY,
+    amount="total_spend",
     by_month="week_start",
 )
 PROMO_LIFT = Target(
@@ -60,6 +72,7 @@ PROMO_LIFT = Target(
     """product_id string NOT NULL, promo_lines bigint NOT NULL, base_lines bigint NOT NULL,
     promo_avg_units double, base_avg_units double, unit_lift double, incremental_sales double""",
     ["product_id"],
+    amount="incremental_sales",
 )
 TARGETS = (FACTS, PRODUCTS, WEEKLY, PROMO_LIFT)
 
@@ -126,21 +139,17 @@ class OrderFlow:
 
     def load(self) -> dict[str, Upserted]:
         """Upsert the four tables, once all fit their schemas. Repeating this changes nothing."""
-        batches = [
-            (target, enforce_schema(self._kept(target.name), StructType.fromDDL(target.columns)))
-            for target in TARGETS
-        ]
-        return {target.name: self.load_table(target, rows) for target, rows in batches}
+        batches = [enforce_schema(self._kept(target.name), target.schema) for target in TARGETS]
+        return {target.name: self.load_table(target, rows) for target, rows in zip(TARGETS, batches)}
 
     def load_table(self, target: Target, rows: DataFrame) -> Upserted:
         """Create one target table if it is missing, and upsert ``rows`` by its key."""
-        schema = StructType.fromDDL(target.columns)
         if self.config.database is None:
             table = target.table_in(Warehouse(self.spark, self.config.warehouse))
-            table.create(schema)
+            table.create(target.schema)
         else:
             table = RelationalTable(self.spark, self.config.database, target.name)
-            table.create(schema, target.key)
+            table.create(target.schema, target.key)
         return table.upsert(rows, target.key)
 
     def _keep(self, name: str, rows: DataFrame) -> None:
@@ -153,3 +162,45 @@ class OrderFlow:
 def run_order_flow(spark: SparkSession, config: FlowConfig, run_id: str | None = None) -> RunReport:
     """Run the whole flow, or resume the run ``run_id``."""
     return OrderFlow(spark, config, run_id).run()
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Count each target table's stored rows and sum its ``amount``; a missing table is empty."""
+
+    def totals(target: Target) -> DataFrame:
+        table = target.table_in(warehouse)
+        stored = table.read() if table.exists() else no_rows(warehouse.spark, target.schema)
+        amount = total(target.amount) if target.amount else F.lit(None).cast("double")
+        return stored.agg(
+            F.lit(target.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            amount.alias("amount"),
+        )
+
+    return union_all(map(totals, TARGETS))
+
+
+def reconcile_weeks(warehouse: Warehouse) -> DataFrame:
+    """Check the four stored tables against each other, week by week.
+
+    After a whole run ``fact_spend`` equals ``weekly_spend``. ``listed_lines`` and ``lift_lines``
+    count the fact lines whose product is in the dimension and in the lift table.
+    """
+    facts, products, weekly, lift = (target.table_in(warehouse).read() for target in TARGETS)
+    summed = weekly.groupBy("week_start").agg(
+        F.count("*").alias("weekly_rows"), total("total_spend").alias("weekly_spend")
+    )
+    return (
+        facts.groupBy(week_start("transaction_date").alias("week_start"), "product_id")
+        .agg(F.count("*").alias("lines"), F.sum("line_total").alias("spend"))
+        .join(products.select("product_id", F.lit(1).alias("listed")), "product_id", "left")
+        .join(lift.select("product_id", F.lit(1).alias("lifted")), "product_id", "left")
+        .groupBy("week_start")
+        .agg(
+            F.sum("lines").alias("fact_lines"),
+            total("spend").alias("fact_spend"),
+            total(F.expr("lines * listed")).alias("listed_lines"),
+            total(F.expr("lines * lifted")).alias("lift_lines"),
+        )
+        .join(summed, "week_start", "left")
+    )

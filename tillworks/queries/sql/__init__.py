@@ -39,6 +39,11 @@ def standalone(text: str) -> str:
     return Template(f"WITH {statement}\nSELECT * FROM result").substitute(_SHORTHANDS)
 
 
+def has_definition(name: str) -> bool:
+    """Tell whether SQL states what the query ``name`` returns."""
+    return resources.files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def definition(name: str) -> str:
     """Return the SQL of the query ``name`` as one statement."""
     return standalone(_text(name))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillworks.errors import SchemaError
+from tillworks.errors import MissingInput, SchemaError
 from tillworks.operators.casting import convert, require_columns
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.quality import judge, measure, raise_unless_ok
@@ -49,20 +49,22 @@ def read_csv(
     surplus fields or lacks its order number. Short records are padded with nulls.
 
     Raises:
-        FileNotFoundError: Nothing is at ``path``.
+        MissingInput: Nothing is at ``path``.
         SchemaError: The header lacks a required column.
     """
     try:
         lines = spark.read.text(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"no {schema.name} file at {path}") from error
+            raise MissingInput(f"no {schema.name} file at {path}") from error
         raise
     multi_line = options.quoted_line_breaks
     reader = spark.read.options(
         header=True,
         escape='"',
         enforceSchema=False,
+        # A parser that skips unused columns does not notice surplus fields.
+        columnPruning=False,
         multiLine=_has_quoted_line_breaks(lines) if multi_line is None else multi_line,
         columnNameOfCorruptRecord=_IRREGULAR_RECORD,
     )

@@ -52,19 +52,17 @@ def upload_headers(uploads: DataFrame) -> DataFrame:
 
 def _chunks(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Cut files into runs of records. One shuffle then drops repeats and spreads large files."""
-    records = F.regexp_extract_all("csv_text", F.lit(_RECORD))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_CHUNK))
+    last_chunk = F.floor(F.greatest(F.size("records") - 2, F.lit(0)) / RECORDS_PER_CHUNK)
+    chunks = F.transform(
+        F.sequence(F.lit(0), last_chunk.cast("int")),
+        lambda number: F.slice("records", 2 + number * RECORDS_PER_CHUNK, RECORDS_PER_CHUNK),
+    )
     return (
         uploads.where(F.isnotnull("csv_text"))
-        .select("file_id", *keep, records.alias("records"))
-        .withColumn("first_record_no", F.explode(starts))
-        .withColumns(
-            {
-                "header": split_fields(F.get("records", 0)),
-                "records": F.slice("records", F.col("first_record_no") + 1, RECORDS_PER_CHUNK),
-            }
-        )
-        .dropDuplicates(["file_id", "first_record_no"])
+        .withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD)))
+        .withColumn("header", split_fields(F.get("records", 0)))
+        .select("file_id", *keep, "header", F.posexplode(chunks).alias("chunk_no", "records"))
+        .dropDuplicates(["file_id", "chunk_no"])
     )
 
 
@@ -79,6 +77,7 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]
         F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
         for name in columns
     ]
+    record_no = F.col("chunk_no").cast("bigint") * RECORDS_PER_CHUNK + F.col("offset") + 1
     return (
         _chunks(uploads, keep)
         .select("*", F.posexplode("records").alias("offset", "record"))
@@ -86,7 +85,7 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]
         .select(
             "file_id",
             *keep,
-            (F.col("first_record_no") + F.col("offset")).cast("bigint").alias("record_no"),
+            record_no.alias("record_no"),
             *by_name,
             (F.size("fields") > F.size("header")).alias("surplus"),
         )

@@ -20,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """List the names directly inside a folder, in order; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file written by ``write_json``."""
     filesystem, location = _locate(spark, path)

@@ -6,25 +6,26 @@ boundaries nor restarts change a table's final contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillworks.operators.frames import no_rows
 from tillworks.operators.quality import judge, measure
 from tillworks.plans import incremental
 from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.ledger import till_ledger
 from tillworks.schemas import DEFAULT_POLICY, TRANSACTIONS, QualityPolicy
 from tillworks.sources.uploads import scan_transactions
-from tillworks.streaming.arrivals import Progress, for_each_batch
+from tillworks.streaming.arrivals import UPLOAD_ROWS, Progress, for_each_batch
 from tillworks.warehouse.tables import Warehouse
 
 DELIVERED_ROWS = "delivered_rows"
 DELIVERY_VERDICTS = "delivery_verdicts"
 
 
-def landed_records(uploads: DataFrame) -> DataFrame:
-    """Return the rows of the landing table: raw records with their file and position."""
+def _landed_records(uploads: DataFrame) -> DataFrame:
     return scan_transactions(uploads, keep=["file_name"])
 
 
@@ -34,7 +35,22 @@ def land_uploads(uploads: DataFrame, folder: str, progress: Progress) -> Streami
     The stream's state remembers the files it has seen, so a repeated notice adds nothing, even
     after a restart.
     """
-    return progress.writer(landed_records(uploads)).format("parquet").start(folder)
+    return progress.writer(_landed_records(uploads)).format("parquet").start(folder)
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the landing table: raw records with their file and position. It may be empty."""
+    uploads = no_rows(spark, StructType.fromDDL(UPLOAD_ROWS))
+    return spark.read.schema(_landed_records(uploads).schema).parquet(folder)
+
+
+def landed_files(records: DataFrame) -> DataFrame:
+    """Sum up each landed file. One that landed whole and once ends at its ``record_count``."""
+    return records.groupBy("file_id", "file_name").agg(
+        F.count("*").alias("record_count"),
+        F.max("record_no").alias("last_record_no"),
+        F.count_distinct("transaction_id").alias("id_count"),
+    )
 
 
 def keep_lines_current(

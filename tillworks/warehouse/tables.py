@@ -24,10 +24,12 @@ from tillworks import storage
 from tillworks.errors import LoadError, MissingTable, SchemaError
 from tillworks.functions.dates import month_start
 from tillworks.functions.text import quoted
+from tillworks.operators.frames import no_rows
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
 
 log = logging.getLogger(__name__)
 
+_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _MONTH = "stored_month"
 _UNDATED = "undated"
 
@@ -61,7 +63,7 @@ class TableInfo(NamedTuple):
 
 def check_name(name: str) -> str:
     """Return ``name`` if it is safe in a path and in SQL."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not _NAME.fullmatch(name):
         raise ValueError(f"not a valid table name: {name!r}")
     return name
 
@@ -76,6 +78,10 @@ def _month(day: str | None) -> Column:
     return undated if day is None else F.coalesce(month_start(day).cast("string"), undated)
 
 
+def _schema(version: Version) -> StructType:
+    return StructType.fromJson(version["schema"])
+
+
 def _row_count(version: Version) -> int:
     return sum(part["rows"] for part in version["parts"])
 
@@ -95,6 +101,16 @@ class Warehouse:
         """
         return Table(self.spark, self.root, name, by_month)
 
+    def table_names(self) -> list[str]:
+        """List the tables that have been published."""
+        names = filter(_NAME.fullmatch, storage.names_in(self.spark, self.root))
+        return [name for name in names if self.table(name).exists()]
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` query every table by name, as the table is now."""
+        for name in self.table_names():
+            self.table(name).read().createOrReplaceTempView(name)
+
 
 class Table:
     """One table of a warehouse.
@@ -211,12 +227,12 @@ class Table:
 
     def _stage_change(self, kept: list[Part], rows: DataFrame, load_id: str | None) -> Version:
         base = self._current()
-        empty = self._next_version(StructType.fromJson(base["schema"]), base["by_month"], load_id)
+        empty = self._next_version(_schema(base), base["by_month"], load_id)
         written = self._write(self._in_table_shape(rows, base), empty)
         return written | {"parts": kept + written["parts"]}
 
     def _in_table_shape(self, rows: DataFrame, version: Version) -> DataFrame:
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromJson(version["schema"])}
+        declared = {field.name: field.dataType.simpleString() for field in _schema(version)}
         if dict(rows.dtypes) != declared:
             raise SchemaError(f"{self.name} has columns {declared}, not {dict(rows.dtypes)}")
         return rows.select(*map(quoted, declared))
@@ -245,11 +261,9 @@ class Table:
         return written
 
     def _scan(self, version: Version, parts: list[Part]) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
+        schema = _schema(version)
         if not parts:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            ).limit(0)
+            return no_rows(self.spark, schema)
         paths = [f"{self.path}/{part['folder']}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
