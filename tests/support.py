@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillworks.queries.sql import definition
 from tillworks.schemas import CATALOG, HOUSEHOLDS, ORDER_LINES, PRODUCTS, TRANSACTIONS
@@ -38,6 +44,74 @@ def feed_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
+def feed(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Build a feed as a DataFrame."""
+    return spark.createDataFrame(feed_table(name, rows))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Build a DataFrame from tuples, by way of Arrow, which spares it the Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def till_row(
+    row_no: int,
+    transaction_id: str | None,
+    household_id: str | None = "H1",
+    day: str | None = "2025-01-04",
+    amount: str = "1.00",
+    product_id: str = "P1",
+    store_id: str | None = "S1",
+) -> tuple:
+    """Return a row of ``raw_transactions`` for one unit."""
+    return row_no, transaction_id, household_id, product_id, store_id, day, "1", amount, None, DAY
+
+
+def order_row(
+    row_no: int,
+    order_id: str,
+    time: str,
+    household_id: str = "H1",
+    quantity: str = "1",
+    discount: str = "0",
+    delivered_on: date = DAY,
+) -> tuple:
+    """Return a row of ``raw_order_lines`` or ``order_corrections`` for product P1 at 2.00."""
+    return row_no, order_id, household_id, "P1", quantity, "2.00", discount, time, delivered_on
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def started_together(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    On small feeds Spark spends its time planning, on one core, so threads save most of the wait.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in users)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def write_feeds(folder: Path, feeds: Mapping[str, Iterable[Sequence]]) -> str:
     """Write all feeds to ``folder``; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -54,7 +128,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def defined_frame(folder: str, name: str):
+def defined_rows(folder: str, name: str) -> list[tuple]:
+    """Return the result of a SQL definition as tuples."""
+    with connect(folder) as connection:
+        return connection.sql(definition(name)).fetchall()
+
+
+def defined_frame(folder: str, name: str) -> pd.DataFrame:
     """Return the result of a SQL definition as a pandas DataFrame."""
     with connect(folder) as connection:
         return connection.sql(definition(name)).df()
