@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +27,45 @@ def _lookup(values: Mapping[date, float], day: Column) -> Column:
     return F.try_element_at(table.cast("map<date,double>"), day)
 
 
+def weekly_activity(weeks: DataFrame) -> dict[date, float]:
+    """Measure each trading week of ``product_weeks`` against the average week.
+
+    Only products that are not promoted in a week count, against what they usually sell. Total
+    units would pass a part of the promotions' effect off as season.
+    """
+    product, promoted = Window.partitionBy("product_id"), F.col("promoted")
+    ordinary_units = F.when(~promoted, F.col("units"))
+    sold = weeks.where("units > 0")
+    all_weeks = overall(sold, F.count_distinct("week_start"))
+    usual = F.try_divide(
+        F.sum(ordinary_units).over(product), all_weeks - F.count_if(promoted).over(product)
+    )
+    calendar = (
+        sold.withColumns({"usual": usual, "weeks_sold": F.count("*").over(product)})
+        .groupBy("week_start")
+        .agg(
+            total(ordinary_units).alias("ordinary_units"),
+            total(F.when(promoted, F.col("usual"))).alias("usual_of_promoted"),
+            total(F.expr("usual / weeks_sold")).alias("part_of_usual"),
+        )
+        .collect()
+    )
+    usual_of_all = sum(week.part_of_usual for week in calendar)
+    return {
+        week.week_start: week.ordinary_units / (usual_of_all - week.usual_of_promoted)
+        if week.ordinary_units
+        else 1.0
+        for week in calendar
+    }
+
+
 def fit_demand(weeks: DataFrame, activity: Mapping[date, float]) -> DataFrame:
     """Estimate each product's ordinary week and its category's response to a discount.
 
-    ``weeks`` are ``product_weeks`` with their shelf, and ``activity`` is each week's trade
-    relative to the average. Returns ``weekly_units``, ``price``, ``response`` and ``dip``: a depth
-    d raises a week's units by response * d, and lowers the next week's by dip * d. The fit is by
-    least squares on units, so it rests on the steady sellers, whose promotions are seen reliably.
+    ``weeks`` are ``product_weeks`` with their shelf, and ``activity`` is ``weekly_activity``.
+    Returns ``weekly_units``, ``price``, ``response`` and ``dip``: a depth d raises a week's units
+    by response * d, and lowers the next week's by dip * d. The fit is by least squares on units,
+    so it rests on the steady sellers, whose promotions are seen reliably.
     """
     product = Window.partitionBy("product_id")
     in_time = product.orderBy("week_start")
@@ -42,6 +73,7 @@ def fit_demand(weeks: DataFrame, activity: Mapping[date, float]) -> DataFrame:
     ordinary_units = F.sum(F.when(~promoted, F.col("units"))).over(product)
     promoted_activity = F.sum(F.when(promoted, F.col("activity")).otherwise(0)).over(product)
     sells_next = F.lead("week_start").over(in_time) == next_week
+    promoted_next = (sells_next & F.lead(promoted).over(in_time)).eqNullSafe(True)
     described = materialize(
         weeks.withColumn("activity", _lookup(activity, F.col("week_start")))
         .withColumns(
@@ -51,9 +83,7 @@ def fit_demand(weeks: DataFrame, activity: Mapping[date, float]) -> DataFrame:
                 ),
                 "depth": F.when(promoted, F.try_divide(F.least("discount", "gross"), "gross")),
                 "next_units": F.when(sells_next, F.lead("units").over(in_time)).otherwise(0),
-                "next_activity": F.when(sells_next & F.lead(promoted).over(in_time), None).otherwise(
-                    _lookup(activity, next_week)
-                ),
+                "next_activity": F.when(~promoted_next, _lookup(activity, next_week)),
             }
         )
         .where("weekly_units > 0")
@@ -161,9 +191,7 @@ def promo_plan(enriched: DataFrame, horizon: int = 4, budget_share: float = 0.01
     is expected to be as busy as the same week a year earlier, or average if that is not known.
     """
     weeks = materialize(product_weeks(enriched.dropna(subset=[*SHELF, "line_total"]), keep=SHELF))
-    traded = dict(weeks.where("units > 0").groupBy("week_start").agg(F.sum("units")).collect())
-    typical = fmean(traded.values()) if traded else 1.0
-    activity = {week: units / typical for week, units in traded.items()}
+    activity = weekly_activity(weeks)
 
     # The first week on record is usually incomplete, so it says nothing about its season.
     complete = {week: level for week, level in activity.items() if week != min(activity)}
