@@ -13,16 +13,19 @@ from tests.support import write_feeds
 from tillworks.session import build_session
 from tillworks.warehouse.tables import Warehouse
 
+# Tests are short, so the JVM's optimising compiler costs more than it gains.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tillworks-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # Tests are short, so the JVM's optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

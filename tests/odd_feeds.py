@@ -15,13 +15,13 @@ from datetime import date, datetime, timedelta
 from tillworks.schemas import BASKET_SCHEMAS
 
 MISSING = (None, "", "NA", "null", "#N/A N/A", "-1.#IND")
-NEARLY_MISSING = (" ", " NA ", "na", " ")
-PADDING = (" ", "\t", "\x1f", " ", " ", "　")
+NEARLY_MISSING = (" ", " NA ", "na", "\u00a0")
+PADDING = (" ", "\t", "\x1f", "\u00a0", "\u2003", "\u3000")
 BAD_NUMBERS = ("2.0", "two", "3,49", "$2.99", "1.5d", "0x10", "1e999", "Infinity", "\t2", "٢")
 BAD_DATES = ("2024-02-30", "13/13/2024", "2024-03-09 25:00", "2024-03-09T", "Sept 3, 2024", "0")
 DATE_SPELLINGS = ("%Y-%m-%d", "%Y/%m/%d", "%Y%m%d", "%m/%d/%Y", "%m/%d/%y", "%b %d, %Y", "%d %B %Y")
 TIME_SPELLINGS = (" %H:%M:%S", " %H:%M", "T%H:%M:%S-05:00", "T%H:%M:%S.750Z", "")
-# Ordered by code point these differ from UTF-16 order, from dictionary order and from their numbers.
+# By code point these sort differently than in UTF-16, in a dictionary or by their numbers.
 STORES = ("S1", "S2", "S10", "s3", "SＡ", "S\U0001f3ea")
 LABELS = ("Dairy", "dairy", "Süßwaren", "Café, Tea", "Žito")
 ZIPS = ("01234", "01234-0007", "45202", "4520")
@@ -57,7 +57,7 @@ class _Dirt(random.Random):
         return self.choice((usual, usual, usual, usual, ".99", "249e-2", "1.1900", "0", "-2.50"))
 
     def moment(self) -> datetime:
-        """Pick a time; many are close together, in the night on which American clocks go forward."""
+        """Pick a time; many are close together, in a night when the clocks go forward."""
         if self.random() < 0.25:
             return datetime(2024, 3, 9, 23) + timedelta(minutes=15 * self.randrange(24))
         start = datetime.combine(FIRST_DAY, datetime.min.time())
@@ -138,12 +138,13 @@ def _csv_text(dirt: _Dirt, header: Sequence[str], records: Sequence[Sequence]) -
     writer = csv.writer(text, lineterminator=dirt.choice(("\n", "\r\n", "\n\n")), quoting=quoting)
     writer.writerows([header, *records])
     body = text.getvalue()
-    return dirt.choice(("", "", "﻿")) + dirt.choice((body, body.rstrip("\r\n")))
+    return dirt.choice(("", "", "\ufeff")) + dirt.choice((body, body.rstrip("\r\n")))
 
 
 def _upload(dirt: _Dirt, number: int) -> tuple:
     schema = BASKET_SCHEMAS[dirt.choice((0, 0, 0, 1, 2))]
-    header = [*schema.required_columns, *dirt.sample(("till_note", "a|b", " x"), dirt.randint(0, 2))]
+    extras = dirt.sample(("till_note", "a|b", " x"), dirt.randint(0, 2))
+    header = [*schema.required_columns, *extras]
     dirt.shuffle(header)
     rate = dirt.choice((0, 0, 0, 0.01, 0.1))
 
@@ -165,7 +166,7 @@ def _upload(dirt: _Dirt, number: int) -> tuple:
     if flaw == "misspelt":
         header[:2] = header[0].upper(), header[1] + " "
     dataset = "Transactions" if flaw == "dataset" else schema.name
-    text = dirt.choice((_csv_text(dirt, header, records),) * 12 + (None, "", "﻿\r\n"))
+    text = dirt.choice((_csv_text(dirt, header, records),) * 12 + (None, "", "\ufeff\r\n"))
     return dataset, f"upload_{number // 2}.csv", text, FIRST_DAY + timedelta(days=number)
 
 

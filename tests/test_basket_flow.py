@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
+import time
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests import worked_examples as example
-from tests.support import assert_rows, feed, frame
+from tests.support import assert_rows, feed, frame, till_row
 from tillworks.errors import QualityError, SchemaError
 from tillworks.operators import baskets, cleaning
 from tillworks.plans import basket_flow
@@ -96,7 +97,8 @@ def test_money_can_be_declared_as_decimal(spark, config, warehouse):
 def test_a_column_of_the_lines_wins_over_the_products(spark):
     lines = frame(
         spark,
-        "household_id string, product_id string, transaction_date date, quantity int, unit_price double",
+        "household_id string, product_id string, transaction_date date, quantity int,"
+        " unit_price double",
         [("H1", "P1", example.SAT, 2, 1.5)],
     )
     products = feed(spark, "raw_products", [(1, "P1", "Milk", "dairy", "milk", "acme", "4")])
@@ -104,6 +106,19 @@ def test_a_column_of_the_lines_wins_over_the_products(spark):
     assert (enriched.unit_price, enriched.unit_price_product, enriched.line_total) == (1.5, 4, 3)
 
 
+def test_lines_without_a_department_are_reported_once_they_are_computed(spark, caplog):
+    rows = [till_row(number, f"T{number}", product_id=f"P{number}") for number in range(3)]
+    products = feed(spark, "raw_products", [(1, "P1", "Milk", "dairy", "milk", "acme", "4")])
+    lines = cleaning.clean_transactions(feed(spark, "raw_transactions", rows))
+    enriched = baskets.enrich_transactions(lines, cleaning.clean_products(products))
+    assert baskets.with_unmatched_warning(enriched).count() == 3
+
+    deadline = time.monotonic() + 30
+    while not caplog.text and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert "2 till lines have no department" in caplog.text
+
+
 def test_products_need_not_have_every_label(spark):
     products = frame(
         spark,

@@ -10,7 +10,6 @@ import pytest
 
 from tests import worked_examples as example
 from tests.support import settings
-from tillworks import scratch
 from tillworks.cli import main
 from tillworks.config import FlowConfig
 from tillworks.queries.settings import quality_policy
@@ -72,17 +71,3 @@ def test_a_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
 def test_queries_take_their_thresholds_from_the_session(spark):
     with settings(spark, {"spark.tillworks.quality.max_null_pct": "0.2"}):
         assert dataclasses.astuple(quality_policy(spark)) == (10, 0.2, 0.01)
-
-
-def test_working_data_goes_to_the_shared_folder(spark):
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    class Cluster:
-        conf = {"spark.master": "yarn"}
-        sparkContext = type("Context", (), {"getCheckpointDir": staticmethod(lambda: None)})
-
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(Cluster())

@@ -64,7 +64,8 @@ def test_pair_counts_do_not_depend_on_how_the_work_is_cut_up(spark, monkeypatch)
 
 
 def links(spark, edges: list[tuple[str, str, int]]):
-    return graphs.both_ways(frame(spark, "a string, b string, weight bigint", edges), "a", "b", "weight")
+    one_way = frame(spark, "a string, b string, weight bigint", edges)
+    return graphs.both_ways(one_way, "a", "b", "weight")
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -84,7 +85,8 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     weights = np.zeros((62, 62))
     for a, b, weight in edges:
         weights[a, b] = weights[b, a] = weight
-    exact = np.linalg.solve(np.eye(62) - 0.85 * weights / weights.sum(axis=0), np.full(62, 0.15 / 62))
+    shares = weights / weights.sum(axis=0)
+    exact = np.linalg.solve(np.eye(62) - 0.85 * shares, np.full(62, 0.15 / 62))
 
     ranks = graphs.page_rank(links(spark, [(str(a), str(b), weight) for a, b, weight in edges]))
     found = sorted((int(node), degree, score) for node, degree, score in ranks.collect())

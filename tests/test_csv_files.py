@@ -35,7 +35,7 @@ def first(count: int, value: str) -> dict[int, str]:
 
 
 def test_columns_bind_by_name_and_text_is_kept_as_sent(spark, tmp_path):
-    text = '﻿units,a.b,id,store\r\n 2 ,"say ""hi"", \\",007,"two\nlines"\r\n\r\n3,NA,#8\r\n'
+    text = '\ufeffunits,a.b,id,store\r\n 2 ,"say ""hi"", \\",007,"two\nlines"\r\n\r\n3,NA,#8\r\n'
     records = read_csv(spark, write(tmp_path / "stock.csv", text), SCHEMA)
     assert_rows(
         typed(records, SCHEMA).drop("row_no"),

@@ -16,7 +16,9 @@ from tillworks.functions import aggregates, dates, numbers, text
 in_few_batches = settings(max_examples=4, deadline=None, database=None, derandomize=True)
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Sequence, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Sequence, kind: str = "string"
+) -> list:
     rows = frame(spark, f"value {kind}", [(value,) for value in values])
     return [result for (result,) in rows.select(expression).collect()]
 
@@ -36,7 +38,7 @@ def test_every_date_spelling_gives_the_written_day(spark):
         "Mar 9, 2024",
         "MARCH 09, 2024",
         "9 mar 2024",
-        "　 2024-03-09\x1f",
+        "\u3000 2024-03-09\x1f",
         "2024-03-09 0:00",
         "3/9/2024 23:59:59.999999999",
         "2024-03-09T23:30:00-11:00",
@@ -123,7 +125,7 @@ def test_null_words_must_match_exactly(spark):
 
 
 @in_few_batches
-@given(st.lists(st.text(text.WHITE_SPACE + "a~!é\x00​\U0001f9fe", max_size=5), min_size=200))
+@given(st.lists(st.text(text.WHITE_SPACE + "a~!é\x00\u200b\U0001f9fe", max_size=5), min_size=200))
 def test_strip_agrees_with_python(spark, values):
     assert evaluate(spark, text.strip("value"), values) == [value.strip() for value in values]
 

@@ -43,10 +43,10 @@ def test_a_backfill_rewrites_only_the_months_that_change(spark, warehouse, produ
         delivery = feed(spark, "raw_transactions", rows)
         return sorted(incremental.backfill_months(warehouse, delivery, products, load_id))
 
-    backfill("first", *[till_row(10 + month, f"T{month}", day=f"2024-{month}-5") for month in (1, 2)])
+    backfill("first", till_row(11, "T1", day="2024-1-5"), till_row(12, "T2", day="2024-2-5"))
     january = warehouse.table(LINES).read([date(2024, 1, 1)]).inputFiles()
-    rewritten = backfill("late", till_row(50, "T1", day="2024-1-9"), till_row(0, "T2", day="2023-7-1"))
-    assert rewritten == [date(2023, 7, 1), date(2024, 2, 1)]
+    late = [till_row(50, "T1", day="2024-1-9"), till_row(0, "T2", day="2023-7-1")]
+    assert backfill("late", *late) == [date(2023, 7, 1), date(2024, 2, 1)]
     assert warehouse.table(LINES).read([date(2024, 1, 1)]).inputFiles() == january
     assert_rows(warehouse.table(LINES).read().select("row_no"), [(0,), (11,)])
 

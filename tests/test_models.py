@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, against brute force, or on effects planted in made-up rows."""
+"""Models face held-out data, brute force, or effects planted in made-up rows."""
 
 from __future__ import annotations
 
@@ -12,8 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, defined_frame, frame
-from tillworks.models import forecast, lookalikes, promo_planning, propensity, recommendations
-from tillworks.models import segments, uplift
+from tillworks.models import (
+    forecast,
+    lookalikes,
+    promo_planning,
+    propensity,
+    recommendations,
+    segments,
+    uplift,
+)
 from tillworks.queries import baskets, models, orders
 from tillworks.scratch import materialize
 
@@ -26,7 +33,8 @@ FACTS = """
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_churn_is_predicted_on_held_out_months(spark, year):
@@ -63,7 +71,8 @@ def test_offers_beat_the_best_sellers_on_held_out_months(spark, year):
         assert own.product_id.is_unique and own.score.is_monotonic_decreasing
 
     best_sellers = early.groupby("product_id").size().nlargest(10).index
-    plain_hits = (late.product_id.isin(best_sellers) & late.household_id.isin(early.household_id)).sum()
+    known = late.household_id.isin(early.household_id)
+    plain_hits = (known & late.product_id.isin(best_sellers)).sum()
     assert len(offers.merge(late)) >= 1.1 * plain_hits
 
 
@@ -119,7 +128,8 @@ def test_segments_cope_with_a_crowd_of_equal_households(spark, distinct_points):
     trips = [1] * 200 + list(range(2, distinct_points + 1))
     summaries = frame(
         spark,
-        "household_id string, total_trips int, avg_basket_size int, avg_basket_spend int, last_visit date",
+        "household_id string, total_trips int, avg_basket_size int, avg_basket_spend int,"
+        " last_visit date",
         [(f"H{number}", count, 2, 0, MONDAY) for number, count in enumerate(trips)],
     )
     found = segments.household_segments(summaries).toPandas()
@@ -162,9 +172,10 @@ def shoppers_with_known_uplift(effect: float, dip: float) -> tuple[list[tuple],
     for household, week in itertools.product(range(240), range(50)):
         product, size = household % 12, 1 + household % 7
         usual = size * (1.5 if week % 10 > 6 else 1.0) * chance.uniform(8, 12)
-        extra = usual * (effect * ((product, week) in promoted) - dip * ((product, week - 1) in promoted))
+        now, week_before = (product, week) in promoted, (product, week - 1) in promoted
+        extra = usual * (effect * now - dip * week_before)
         coupon = size == 7 and chance.random() < 0.5
-        discount = float((product, week) in promoted or coupon)
+        discount = float(now or coupon)
         day = MONDAY + timedelta(weeks=week)
         lines.append((f"H{household}", f"P{product}", day, 1, 1.0, discount, usual + extra))
         caused += extra * (week >= 15)
@@ -175,7 +186,8 @@ def shoppers_with_known_uplift(effect: float, dip: float) -> tuple[list[tuple],
 def test_uplift_recovers_what_promotions_caused(spark, effect, dip):
     lines, caused = shoppers_with_known_uplift(effect, dip)
     newcomer = ("", "P1", MONDAY + timedelta(weeks=40), 1, 1.0, 0.0, None)
-    members = frame(spark, "household_id string, loyalty_tier string", [("H1", "GOLD"), ("H2", None)])
+    tiers = [("H1", "GOLD"), ("H2", None)]
+    members = frame(spark, "household_id string, loyalty_tier string", tiers)
     found = uplift.causal_promo_uplift(frame(spark, FACTS, [*lines, newcomer]), members).toPandas()
     assert found[~found.own_history].household_id.tolist() == [""]
     assert found.net_uplift.sum() == pytest.approx(caused, abs=0.005 * found.spend.sum())
@@ -190,7 +202,8 @@ def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
         depth = 0.2 * ((product + week) % 6 == 0)
         category, response = ("keen", 6) if product % 2 else ("indifferent", 0)
         units, day = round(100 * (1 + response * depth)), MONDAY + timedelta(weeks=week)
-        line = ("H1", f"P{product}", day, units, 2.0, 2.0 * units * depth, 2.0 * units * (1 - depth))
+        gross = 2.0 * units
+        line = ("H1", f"P{product}", day, units, 2.0, gross * depth, gross * (1 - depth))
         lines.append((*line, category, "shelf"))
     lines.append(("H1", "unlisted", MONDAY, None, None, 0.0, None, None, None))
     enriched = frame(spark, FACTS + ", category string, subcategory string", lines)

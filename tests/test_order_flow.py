@@ -12,7 +12,14 @@ from tests import worked_examples as example
 from tests.support import assert_rows
 from tillworks.errors import SchemaError
 from tillworks.plans import order_flow
-from tillworks.plans.order_flow import FACTS, PRODUCTS, PROMO_LIFT, WEEKLY, OrderFlow, run_order_flow
+from tillworks.plans.order_flow import (
+    FACTS,
+    PRODUCTS,
+    PROMO_LIFT,
+    WEEKLY,
+    OrderFlow,
+    run_order_flow,
+)
 from tillworks.plans.runs import Run
 from tillworks.queries.settings import embedded_database
 from tillworks.warehouse.relational import RelationalTable

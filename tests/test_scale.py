@@ -1,4 +1,4 @@
-"""What keeps the jobs working on large, skewed data: the shape of their plans and their shuffles."""
+"""What keeps the jobs working on large, skewed data: the shape of their plans and shuffles."""
 
 from __future__ import annotations
 
@@ -76,11 +76,15 @@ def test_a_summary_reads_only_the_columns_that_it_needs(spark, sample, capsys):
 
 
 def test_copies_of_one_id_are_thinned_before_the_shuffle(spark):
-    assert shuffled_rows(cleaning.clean_transactions(till_rows(spark, transaction_id="'T1'"))) == [4]
+    # The id is computed, because Spark plans no shuffle at all for a key it knows to be constant.
+    lines = till_rows(spark, transaction_id=f"concat('T', id DIV {ROWS})")
+    assert shuffled_rows(cleaning.clean_transactions(lines)) == [4]
 
 
 def test_copies_of_one_order_line_are_thinned_before_the_shuffle(spark):
-    lines = till_rows(spark, order_id="'O1'", price="'1'", discount="'0'", order_timestamp="'1/4/25'")
+    lines = till_rows(
+        spark, order_id="'O1'", price="'1'", discount="'0'", order_timestamp="'1/4/25'"
+    )
     assert shuffled_rows(orders.fact_transactions(lines)) == [4 * 10]
 
 
@@ -100,6 +104,7 @@ def test_exact_medians_need_no_sort_of_a_whole_group(spark):
         None: [7.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    placed = ranking.cumulative_weights(frame(spark, "name string, value double", rows), "value", ["name"])
+    numbers = frame(spark, "name string, value double", rows)
+    placed = ranking.cumulative_weights(numbers, "value", ["name"])
     medians = placed.groupBy("name").agg(ranking.median_of("value"), F.max("total_weight"))
     assert_rows(medians, [(name, statistics.median(v), len(v)) for name, v in groups.items()])

@@ -80,8 +80,10 @@ def test_large_overlaps_are_close(crowd):
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     baskets = defined_frame(folder, "basket_summary").fillna({"store_id": "no store"})
     spends = dict(baskets.groupby("store_id").total_spend.agg(sorted))
-    found = reports.approx_basket_quantiles(spark, folder).fillna({"store_id": "no store"}).collect()
-    assert {row.store_id: row.basket_count for row in found} == {s: len(v) for s, v in spends.items()}
+    quantiles = reports.approx_basket_quantiles(spark, folder)
+    found = quantiles.fillna({"store_id": "no store"}).collect()
+    counts = {store: len(values) for store, values in spends.items()}
+    assert {row.store_id: row.basket_count for row in found} == counts
     for store, count, *estimates in found:
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             low = max(math.floor((quantile - 0.005) * count), 1)
@@ -103,5 +105,6 @@ def test_heavy_keys_are_all_found_and_no_light_one_is(spark, folder):
 
 def test_heavy_keys_stand_out_among_more_keys_than_are_tracked(spark):
     key = "CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 401 = 1 THEN 'light' ELSE string(id) END"
-    (found,) = sketches.heavy_keys(spark.range(200_000).selectExpr(f"{key} AS card"), ["card"]).collect()
+    lines = spark.range(200_000).selectExpr(f"{key} AS card")
+    (found,) = sketches.heavy_keys(lines, ["card"]).collect()
     assert (found.key_value, found.line_estimate) == ("heavy", pytest.approx(1000, abs=500))

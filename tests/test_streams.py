@@ -34,8 +34,8 @@ _arrivals = itertools.count()
 
 def stream_in(spark, folder: Path, feeds: str | None = None) -> jobs.StreamSetup:
     (folder / "inbox").mkdir()
-    progress = Progress(str(folder / "progress"))
-    return jobs.StreamSetup(spark, str(folder / "inbox"), str(folder / "warehouse"), progress, feeds)
+    progress = Progress(f"{folder}/progress")
+    return jobs.StreamSetup(spark, f"{folder}/inbox", f"{folder}/warehouse", progress, feeds)
 
 
 def deliver(setup: jobs.StreamSetup, job: str, feed_name: str, rows: list[tuple]) -> None:

@@ -17,10 +17,10 @@ def read_by_hand(uploads: list[tuple]) -> list[tuple]:
     records = []
     for file_id, dataset, _, text, _ in set(uploads):
         if dataset == "transactions" and text:
-            rows = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+            rows = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
             header = next(rows, [])
             for record_no, fields in enumerate(rows, start=1):
-                named = {name: field for name, field in zip(header, fields) if field not in NULL_WORDS}
+                named = {name: sent for name, sent in zip(header, fields) if sent not in NULL_WORDS}
                 values = map(named.get, TRANSACTION_COLUMNS)
                 records.append((file_id, record_no, *values, len(fields) > len(header)))
     return records
@@ -49,7 +49,8 @@ def test_ingest_cleans_the_accepted_files_together(spark, odd, warehouse, tmp_pa
     as_till_rows = [(row_no, *record[2:-1], DAY) for row_no, record in enumerate(records)]
     folder = write_feeds(tmp_path / "tills", {"raw_transactions": as_till_rows})
     expected = [
-        (*records[row_no][:2], *line) for row_no, *line in defined_rows(folder, "clean_transactions")
+        (*records[row_no][:2], *line)
+        for row_no, *line in defined_rows(folder, "clean_transactions")
     ]
     assert 0 < len(expected) < len(records)
 

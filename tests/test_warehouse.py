@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import date
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_rows, frame, settings
 from tillworks.errors import LoadError, MissingTable, QualityError, SchemaError
 from tillworks.queries.settings import embedded_database
-from tillworks.warehouse import tables
+from tillworks.warehouse import tables, versions
 from tillworks.warehouse.checks import enforce_schema
 from tillworks.warehouse.export import export_sorted, read_with_positions
 from tillworks.warehouse.relational import RelationalTable
@@ -101,6 +102,36 @@ def test_an_upsert_rewrites_only_the_months_that_lose_a_row(monthly, rows):
     assert_rows(monthly.read([JAN, MAR]).select("id"), [("a",)])
 
 
+def test_an_upsert_by_a_dated_key_does_not_read_the_other_months(monthly, rows):
+    # January's files are deliberately corrupted, so that reading them would fail.
+    for file in Path(monthly.folders()[0]).glob("*.parquet"):
+        file.write_text("not Parquet")
+    assert monthly.upsert(rows(("A", FEB, "new"), ("A", MAR, None)), ["id", "day"]) == (1, 1)
+    assert_rows(monthly.read([FEB]), [("A", FEB, "new"), ("", FEB, None)])
+
+
+def test_many_small_loads_are_merged_and_can_still_be_replayed(monthly, rows, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS_PER_MONTH", 2)
+    untouched, added = monthly.folders(), [(f"c{number}", MAR, None) for number in range(4)]
+    for row in [*added, added[-1]]:
+        assert_rows(monthly.append(rows(row), load_id=row[0]), [row])
+    assert monthly.folders()[:-2] == untouched
+    assert_rows(monthly.read(), ROWS + added)
+
+
+def test_merging_keeps_a_month_small_and_rewrites_each_row_only_a_few_times():
+    parts, rewritten, loads = [], 0, 20_000
+    for number in range(loads):
+        if merged := versions.fragments(parts):
+            size = versions.row_count(merged)
+            parts = [part for part in parts if part not in merged]
+            parts.append(versions.Part(folder=f"merge-{number}", month="undated", rows=size))
+            rewritten += size
+        parts.append(versions.Part(folder=f"load-{number}", month="undated", rows=1))
+        assert len(parts) <= versions.MAX_PARTS_PER_MONTH + 1
+    assert rewritten <= loads * math.log2(loads)
+
+
 def test_replacing_months_leaves_the_other_files_alone(monthly, rows):
     january = monthly.read([JAN]).inputFiles()
     assert monthly.replace_months([FEB, MAR], rows(("c", MAR, None))) == 3
@@ -124,7 +155,8 @@ def test_a_target_schema_orders_converts_and_refuses(spark):
 
     def enforce(units, day):
         given = frame(spark, "extra int, day string, units double", [(0, day, units)])
-        return enforce_schema(given.withColumn("units", F.expr("format_number(units, '0.#')")), target)
+        as_text = given.withColumn("units", F.expr("format_number(units, '0.#')"))
+        return enforce_schema(as_text, target)
 
     assert_rows(enforce(2.0, "3/1/25"), [(2, MAR)])
     assert_rows(enforce(2.0, None), [(2, None)])
@@ -173,4 +205,4 @@ def test_an_export_ascends_by_code_point_across_its_files(spark, tmp_path):
     assert len(files) > 1
     assert [key for file in files for key in pq.read_table(file)["id"].to_pylist()] == sorted(keys)
     expected = [(key, position) for position, key in enumerate(sorted(keys), start=1)]
-    assert_rows(read_with_positions(spark, str(folder), "id"), expected)
+    assert_rows(read_with_positions(spark, str(folder)), expected)

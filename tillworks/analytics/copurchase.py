@@ -62,7 +62,7 @@ def code_orders(held: DataFrame, min_orders: int) -> CodedOrders:
 
 
 def frequent_pairs(coded: CodedOrders, min_orders: int) -> DataFrame:
-    """Return ``code_a`` < ``code_b`` and ``pair_orders`` for pairs in ``min_orders`` orders or more.
+    """Return each ``code_a`` < ``code_b`` whose ``pair_orders`` are at least ``min_orders``.
 
     No row is made per pair and order. The co-occurrence matrix is cut into blocks that fit a
     task, and each order is sent once to every block in which it has a product, so a huge order is
@@ -131,7 +131,7 @@ def frequent_itemsets(
     all_orders = held.select("order_id").distinct().count()
     needed = max(min_orders, math.ceil(all_orders / one_order_in))
     products, orders = code_orders(held, needed)
-    singles = products.select(F.array("code").alias("members"), F.col("orders").alias("order_count"))
+    singles = products.selectExpr("array(code) AS members", "orders AS order_count")
     larger = _grow_sets(CodedOrders(products, materialize(orders)), needed)
     return (
         union_all([singles, *larger])
@@ -177,7 +177,8 @@ def _grow_sets(coded: CodedOrders, needed: int) -> Iterator[DataFrame]:
     def siblings(sets: DataFrame) -> DataFrame:
         return sets.groupBy("stem").agg(F.collect_list("last").alias("allowed"))
 
-    occurrences = extend(coded.orders.withColumn("stem", F.array().cast("array<int>")), siblings(level))
+    empty_stem = F.array().cast("array<int>")
+    occurrences = extend(coded.orders.withColumn("stem", empty_stem), siblings(level))
     while True:
         yield level.select(grown.alias("members"), "order_count")
         candidates = materialize(

@@ -43,10 +43,12 @@ def household_rfm(lines: DataFrame, grades: int = 5) -> DataFrame:
         .agg(F.array(*[value_at("merit", end) for end in grade_ends]))
         .collect()
     )
-    scores = [
-        sum(((merit > best).cast("int") for best in best_in_grade.get(name, ())), F.lit(1)).alias(name)
-        for name, merit in merits.items()
-    ]
+
+    def score(name: str) -> Column:
+        beaten = [(merits[name] > best).cast("int") for best in best_in_grade.get(name, ())]
+        return sum(beaten, F.lit(1)).alias(name)
+
+    scores = [score(name) for name in merits]
     recency = days_between("last_visit", overall(totals, F.max("last_visit")))
     return totals.select(
         "household_id", recency.alias("recency_days"), "total_trips", "total_spend", *scores
@@ -138,17 +140,15 @@ def rolling_active_households(lines: DataFrame, periods: tuple[int, ...] = (1, 7
     one. So distinct households can be counted by adding up trips.
     """
     standing_days = F.least("gap", F.lit(max(periods))).cast("int").alias("standing_days")
-    age = F.col("age")
+    age, trips = F.col("age"), F.col("count")
+    active = [total(F.when(age < days, trips)).alias(f"active_{days}d") for days in periods]
     return (
         _trips_with_gaps(lines)
         .groupBy("transaction_date", standing_days)
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("standing_days") - 1)))
         .groupBy(F.date_add("transaction_date", age).alias("transaction_date"))
-        .agg(
-            F.bool_or(age == 0).alias("has_sales"),
-            *[total(F.when(age < days, F.col("count"))).alias(f"active_{days}d") for days in periods],
-        )
+        .agg(F.bool_or(age == 0).alias("has_sales"), *active)
         .where("has_sales")
         .drop("has_sales")
     )

@@ -68,13 +68,12 @@ def delivery_volume_anomalies(feed: DataFrame, tolerance: float = 2.0) -> DataFr
     same_weekday = Window.partitionBy(F.weekday("delivered_on")).orderBy("delivered_on")
     earlier = same_weekday.rowsBetween(-4, -1)
     rows, baseline = F.col("row_count"), F.col("baseline")
+    median = F.percentile(rows, 0.5).over(earlier)
     return (
         calendar.select(F.explode("days").alias("delivered_on"))
         .join(counts, "delivered_on", "left")
         .fillna({"row_count": 0})
-        .withColumn(
-            "baseline", F.when(F.count("*").over(earlier) == 4, F.percentile(rows, 0.5).over(earlier))
-        )
+        .withColumn("baseline", F.when(F.count("*").over(earlier) == 4, median))
         .withColumn(
             "flag",
             F.when(F.isnull(baseline), "unknown")

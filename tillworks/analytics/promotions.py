@@ -145,6 +145,7 @@ def price_elasticity(enriched: DataFrame) -> DataFrame:
     """
     paid = enriched.dropna(subset=SHELF).where((F.col("quantity") > 0) & (cents("line_total") >= 1))
     spread = F.sum(F.expr("weeks * price_variance"))
+    comovement = F.sum(F.expr("weeks * covariance"))
     return (
         paid.groupBy(*SHELF, "product_id", "week_start")
         .agg(
@@ -161,6 +162,6 @@ def price_elasticity(enriched: DataFrame) -> DataFrame:
         .agg(
             F.sum("weeks").alias("observation_count"),
             F.count("*").alias("product_count"),
-            F.when(spread >= 1e-9, F.sum(F.expr("weeks * covariance")) / spread).alias("elasticity"),
+            F.when(spread >= 1e-9, comovement / spread).alias("elasticity"),
         )
     )

@@ -99,7 +99,7 @@ def heavy_keys(lines: DataFrame, columns: Sequence[str], min_share: float = 0.00
     return (
         lines.agg(F.count("*").alias("total_lines"), F.array(*leaders).alias("columns"))
         .select("total_lines", F.inline("columns"))
-        .select("key_column", F.inline("leaders").alias("key_value", "line_estimate"), "total_lines")
+        .selectExpr("key_column", "inline(leaders) AS (key_value, line_estimate)", "total_lines")
         .where(F.isnotnull("key_value"))
         .where(F.col("line_estimate") >= 0.75 * min_share * F.col("total_lines"))
     )

@@ -1,4 +1,4 @@
-"""The command line: run a flow, a stream or a query, or look into a warehouse.
+"""The command line: land files, run a flow, a stream or a query, or look into a warehouse.
 
 Results go to standard output and logs to standard error. The exit status is 0 on success, 1 if
 the job failed and 2 if the command was malformed.
@@ -12,21 +12,28 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tillworks.config import FlowConfig
 from tillworks.errors import MissingTable, RefusedInput
 from tillworks.plans.basket_flow import run_basket_flow
+from tillworks.plans.landing import land_csv
 from tillworks.plans.order_flow import run_order_flow
 from tillworks.queries.catalogue import all_queries
+from tillworks.schemas import ALL_SCHEMAS
+from tillworks.scratch import released_afterwards
 from tillworks.session import build_session
+from tillworks.sources.csv_files import CsvOptions
 from tillworks.streaming.arrivals import Progress
 from tillworks.streaming.jobs import STREAM_JOBS, StreamSetup
 from tillworks.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
+_SCHEMAS = {schema.name: schema for schema in ALL_SCHEMAS}
+
 
 def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
     report = options.flow(spark, FlowConfig.from_file(options.config), options.run_id)
@@ -34,6 +41,12 @@ def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(dataclasses.asdict(report) | {"upserts": upserts}))
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    schema, csv = _SCHEMAS[options.dataset], CsvOptions(options.order_column)
+    rows = land_csv(spark, options.path, schema, options.feeds, options.day, csv, options.feed)
+    print(json.dumps({"delivered_on": options.day.isoformat(), "rows_landed": rows}))
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     progress = Progress(options.checkpoint, options.every)
     setup = StreamSetup(spark, options.inbox, options.warehouse, progress, options.feeds)
@@ -81,6 +94,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--run-id", help="names the run; giving a name again resumes it")
         command.set_defaults(run=_run_flow, flow=flow)
 
+    command = commands.add_parser("land", help="add a day's CSV files to the landed feeds")
+    command.add_argument("dataset", choices=_SCHEMAS, help="what the files hold")
+    command.add_argument("path", help="a CSV file, folder or glob")
+    command.add_argument("feeds", help="the folder of the landed feeds")
+    command.add_argument("--day", required=True, type=date.fromisoformat, help="when they came")
+    command.add_argument("--feed", help="such as order_corrections; raw_<dataset> by default")
+    command.add_argument("--order-column", help="gives the source order; else file order does")
+    command.set_defaults(run=_land)
+
     command = commands.add_parser(
         "stream",
         help="keep a table current from arriving Parquet files",
@@ -125,7 +147,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
-        options.run(spark or build_session(), options)
+        session = spark or build_session()
+        with released_afterwards(session):
+            options.run(session, options)
     except (RefusedInput, MissingTable) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ def parse_int(text: Column) -> Column:
 
 def parse_float(text: Column) -> Column:
     """Read a finite decimal number with an optional exponent; null for anything else."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_FLOAT_SYNTAX) & (F.abs(value) < float("inf")), value)
+    # Modulo infinity, a finite number is itself and an overflow is NaN; this saves a second cast.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_FLOAT_SYNTAX), finite)
 
 
 def at_least(name: str, floor: int) -> Column:

@@ -20,8 +20,8 @@ WEIGHT_WITHOUT_HABITS = 1e6
 
 def _prior_weight(households: DataFrame, products: DataFrame) -> float:
     """Fit the imagined purchases by the method of moments. Every household has one vote."""
-    own_matches = F.avg(F.try_divide("matching_pairs", F.expr("all_purchases * (all_purchases - 1)")))
-    within = households.agg(own_matches).first()[0] or 0.0
+    all_pairs = F.expr("all_purchases * (all_purchases - 1)")
+    within = households.agg(F.avg(F.try_divide("matching_pairs", all_pairs))).first()[0] or 0.0
     by_chance = products.agg(F.sum(F.expr("share * share"))).first()[0] or 0.0
     if within <= by_chance:
         return WEIGHT_WITHOUT_HABITS
@@ -52,7 +52,8 @@ def product_recommendations(lines: DataFrame, as_of: date, count: int = 10) -> D
     weight = _prior_weight(households, products)
 
     popular = products.orderBy(F.desc("share"), "product_id").limit(count)
-    defaults = households.withColumn("popular", overall(popular, F.collect_list("product_id"))).select(
+    popular_ids = overall(popular, F.collect_list("product_id"))
+    defaults = households.withColumn("popular", popular_ids).select(
         "household_id", F.explode("popular").alias("product_id"), F.lit(0).alias("purchases")
     )
     candidates = (

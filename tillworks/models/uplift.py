@@ -35,11 +35,12 @@ _REGRESSORS = ("exposure", "prior_exposure")
 
 def _exposures(purchases: DataFrame, first_measured: date) -> DataFrame:
     """Per household and week, the share of its habits that most other buyers got at a discount."""
+    all_purchases = F.sum("count").over(Window.partitionBy("household_id"))
     habits = (
         purchases.where(F.col("week_start") < first_measured)
         .groupBy("household_id", "product_id")
         .count()
-        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("household_id")))
+        .withColumn("share", F.col("count") / all_purchases)
     )
     offers = (
         purchases.groupBy("product_id", "week_start")
@@ -151,7 +152,7 @@ def causal_promo_uplift(
             total("line_total").alias("spend"), F.bool_or(is_promoted()).alias("discounted")
         )
     )
-    weeks = sorted(day for (day,) in purchases.select("week_start").distinct().collect()) or [date.max]
+    weeks = sorted(purchases.agg(F.collect_set("week_start")).first()[0]) or [date.max]
     first_measured = weeks[int(len(weeks) * habit_share)]
     panel = materialize(_panel(purchases, weeks, first_measured, carryover_weeks))
     members = materialize(

@@ -1,4 +1,4 @@
-"""What cleaning and enrichment drop or fail to match, and why."""
+"""What is repeated, lost or left unmatched in the feeds, in counts."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import heaviest, total
-from tillworks.functions.dates import parse_date
-from tillworks.functions.text import null_if_missing, quoted, strip, text_columns
+from tillworks.functions.text import normalize_label, null_if_missing, quoted, strip, text_columns
 from tillworks.operators import baskets, cleaning
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO
-from tillworks.operators.frames import union_all, with_column_once
+from tillworks.operators.frames import union_all
 from tillworks.schemas import HOUSEHOLDS, PRODUCTS, TRANSACTIONS
 from tillworks.scratch import materialize
 
@@ -52,45 +51,9 @@ def duplicate_keys(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_transactions(raw_lines: DataFrame) -> DataFrame:
-    """Return the raw till rows that cleaning drops, unchanged, with the first ``reason``.
-
-    A duplicate also gets ``first_row_no``, the copy that beat it, and is ``recoverable`` if it is
-    usable while that copy was not.
-    """
-    keyed = raw_lines.withColumn("_id", null_if_missing("transaction_id"))
-    repeated = materialize(
-        keyed.where(F.isnotnull("_id"))
-        .groupBy("_id")
-        .agg(F.min(ROW_NO).alias("first_row_no"), F.count("*").alias("_copies"))
-        .where("_copies > 1")
-    )
-    defect = (
-        F.when(F.isnull("_id"), "null_transaction_id")
-        .when(F.isnull(null_if_missing("household_id")), "null_household_id")
-        .when(F.isnull(null_if_missing("product_id")), "null_product_id")
-        .when(F.isnull(parse_date(F.col("transaction_date"))), "bad_date")
-    )
-    beaten = F.col(ROW_NO) > F.col("first_row_no")
-    rejected = materialize(
-        with_column_once(keyed, "_defect", defect)
-        .join(repeated, "_id", "left")
-        .withColumns(
-            {
-                "reason": F.when(beaten, "duplicate").otherwise(F.col("_defect")),
-                "first_row_no": F.when(beaten, F.col("first_row_no")),
-            }
-        )
-        .where(F.isnotnull("reason"))
-    )
-    lost_firsts = rejected.where("_copies > 1 AND first_row_no IS NULL").select(
-        "_id", F.lit(True).alias("_first_lost")
-    )
-    return rejected.join(lost_firsts, "_id", "left").select(
-        *map(quoted, raw_lines.columns),
-        "reason",
-        "first_row_no",
-        (F.isnull("_defect") & F.isnotnull("_first_lost")).alias("recoverable"),
+def _sales_per_product(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("product_id").agg(
+        F.count("*").alias("line_count"), total("sales_amount").alias("spend")
     )
 
 
@@ -103,8 +66,7 @@ def unmatched_products(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
         null_if_missing("product_id").alias("product_id"), F.lit("dropped").alias("if_listed")
     ).distinct()
     return (
-        lines.groupBy("product_id")
-        .agg(F.count("*").alias("line_count"), total("sales_amount").alias("spend"))
+        _sales_per_product(lines)
         .join(kept, "product_id", "left")
         .where(F.isnull("department"))
         .join(listed, "product_id", "left")
@@ -117,6 +79,24 @@ def unmatched_products(lines: DataFrame, raw_products: DataFrame) -> DataFrame:
     )
 
 
+def product_id_repairs(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Suggest a listed product for each unlisted id that differs from one only in case or padding.
+
+    Where ``candidate_count`` is above 1 the smallest id is shown, and a person should decide.
+    """
+    plain_id = normalize_label("product_id").alias("plain_id")
+    candidates = products.groupBy(plain_id).agg(
+        F.min("product_id").alias("suggested_id"), F.count("*").alias("candidate_count")
+    )
+    return (
+        _sales_per_product(lines)
+        .join(products, "product_id", "left_anti")
+        .select("*", plain_id)
+        .join(candidates.where("plain_id != ''"), "plain_id")
+        .select("product_id", "suggested_id", "candidate_count", "line_count", "spend")
+    )
+
+
 def _stage_counts(dataset: str, rows: DataFrame, **stages: Column) -> DataFrame:
     counts = rows.agg(*[count.alias(stage) for stage, count in stages.items()])
     return counts.withColumn("dataset", F.lit(dataset)).unpivot(
@@ -127,34 +107,35 @@ def _stage_counts(dataset: str, rows: DataFrame, **stages: Column) -> DataFrame:
 def stage_metrics(
     raw_lines: DataFrame, raw_products: DataFrame, raw_households: DataFrame
 ) -> DataFrame:
-    """Count the rows that leave each stage of the basket flow, so that silent losses show."""
-    ids = ["transaction_id", "household_id", "product_id"]
-    firsts = cleaning.first_copies(raw_lines, TRANSACTIONS).select(*ids, "transaction_date")
-    dated = materialize(cleaning.with_parsed_date(firsts))
+    """Count the rows that leave each stage of the basket flow, so that silent losses show.
+
+    The till lines pass once. Instead of being dropped, a line is counted for each stage that it
+    survives, and for enrichment once per product row that it would join.
+    """
     products = cleaning.clean_products(raw_products)
-    lines_per_basket = (
-        dated.where(cleaning.is_usable())
-        .withColumns({name: strip(name) for name in ids})
-        .join(products, "product_id", "left")
+    listings = products.groupBy("product_id").agg(F.count("*").alias("listings"))
+    rows, usable = F.count("*"), cleaning.is_usable()
+    per_basket = (
+        cleaning.with_parsed_date(cleaning.first_copies(raw_lines, TRANSACTIONS))
+        .withColumns({name: strip(name) for name in ("household_id", "product_id")})
+        .join(listings, "product_id", "left")
         .groupBy(*baskets.BASKET_KEY)
-        .count()
+        .agg(
+            rows.alias("deduplicated"),
+            F.count_if(cleaning.has_ids()).alias("ids_present"),
+            F.count_if(usable).alias("cleaned"),
+            total(F.when(usable, F.coalesce("listings", F.lit(1)))).alias("enriched"),
+        )
     )
-    rows = F.count("*")
+    is_basket = F.col("cleaned") > 0
     counts = [
         _stage_counts("transactions", raw_lines, extracted=rows),
         _stage_counts(
             "transactions",
-            dated,
-            deduplicated=rows,
-            ids_present=F.call_function("count", *ids),
-            cleaned=F.count_if(cleaning.is_usable()),
-        ),
-        _stage_counts(
-            "transactions",
-            lines_per_basket,
-            enriched=total("count"),
-            baskets=rows,
-            households=F.count_distinct("household_id"),
+            per_basket,
+            **{name: total(name) for name in per_basket.drop(*baskets.BASKET_KEY).columns},
+            baskets=F.count_if(is_basket),
+            households=F.count_distinct(F.when(is_basket, F.col("household_id"))),
         ),
     ]
     for schema, raw, cleaned in (

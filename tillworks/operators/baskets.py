@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import threading
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import first_known, label_count, total
@@ -42,16 +43,29 @@ def enrich_transactions(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def warn_of_unmatched(enriched: DataFrame) -> int:
-    """Count the enriched lines that have no department, and log a warning if there are any."""
-    unmatched = enriched.where(F.isnull("department")).count()
+def _warn(unmatched: int) -> None:
     if unmatched:
         log.warning("%d till lines have no department after enrichment", unmatched)
-    return unmatched
+
+
+def warn_of_unmatched(stored: DataFrame) -> None:
+    """Count the stored, enriched lines that have no department, and warn if there are any."""
+    _warn(stored.where(F.isnull("department")).count())
+
+
+def with_unmatched_warning(enriched: DataFrame) -> DataFrame:
+    """Return enriched lines that give the same warning once the caller has computed them.
+
+    The count is taken during the first action on the result, and so costs no pass of its own.
+    """
+    seen = Observation()
+    observed = enriched.observe(seen, F.count_if(F.isnull("department")).alias("unmatched"))
+    threading.Thread(target=lambda: _warn(seen.get.get("unmatched", 0)), daemon=True).start()
+    return observed
 
 
 def basket_totals(lines: DataFrame, order: str = ROW_NO) -> DataFrame:
-    """Give each basket its store, units and spend: the part of its summary that needs no products."""
+    """Give each basket its store, units and spend, for which no products are needed."""
     return (
         lines.dropna(subset=BASKET_KEY)
         .groupBy(*BASKET_KEY)

@@ -19,6 +19,7 @@ from tillworks.operators.frames import keep_first, with_column_once
 from tillworks.schemas import HOUSEHOLDS, PRODUCTS, TRANSACTIONS, DatasetSchema
 
 ROW_NO = "row_no"
+TILL_IDS = ("transaction_id", "household_id", "product_id")
 PRODUCT_LABELS = ("department", "category", "brand")
 
 
@@ -35,10 +36,19 @@ def with_parsed_date(lines: DataFrame) -> DataFrame:
     return with_column_once(lines, "transaction_date", parse_date(F.col("transaction_date")))
 
 
+def has_ids() -> Column:
+    """True for a typed till line that has all three ids."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TILL_IDS))
+
+
 def is_usable() -> Column:
     """True for a typed till line that has all three ids and a parsed date."""
-    needed = ("transaction_id", "household_id", "product_id", "transaction_date")
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+    return has_ids() & F.isnotnull("transaction_date")
+
+
+def usable_lines(lines: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:
+    """Keep the till lines that survive cleaning, typed and dated but otherwise as sent."""
+    return with_parsed_date(first_copies(lines, TRANSACTIONS, order)).where(is_usable())
 
 
 def tidy_lines(lines: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ def clean_transactions(lines: DataFrame, order: Sequence[str] = (ROW_NO,)) -> Da
     Copies are settled first, on untrimmed ids. So an unusable first copy hides a usable later
     one, and ids that differ only in padding both survive.
     """
-    return tidy_lines(with_parsed_date(first_copies(lines, TRANSACTIONS, order)).where(is_usable()))
+    return tidy_lines(usable_lines(lines, order))
 
 
 def clean_products(products: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:

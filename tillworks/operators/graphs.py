@@ -98,7 +98,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
         if step % STEPS_PER_WRITE == 0:
             state = materialize(state)
-            residual, size = state.agg(F.max(F.expr("abs(target - previous)")), F.count("*")).first()
+            residual, size = state.selectExpr("max(abs(target - previous))", "count(*)").first()
             if size == 0 or residual <= tolerance * teleport:
                 break
     score = F.try_divide("target", F.lit(size)).alias("score")

@@ -30,7 +30,7 @@ def gross_value() -> Column:
 
 
 def is_promoted(threshold: float = 0.0) -> Column:
-    """True for an order line whose discount, an amount for the whole line, exceeds ``threshold``."""
+    """True for a line whose discount, an amount for the whole line, exceeds ``threshold``."""
     return F.col("discount") > threshold
 
 

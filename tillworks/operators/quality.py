@@ -12,12 +12,45 @@ from tillworks.functions.text import null_if_missing
 from tillworks.operators.casting import cast_failed, convert, present_casts, require_columns
 from tillworks.schemas import DEFAULT_POLICY, DatasetSchema, QualityPolicy
 
+PerSchema = Callable[[DatasetSchema], Column]
+
 
 def _counts_by_column(conditions: Mapping[str, Column]) -> Column:
     entries = [part for name, met in conditions.items() for part in (F.lit(name), F.count_if(met))]
     return F.create_map(*entries).cast("map<string,bigint>")
 
 
+def _nulls_by_column(schema: DatasetSchema) -> Column:
+    kinds = {name: schema.types.get(name, "str") for name in schema.required_columns}
+    return _counts_by_column({name: F.isnull(convert(name, kind)) for name, kind in kinds.items()})
+
+
+def _failures_by_column(raw: DataFrame, schema: DatasetSchema) -> Column:
+    casts = present_casts(raw, schema)
+    return _counts_by_column({name: cast_failed(name, kind) for name, kind in casts.items()})
+
+
+def _key(schema: DatasetSchema) -> Column:
+    return F.array(*map(null_if_missing, schema.key))
+
+
+def _measures(raw: DataFrame, own: Callable[[PerSchema], Column]) -> list[Column]:
+    """List the aggregates; ``own`` builds an expression for the schema that applies to a row."""
+    rows = F.count("*")
+    return [
+        own(lambda schema: F.lit("|".join(schema.key))).alias("key_column"),
+        rows.alias("row_count"),
+        F.try_divide(rows - F.count_distinct(own(_key)), rows).alias("duplicate_rate"),
+        own(_nulls_by_column).alias("nulls_by_column"),
+        own(lambda schema: _failures_by_column(raw, schema)).alias("failures_by_column"),
+    ]
+
+
+def by_dataset(schemas: Sequence[DatasetSchema], value_of: PerSchema) -> Column:
+    """Return the value for the schema that a row's ``dataset`` names; null for any other."""
+    return F.coalesce(*[F.when(F.col("dataset") == s.name, value_of(s)) for s in schemas])
+
+
 def measure(
     raw: DataFrame, schema: DatasetSchema, by: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -28,22 +61,19 @@ def measure(
     Only surplus copies count as duplicates; keys compare untrimmed, and nulls equal each other.
     """
     require_columns(raw, schema)
-    nulls = {
-        name: F.isnull(convert(name, schema.types.get(name, "str")))
-        for name in schema.required_columns
-    }
-    failures = {name: cast_failed(name, kind) for name, kind in present_casts(raw, schema).items()}
-    rows = F.count("*")
-    keys = F.count_distinct(F.struct(*map(null_if_missing, schema.key)))
-    return raw.groupBy(*by).agg(
-        F.lit(schema.name).alias("dataset"),
-        F.lit("|".join(schema.key)).alias("key_column"),
-        rows.alias("row_count"),
-        F.try_divide(rows - keys, rows).alias("duplicate_rate"),
-        _counts_by_column(nulls).alias("nulls_by_column"),
-        _counts_by_column(failures).alias("failures_by_column"),
-        *extra,
-    )
+    measures = _measures(raw, lambda value_of: value_of(schema))
+    return raw.groupBy(*by).agg(F.lit(schema.name).alias("dataset"), *measures, *extra)
+
+
+def measure_mixed(
+    raw: DataFrame, schemas: Sequence[DatasetSchema], by: Sequence[str], extra: Sequence[Column]
+) -> DataFrame:
+    """Like ``measure``, in one pass over rows that each name their ``dataset``.
+
+    Of a dataset without a schema, only ``row_count`` and the ``extra`` aggregates mean anything.
+    """
+    measures = _measures(raw, lambda value_of: by_dataset(schemas, value_of))
+    return raw.groupBy(*by, "dataset").agg(*measures, *extra)
 
 
 def _first_column(counts: str, offends: Callable[[Column], Column]) -> Column:

@@ -1,4 +1,4 @@
-"""Exact ranks and medians of groups too large to sort in one task."""
+"""Exact ranks, medians and positions in groups too large to sort in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.scratch import materialize
+
 BANDS_PER_E_FOLD = 1024
 
 
@@ -61,3 +63,23 @@ def median_of(value: str) -> Column:
     """Aggregate ``cumulative_weights`` to the median, the mean of the middle two if need be."""
     middle = (F.col("total_weight") + 1) / 2
     return (value_at(value, F.floor(middle)) + value_at(value, F.ceil(middle))) / 2
+
+
+def with_position(rows: DataFrame, name: str, block: Column, index: Column) -> DataFrame:
+    """Number stored rows from 1 without gaps, by their ``block`` and their ``index`` within it.
+
+    A block is something like a file, whose rows have consecutive indexes. Only one row per block
+    is sorted to find where each block starts. ``rows`` is read twice.
+    """
+    placed = rows.withColumns({"_block": block, "_index": index})
+    up_to_here = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    shifts = (
+        placed.groupBy("_block")
+        .agg(F.count("*").alias("size"), F.max("_index").alias("last_index"))
+        .select("_block", (F.sum("size").over(up_to_here) - F.col("last_index")).alias("_shift"))
+    )
+    return (
+        placed.join(materialize(shifts), "_block")
+        .withColumn(name, F.col("_index") + F.col("_shift"))
+        .drop("_block", "_index", "_shift")
+    )

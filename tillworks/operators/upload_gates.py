@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import days_between
 from tillworks.operators.casting import cast_failed
-from tillworks.operators.frames import union_all
-from tillworks.operators.quality import judge, measure
+from tillworks.operators.quality import by_dataset, judge, measure_mixed
 from tillworks.schemas import BASKET_SCHEMAS, DEFAULT_POLICY, DatasetSchema, QualityPolicy
 from tillworks.scratch import materialize
-from tillworks.sources.uploads import scan_uploads, upload_headers
+from tillworks.sources.uploads import scan_uploads, with_header
 
 
-def _checked_headers(uploads: DataFrame, schemas: Sequence[DatasetSchema]) -> DataFrame:
+def _with_missing_columns(uploads: DataFrame, schemas: Sequence[DatasetSchema]) -> DataFrame:
     """Add each file's ``required`` and ``missing`` columns, null if its dataset has no schema."""
-    required = F.coalesce(
-        *[F.when(F.col("dataset") == s.name, F.lit(list(s.required_columns))) for s in schemas]
-    )
     return (
-        upload_headers(uploads)
-        .withColumn("required", required)
+        with_header(uploads)
+        .withColumn("required", by_dataset(schemas, lambda s: F.lit(list(s.required_columns))))
         .withColumn("missing", F.array_except("required", "header"))
     )
 
 
-def _files_of(uploads: DataFrame, schema: DatasetSchema) -> DataFrame:
-    return uploads.where(F.col("dataset") == schema.name)
+def _checked_headers(uploads: DataFrame, schemas: Sequence[DatasetSchema]) -> DataFrame:
+    """Describe each distinct file without its text."""
+    arrived = F.isnotnull("csv_text").alias("arrived")
+    files = _with_missing_columns(uploads, schemas)
+    return files.select("file_id", "dataset", arrived, "header", "required", "missing").distinct()
 
 
 def check_headers(
@@ -59,19 +59,12 @@ def gate_files(
     A file must arrive, be readable, have a schema and have the required columns. Then it faces
     the same casts and quality gates as a whole dataset.
     """
-    ragged = F.bool_or("surplus").alias("ragged")
-    measured = union_all(
-        measure(scan_uploads(_files_of(uploads, s), s.required_columns), s, ["file_id"], [ragged])
-        for s in schemas
-    )
-    unknown = uploads.where(~F.col("dataset").isin([schema.name for schema in schemas]))
-    counted = (
-        scan_uploads(unknown, ()).groupBy("file_id").agg(F.count("*").alias("row_count"), ragged)
-    )
-    contents = measured.drop("dataset").unionByName(counted, allowMissingColumns=True)
+    columns = sorted({name for schema in schemas for name in schema.required_columns})
+    records = scan_uploads(uploads, columns, keep=["dataset"])
+    contents = measure_mixed(records, schemas, ["file_id"], [F.bool_or("surplus").alias("ragged")])
     files = (
         _checked_headers(uploads, schemas)
-        .join(contents, "file_id", "left")
+        .join(contents, ["file_id", "dataset"], "left")
         .fillna({"row_count": 0, "ragged": False})
     )
     readable = F.isnotnull("header") & ~F.col("ragged")
@@ -104,22 +97,17 @@ def cast_failures(
     uploads: DataFrame, schemas: Sequence[DatasetSchema] = BASKET_SCHEMAS
 ) -> DataFrame:
     """Count the values that do not convert, in the files that are refused for that reason."""
-    faults = materialize(
-        union_all(
-            scan_uploads(_files_of(uploads, schema), list(schema.casts), keep=["dataset"]).select(
-                "file_id", "dataset", F.explode(_faults(schema)).alias("fault")
-            )
-            for schema in schemas
-        )
+    columns = sorted({name for schema in schemas for name in schema.casts})
+    complete = _with_missing_columns(uploads, schemas).where(F.size("missing") == 0)
+    readable = F.bool_and(F.isnotnull("column_name")).over(Window.partitionBy("file_id"))
+    return (
+        scan_uploads(complete, columns, keep=["dataset"])
+        .select("file_id", "dataset", F.explode(by_dataset(schemas, _faults)).alias("fault"))
         .where(F.isnotnull("fault"))
         .groupBy("file_id", "dataset", "fault.column_name", "fault.raw_value")
         .count()
-    )
-    complete = _checked_headers(uploads, schemas).where(F.size("missing") == 0)
-    unreadable = faults.where(F.isnull("column_name"))
-    return (
-        faults.join(complete, "file_id", "left_semi")
-        .join(unreadable, "file_id", "left_anti")
+        .withColumn("readable", readable)
+        .where("readable")
         .groupBy("dataset", "column_name", "raw_value")
         .agg(
             F.sum("count").alias("failure_count"),
@@ -127,3 +115,31 @@ def cast_failures(
             F.min("file_id").alias("first_file_id"),
         )
     )
+
+
+def resent_uploads(uploads: DataFrame) -> DataFrame:
+    """List the files whose whole text came before under a lower ``file_id``, in the same dataset.
+
+    Texts are compared by their SHA-256, so no text is shuffled. Empty files do not count.
+    """
+    digest = F.sha2("csv_text", 256).alias("digest")
+    files = materialize(
+        uploads.where(F.col("csv_text") != "")
+        .select("file_id", "dataset", "file_name", "delivered_on", digest)
+        .distinct()
+    )
+    originals = (
+        files.groupBy("dataset", "digest")
+        .agg(
+            F.min("file_id").alias("first_file_id"),
+            F.min_by("delivered_on", "file_id").alias("first_delivered_on"),
+            F.count("*").alias("copies"),
+        )
+        .where("copies > 1")
+    )
+    days_later = days_between("first_delivered_on", "delivered_on").alias("days_later")
+    return (
+        files.join(originals, ["dataset", "digest"])
+        .where("file_id > first_file_id")
+        .select("file_id", "dataset", "file_name", "first_file_id", days_later)
+    )

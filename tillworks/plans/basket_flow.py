@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,29 @@ from tillworks.functions.aggregates import total
 from tillworks.operators import baskets, cleaning
 from tillworks.operators.casting import typed
 from tillworks.operators.frames import union_all
+from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
 from tillworks.warehouse.tables import Version, Warehouse
 
+log = logging.getLogger(__name__)
+
 DATASETS = ("transactions", "products", "households")
 LINES, BASKETS, HOUSEHOLD_SUMMARY = TABLES = ("transactions_clean", "baskets", "household_summary")
 
 
+def extract_dataset(spark: SparkSession, config: FlowConfig, dataset: str) -> DataFrame:
+    """Read any configured dataset as typed rows; raise unless it passes its casts and gates."""
+    schema = config.schema_of(dataset)
+    records = read_csv(spark, config.path_of(dataset), schema, config.csv)
+    log.info("%s: %d rows passed all gates", dataset, validate(records, schema, config.quality))
+    return typed(records.drop(MALFORMED), schema)
+
+
 def extract(spark: SparkSession, config: FlowConfig) -> dict[str, DataFrame]:
     """Read the three datasets as typed rows; raise unless all pass their casts and gates."""
-    inputs = {}
-    for dataset in DATASETS:
-        schema = config.schema_of(dataset)
-        records = read_csv(spark, config.path_of(dataset), schema, config.csv)
-        validate(records, schema, config.quality)
-        inputs[dataset] = typed(records.drop(MALFORMED), schema)
-    return inputs
+    inputs = side_by_side(spark, lambda name: extract_dataset(spark, config, name), DATASETS)
+    return dict(zip(DATASETS, inputs))
 
 
 def transform(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, Version]:

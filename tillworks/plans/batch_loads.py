@@ -42,8 +42,9 @@ def append_conforming_batches(
         )
         .withColumn("accepted", F.col("bad_rows") == 0)
     )
+    accepted = conformed.join(verdicts.where("accepted"), batch, "left_semi")
     table.create(target)
-    table.append(conformed.join(verdicts.where("accepted"), batch, "left_semi").select(target.names))
+    table.append(accepted.select(target.names))
     stored = table.read().groupBy(batch).agg(F.count("*").alias("stored_rows"))
     return verdicts.join(stored, batch, "left").fillna({"stored_rows": 0})
 

@@ -32,14 +32,14 @@ def refresh_lines(
 
 def refresh_baskets(
     table: Table, ledger: Ledger, changes: Changes, products: DataFrame, load_id: str | None = None
-) -> None:
-    """Recompute, from all their lines, the baskets that gain or lose one."""
-    touched = changes.lines.select(*baskets.BASKET_KEY).distinct()
-    lines = ledger.lines(months_of(changes.lines, "transaction_date"))
-    enriched = baskets.enrich_transactions(
-        lines.join(touched, baskets.BASKET_KEY, "left_semi"), products
-    )
-    table.exchange(touched, baskets.basket_summary(enriched), load_id)
+) -> DataFrame:
+    """Recompute, from all their lines, the baskets that gain or lose one; return their keys."""
+    touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct())
+    months = months_of(touched, "transaction_date")
+    lines = ledger.lines(months).join(touched, baskets.BASKET_KEY, "left_semi")
+    summaries = baskets.basket_summary(baskets.enrich_transactions(lines, products))
+    table.exchange(touched, summaries, load_id, months)
+    return touched
 
 
 def refresh_households(
@@ -54,12 +54,12 @@ def refresh_households(
     Returns the ``household_id`` of every household whose lines changed. If this stops halfway,
     call it again with the same ``load_id``.
     """
-    ledger = till_ledger(warehouse, f"{BASKETS}_ledger")
+    ledger = till_ledger(warehouse, BASKETS, by_month=True)
     changes = ledger.admit(delivery, load_id)
     stored_baskets = warehouse.table(BASKETS, by_month="transaction_date")
-    refresh_baskets(stored_baskets, ledger, changes, products, load_id)
+    reopened = refresh_baskets(stored_baskets, ledger, changes, products, load_id)
 
-    touched = changes.lines.select("household_id").distinct()
+    touched = materialize(reopened.select("household_id").distinct())
     their_baskets = stored_baskets.read().join(touched, "household_id", "left_semi")
     summaries = baskets.household_summary(their_baskets, households)
     warehouse.table(HOUSEHOLD_SUMMARY).exchange(touched, summaries, load_id)
@@ -73,7 +73,7 @@ def backfill_months(
 
     No line is too late. If this stops halfway, call it again with the same ``load_id``.
     """
-    ledger = till_ledger(warehouse, f"{LINES}_ledger")
+    ledger = till_ledger(warehouse, LINES, by_month=True)
     months = months_of(ledger.admit(delivery, load_id).lines, "transaction_date")
     lines = baskets.enrich_transactions(ledger.lines(months), products)
     warehouse.table(LINES, by_month="transaction_date").replace_months(months, lines)
@@ -169,7 +169,7 @@ def refresh_weekly(
     differences = materialize(_weekly_differences(before, after))
 
     remaining = differences.where(F.isnotnull("order_count")).select(*after.columns)
-    weekly.exchange(differences.select(*orders.WEEK_KEY), remaining)
+    weekly.exchange(differences.select(*orders.WEEK_KEY), remaining, months=months)
     facts.upsert(corrected, orders.LINE_KEY)
     return differences.where(F.isnotnull("change_type"))
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_date
+from tillworks.functions.text import quoted
 from tillworks.operators import cleaning, orders
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO
-from tillworks.operators.frames import keep_first
+from tillworks.operators.frames import keep_first, no_rows
 from tillworks.operators.timed_orders import with_sale_time
 from tillworks.schemas import TRANSACTIONS
 from tillworks.warehouse.tables import Table, Warehouse
@@ -59,18 +60,18 @@ class Ledger:
         Rows that were seen before have no effect. Repeating the latest ``load_id`` records
         nothing and returns the same changes again, so that the caller can finish its own loads.
         """
-        entries = self.to_entries(delivery.drop("delivered_on"))
-        self.table.create(entries.withColumn(_DISPLACES, F.col(ROW_NO)).schema)
+        spark, entries = self.table.spark, self.to_entries(delivery.drop("delivered_on"))
+        recorded = self.table.read() if self.table.exists() else no_rows(spark, entries.schema)
         holders = (
-            self.table.read()
-            .join(entries.select(*self.key), self.key, "left_semi")
+            recorded.join(entries.select(*self.key), self.key, "left_semi")
             .groupBy(*self.key)
             .agg(F.min(ROW_NO).alias(_DISPLACES))
         )
         winners = self.table.append(
             keep_first(entries, self.key, [ROW_NO])
             .join(holders, self.key, "left")
-            .where(F.isnull(_DISPLACES) | (F.col(ROW_NO) < F.col(_DISPLACES))),
+            .where(F.isnull(_DISPLACES) | (F.col(ROW_NO) < F.col(_DISPLACES)))
+            .select(*map(quoted, entries.columns), _DISPLACES),
             load_id,
         )
         losers = _displaced_by(winners)
@@ -97,10 +98,17 @@ def _displaced_by(entries: DataFrame) -> DataFrame:
     return entries.where(F.isnotnull(_DISPLACES)).select(F.col(_DISPLACES).alias(ROW_NO))
 
 
-def till_ledger(warehouse: Warehouse, name: str) -> Ledger:
-    """Return a ledger of till rows, in which an unusable first copy still holds its id."""
+def _ledger_table(warehouse: Warehouse, served: str, by_month: bool) -> Table:
+    return warehouse.table(f"{served}_ledger", "transaction_date" if by_month else None)
+
+
+def till_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Ledger:
+    """Return the ledger of till rows behind a table; an unusable first copy still holds its id.
+
+    Dividing it ``by_month`` costs each delivery a shuffle, and lets ``lines`` read single months.
+    """
     return Ledger(
-        warehouse.table(name, by_month="transaction_date"),
+        _ledger_table(warehouse, served, by_month),
         ["transaction_id"],
         to_entries=lambda raw: (
             typed(raw, TRANSACTIONS)
@@ -111,10 +119,10 @@ def till_ledger(warehouse: Warehouse, name: str) -> Ledger:
     )
 
 
-def order_ledger(warehouse: Warehouse, name: str) -> Ledger:
-    """Return a ledger of timed order lines, in which only valid rows compete."""
+def order_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Ledger:
+    """Return the ledger of timed order lines behind a table; only valid rows compete in it."""
     return Ledger(
-        warehouse.table(name, by_month="transaction_date"),
+        _ledger_table(warehouse, served, by_month),
         orders.LINE_KEY,
         to_entries=lambda raw: with_sale_time(orders.valid_order_lines(raw)),
         to_lines=lambda entries: entries,

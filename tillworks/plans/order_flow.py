@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.config import FlowConfig
-from tillworks.errors import RefusedInput, SchemaError
+from tillworks.errors import RefusedInput
 from tillworks.functions.aggregates import total
 from tillworks.functions.dates import week_start
 from tillworks.operators import orders
 from tillworks.operators.frames import no_rows, union_all
+from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
-from tillworks.sources.csv_files import MALFORMED, read_csv, validate
+from tillworks.sources.csv_files import MALFORMED, read_csv, refuse_malformed, validate
 from tillworks.warehouse.checks import Upserted, enforce_schema
 from tillworks.warehouse.relational import RelationalTable
 from tillworks.warehouse.tables import Table, Warehouse
@@ -107,16 +109,15 @@ class OrderFlow:
             )
             for dataset in ("order_lines", "catalog")
         }
-        for dataset, records in files.items():
-            self._keep(dataset, records)
+        self._keep(files)
 
     def check_quality(self) -> None:
         """Put the order lines through all casts and gates; the catalog need only be readable."""
         config = self.config
         try:
             validate(self._kept("order_lines"), config.schema_of("order_lines"), config.quality)
-            if not self._kept("catalog").where(MALFORMED).isEmpty():
-                raise SchemaError("catalog: some records have surplus fields or no order number")
+            malformed = self._kept("catalog").where(MALFORMED).count()
+            refuse_malformed(config.schema_of("catalog"), malformed)
         except RefusedInput as error:
             if config.stop_on_failed_checks:
                 raise
@@ -124,23 +125,35 @@ class OrderFlow:
 
     def clean(self) -> None:
         """Build the fact table and the product dimension."""
-        self._keep(FACTS.name, orders.fact_transactions(self._kept("order_lines")))
-        self._keep(PRODUCTS.name, orders.dim_products(self._kept("catalog")))
+        facts = orders.fact_transactions(self._kept("order_lines"))
+        self._keep({FACTS.name: facts, PRODUCTS.name: orders.dim_products(self._kept("catalog"))})
 
     def enrich(self) -> None:
         """Attach the catalog to the lines and sum them per household and week."""
         enriched = orders.enrich_order_lines(self._kept(FACTS.name), self._kept(PRODUCTS.name))
-        self._keep(WEEKLY.name, orders.household_weekly(enriched))
+        self._keep({WEEKLY.name: orders.household_weekly(enriched)})
 
     def measure_lift(self) -> None:
         """Compute each product's promotion lift."""
         threshold = self.config.promo_discount_threshold
-        self._keep(PROMO_LIFT.name, orders.promo_lift(self._kept(FACTS.name), threshold))
+        self._keep({PROMO_LIFT.name: orders.promo_lift(self._kept(FACTS.name), threshold)})
 
     def load(self) -> dict[str, Upserted]:
-        """Upsert the four tables, once all fit their schemas. Repeating this changes nothing."""
-        batches = [enforce_schema(self._kept(target.name), target.schema) for target in TARGETS]
-        return {target.name: self.load_table(target, rows) for target, rows in zip(TARGETS, batches)}
+        """Upsert the four tables, once all fit their schemas. Repeating this changes nothing.
+
+        The two aggregates follow the two tables that they are made from. A database, whose
+        connections are limited, takes one table at a time.
+        """
+
+        def conformed(target: Target) -> tuple[Target, DataFrame]:
+            return target, enforce_schema(self._kept(target.name), target.schema)
+
+        batches = side_by_side(self.spark, conformed, TARGETS)
+        waves = [[one] for one in batches] if self.config.database else [batches[:2], batches[2:]]
+        upserts = []
+        for wave in waves:
+            upserts += side_by_side(self.spark, lambda batch: self.load_table(*batch), wave)
+        return {target.name: upserted for target, upserted in zip(TARGETS, upserts)}
 
     def load_table(self, target: Target, rows: DataFrame) -> Upserted:
         """Create one target table if it is missing, and upsert ``rows`` by its key."""
@@ -152,8 +165,9 @@ class OrderFlow:
             table.create(target.schema, target.key)
         return table.upsert(rows, target.key)
 
-    def _keep(self, name: str, rows: DataFrame) -> None:
-        self._outputs.table(name).replace(rows)
+    def _keep(self, outputs: Mapping[str, DataFrame]) -> None:
+        tables = [self._outputs.table(name) for name in outputs]
+        side_by_side(self.spark, lambda table: table.replace(outputs[table.name]), tables)
 
     def _kept(self, name: str) -> DataFrame:
         return self._outputs.table(name).read()

@@ -38,7 +38,7 @@ class RunReport:
 
 
 class Run:
-    """One run of a flow. Starting it again under the same id resumes it at the stage that failed."""
+    """One run of a flow. Started again under the same id, it resumes at the stage that failed."""
 
     def __init__(
         self, spark: SparkSession, config: FlowConfig, flow: str, run_id: str | None = None

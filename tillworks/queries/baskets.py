@@ -10,7 +10,6 @@ from tillworks.functions.text import null_if_missing
 from tillworks.operators import baskets, cleaning
 from tillworks.operators.casting import typed, with_cast_flag
 from tillworks.schemas import HOUSEHOLDS, PRODUCTS, TRANSACTIONS
-from tillworks.scratch import materialize
 from tillworks.sources.feeds import read_raw
 
 
@@ -54,10 +53,8 @@ def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Add product attributes, weekday and basket to each line; warn of lines without a department."""
-    enriched = materialize(enriched_lines(spark, folder))
-    baskets.warn_of_unmatched(enriched)
-    return enriched
+    """Add product, weekday and basket to each line, and warn of lines without a department."""
+    return baskets.with_unmatched_warning(enriched_lines(spark, folder))
 
 
 def basket_totals(spark: SparkSession, folder: str) -> DataFrame:

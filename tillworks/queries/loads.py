@@ -24,16 +24,17 @@ from tillworks.warehouse.relational import RelationalTable
 
 
 def load_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Load a table with typed till rows, replace it twice by enriched lines, and audit each load."""
+    """Store typed till rows, replace them twice by enriched lines, and audit each load."""
     table = new_warehouse(spark).table(LINES)
-    enriched = baskets.enrich_transactions(spark, folder)
+    extracted = baskets.extract_transactions(spark, folder)
+    enriched = materialize(baskets.enrich_transactions(spark, folder))
     reports = []
-    for load_no, rows in enumerate([baskets.extract_transactions(spark, folder), enriched, enriched]):
+    for load_no, rows in enumerate([extracted, enriched, enriched], start=1):
         input_rows = table.replace(rows)
         stored = table.read()
         reports.append(
             stored.agg(
-                F.lit(load_no + 1).alias("load_no"),
+                F.lit(load_no).alias("load_no"),
                 F.lit(input_rows).cast("bigint").alias("input_rows"),
                 F.count("*").alias("stored_rows"),
                 F.lit(len(stored.columns)).alias("column_count"),
@@ -44,7 +45,7 @@ def load_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_verify(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the basket flow's tables, and report their rows, columns and nulls from the warehouse."""
+    """Store the basket flow's tables, and report their rows, columns and nulls as stored."""
     warehouse = new_warehouse(spark)
     inputs = {s.name: read_raw(spark, folder, s).drop("delivered_on") for s in BASKET_SCHEMAS}
     load(transform(inputs, warehouse), warehouse)
@@ -98,8 +99,7 @@ def sorted_basket_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the baskets in key order across files, and read back each one's position."""
     export = new_folder(spark, "basket-export")
     export_sorted(baskets.basket_summary(spark, folder), "basket_id", export)
-    exported = read_with_positions(spark, export, "basket_id")
-    return exported.select("basket_id", "sort_position", "total_spend")
+    return read_with_positions(spark, export).select("basket_id", "sort_position", "total_spend")
 
 
 def incremental_household_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def incremental_weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_partition_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the latest delivery into the monthly line table, rewriting only the months it changes."""
+    """Fold the latest delivery into the monthly line table, rewriting only months that change."""
     warehouse = new_warehouse(spark)
     products = baskets.clean_products(spark, folder)
     earlier, latest = split_off_latest(read_raw(spark, folder, TRANSACTIONS))

@@ -7,14 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.analytics import monitoring
+from tillworks.analytics import monitoring, reconciliation
 from tillworks.functions.text import null_if_missing
-from tillworks.operators import audits, cleaning, quality
+from tillworks.operators import audits, cleaning, quality, rejections
 from tillworks.operators.frames import union_all
 from tillworks.queries import baskets, orders
 from tillworks.queries.settings import new_warehouse, quality_policy
-from tillworks.schemas import ALL_SCHEMAS, BASKET_SCHEMAS, PRODUCTS, TRANSACTIONS, DatasetSchema
-from tillworks.sources.feeds import read_raw
+from tillworks.schemas import (
+    ALL_SCHEMAS,
+    BASKET_SCHEMAS,
+    ORDER_LINES,
+    PRODUCTS,
+    TRANSACTIONS,
+    DatasetSchema,
+)
+from tillworks.sources.feeds import read_feed, read_raw
 
 
 def _measures(spark: SparkSession, folder: str, schemas: Sequence[DatasetSchema]) -> DataFrame:
@@ -22,7 +29,16 @@ def _measures(spark: SparkSession, folder: str, schemas: Sequence[DatasetSchema]
 
 
 def _by_dataset(reports: dict[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in reports.items())
+    return union_all(
+        rows.select(F.lit(name).alias("dataset"), "*") for name, rows in reports.items()
+    )
+
+
+def _quarantined(rejected: DataFrame, table_name: str, schema: DatasetSchema) -> DataFrame:
+    """Store rejected rows with all their raw fields, and return them with a readable key."""
+    quarantine = new_warehouse(rejected.sparkSession).table(table_name)
+    quarantine.replace(rejected)
+    return quarantine.read().withColumns({name: null_if_missing(name) for name in schema.key})
 
 
 def extract_all(
@@ -59,10 +75,40 @@ def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every till row that cleaning drops, whole, and list the reasons."""
-    quarantine = new_warehouse(spark).table("rejected_transactions")
-    quarantine.replace(audits.rejected_transactions(read_raw(spark, folder, TRANSACTIONS)))
-    transaction_id = null_if_missing("transaction_id").alias("transaction_id")
-    return quarantine.read().select("row_no", transaction_id, "reason", "first_row_no", "recoverable")
+    rejected = rejections.rejected_transactions(read_raw(spark, folder, TRANSACTIONS))
+    return _quarantined(rejected, "rejected_transactions", TRANSACTIONS).select(
+        "row_no", "transaction_id", "reason", "first_row_no", "recoverable"
+    )
+
+
+def rejected_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine every order line that the fact table lacks, whole, and list the reasons."""
+    rejected = rejections.rejected_order_lines(read_raw(spark, folder, ORDER_LINES))
+    return _quarantined(rejected, "rejected_order_lines", ORDER_LINES).select(
+        "row_no", "order_id", "product_id", "reason", "first_row_no"
+    )
+
+
+def product_id_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest the listed product behind each sold id that is only miscased or mispadded."""
+    lines = baskets.clean_transactions(spark, folder)
+    return audits.product_id_repairs(lines, baskets.clean_products(spark, folder))
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain to the cent why a delivery's sales in the warehouse differ from those sent."""
+    return reconciliation.sales_reconciliation(read_raw(spark, folder, TRANSACTIONS))
+
+
+def store_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Report each store's monthly returns and voids, which the clean tables no longer show."""
+    return reconciliation.store_returns(read_raw(spark, folder, TRANSACTIONS))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how many lines, and how much spend, each batch of order corrections restates."""
+    corrections = read_feed(spark, folder, "order_corrections")
+    return reconciliation.correction_impact(orders.fact_transactions(spark, folder), corrections)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +138,7 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Find runs of days on which a store reported nothing, which point to closures or lost files."""
+    """Find runs of days on which a store reported nothing, a sign of closure or lost files."""
     return monitoring.store_feed_gaps(baskets.clean_transactions(spark, folder))
 
 

@@ -16,7 +16,7 @@ DERBY_LONGEST_TEXT = 32672
 
 
 def quality_policy(spark: SparkSession) -> QualityPolicy:
-    """Read ``quality.min_row_count``, ``quality.max_null_pct`` and ``quality.max_duplicate_pct``."""
+    """Read ``quality.<threshold>`` for each threshold of a ``QualityPolicy``."""
     thresholds = {
         name: type(default)(spark.conf.get(f"{PREFIX}.quality.{name}", str(default)))
         for name, default in dataclasses.asdict(DEFAULT_POLICY).items()
@@ -37,7 +37,8 @@ def database(spark: SparkSession) -> Database:
     """
     url = spark.conf.get(f"{PREFIX}.jdbc.url", None)
     if url is not None:
-        given = {n: spark.conf.get(f"{PREFIX}.jdbc.{n}", None) for n in ("user", "password", "driver")}
+        names = ("user", "password", "driver")
+        given = {name: spark.conf.get(f"{PREFIX}.jdbc.{name}", None) for name in names}
         return Database(url, {name: value for name, value in given.items() if value is not None})
     if not is_single_process(spark):
         raise ValueError(f"set {PREFIX}.jdbc.url to a database that every executor can reach")

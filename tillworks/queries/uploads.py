@@ -39,3 +39,8 @@ def csv_ingest_accepted(spark: SparkSession, folder: str) -> DataFrame:
 def csv_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """List the values that made uploads fail their casts, so that senders can fix them."""
     return upload_gates.cast_failures(read_feed(spark, folder, UPLOADS))
+
+
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """List the uploads that only repeat an earlier file, to find senders whose retries misfire."""
+    return upload_gates.resent_uploads(read_feed(spark, folder, UPLOADS))

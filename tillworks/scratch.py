@@ -6,11 +6,18 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside the session's own JVM."""
@@ -50,4 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
+    _made_in_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes inside the block, once the block ends.
+
+    DataFrames that build on them cannot be read after that, so store the results within it.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            filesystem, location = storage.locate(spark, folder)
+            filesystem.delete(location, True)

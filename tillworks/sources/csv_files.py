@@ -92,6 +92,12 @@ def read_csv(
     ).drop("_position", _IRREGULAR_RECORD)
 
 
+def refuse_malformed(schema: DatasetSchema, count: int) -> None:
+    """Raise a ``SchemaError`` unless the count of a dataset's malformed records is zero."""
+    if count:
+        raise SchemaError(f"{schema.name}: {count} records have surplus fields or no order number")
+
+
 def validate(
     records: DataFrame, schema: DatasetSchema, policy: QualityPolicy = DEFAULT_POLICY
 ) -> int:
@@ -103,9 +109,6 @@ def validate(
     """
     malformed = F.count_if(MALFORMED).alias("malformed")
     judged = judge(measure(records, schema, extra=[malformed]), policy).first()
-    if judged.malformed:
-        raise SchemaError(
-            f"{schema.name}: {judged.malformed} records have surplus fields or no order number"
-        )
+    refuse_malformed(schema, judged.malformed)
     raise_unless_ok(judged)
     return judged.row_count

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from tillworks.schemas import DatasetSchema
 
 
+def feed_path(folder: str, name: str) -> str:
+    """Return where a feed lies: in one file, or in a folder of files or of deliveries."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read a feed by its name."""
+    return spark.read.parquet(feed_path(folder, name))
 
 
 def read_raw(spark: SparkSession, folder: str, schema: DatasetSchema) -> DataFrame:

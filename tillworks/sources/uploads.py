@@ -35,33 +35,36 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def upload_headers(uploads: DataFrame) -> DataFrame:
-    """Return one row per file: whether it ``arrived``, and its ``header`` names or null."""
-    first_record = F.regexp_extract("csv_text", _RECORD, 1)
-    return (
-        uploads.select(
-            "file_id",
-            "dataset",
-            F.isnotnull("csv_text").alias("arrived"),
-            F.nullif(first_record, F.lit("")).alias("header"),
-        )
-        .distinct()
-        .withColumn("header", split_fields(F.col("header")))
+def with_header(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``header`` names; null if the file is absent or has no record at all."""
+    first_record = F.nullif(F.regexp_extract("csv_text", _RECORD, 1), F.lit(""))
+    return uploads.withColumn("header", first_record).withColumn(
+        "header", split_fields(F.col("header"))
     )
 
 
-def _chunks(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Cut files into runs of records. One shuffle then drops repeats and spreads large files."""
+def _chunks(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Cut files into runs of records. One shuffle then drops repeats and spreads large files.
+
+    Each run carries its header's ``width``, and the ``places`` of ``columns`` in it or -1.
+    """
     last_chunk = F.floor(F.greatest(F.size("records") - 2, F.lit(0)) / RECORDS_PER_CHUNK)
     chunks = F.transform(
         F.sequence(F.lit(0), last_chunk.cast("int")),
         lambda number: F.slice("records", 2 + number * RECORDS_PER_CHUNK, RECORDS_PER_CHUNK),
     )
+    places = [F.array_position("header", name).cast("int") - 1 for name in columns]
     return (
-        uploads.where(F.isnotnull("csv_text"))
-        .withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD)))
-        .withColumn("header", split_fields(F.get("records", 0)))
-        .select("file_id", *keep, "header", F.posexplode(chunks).alias("chunk_no", "records"))
+        with_header(uploads.where(F.isnotnull("csv_text")))
+        .select(
+            "file_id",
+            *keep,
+            F.size("header").alias("width"),
+            F.array(*places).cast("array<int>").alias("places"),
+            F.regexp_extract_all("csv_text", F.lit(_RECORD)).alias("records"),
+        )
+        .select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .drop("records")
         .dropDuplicates(["file_id", "chunk_no"])
     )
 
@@ -74,20 +77,19 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]
     columns that the header lacks and fields that a short record lacks are null.
     """
     by_name = [
-        F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)
-        for name in columns
+        F.get("fields", F.get("places", number)).alias(name) for number, name in enumerate(columns)
     ]
     record_no = F.col("chunk_no").cast("bigint") * RECORDS_PER_CHUNK + F.col("offset") + 1
     return (
-        _chunks(uploads, keep)
-        .select("*", F.posexplode("records").alias("offset", "record"))
+        _chunks(uploads, columns, keep)
+        .select("*", F.posexplode("chunk").alias("offset", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .select(
             "file_id",
             *keep,
             record_no.alias("record_no"),
             *by_name,
-            (F.size("fields") > F.size("header")).alias("surplus"),
+            (F.size("fields") > F.col("width")).alias("surplus"),
         )
         .withColumns({name: null_if_missing(name) for name in columns})
     )

@@ -1,28 +1,31 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Return Hadoop's file system for a path, and the path as Hadoop knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder, in order; none if it does not exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
@@ -30,7 +33,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a file written by ``write_json``."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -40,12 +43,23 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    filesystem, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
+    with appearing_whole(spark, path) as draft:
+        filesystem, location = locate(spark, draft)
+        stream = filesystem.create(location, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+
+@contextmanager
+def appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write to, which takes the name ``path`` if the block succeeds.
+
+    Raises a ``FileExistsError`` rather than replace anything.
+    """
+    filesystem, location = locate(spark, path)
+    draft = f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}"
+    yield draft
+    if filesystem.exists(location) or not filesystem.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillworks.scratch import released_afterwards
+
 TILL_ROWS = """
     row_no bigint, transaction_id string, household_id string, product_id string, store_id string,
     transaction_date string, quantity string, sales_amount string, till_note string,
@@ -53,11 +55,12 @@ def for_each_batch(
     """Start a stream that calls ``load`` with each batch and an id that survives a replay.
 
     After a failure Spark hands over the last batch again. The id lets every table tell whether
-    it has already taken that batch.
+    it has already taken that batch. A batch's working data is removed when it is done.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(batch, f"{stream_id}/{batch_no}")
+        with released_afterwards(batch.sparkSession):
+            load(batch, f"{stream_id}/{batch_no}")
 
     return progress.writer(arrivals).foreachBatch(handle).start()

@@ -29,7 +29,7 @@ def keep_promo_lift_current(
     rows: DataFrame, warehouse: Warehouse, progress: Progress, threshold: float = 0.0
 ) -> StreamingQuery:
     """Keep each product's promotion lift current, from running sums over all its lines so far."""
-    ledger = order_ledger(warehouse, f"{PROMO_LIFT.name}_ledger")
+    ledger = order_ledger(warehouse, PROMO_LIFT.name)
     totals = warehouse.table(f"{PROMO_LIFT.name}_totals")
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -45,7 +45,7 @@ def keep_hourly_sales_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep sales per category current for each hour, by the time of sale and not of arrival."""
-    ledger = order_ledger(warehouse, f"{HOURLY_SALES}_ledger")
+    ledger = order_ledger(warehouse, HOURLY_SALES)
     table = warehouse.table(HOURLY_SALES)
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -65,7 +65,7 @@ def keep_trips_current(
     pause: timedelta = timed_orders.TRIP_PAUSE,
 ) -> StreamingQuery:
     """Keep the table of shopping trips current; a late line may extend a trip or join two."""
-    ledger = order_ledger(warehouse, f"{TRIPS}_ledger")
+    ledger = order_ledger(warehouse, TRIPS, by_month=True)
     table = warehouse.table(TRIPS, by_month="trip_start")
 
     def load(batch: DataFrame, load_id: str) -> None:

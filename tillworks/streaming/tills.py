@@ -57,7 +57,7 @@ def keep_lines_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep the table of clean, enriched lines current; an earlier copy displaces a later one."""
-    ledger = till_ledger(warehouse, f"{LINES}_ledger")
+    ledger = till_ledger(warehouse, LINES)
     table = warehouse.table(LINES, by_month="transaction_date")
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -70,7 +70,7 @@ def keep_baskets_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep the basket table current, reopening a basket whenever one of its lines comes late."""
-    ledger = till_ledger(warehouse, f"{BASKETS}_ledger")
+    ledger = till_ledger(warehouse, BASKETS, by_month=True)
     table = warehouse.table(BASKETS, by_month="transaction_date")
 
     def load(batch: DataFrame, load_id: str) -> None:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.errors import LoadError
+from tillworks.operators.ranking import with_position
 from tillworks.warehouse.checks import count_while_writing, reconcile
 
 
 def _file_index(stored: DataFrame, key: str) -> DataFrame:
-    """Describe each file and what precedes it. The window sees one row per file, not the data."""
+    """Compare each file with those before it. The window sees one row per file, not the data."""
     earlier = Window.orderBy("_file_name").rowsBetween(Window.unboundedPreceding, -1)
     return (
         stored.groupBy(F.col("_metadata.file_name").alias("_file_name"))
         .agg(F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"))
-        .withColumn("_rows_before", F.zeroifnull(F.sum("rows").over(earlier)))
         .withColumn("out_of_order", F.col("low") < F.max("high").over(earlier))
     )
 
@@ -36,15 +36,7 @@ def export_sorted(rows: DataFrame, key: str, folder: str) -> int:
     return handed_in
 
 
-def read_with_positions(spark: SparkSession, folder: str, key: str) -> DataFrame:
+def read_with_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export with ``sort_position``, each row's place in the sequence, counted from 1."""
-    stored = spark.read.parquet(folder)
-    offsets = _file_index(stored, key).select("_file_name", "_rows_before")
-    return (
-        stored.withColumns(
-            {"_file_name": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
-        )
-        .join(offsets, "_file_name")
-        .withColumn("sort_position", F.col("_rows_before") + F.col("_row") + 1)
-        .drop("_file_name", "_rows_before", "_row")
-    )
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    return with_position(spark.read.parquet(folder), "sort_position", file, row)

@@ -8,24 +8,24 @@ it was. Files are never changed or removed, and each table has one writer at a t
 
 from __future__ import annotations
 
-import bisect
 import logging
 import re
-import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple, TypedDict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks import storage
-from tillworks.errors import LoadError, MissingTable, SchemaError
+from tillworks.errors import MissingTable, SchemaError
 from tillworks.functions.dates import month_start
 from tillworks.functions.text import quoted
 from tillworks.operators.frames import no_rows
+from tillworks.warehouse import versions
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
+from tillworks.warehouse.versions import Part, Version, made_by, row_count, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -34,25 +34,6 @@ _MONTH = "stored_month"
 _UNDATED = "undated"
 
 
-class Part(TypedDict):
-    """One folder of Parquet files, relative to its table."""
-
-    folder: str
-    month: str
-    rows: int
-
-
-class Version(TypedDict):
-    """A table's contents after one load; ``folder`` is the one which that load wrote."""
-
-    number: int
-    load_id: str | None
-    folder: str
-    schema: dict
-    by_month: str | None
-    parts: list[Part]
-
-
 class TableInfo(NamedTuple):
     """What a monitor needs to know of a stored table."""
 
@@ -70,7 +51,7 @@ def check_name(name: str) -> str:
 
 def months_of(rows: DataFrame, day: str) -> list[date]:
     """List the first days of the months in which ``rows`` fall; the calendar bounds the list."""
-    return [month for (month,) in rows.select(month_start(day)).dropna().distinct().collect()]
+    return rows.agg(F.collect_set(month_start(day))).first()[0]
 
 
 def _month(day: str | None) -> Column:
@@ -78,14 +59,6 @@ def _month(day: str | None) -> Column:
     return undated if day is None else F.coalesce(month_start(day).cast("string"), undated)
 
 
-def _schema(version: Version) -> StructType:
-    return StructType.fromJson(version["schema"])
-
-
-def _row_count(version: Version) -> int:
-    return sum(part["rows"] for part in version["parts"])
-
-
 class Warehouse:
     """A folder of tables."""
 
@@ -113,7 +86,7 @@ class Warehouse:
 
 
 class Table:
-    """One table of a warehouse.
+    """One table of a warehouse. Any change creates the table if it does not exist.
 
     A change may carry a ``load_id``. If the table's latest load had the same id, the change is
     skipped, which makes it safe to replay the last batch of a stream.
@@ -127,14 +100,12 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether any load has been published."""
-        return self._is_published(1)
+        return versions.latest(self.spark, self.path) is not None
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """Read the table as it is now, or only some months of a table that is divided by month."""
         version = self._current()
-        if months is None:
-            return self.read_version(version)
-        return self._scan(version, self._split(version, months)[0])
+        return self._scan(version, self._parts_in(version, months))
 
     def read_version(self, version: Version) -> DataFrame:
         """Read the table as of a load, which may be staged and not yet published."""
@@ -152,50 +123,58 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self.publish(self._next_version(schema, self.by_month, None))
+            self.publish(versions.blank(1, schema, self.by_month))
 
     def stage(self, rows: DataFrame, load_id: str | None = None) -> Version:
         """Write and audit a replacement of the whole table without showing it to readers."""
-        return self._write(rows, self._next_version(rows.schema, self.by_month, load_id))
+        number = self._base(rows)["number"] + 1
+        return self._write(rows, versions.blank(number, rows.schema, self.by_month, load_id))
 
     def publish(self, version: Version) -> int:
         """Make a staged load the table's contents and return its row count. Safe to repeat."""
-        path = self._version_path(version["number"])
-        if not storage.exists(self.spark, path):
-            storage.write_json(self.spark, path, version)
-        elif storage.read_json(self.spark, path)["folder"] != version["folder"]:
-            raise LoadError(f"{self.name} was changed by another load after this one was staged")
-        log.info("%s now holds %d rows", self.name, _row_count(version))
-        return _row_count(version)
+        versions.record(self.spark, self.path, version)
+        stored = row_count(version["parts"])
+        log.info("%s now holds %d rows", self.name, stored)
+        return stored
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Replace the table's rows and schema, creating it if need be; return its row count."""
-        if self._has_applied(load_id):
-            return _row_count(self._current())
+        """Replace the table's rows and schema, and return its row count."""
+        base = self._base(rows)
+        if made_by(base, load_id):
+            return row_count(base["parts"])
         return self.publish(self.stage(rows, load_id))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add rows, creating the table if need be, and return those rows as stored."""
-        self.create(rows.schema)
-        if not self._has_applied(load_id):
-            self.publish(self._stage_change(self._current()["parts"], rows, load_id))
-        version = self._current()
+        """Add rows, and return those rows as stored."""
+        version = self._base(rows)
+        if not made_by(version, load_id):
+            version = self._stage_change(self._compacted(version), [], rows, load_id)
+            self.publish(version)
         added = [part for part in version["parts"] if part["folder"].startswith(version["folder"])]
         return self._scan(version, added)
 
     def replace_months(self, months: Collection[date], rows: DataFrame) -> int:
         """Replace the given months by ``rows``, leaving all other files alone."""
-        self.create(rows.schema)
-        return self.publish(self._stage_change(self._split(self._current(), months)[1], rows, None))
-
-    def exchange(self, remove: DataFrame, add: DataFrame, load_id: str | None = None) -> None:
+        base = self._base(rows)
+        return self.publish(self._stage_change(base, self._parts_in(base, months), rows))
+
+    def exchange(
+        self,
+        remove: DataFrame,
+        add: DataFrame,
+        load_id: str | None = None,
+        months: Collection[date] | None = None,
+    ) -> None:
         """In one load, delete the rows that match ``remove`` in all its columns, and add ``add``.
 
-        Only months that lose a row are rewritten. ``remove`` is read twice.
+        Only months that lose a row are rewritten. A caller who knows the ``months`` in which
+        ``remove`` can match spares the search of all others. ``remove`` is read twice.
         """
-        self.create(add.schema)
-        if not self._has_applied(load_id):
-            self.publish(self._stage_exchange(remove, add, load_id)[0])
+        base = self._base(add)
+        if not made_by(base, load_id):
+            base = self._compacted(base)
+            losses = self._matches_per_month(base, remove, months)
+            self.publish(self._stage_exchange(base, losses, remove, add, load_id))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Upserted:
         """Insert rows with a new key and let the others replace the stored row with their key.
@@ -203,36 +182,64 @@ class Table:
         A batch with a null or repeated key is refused. ``rows`` is read several times, so
         materialize it first if it is expensive.
         """
-        batch_size = count_unique(rows, key)
-        self.create(rows.schema)
-        before = _row_count(self._current())
-        version, replaced = self._stage_exchange(rows.select(*key), rows, None)
-        reconcile(self.name, before - replaced + batch_size, _row_count(version))
+        batch_size, keys = count_unique(rows, key), rows.select(*key)
+        base = self._compacted(self._base(rows))
+        dated_key = base["parts"] and base["by_month"] in key
+        months = months_of(keys, base["by_month"]) if dated_key else None
+        losses = self._matches_per_month(base, keys, months)
+        version = self._stage_exchange(base, losses, keys, rows)
+
+        replaced = sum(losses.values())
+        expected = row_count(base["parts"]) - replaced + batch_size
+        reconcile(self.name, expected, row_count(version["parts"]))
         self.publish(version)
         return Upserted(batch_size - replaced, replaced)
 
+    def _matches_per_month(
+        self, base: Version, keys: DataFrame, months: Collection[date] | None
+    ) -> dict[str, int]:
+        searched = self._parts_in(base, months)
+        if not searched:
+            return {}
+        matches = self._scan(base, searched).join(keys, keys.columns, "left_semi")
+        return dict(matches.groupBy(_month(base["by_month"])).count().collect())
+
     def _stage_exchange(
-        self, remove: DataFrame, add: DataFrame, load_id: str | None
-    ) -> tuple[Version, int]:
-        version, key = self._current(), remove.columns
-        matches = self.read_version(version).join(remove, key, "left_semi")
-        per_month = matches.groupBy(_month(version["by_month"])).count()
-        removed = dict(per_month.collect()) if version["parts"] else {}
-        rows = self._in_table_shape(add, version)
-        if removed:
-            affected = [part for part in version["parts"] if part["month"] in removed]
-            rows = rows.unionByName(self._scan(version, affected).join(remove, key, "left_anti"))
-        untouched = [part for part in version["parts"] if part["month"] not in removed]
-        return self._stage_change(untouched, rows, load_id), sum(removed.values())
-
-    def _stage_change(self, kept: list[Part], rows: DataFrame, load_id: str | None) -> Version:
-        base = self._current()
-        empty = self._next_version(_schema(base), base["by_month"], load_id)
+        self,
+        base: Version,
+        losing_months: Collection[str],
+        remove: DataFrame,
+        add: DataFrame,
+        load_id: str | None = None,
+    ) -> Version:
+        rewritten = [part for part in base["parts"] if part["month"] in losing_months]
+        rows = self._in_table_shape(add, base)
+        if rewritten:
+            staying = self._scan(base, rewritten).join(remove, remove.columns, "left_anti")
+            rows = rows.unionByName(staying)
+        return self._stage_change(base, rewritten, rows, load_id)
+
+    def _compacted(self, base: Version) -> Version:
+        """Merge the small folders that many loads have left, so that a stream can run for years."""
+        fragments = versions.fragments(base["parts"])
+        if not fragments:
+            return base
+        merged = self._stage_change(base, fragments, self._scan(base, fragments))
+        reconcile(self.name, row_count(base["parts"]), row_count(merged["parts"]))
+        self.publish(merged)
+        return merged
+
+    def _stage_change(
+        self, base: Version, dropped: list[Part], rows: DataFrame, load_id: str | None = None
+    ) -> Version:
+        """Stage the version after ``base``, in which ``rows`` stand for the ``dropped`` parts."""
+        empty = versions.blank(base["number"] + 1, schema_of(base), base["by_month"], load_id)
         written = self._write(self._in_table_shape(rows, base), empty)
+        kept = [part for part in base["parts"] if part not in dropped]
         return written | {"parts": kept + written["parts"]}
 
     def _in_table_shape(self, rows: DataFrame, version: Version) -> DataFrame:
-        declared = {field.name: field.dataType.simpleString() for field in _schema(version)}
+        declared = {field.name: field.dataType.simpleString() for field in schema_of(version)}
         if dict(rows.dtypes) != declared:
             raise SchemaError(f"{self.name} has columns {declared}, not {dict(rows.dtypes)}")
         return rows.select(*map(quoted, declared))
@@ -256,57 +263,31 @@ class Table:
                 Part(folder=f"{folder}/{_MONTH}={month}", month=month, rows=stored)
                 for month, stored in sorted(counts.collect())
             ]
-        written = version | {"parts": [part for part in parts if part["rows"]]}
-        reconcile(self.name, handed_in, _row_count(written))
-        return written
+        reconcile(self.name, handed_in, row_count(parts))
+        return version | {"parts": [part for part in parts if part["rows"]]}
 
     def _scan(self, version: Version, parts: list[Part]) -> DataFrame:
-        schema = _schema(version)
+        schema = schema_of(version)
         if not parts:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{part['folder']}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _split(self, version: Version, months: Collection[date]) -> tuple[list[Part], list[Part]]:
-        """Return the parts inside and outside the given months."""
+    def _parts_in(self, version: Version, months: Collection[date] | None) -> list[Part]:
+        if months is None:
+            return version["parts"]
         if version["by_month"] is None:
             raise ValueError(f"{self.name} is not divided by month")
         labels = {month.isoformat() for month in months}
-        inside = [part for part in version["parts"] if part["month"] in labels]
-        return inside, [part for part in version["parts"] if part["month"] not in labels]
+        return [part for part in version["parts"] if part["month"] in labels]
 
-    def _next_version(
-        self, schema: StructType, by_month: str | None, load_id: str | None
-    ) -> Version:
-        number = self._latest_number() + 1
-        return Version(
-            number=number,
-            load_id=load_id,
-            folder=f"load-{number:08d}-{uuid.uuid4().hex[:8]}",
-            schema=schema.jsonValue(),
-            by_month=by_month,
-            parts=[],
-        )
-
-    def _has_applied(self, load_id: str | None) -> bool:
-        return load_id is not None and self.exists() and self._current()["load_id"] == load_id
+    def _base(self, rows: DataFrame) -> Version:
+        """Return the version that a change starts from; before any load, one shaped as ``rows``."""
+        current = versions.latest(self.spark, self.path)
+        return current or versions.blank(0, rows.schema, self.by_month)
 
     def _current(self) -> Version:
-        number = self._latest_number()
-        if number == 0:
+        version = versions.latest(self.spark, self.path)
+        if version is None:
             raise MissingTable(f"no table at {self.path}")
-        return storage.read_json(self.spark, self._version_path(number))
-
-    def _latest_number(self) -> int:
-        """Find the last load by bisection; loads are numbered from 1 without gaps."""
-        beyond = 1
-        while self._is_published(beyond):
-            beyond *= 2
-        numbers = range(1, beyond)
-        return bisect.bisect(numbers, False, beyond // 2, key=lambda n: not self._is_published(n))
-
-    def _is_published(self, number: int) -> bool:
-        return storage.exists(self.spark, self._version_path(number))
-
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
+        return version
