@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _named_month_number(text: Column) -> Column:
-    abbreviation = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
+    letters = F.regexp_extract(text, "[A-Za-z]{3}", 0)
+    abbreviation = F.translate(letters, string.ascii_uppercase, string.ascii_lowercase)
     return F.find_in_set(abbreviation, F.lit(",".join(name[:3] for name in MONTH_NAMES)))
 
 
@@ -53,7 +56,7 @@ def parse_date(text: Column) -> Column:
     to the day on its receipt. Years run from 1900 to 2099, which bounds every group that has one
     row per day.
     """
-    named_rewrite = F.format_string("$2-%d-$1", _named_month_number(text))
+    named_rewrite = F.concat(F.lit("$2-"), _named_month_number(text).cast("string"), F.lit("-$1"))
     spellings = [*_NUMERIC_SPELLINGS, *((pattern, named_rewrite) for pattern in _NAMED_SPELLINGS)]
 
     # Most values are plain ISO dates, which need no rewrite.

@@ -32,6 +32,10 @@ NULL_WORDS = (
 # Unicode white space and the separators U+001C to U+001F; U+3000 is the last of them.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
+# The Latin blocks up to Extended-A, less U+0149, whose upper case has two letters like that of ß.
+_ALL_LATIN = r"^[\x00-\u0148\u014a-\u017f]*+\z"
+_LATIN_LOWER = "".join(c for c in map(chr, range(0x180)) if c != c.upper() and len(c.upper()) == 1)
+
 
 def quoted(name: str) -> str:
     """Quote a column name for Spark SQL; a name from a file header may hold any character."""
@@ -60,5 +64,13 @@ def strip(name: str) -> Column:
 
 
 def normalize_label(name: str) -> Column:
-    """Strip and upper-case a label. The root collation keeps the JVM's locale out of it."""
-    return F.upper(F.collate(strip(name), "UNICODE")).cast("string")
+    """Strip a label and put it in full Unicode upper case, whatever the JVM's locale.
+
+    The first use of ``upper`` in a JVM stalls all its tasks for seconds while it builds tables.
+    Labels in the Latin alphabets, which nearly all are, take a plain translation instead.
+    """
+    text = strip(name)
+    latin = F.replace(text, F.lit("ß"), F.lit("SS"))
+    return F.when(
+        text.rlike(_ALL_LATIN), F.translate(latin, _LATIN_LOWER, _LATIN_LOWER.upper())
+    ).otherwise(F.upper(F.collate(text, "UNICODE")).cast("string"))

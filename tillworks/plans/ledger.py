@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_date
-from tillworks.functions.text import quoted
+from tillworks.functions.text import quoted, strip
 from tillworks.operators import cleaning, orders
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO
@@ -44,13 +44,13 @@ class Ledger:
 
     Attributes:
         table: Where the entries are stored.
-        key: The columns that copies share.
+        key: The columns that copies share, each with its value for a raw row.
         to_entries: Turns raw rows into the rows that compete for a key.
         to_lines: Turns winning entries into clean lines; a winner may yield none.
     """
 
     table: Table
-    key: list[str]
+    key: Mapping[str, Column]
     to_entries: Callable[[DataFrame], DataFrame]
     to_lines: Callable[[DataFrame], DataFrame]
 
@@ -60,16 +60,17 @@ class Ledger:
         Rows that were seen before have no effect. Repeating the latest ``load_id`` records
         nothing and returns the same changes again, so that the caller can finish its own loads.
         """
-        spark, entries = self.table.spark, self.to_entries(delivery.drop("delivered_on"))
+        spark, key = self.table.spark, list(self.key)
+        entries = self.to_entries(delivery.drop("delivered_on"))
         recorded = self.table.read() if self.table.exists() else no_rows(spark, entries.schema)
         holders = (
-            recorded.join(entries.select(*self.key), self.key, "left_semi")
-            .groupBy(*self.key)
+            recorded.join(delivery.withColumns(dict(self.key)), key, "left_semi")
+            .groupBy(*key)
             .agg(F.min(ROW_NO).alias(_DISPLACES))
         )
         winners = self.table.append(
-            keep_first(entries, self.key, [ROW_NO])
-            .join(holders, self.key, "left")
+            keep_first(entries, key, [ROW_NO])
+            .join(holders, key, "left")
             .where(F.isnull(_DISPLACES) | (F.col(ROW_NO) < F.col(_DISPLACES)))
             .select(*map(quoted, entries.columns), _DISPLACES),
             load_id,
@@ -109,7 +110,7 @@ def till_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Le
     """
     return Ledger(
         _ledger_table(warehouse, served, by_month),
-        ["transaction_id"],
+        {"transaction_id": F.col("transaction_id")},
         to_entries=lambda raw: (
             typed(raw, TRANSACTIONS)
             .where(F.isnotnull("transaction_id"))
@@ -123,7 +124,7 @@ def order_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> L
     """Return the ledger of timed order lines behind a table; only valid rows compete in it."""
     return Ledger(
         _ledger_table(warehouse, served, by_month),
-        orders.LINE_KEY,
+        {name: strip(name) for name in orders.LINE_KEY},
         to_entries=lambda raw: with_sale_time(orders.valid_order_lines(raw)),
         to_lines=lambda entries: entries,
     )
