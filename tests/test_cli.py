@@ -12,9 +12,11 @@ from tests import worked_examples as example
 from tests.support import settings
 from tillworks.cli import main
 from tillworks.config import FlowConfig
+from tillworks.queries.catalogue import all_queries
 from tillworks.queries.settings import quality_policy
 
-EXAMPLE_CONFIG = Path(__file__).parent.parent / "examples" / "config.yaml"
+ROOT = Path(__file__).parent.parent
+EXAMPLE_CONFIG = ROOT / "examples" / "config.yaml"
 
 
 def config_file(tmp_path: Path, **sections: dict) -> str:
@@ -71,3 +73,23 @@ def test_a_password_comes_from_the_environment_and_is_never_shown(monkeypatch):
 def test_queries_take_their_thresholds_from_the_session(spark):
     with settings(spark, {"spark.tillworks.quality.max_null_pct": "0.2"}):
         assert dataclasses.astuple(quality_policy(spark)) == (10, 0.2, 0.01)
+
+
+def test_queries_can_share_the_configuration_of_the_flows(spark, odd, tmp_path):
+    schemas = {"households": {"required_columns": ["household_id"]}}
+    quality = {"max_null_pct": 1, "max_duplicate_pct": 1}
+    config, output = config_file(tmp_path, schemas=schemas, quality=quality), f"{tmp_path}/result"
+    command = ["query", "extract_all", odd, "--config", config, "--output", output]
+    assert main(command, spark.newSession()) == 0
+    verdicts = dict(spark.read.parquet(output).select("dataset", "verdict").collect())
+    assert (verdicts["households"], verdicts["transactions"]) == ("ok", "bad_cast")
+
+
+def test_a_rate_given_as_a_percentage_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="fractions from 0 to 1"):
+        FlowConfig.from_file(config_file(tmp_path, quality={"max_null_pct": 5}))
+
+
+def test_every_query_is_documented():
+    documented = (ROOT / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []

@@ -23,8 +23,8 @@ def evaluate(
     return [result for (result,) in rows.select(expression).collect()]
 
 
-def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: dict) -> None:
-    assert dict(zip(cases, evaluate(spark, function(F.col("value")), list(cases)))) == cases
+def assert_maps(spark: SparkSession, sql_of: Callable[[str], str], cases: dict) -> None:
+    assert dict(zip(cases, evaluate(spark, F.expr(sql_of("value")), list(cases)))) == cases
 
 
 def test_every_date_spelling_gives_the_written_day(spark):
@@ -44,19 +44,19 @@ def test_every_date_spelling_gives_the_written_day(spark):
         "2024-03-09T23:30:00-11:00",
         "9 March 2024T00:10Z",
     ]
-    assert_maps(spark, dates.parse_date, dict.fromkeys(spellings, date(2024, 3, 9)))
+    assert_maps(spark, dates.parse_date_sql, dict.fromkeys(spellings, date(2024, 3, 9)))
 
 
 def test_a_slashed_date_is_read_day_first_only_if_it_must_be(spark):
     cases = {"01/02/2024": date(2024, 1, 2), "13/02/2024": date(2024, 2, 13), "13/02/24": None}
-    assert_maps(spark, dates.parse_date, cases)
+    assert_maps(spark, dates.parse_date_sql, cases)
 
 
 def test_anything_else_is_no_date(spark):
     texts = [None, "", "2023-02-29", "2024-00-10", "31/04/2024", "2024", "2024-03", "2024-03/09"]
     texts += ["202439", "Sept 9, 2024", "Mar 9 2024", "2024-03-09T", "2024-03-09 24:00"]
     texts += ["2024-03-09 10:60", "2024-03-09 noon", "2024-03-09Z", "２０２４-03-09", "x2024-03-09"]
-    assert_maps(spark, dates.parse_date, dict.fromkeys(texts))
+    assert_maps(spark, dates.parse_date_sql, dict.fromkeys(texts))
 
 
 @in_few_batches
@@ -65,13 +65,10 @@ def test_dates_survive_a_round_trip_through_each_spelling(spark, days):
     spellings = ("%Y-%m-%d", "%Y/%m/%d", "%Y%m%d", "%m/%d/%Y", "%m/%d/%y", "%b %d, %Y", "%d %B %Y")
     written = [day.strftime(spelling) for day in days for spelling in spellings]
     expected = [day for day in days for _ in spellings]
-    assert evaluate(spark, dates.parse_date(F.col("value")), written) == expected
+    assert evaluate(spark, dates.parse_date("value"), written) == expected
 
 
 def test_clock_times_ignore_offsets_and_the_session_zone(spark):
-    def hour(value: Column) -> Column:
-        return dates.clock_slot(dates.written_time(dates.parse_date(value), value), 3600)
-
     cases = {
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2),
         "2024-11-03T01:59:59.9+09:00": datetime(2024, 11, 3, 1),
@@ -79,7 +76,13 @@ def test_clock_times_ignore_offsets_and_the_session_zone(spark):
         "1960-01-01 23:59": datetime(1960, 1, 1, 23),
         "20240309": datetime(2024, 3, 9),
     }
-    assert_maps(spark, hour, cases)
+    hours = (
+        frame(spark, "text string", zip(cases))
+        .withColumn("day", dates.parse_date("text"))
+        .withColumn("sold_at", dates.written_time("day", "text"))
+        .select("text", dates.clock_slot("sold_at", 3600))
+    )
+    assert dict(hours.collect()) == cases
 
 
 def test_calendar_labels(spark):
@@ -100,13 +103,13 @@ def test_calendar_labels(spark):
 def test_whole_numbers_are_strict(spark):
     good = {" 2 ": 2, "+2": 2, "002": 2, "-9223372036854775808": -(2**63)}
     bad = ["2.0", "2e0", "9223372036854775808", "1_000", "\t2", "2\n", "٢", "+", "", None]
-    assert_maps(spark, numbers.parse_int, good | dict.fromkeys(bad))
+    assert_maps(spark, numbers.parse_int_sql, good | dict.fromkeys(bad))
 
 
 def test_decimal_numbers_are_strict(spark):
     good = {".99": 0.99, "5.": 5.0, " -1.1900 ": -1.19, "249e-2": 2.49, "1E+2": 100.0}
-    bad = ["3,49", "$2.99", "1.5d", "0x1p3", "Infinity", "NAN", "1e999", ".", "1e", None]
-    assert_maps(spark, numbers.parse_float, good | dict.fromkeys(bad))
+    bad = ["3,49", "$2.99", "1.5d", "0x1p3", "Infinity", "NAN", "1e999", "-1e999", ".", "1e", None]
+    assert_maps(spark, numbers.parse_float_sql, good | dict.fromkeys(bad))
 
 
 def test_a_floor_keeps_nulls(spark):
@@ -136,6 +139,18 @@ def test_labels_get_full_upper_case(spark):
     assert evaluate(spark, text.normalize_label("value"), labels) == expected
 
 
+def test_upper_case_agrees_with_python_within_and_beyond_the_latin_letters(spark):
+    labels = [f"a{chr(code)}z" for code in range(0x180)] + ["молоко", "γάλα", "ﬁsh", "ǆ ß"]
+    expected = [label.upper() for label in labels]
+    assert evaluate(spark, text.normalize_label("value"), labels) == expected
+
+
+def test_any_name_can_be_quoted_as_a_column_and_as_a_constant(spark):
+    for name in ("it's", "back\\slash\\", "a`b.c", '"', "\n--"):
+        named = spark.range(1).selectExpr(f"{text.literal(name)} AS {text.quoted(name)}")
+        assert named.first().asDict() == {name: name}
+
+
 def test_aggregates_skip_nulls_and_break_ties_by_code_point(spark):
     rows = frame(
         spark,

@@ -9,7 +9,7 @@ from tillworks.functions.aggregates import total
 from tillworks.functions.dates import week_start
 from tillworks.functions.numbers import cents
 from tillworks.operators.frames import overall
-from tillworks.operators.orders import gross_value, is_promoted
+from tillworks.operators.orders import GROSS_VALUE, is_promoted
 from tillworks.scratch import materialize
 
 SHELF = ["category", "subcategory"]
@@ -24,7 +24,7 @@ def product_weeks(lines: DataFrame, keep: list[str] | tuple[()] = ()) -> DataFra
     priced = F.isnotnull("line_total")
     return lines.groupBy(*keep, "product_id", week).agg(
         total("quantity").alias("units"),
-        total(gross_value()).alias("gross"),
+        total(F.expr(GROSS_VALUE)).alias("gross"),
         total(F.when(priced, F.col("discount"))).alias("discount"),
         (2 * F.count_if(is_promoted()) > F.count("*")).alias("promoted"),
     )
@@ -34,7 +34,7 @@ def household_promo_sensitivity(facts: DataFrame) -> DataFrame:
     """Compare each household's promoted lines with what its choice of products would predict."""
     lines = materialize(
         facts.where(F.isnotnull("line_total")).select(
-            "household_id", "product_id", "discount", gross_value().alias("gross")
+            "household_id", "product_id", "discount", F.expr(GROSS_VALUE).alias("gross")
         )
     )
     rates = lines.groupBy("product_id").agg(F.avg(is_promoted().cast("int")).alias("rate"))
@@ -53,7 +53,7 @@ def household_promo_sensitivity(facts: DataFrame) -> DataFrame:
 
 def promo_depth_response(enriched: DataFrame, bands: int = 10) -> DataFrame:
     """Show each category's units per line by depth of discount; band 0 is no discount."""
-    gross = cents(gross_value())
+    gross = cents(GROSS_VALUE)
     band = F.least(F.ceil(bands * cents("discount") / gross), F.lit(bands)).cast("int")
     undiscounted = F.max(F.when(F.col("depth_band") == 0, F.col("avg_units"))).over(
         Window.partitionBy("category")

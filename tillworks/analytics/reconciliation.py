@@ -105,9 +105,7 @@ def correction_impact(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     def place(line: Column) -> Column:
         return F.struct(line["household_id"], week_start(line["transaction_date"]))
 
-    def value(line: Column) -> Column:
-        return total(cents(line["line_total"]))
-
+    change = total(cents("after.line_total")) - total(cents("before.line_total"))
     return (
         originals.unionByName(batches.drop(ROW_NO))
         .withColumn("after", F.struct(*FACT_COLUMNS))
@@ -119,6 +117,6 @@ def correction_impact(facts: DataFrame, corrections: DataFrame) -> DataFrame:
             F.count_if(before != after).alias("changed"),
             F.count_if(before == after).alias("unchanged"),
             F.count_if(F.isnotnull(before) & (place(before) != place(after))).alias("moved"),
-            ((value(after) - value(before)) / 100).alias("spend_change"),
+            (change / 100).alias("spend_change"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import heaviest, total
 from tillworks.functions.dates import is_weekend, month_start, weekday_name
-from tillworks.functions.numbers import cents
+from tillworks.functions.numbers import cents_sql
 from tillworks.operators.baskets import BASKET_KEY
 from tillworks.operators.frames import top_per_group
 from tillworks.scratch import materialize
@@ -80,7 +80,7 @@ def top_products_by_department(enriched: DataFrame, count: int = 10) -> DataFram
         .withColumn("spend_share", F.try_divide("spend", "department_spend"))
     )
     ranked = top_per_group(
-        products, group, [cents("spend").desc(), "product_id"], count, "sales_rank"
+        products, group, [f"{cents_sql('spend')} DESC", "product_id"], count, "sales_rank"
     )
     return ranked.select(
         *group, "sales_rank", "product_id", "spend", "household_count", "spend_share"

@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import iso_date, month_start
+from tillworks.functions.text import literal, quoted
 from tillworks.scratch import materialize
 
 # A Theta sketch keeps the 2^13 smallest hashes: at most 64 KB, with a standard error near 1.1%.
 # It depends only on the set of households, never on the number or order of their lines.
 SKETCH_SIZE_LOG2 = 13
+MERGE_LANES = 64
 
 
 def _household_sketch() -> Column:
@@ -85,21 +87,24 @@ def basket_quantiles(
 def heavy_keys(lines: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """Find the values that are on at least ``min_share`` of the lines, in a single pass.
 
-    A frequent-items sketch miscounts by less than an eighth of that share. Reporting from three
-    quarters of it upwards therefore misses none, and admits none below half of it.
+    Sketches are merged in lanes, so that no task has to merge them all, and the lanes' counts are
+    added up. The sum is off by less than a quarter of that share. Reporting from three quarters of
+    it upwards therefore misses none, and admits none below half of it.
     """
-    reported, tracked = math.ceil(2 / min_share), math.ceil(28 / min_share)
-    leaders = [
-        F.struct(
-            F.lit(name).alias("key_column"),
-            F.call_function("approx_top_k", name, F.lit(reported), F.lit(tracked)).alias("leaders"),
-        )
-        for name in columns
-    ]
+    tracked = math.ceil(28 / min_share)
+    sketches = [f"{literal(c)}, approx_top_k({quoted(c)}, {tracked}, {tracked})" for c in columns]
     return (
-        lines.agg(F.count("*").alias("total_lines"), F.array(*leaders).alias("columns"))
-        .select("total_lines", F.inline("columns"))
-        .selectExpr("key_column", "inline(leaders) AS (key_value, line_estimate)", "total_lines")
+        lines.groupBy(F.spark_partition_id() % MERGE_LANES)
+        .agg(F.count("*").alias("lane_lines"), F.expr(f"map({', '.join(sketches)}) AS sketches"))
+        .selectExpr("lane_lines", "explode(sketches) AS (key_column, leaders)")
+        .selectExpr("lane_lines", "key_column", "posexplode_outer(leaders) AS (place, leader)")
+        .groupBy("key_column", F.col("leader.item").alias("key_value"))
+        .agg(
+            F.sum("leader.count").alias("line_estimate"),
+            F.expr("sum(if(place > 0, 0, lane_lines)) AS lanes_once"),
+        )
+        .withColumn("total_lines", F.sum("lanes_once").over(Window.partitionBy("key_column")))
         .where(F.isnotnull("key_value"))
         .where(F.col("line_estimate") >= 0.75 * min_share * F.col("total_lines"))
+        .drop("lanes_once")
     )

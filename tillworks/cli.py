@@ -22,18 +22,15 @@ from tillworks.plans.basket_flow import run_basket_flow
 from tillworks.plans.landing import land_csv
 from tillworks.plans.order_flow import run_order_flow
 from tillworks.queries.catalogue import all_queries
-from tillworks.schemas import ALL_SCHEMAS
+from tillworks.queries.settings import CONFIG_SETTING, configuration
 from tillworks.scratch import released_afterwards
 from tillworks.session import build_session
-from tillworks.sources.csv_files import CsvOptions
 from tillworks.streaming.arrivals import Progress
 from tillworks.streaming.jobs import STREAM_JOBS, StreamSetup
 from tillworks.warehouse.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SCHEMAS = {schema.name: schema for schema in ALL_SCHEMAS}
-
 
 def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
     report = options.flow(spark, FlowConfig.from_file(options.config), options.run_id)
@@ -42,7 +39,8 @@ def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    schema, csv = _SCHEMAS[options.dataset], CsvOptions(options.order_column)
+    config = configuration(spark)
+    schema, csv = config.schema_of(options.dataset), config.csv
     rows = land_csv(spark, options.path, schema, options.feeds, options.day, csv, options.feed)
     print(json.dumps({"delivered_on": options.day.isoformat(), "rows_landed": rows}))
 
@@ -84,6 +82,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description="Grocery sales ETL on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     as_written = argparse.RawDescriptionHelpFormatter
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument(
+        "--config", dest="shared_config", metavar="FILE", help="take schemas and thresholds from it"
+    )
+    parser.set_defaults(shared_config=None)
 
     for name, flow, summary in (
         ("baskets", run_basket_flow, "replace the line, basket and household tables from CSV"),
@@ -94,17 +97,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--run-id", help="names the run; giving a name again resumes it")
         command.set_defaults(run=_run_flow, flow=flow)
 
-    command = commands.add_parser("land", help="add a day's CSV files to the landed feeds")
-    command.add_argument("dataset", choices=_SCHEMAS, help="what the files hold")
+    command = commands.add_parser("land", parents=[shared], help="add a day's CSV files to a feed")
+    command.add_argument("dataset", help="what the files hold, such as transactions or catalog")
     command.add_argument("path", help="a CSV file, folder or glob")
     command.add_argument("feeds", help="the folder of the landed feeds")
     command.add_argument("--day", required=True, type=date.fromisoformat, help="when they came")
     command.add_argument("--feed", help="such as order_corrections; raw_<dataset> by default")
-    command.add_argument("--order-column", help="gives the source order; else file order does")
     command.set_defaults(run=_land)
 
     command = commands.add_parser(
         "stream",
+        parents=[shared],
         help="keep a table current from arriving Parquet files",
         epilog=_listing(STREAM_JOBS),
         formatter_class=as_written,
@@ -120,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     queries = all_queries()
     command = commands.add_parser(
         "query",
+        parents=[shared],
         help="run a ready-made query over the landed feeds",
         epilog=_listing(queries),
         formatter_class=as_written,
@@ -148,6 +152,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         session = spark or build_session()
+        if options.shared_config:
+            session.conf.set(CONFIG_SETTING, options.shared_config)
         with released_afterwards(session):
             options.run(session, options)
     except (RefusedInput, MissingTable) as error:

@@ -1 +1,6 @@
-"""Column expressions shared by the operators."""
+"""Column expressions shared by the operators.
+
+The long expressions are put together as Spark SQL text, by functions whose names end in ``_sql``.
+Spark takes such text in one call, where every ``Column`` operation costs about a dozen; over the
+columns of a feed, and again in every batch of a stream, that adds up to seconds.
+"""

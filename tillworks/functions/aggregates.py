@@ -11,9 +11,9 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def first_known(value: Column | str, order: str) -> Column:
+def first_known(value: str, order: str) -> Column:
     """Return the non-null value that comes first in ``order``, whatever the physical row order."""
-    return F.min_by(value, F.when(F.isnotnull(value), F.col(order)))
+    return F.expr(f"min_by({value}, if({value} IS NULL, NULL, {order}))")
 
 
 def heaviest(value: Column | str, weight: Column | str) -> Column:
@@ -21,10 +21,10 @@ def heaviest(value: Column | str, weight: Column | str) -> Column:
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(F.negative(weight), value)))
 
 
-def label_count(label: Column | str) -> Column:
+def label_count(label: str) -> Column:
     """Count distinct non-null labels of the product hierarchy, such as departments.
 
     The hierarchy bounds the set however many lines a group has. Unlike a second
     ``count_distinct``, this does not multiply the rows before the shuffle. Not for ids.
     """
-    return F.size(F.collect_set(label)).cast("bigint")
+    return F.expr(f"bigint(size(collect_set({label})))")

@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import literal, quoted
+
 MONTH_NAMES = (
     "january",
     "february",
@@ -42,61 +44,63 @@ _NAMED_SPELLINGS = (rf"{_MONTH_NAME} (\d\d?), {_YEAR}", rf"(\d\d?) {_MONTH_NAME}
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _named_month_number(text: Column) -> Column:
-    letters = F.regexp_extract(text, "[A-Za-z]{3}", 0)
-    abbreviation = F.translate(letters, string.ascii_uppercase, string.ascii_lowercase)
-    return F.find_in_set(abbreviation, F.lit(",".join(name[:3] for name in MONTH_NAMES)))
+def parse_date_sql(text: str) -> str:
+    """Return ``parse_date`` as SQL, for any SQL expression."""
+    letters = f"regexp_extract({text}, '[A-Za-z]{{3}}', 0)"
+    abbreviation = f"translate({letters}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    month = f"find_in_set({abbreviation}, '{','.join(name[:3] for name in MONTH_NAMES)}')"
+    rewrites = {pattern: literal(rewrite) for pattern, rewrite in _NUMERIC_SPELLINGS}
+    rewrites |= dict.fromkeys(_NAMED_SPELLINGS, f"'$2-' || string({month}) || '-$1'")
+
+    # Most values are plain ISO dates, which need no rewrite.
+    cases = [rf"WHEN {text} RLIKE r'^{_YEAR}-\d\d-\d\d{_TIME}\z' THEN substr({text}, 1, 10)"]
+    for pattern, rewrite in rewrites.items():
+        whole = rf"r'^{_PADDING}{pattern}{_TIME}{_PADDING}\z'"
+        cases.append(f"WHEN {text} RLIKE {whole} THEN regexp_replace({text}, {whole}, {rewrite})")
+    return f"try_cast(CASE {' '.join(cases)} END AS DATE)"
 
 
-def parse_date(text: Column) -> Column:
-    """Read the calendar day written in ``text``; null if there is none.
+def parse_date(name: str) -> Column:
+    """Read the calendar day written in a text column; null if there is none.
 
     Accepts 2024-03-09, 2024/03/09, 20240309, 03/09/2024, 3/9/24, "Mar 9, 2024" and "9 March 2024",
     padded or not, each optionally followed by a valid time. Offsets are ignored: a sale belongs
     to the day on its receipt. Years run from 1900 to 2099, which bounds every group that has one
     row per day.
     """
-    named_rewrite = F.concat(F.lit("$2-"), _named_month_number(text).cast("string"), F.lit("-$1"))
-    spellings = [*_NUMERIC_SPELLINGS, *((pattern, named_rewrite) for pattern in _NAMED_SPELLINGS)]
-
-    # Most values are plain ISO dates, which need no rewrite.
-    iso = F.when(text.rlike(rf"^{_YEAR}-\d\d-\d\d{_TIME}\z"), F.substring(text, 1, 10))
-    for pattern, rewrite in spellings:
-        whole = rf"^{_PADDING}{pattern}{_TIME}{_PADDING}\z"
-        iso = iso.when(text.rlike(whole), F.regexp_replace(text, whole, rewrite))
-    return iso.try_cast("date")
+    return F.expr(parse_date_sql(quoted(name)))
 
 
-def written_time(day: Column | str, text: Column | str) -> Column:
+def written_time(day: str, text: str) -> Column:
     """Combine ``day``, as parsed from ``text``, with the clock time written there, or midnight."""
-    clock = F.regexp_extract(text, r"[ T](\d\d?:\d\d(?::\d\d)?)", 1)
-    return F.concat(iso_date(day), F.lit(" "), clock).try_cast("timestamp_ntz")
+    clock = rf"regexp_extract({text}, r'[ T](\d\d?:\d\d(?::\d\d)?)')"
+    return F.expr(f"try_cast(string({day}) || ' ' || {clock} AS TIMESTAMP_NTZ)")
 
 
-def clock_slot(time: Column | str, seconds: int) -> Column:
+def clock_slot(time: str, seconds: int) -> Column:
     """Cut a zone-less time down to a multiple of ``seconds``.
 
     ``date_trunc`` goes through the session's time zone, and so moves the hour that the clocks
     skip in spring.
     """
-    elapsed = F.try_subtract(time, F.expr(_EPOCH)).cast("bigint")
-    return F.timestamp_add("SECOND", F.floor(elapsed / seconds) * seconds, F.expr(_EPOCH))
+    slots = f"floor(bigint({time} - {_EPOCH}) / {seconds})"
+    return F.expr(f"timestampadd(SECOND, {slots} * {seconds}, {_EPOCH})")
 
 
-def iso_date(day: Column | str) -> Column:
+def iso_date(day: str) -> Column:
     """Write a date as yyyy-MM-dd."""
-    return F.to_date(day).cast("string")
+    return F.expr(f"string({day})")
 
 
-def weekday_name(day: Column | str) -> Column:
+def weekday_name(day: str) -> Column:
     """Return the full English name of a date's weekday."""
     names = "array('Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday')"
-    return F.get(F.expr(names), F.weekday(day))
+    return F.expr(f"get({names}, weekday({day}))")
 
 
-def is_weekend(day: Column | str) -> Column:
+def is_weekend(day: str) -> Column:
     """True on Saturday and Sunday."""
-    return F.weekday(day) >= 5
+    return F.expr(f"weekday({day}) >= 5")
 
 
 def week_start(day: Column | str) -> Column:

@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import quoted
+
 # Spark's own casts also accept "1.5d", "0x1p3" and "Infinity", so the syntax is checked first.
 _INT_SYNTAX = r"^ *+[+-]?\d++ *+\z"
 _FLOAT_SYNTAX = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
-def parse_int(text: Column) -> Column:
+def parse_int_sql(text: str) -> str:
     """Read a whole number of up to 64 bits; null for anything else, "2.0" included."""
-    return F.when(text.rlike(_INT_SYNTAX), text.try_cast("bigint"))
+    return f"CASE WHEN {text} RLIKE r'{_INT_SYNTAX}' THEN try_cast({text} AS BIGINT) END"
 
 
-def parse_float(text: Column) -> Column:
+def parse_float_sql(text: str) -> str:
     """Read a finite decimal number with an optional exponent; null for anything else."""
     # Modulo infinity, a finite number is itself and an overflow is NaN; this saves a second cast.
-    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
-    return F.when(text.rlike(_FLOAT_SYNTAX), finite)
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return f"CASE WHEN {text} RLIKE r'{_FLOAT_SYNTAX}' THEN {finite} END"
 
 
 def at_least(name: str, floor: int) -> Column:
     """Raise a column's values to ``floor``. Null stays null, which ``greatest`` would not do."""
-    value = F.col(name)
-    return F.when(value < floor, floor).otherwise(value)
+    return F.expr(f"if({quoted(name)} < {floor}, {floor}, {quoted(name)})")
+
+
+def cents_sql(amount: str) -> str:
+    """Return ``cents`` as SQL."""
+    return f"(signum({amount}) * floor(abs({amount}) * 100 + 0.5D))"
 
 
-def cents(amount: Column | str) -> Column:
-    """Round an amount to whole cents, halves away from zero, so that sums compare exactly."""
-    return F.signum(amount) * F.floor(F.abs(amount) * 100 + 0.5)
+def cents(amount: str) -> Column:
+    """Round a column or SQL expression to whole cents, halves away from zero."""
+    return F.expr(cents_sql(amount))
 
 
-def money_share(part: Column | str, whole: Column | str) -> Column:
+def money_share(part: str, whole: str) -> Column:
     """Divide two amounts; null if ``whole`` rounds to zero cents and is only rounding noise."""
-    return F.when(cents(whole) != 0, F.try_divide(part, whole))
+    return F.expr(f"CASE WHEN {cents_sql(whole)} != 0 THEN try_divide({part}, {whole}) END")

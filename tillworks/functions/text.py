@@ -42,14 +42,31 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Write any text as a string constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """Return the names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
+def null_if_missing_sql(name: str) -> str:
+    """Return ``null_if_missing`` as SQL."""
+    return f"CASE WHEN {quoted(name)} NOT IN {NULL_WORDS} THEN {quoted(name)} END"
+
+
 def null_if_missing(name: str) -> Column:
     """Turn a column's null words, compared untrimmed and case-sensitively, into null."""
-    return F.expr(f"CASE WHEN {quoted(name)} NOT IN {NULL_WORDS} THEN {quoted(name)} END")
+    return F.expr(null_if_missing_sql(name))
+
+
+def _strip_sql(name: str) -> str:
+    text = quoted(name)
+    last_byte = f"substr(binary({text}), -1)"
+    unpadded = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return f"if({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
 def strip(name: str) -> Column:
@@ -57,10 +74,7 @@ def strip(name: str) -> Column:
 
     Trimming by a character set is slow, so text that starts and ends with visible ASCII skips it.
     """
-    text = quoted(name)
-    last_byte = f"substr(binary({text}), -1)"
-    unpadded = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
-    return F.when(F.expr(unpadded), F.expr(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.expr(_strip_sql(name))
 
 
 def normalize_label(name: str) -> Column:
@@ -69,8 +83,7 @@ def normalize_label(name: str) -> Column:
     The first use of ``upper`` in a JVM stalls all its tasks for seconds while it builds tables.
     Labels in the Latin alphabets, which nearly all are, take a plain translation instead.
     """
-    text = strip(name)
-    latin = F.replace(text, F.lit("ß"), F.lit("SS"))
-    return F.when(
-        text.rlike(_ALL_LATIN), F.translate(latin, _LATIN_LOWER, _LATIN_LOWER.upper())
-    ).otherwise(F.upper(F.collate(text, "UNICODE")).cast("string"))
+    text = _strip_sql(name)
+    latin = f"translate(replace({text}, 'ß', 'SS'), '{_LATIN_LOWER}', '{_LATIN_LOWER.upper()}')"
+    any_script = f"CAST(upper({text} COLLATE UNICODE) AS STRING COLLATE UTF8_BINARY)"
+    return F.expr(f"if({text} RLIKE r'{_ALL_LATIN}', {latin}, {any_script})")

@@ -68,7 +68,7 @@ def lookalike_households(
         .groupBy("household_id", "neighbor_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best_first = [F.desc("similarity"), "neighbor_id"]
+    best_first = ["similarity DESC", "neighbor_id"]
     return top_per_group(distinct, ["household_id"], best_first, count, "neighbor_rank").select(
         "household_id", "neighbor_id", "neighbor_rank", "similarity"
     )

@@ -142,7 +142,7 @@ def choose_plan(
     longer fits. ``incremental_sales`` is net of the discount and of the dip in the week after.
     """
     busiest_first = sorted(seasons, key=lambda week: (-seasons[week], week))
-    best_sellers = [F.expr("weekly_units * price").desc(), "product_id"]
+    best_sellers = ["weekly_units * price DESC", "product_id"]
     week_no = ((F.col("place") - 1) / slots_per_shelf).cast("int")
     deeper = Window.partitionBy("product_id").orderBy("discount_depth")
 
@@ -171,7 +171,7 @@ def choose_plan(
         .withColumn("spent", F.col("weight_below") + F.sum("step_cost").over(among_equals))
         .where(F.col("spent") <= budget)
     )
-    return top_per_group(funded, ["product_id"], [F.desc("discount_depth")], 1, "deepest").select(
+    return top_per_group(funded, ["product_id"], ["discount_depth DESC"], 1, "deepest").select(
         "product_id",
         *SHELF,
         "week_start",

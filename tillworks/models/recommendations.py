@@ -63,7 +63,7 @@ def product_recommendations(lines: DataFrame, as_of: date, count: int = 10) -> D
         .join(products, "product_id")
         .withColumn("taste", F.col("purchases") + weight * F.col("share"))
     )
-    best_first = [F.desc("taste"), "product_id"]
+    best_first = ["taste DESC", "product_id"]
     return (
         top_per_group(candidates, ["household_id"], best_first, count, "offer_rank")
         .join(households, "household_id")

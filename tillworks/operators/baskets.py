@@ -36,7 +36,7 @@ def enrich_transactions(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(listed, "product_id", "left").select(
         *map(quoted, lines.columns),
         *listed.columns[1:],
-        (F.col("quantity") * F.col("unit_price")).alias("line_total"),
+        F.expr("quantity * unit_price AS line_total"),
         weekday_name("transaction_date").alias("day_of_week"),
         is_weekend("transaction_date").alias("is_weekend"),
         basket_id().alias("basket_id"),
@@ -89,10 +89,10 @@ def basket_summary(enriched: DataFrame, order: str = ROW_NO) -> DataFrame:
         .groupBy(*BASKET_KEY, "product_id", "department", "category")
         .agg(
             first_known("store_id", order).alias("store_id"),
-            F.min(F.when(F.isnotnull("store_id"), F.col(order))).alias("store_seen_at"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
-            F.count("sales_amount").alias("priced_lines"),
+            F.expr(f"min(if(store_id IS NULL, NULL, {order})) AS store_seen_at"),
+            F.expr("sum(quantity) AS quantity"),
+            F.expr("sum(sales_amount) AS sales_amount"),
+            F.expr("count(sales_amount) AS priced_lines"),
         )
     )
     return (

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillworks.errors import SchemaError
-from tillworks.functions.numbers import parse_float, parse_int
-from tillworks.functions.text import null_if_missing, quoted, text_columns
+from tillworks.functions.numbers import parse_float_sql, parse_int_sql
+from tillworks.functions.text import null_if_missing_sql, quoted, text_columns
+from tillworks.operators.frames import with_sql
 from tillworks.schemas import DatasetSchema
 
 
@@ -21,21 +18,23 @@ def require_columns(rows: DataFrame, schema: DatasetSchema) -> None:
         raise SchemaError(f"{schema.name} lacks required columns: {', '.join(missing)}")
 
 
-def convert(name: str, type_name: str) -> Column:
+def convert_sql(name: str, type_name: str) -> str:
     """Convert a raw text column to a declared type; null if it is missing or does not convert."""
     if type_name == "str":
-        return null_if_missing(name)
+        return null_if_missing_sql(name)
     if type_name == "int":
-        return parse_int(F.col(quoted(name)))
+        return parse_int_sql(quoted(name))
     if type_name == "float":
-        return parse_float(F.col(quoted(name)))
-    return null_if_missing(name).try_cast(type_name)
+        return parse_float_sql(quoted(name))
+    return f"try_cast({null_if_missing_sql(name)} AS {type_name})"
 
 
-def cast_failed(name: str, type_name: str) -> Column:
+def cast_failed_sql(name: str, type_name: str) -> str:
     """True if raw text does not convert. An ``int`` must be present; other types may be missing."""
-    unconverted = F.isnull(convert(name, type_name))
-    return unconverted if type_name == "int" else unconverted & F.isnotnull(null_if_missing(name))
+    unconverted = f"isnull({convert_sql(name, type_name)})"
+    if type_name == "int":
+        return unconverted
+    return f"({unconverted} AND isnotnull({null_if_missing_sql(name)}))"
 
 
 def present_casts(raw: DataFrame, schema: DatasetSchema) -> dict[str, str]:
@@ -45,8 +44,8 @@ def present_casts(raw: DataFrame, schema: DatasetSchema) -> dict[str, str]:
 
 def with_cast_flag(raw: DataFrame, schema: DatasetSchema) -> DataFrame:
     """Add ``cast_ok`` to raw rows: true if none of the row's fields fails its cast."""
-    passed = [~cast_failed(name, kind) for name, kind in present_casts(raw, schema).items()]
-    return raw.withColumn("cast_ok", functools.reduce(operator.and_, passed, F.lit(True)))
+    passed = [f"NOT {cast_failed_sql(*cast)}" for cast in present_casts(raw, schema).items()]
+    return with_sql(raw, {"cast_ok": " AND ".join(passed) or "true"})
 
 
 def typed(raw: DataFrame, schema: DatasetSchema) -> DataFrame:
@@ -54,6 +53,5 @@ def typed(raw: DataFrame, schema: DatasetSchema) -> DataFrame:
 
     Columns that are not text stay as they are, so rows that are already typed pass unchanged.
     """
-    return raw.withColumns(
-        {name: convert(name, schema.types.get(name, "str")) for name in text_columns(raw)}
-    )
+    converted = {name: convert_sql(name, schema.type_of(name)) for name in text_columns(raw)}
+    return with_sql(raw, converted)

@@ -33,7 +33,7 @@ def first_copies(
 
 def with_parsed_date(lines: DataFrame) -> DataFrame:
     """Replace the date text of till lines by the day it names, or null."""
-    return with_column_once(lines, "transaction_date", parse_date(F.col("transaction_date")))
+    return with_column_once(lines, "transaction_date", parse_date("transaction_date"))
 
 
 def has_ids() -> Column:

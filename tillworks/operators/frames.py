@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.text import quoted
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns, each given as SQL."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,18 +29,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:
-    """Keep each group's first ``count`` rows in ``order``, numbered from 1 in column ``rank``.
+    """Keep each group's first ``count`` rows, numbered from 1 in column ``rank``.
 
-    Spark applies the limit before the shuffle as well as after it, so even a group that holds
-    most of the rows sends only ``count`` of them per input partition.
+    ``order`` lists SQL terms such as ``"spend DESC"``. Spark applies the limit before the shuffle
+    as well as after it, so even a group that holds most of the rows sends only ``count`` of them
+    per input partition.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+    window = f"PARTITION BY {', '.join(map(quoted, group))} ORDER BY {', '.join(order)}"
+    ranked = rows.withColumn(rank, F.expr(f"row_number() OVER ({window})"))
+    return ranked.where(f"{rank} <= {count}")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row that comes first in ``order`` for each key; nulls are one key."""
     return top_per_group(rows, key, order, 1, "_copy_no").drop("_copy_no")
 

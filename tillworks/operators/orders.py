@@ -22,16 +22,13 @@ WEEK_KEY = ["household_id", "week_start"]
 LINE_IDS = ["order_id", "household_id", "product_id"]
 FACT_COLUMNS = [*LINE_IDS, "quantity", "unit_price", "discount", "transaction_date", "line_total"]
 PRODUCT_ATTRIBUTES = ["product_name", "category", "subcategory", "brand"]
-
-
-def gross_value() -> Column:
-    """Return an order line's value before its discount."""
-    return F.col("quantity") * F.col("unit_price")
+# An order line's value before its discount.
+GROSS_VALUE = "quantity * unit_price"
 
 
 def is_promoted(threshold: float = 0.0) -> Column:
     """True for a line whose discount, an amount for the whole line, exceeds ``threshold``."""
-    return F.col("discount") > threshold
+    return F.expr(f"discount > {float(threshold)}D")
 
 
 def valid_order_lines(lines: DataFrame) -> DataFrame:
@@ -39,17 +36,17 @@ def valid_order_lines(lines: DataFrame) -> DataFrame:
 
     ``line_total`` is net of the discount, and negative where a coupon exceeds the line's value.
     """
-    dated = with_column_once(lines, "transaction_date", parse_date(F.col("order_timestamp")))
+    dated = with_column_once(lines, "transaction_date", parse_date("order_timestamp"))
     amounts = {
         "quantity": at_least("quantity", 0),
         "unit_price": at_least("price", 0),
-        "discount": F.greatest("discount", F.lit(0)),
+        "discount": F.expr("greatest(discount, 0)"),
     }
     return (
         typed(dated, ORDER_LINES)
         .dropna(subset=[*LINE_IDS, "transaction_date"])
         .withColumns({name: strip(name) for name in LINE_IDS} | amounts)
-        .withColumn("line_total", gross_value() - F.col("discount"))
+        .withColumn("line_total", F.expr(f"{GROSS_VALUE} - discount"))
         .drop("price")
     )
 

@@ -8,49 +8,51 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.errors import QualityError, SchemaError
-from tillworks.functions.text import null_if_missing
-from tillworks.operators.casting import cast_failed, convert, present_casts, require_columns
+from tillworks.functions.text import literal, null_if_missing_sql
+from tillworks.operators.casting import cast_failed_sql, convert_sql, present_casts, require_columns
+from tillworks.operators.frames import with_sql
 from tillworks.schemas import DEFAULT_POLICY, DatasetSchema, QualityPolicy
 
-PerSchema = Callable[[DatasetSchema], Column]
+SqlOfSchema = Callable[[DatasetSchema], str]
 
 
-def _counts_by_column(conditions: Mapping[str, Column]) -> Column:
-    entries = [part for name, met in conditions.items() for part in (F.lit(name), F.count_if(met))]
-    return F.create_map(*entries).cast("map<string,bigint>")
+def by_dataset_sql(schemas: Sequence[DatasetSchema], value_of: SqlOfSchema) -> str:
+    """Return the value for the schema that a row's ``dataset`` names; null for any other."""
+    cases = [f"WHEN {literal(schema.name)} THEN {value_of(schema)}" for schema in schemas]
+    return f"CASE dataset {' '.join(cases)} END"
+
 
+def _counts_by_column_sql(conditions: Mapping[str, str]) -> str:
+    entries = [f"{literal(name)}, count_if({met})" for name, met in conditions.items()]
+    return f"CAST(map({', '.join(entries)}) AS map<string, bigint>)"
 
-def _nulls_by_column(schema: DatasetSchema) -> Column:
-    kinds = {name: schema.types.get(name, "str") for name in schema.required_columns}
-    return _counts_by_column({name: F.isnull(convert(name, kind)) for name, kind in kinds.items()})
 
+def _measures(raw: DataFrame, own: Callable[[SqlOfSchema], str]) -> list[Column]:
+    """List the aggregates; ``own`` picks the SQL of the schema that applies to a row."""
 
-def _failures_by_column(raw: DataFrame, schema: DatasetSchema) -> Column:
-    casts = present_casts(raw, schema)
-    return _counts_by_column({name: cast_failed(name, kind) for name, kind in casts.items()})
+    def key_name(schema: DatasetSchema) -> str:
+        return literal("|".join(schema.key))
 
+    def key(schema: DatasetSchema) -> str:
+        return f"array({', '.join(map(null_if_missing_sql, schema.key))})"
 
-def _key(schema: DatasetSchema) -> Column:
-    return F.array(*map(null_if_missing, schema.key))
+    def nulls(schema: DatasetSchema) -> str:
+        values = {name: convert_sql(name, schema.type_of(name)) for name in schema.required_columns}
+        return _counts_by_column_sql({name: f"isnull({value})" for name, value in values.items()})
 
+    def failures(schema: DatasetSchema) -> str:
+        casts = present_casts(raw, schema).items()
+        return _counts_by_column_sql({name: cast_failed_sql(name, kind) for name, kind in casts})
 
-def _measures(raw: DataFrame, own: Callable[[PerSchema], Column]) -> list[Column]:
-    """List the aggregates; ``own`` builds an expression for the schema that applies to a row."""
-    rows = F.count("*")
     return [
-        own(lambda schema: F.lit("|".join(schema.key))).alias("key_column"),
-        rows.alias("row_count"),
-        F.try_divide(rows - F.count_distinct(own(_key)), rows).alias("duplicate_rate"),
-        own(_nulls_by_column).alias("nulls_by_column"),
-        own(lambda schema: _failures_by_column(raw, schema)).alias("failures_by_column"),
+        F.expr(f"{own(key_name)} AS key_column"),
+        F.expr("count(*) AS row_count"),
+        F.expr(f"try_divide(count(*) - count(DISTINCT {own(key)}), count(*)) AS duplicate_rate"),
+        F.expr(f"{own(nulls)} AS nulls_by_column"),
+        F.expr(f"{own(failures)} AS failures_by_column"),
     ]
 
 
-def by_dataset(schemas: Sequence[DatasetSchema], value_of: PerSchema) -> Column:
-    """Return the value for the schema that a row's ``dataset`` names; null for any other."""
-    return F.coalesce(*[F.when(F.col("dataset") == s.name, value_of(s)) for s in schemas])
-
-
 def measure(
     raw: DataFrame, schema: DatasetSchema, by: Sequence[str] = (), extra: Sequence[Column] = ()
 ) -> DataFrame:
@@ -72,12 +74,13 @@ def measure_mixed(
 
     Of a dataset without a schema, only ``row_count`` and the ``extra`` aggregates mean anything.
     """
-    measures = _measures(raw, lambda value_of: by_dataset(schemas, value_of))
+    measures = _measures(raw, lambda value_of: by_dataset_sql(schemas, value_of))
     return raw.groupBy(*by, "dataset").agg(*measures, *extra)
 
 
-def _first_column(counts: str, offends: Callable[[Column], Column]) -> Column:
-    return F.get(F.map_keys(F.map_filter(counts, lambda _, count: offends(count))), 0)
+def _first_column_sql(counts: str, offence: str) -> str:
+    """Name the first column in the map ``counts`` whose count ``n`` meets a condition."""
+    return f"get(map_keys(map_filter({counts}, (name, n) -> {offence})), 0)"
 
 
 def judge(measures: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -85,33 +88,31 @@ def judge(measures: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFr
 
     Also adds ``cast_failures``, ``worst_null_column`` and ``worst_null_rate``.
     """
-    most_nulls = F.array_max(F.map_values("nulls_by_column"))
-    miscast = _first_column("failures_by_column", lambda count: count > 0)
-    too_empty = _first_column(
-        "nulls_by_column", lambda count: F.try_divide(count, "row_count") > policy.max_null_pct
-    )
-    verdict = F.col("verdict")
-    return measures.withColumns(
-        {
-            "cast_failures": F.aggregate(
-                F.map_values("failures_by_column"), F.expr("0L"), lambda sum_, count: sum_ + count
-            ),
-            "worst_null_column": _first_column(
-                "nulls_by_column", lambda count: (count > 0) & (count == most_nulls)
-            ),
-            "worst_null_rate": F.try_divide(most_nulls, "row_count"),
-            "verdict": F.when(F.isnotnull(miscast), "bad_cast")
-            .when(F.col("row_count") < policy.min_row_count, "too_few_rows")
-            .when(F.isnotnull(too_empty), "too_many_nulls")
-            .when(F.col("duplicate_rate") > policy.max_duplicate_pct, "too_many_duplicates")
-            .otherwise("ok"),
-        }
-    ).withColumn(
-        "failed_column",
-        F.when(verdict == "bad_cast", miscast)
-        .when(verdict == "too_many_nulls", too_empty)
-        .when(verdict == "too_many_duplicates", F.col("key_column")),
+    most_nulls = "array_max(map_values(nulls_by_column))"
+    emptiest = _first_column_sql("nulls_by_column", f"n > 0 AND n = {most_nulls}")
+    miscast = _first_column_sql("failures_by_column", "n > 0")
+    too_empty = _first_column_sql(
+        "nulls_by_column", f"try_divide(n, row_count) > {policy.max_null_pct}D"
     )
+    verdict = f"""
+        CASE WHEN isnotnull({miscast}) THEN 'bad_cast'
+             WHEN row_count < {policy.min_row_count} THEN 'too_few_rows'
+             WHEN isnotnull({too_empty}) THEN 'too_many_nulls'
+             WHEN duplicate_rate > {policy.max_duplicate_pct}D THEN 'too_many_duplicates'
+             ELSE 'ok' END
+    """
+    failed_column = f"""
+        CASE verdict WHEN 'bad_cast' THEN {miscast}
+                     WHEN 'too_many_nulls' THEN {too_empty}
+                     WHEN 'too_many_duplicates' THEN key_column END
+    """
+    findings = {
+        "cast_failures": "aggregate(map_values(failures_by_column), 0L, (total, n) -> total + n)",
+        "worst_null_column": emptiest,
+        "worst_null_rate": f"try_divide({most_nulls}, row_count)",
+        "verdict": verdict,
+    }
+    return with_sql(measures, findings).withColumn("failed_column", F.expr(failed_column))
 
 
 def raise_unless_ok(judged: Row) -> None:
@@ -133,34 +134,23 @@ def raise_unless_ok(judged: Row) -> None:
 def quality_report(measures: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """List every check beside its threshold. A rate over no rows is null and passes."""
 
-    def check(name: str, column: Column, observed: Column, threshold: float) -> Column:
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            column.alias("column_name"),
-            observed.cast("double").alias("observed"),
-            F.lit(float(threshold)).alias("threshold"),
-        )
-
-    checks = F.concat(
-        F.array(check("row_count", F.lit("*"), F.col("row_count"), policy.min_row_count)),
-        F.transform(
-            F.map_entries("failures_by_column"),
-            lambda entry: check("cast_failures", entry.key, entry.value, 0),
-        ),
-        F.transform(
-            F.map_entries("nulls_by_column"),
-            lambda entry: check(
-                "null_rate", entry.key, F.try_divide(entry.value, "row_count"), policy.max_null_pct
-            ),
-        ),
-        F.array(
-            check("duplicate_rate", F.lit("*"), F.col("duplicate_rate"), policy.max_duplicate_pct)
-        ),
-    )
-    observed, threshold = F.col("observed"), F.col("threshold")
-    return measures.select("dataset", F.inline(checks)).withColumn(
-        "passed",
-        F.when(F.col("check_name") == "row_count", observed >= threshold).otherwise(
-            F.isnull(observed) | (observed <= threshold)
-        ),
+    def check(name: str, column: str, observed: str, threshold: float) -> str:
+        return f"""struct(
+            '{name}' AS check_name, {column} AS column_name,
+            double({observed}) AS observed, {threshold}D AS threshold
+        )"""
+
+    rows = check("row_count", "'*'", "row_count", policy.min_row_count)
+    casts = check("cast_failures", "one.key", "one.value", 0)
+    nulls = check("null_rate", "one.key", "try_divide(one.value, row_count)", policy.max_null_pct)
+    copies = check("duplicate_rate", "'*'", "duplicate_rate", policy.max_duplicate_pct)
+    checks = f"""
+        array({rows})
+        || transform(map_entries(failures_by_column), one -> {casts})
+        || transform(map_entries(nulls_by_column), one -> {nulls})
+        || array({copies})
+    """
+    failed = "if(check_name = 'row_count', observed < threshold, observed > threshold)"
+    return measures.selectExpr("dataset", f"inline({checks})").withColumn(
+        "passed", F.expr(f"{failed} IS NOT TRUE")
     )

@@ -22,7 +22,7 @@ from tillworks.scratch import materialize
 def _with_defect(raw: DataFrame, ids: Sequence[str], time: str) -> DataFrame:
     """Add ``_defect``: ``null_<id>`` for the first missing id, else ``bad_date``, else null."""
     defects = [F.when(F.isnull(null_if_missing(name)), f"null_{name}") for name in ids]
-    undated = F.when(F.isnull(parse_date(F.col(time))), "bad_date")
+    undated = F.when(F.isnull(parse_date(time)), "bad_date")
     return with_column_once(raw, "_defect", F.coalesce(*defects, undated))
 
 

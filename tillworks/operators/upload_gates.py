@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_between
-from tillworks.operators.casting import cast_failed
-from tillworks.operators.quality import by_dataset, judge, measure_mixed
+from tillworks.functions.text import literal, quoted
+from tillworks.operators.casting import cast_failed_sql
+from tillworks.operators.quality import by_dataset_sql, judge, measure_mixed
 from tillworks.schemas import BASKET_SCHEMAS, DEFAULT_POLICY, DatasetSchema, QualityPolicy
 from tillworks.scratch import materialize
 from tillworks.sources.uploads import scan_uploads, with_header
 
 
+def _required_sql(schema: DatasetSchema) -> str:
+    return f"array({', '.join(map(literal, schema.required_columns))})"
+
+
 def _with_missing_columns(uploads: DataFrame, schemas: Sequence[DatasetSchema]) -> DataFrame:
     """Add each file's ``required`` and ``missing`` columns, null if its dataset has no schema."""
     return (
         with_header(uploads)
-        .withColumn("required", by_dataset(schemas, lambda s: F.lit(list(s.required_columns))))
+        .withColumn("required", F.expr(by_dataset_sql(schemas, _required_sql)))
         .withColumn("missing", F.array_except("required", "header"))
     )
 
@@ -83,14 +88,16 @@ def gate_files(
     )
 
 
-def _faults(schema: DatasetSchema) -> Column:
+def _faults_sql(schema: DatasetSchema) -> str:
     """List a record's failed casts. A record with surplus fields has one fault without a column."""
 
-    def fault(column: str | None, value: Column) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), value.alias("raw_value"))
+    def fault(condition: str, column: str, value: str) -> str:
+        return f"if({condition}, struct({column} AS column_name, {value} AS raw_value), NULL)"
 
-    casts = [F.when(cast_failed(n, kind), fault(n, F.col(n))) for n, kind in schema.casts.items()]
-    return F.array(*casts, F.when(F.col("surplus"), fault(None, F.lit(None))))
+    faults = [fault("surplus", "string(NULL)", "string(NULL)")]
+    for name, kind in schema.casts.items():
+        faults.append(fault(cast_failed_sql(name, kind), literal(name), quoted(name)))
+    return f"array({', '.join(faults)})"
 
 
 def cast_failures(
@@ -102,7 +109,7 @@ def cast_failures(
     readable = F.bool_and(F.isnotnull("column_name")).over(Window.partitionBy("file_id"))
     return (
         scan_uploads(complete, columns, keep=["dataset"])
-        .select("file_id", "dataset", F.explode(by_dataset(schemas, _faults)).alias("fault"))
+        .withColumn("fault", F.explode(F.expr(by_dataset_sql(schemas, _faults_sql))))
         .where(F.isnotnull("fault"))
         .groupBy("file_id", "dataset", "fault.column_name", "fault.raw_value")
         .count()

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Mapping
 
@@ -19,7 +20,8 @@ from tillworks.operators.frames import union_all
 from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
-from tillworks.warehouse.tables import Version, Warehouse
+from tillworks.warehouse.tables import Warehouse
+from tillworks.warehouse.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -69,17 +71,41 @@ def load(staged: Mapping[str, Version], warehouse: Warehouse) -> dict[str, int]:
     return {name: warehouse.table(name).publish(version) for name, version in staged.items()}
 
 
+class BasketFlow:
+    """One run of the basket flow.
+
+    The run remembers the tables that it has staged. So if it stops between two loads and is
+    started again under the same id, it only publishes those that remain.
+    """
+
+    def __init__(self, spark: SparkSession, config: FlowConfig, run_id: str | None = None) -> None:
+        self.spark = spark
+        self.config = config
+        self.warehouse = Warehouse(spark, config.warehouse)
+        self._run = Run(spark, config, "baskets", run_id)
+
+    def run(self) -> RunReport:
+        """Do all stages that are not done yet. No table changes unless all gates pass."""
+        # Extraction stores nothing, so a run that resumes at its transform validates afresh.
+        inputs = functools.cache(self.extract)
+        self._run.stage("extract", lambda: list(inputs()))
+        staged = self._run.stage("transform", lambda: transform(inputs(), self.warehouse))
+        return self._run.finish(self._run.stage("load", lambda: self.load(staged)))
+
+    def extract(self) -> dict[str, DataFrame]:
+        """Read and validate the configured CSV files; override this for other sources."""
+        return extract(self.spark, self.config)
+
+    def load(self, staged: Mapping[str, Version]) -> dict[str, int]:
+        """Publish the staged tables."""
+        return load(staged, self.warehouse)
+
+
 def run_basket_flow(
     spark: SparkSession, config: FlowConfig, run_id: str | None = None
 ) -> RunReport:
-    """Run the whole flow, or resume the run ``run_id``. No table changes unless all gates pass."""
-    run = Run(spark, config, "baskets", run_id)
-    warehouse = Warehouse(spark, config.warehouse)
-    inputs: dict[str, DataFrame] = {}
-
-    run.stage("extract", lambda: inputs.update(extract(spark, config)))
-    staged = run.stage("transform", lambda: transform(inputs or extract(spark, config), warehouse))
-    return run.finish(run.stage("load", lambda: load(staged, warehouse)))
+    """Run the whole flow, or resume the run ``run_id``."""
+    return BasketFlow(spark, config, run_id).run()
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

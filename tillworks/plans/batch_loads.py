@@ -10,7 +10,7 @@ from tillworks.functions.text import null_if_missing, strip, text_columns
 from tillworks.operators import cleaning, orders, revisions
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.upload_gates import gate_files
-from tillworks.schemas import DEFAULT_POLICY, TRANSACTIONS, QualityPolicy
+from tillworks.schemas import DEFAULT_POLICY, TRANSACTIONS, DatasetSchema, QualityPolicy
 from tillworks.scratch import materialize
 from tillworks.sources.uploads import scan_transactions, transaction_uploads
 from tillworks.warehouse.checks import Upserted, conform
@@ -72,7 +72,11 @@ def merge_revisions(table: Table, batches: DataFrame, key: list[str]) -> Upserte
 
 
 def ingest_uploads(
-    lines: Table, refusals: Table, uploads: DataFrame, policy: QualityPolicy = DEFAULT_POLICY
+    lines: Table,
+    refusals: Table,
+    uploads: DataFrame,
+    schema: DatasetSchema = TRANSACTIONS,
+    policy: QualityPolicy = DEFAULT_POLICY,
 ) -> int:
     """Store the clean till lines of the uploads that pass their gates, and the others' verdicts.
 
@@ -80,6 +84,6 @@ def ingest_uploads(
     Returns the number of lines stored.
     """
     files = transaction_uploads(uploads)
-    refusals.replace(gate_files(files, [TRANSACTIONS], policy).where(F.col("verdict") != "ok"))
+    refusals.replace(gate_files(files, [schema], policy).where(F.col("verdict") != "ok"))
     records = scan_transactions(files.join(refusals.read(), "file_id", "left_anti")).drop("surplus")
     return lines.replace(cleaning.clean_transactions(records, order=["file_id", "record_no"]))

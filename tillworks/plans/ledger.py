@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import parse_date
@@ -114,7 +114,7 @@ def till_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Le
         to_entries=lambda raw: (
             typed(raw, TRANSACTIONS)
             .where(F.isnotnull("transaction_id"))
-            .withColumn("transaction_date", parse_date(F.col("transaction_date")))
+            .withColumn("transaction_date", parse_date("transaction_date"))
         ),
         to_lines=lambda entries: cleaning.tidy_lines(entries.where(cleaning.is_usable())),
     )

@@ -26,7 +26,7 @@ def parse_mixed_dates(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(null_if_missing("transaction_date").alias("date_text"))
         .agg(F.count("*").alias("row_count"))
         .where(F.isnotnull("date_text"))
-        .withColumn("parsed_date", parse_date(F.col("date_text")))
+        .withColumn("parsed_date", parse_date("date_text"))
         .withColumn("iso_date", iso_date("parsed_date"))
     )
 

@@ -12,7 +12,7 @@ from tillworks.functions.text import null_if_missing
 from tillworks.operators import audits, cleaning, quality, rejections
 from tillworks.operators.frames import union_all
 from tillworks.queries import baskets, orders
-from tillworks.queries.settings import new_warehouse, quality_policy
+from tillworks.queries.settings import declared_schemas, new_warehouse, quality_policy
 from tillworks.schemas import (
     ALL_SCHEMAS,
     BASKET_SCHEMAS,
@@ -24,7 +24,8 @@ from tillworks.schemas import (
 from tillworks.sources.feeds import read_feed, read_raw
 
 
-def _measures(spark: SparkSession, folder: str, schemas: Sequence[DatasetSchema]) -> DataFrame:
+def _measures(spark: SparkSession, folder: str, datasets: Sequence[DatasetSchema]) -> DataFrame:
+    schemas = declared_schemas(spark, datasets)
     return union_all(quality.measure(read_raw(spark, folder, schema), schema) for schema in schemas)
 
 
@@ -41,20 +42,16 @@ def _quarantined(rejected: DataFrame, table_name: str, schema: DatasetSchema) ->
     return quarantine.read().withColumns({name: null_if_missing(name) for name in schema.key})
 
 
-def extract_all(
-    spark: SparkSession, folder: str, schemas: Sequence[DatasetSchema] = BASKET_SCHEMAS
-) -> DataFrame:
+def extract_all(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the basket flow's inputs, and say which gate each fails first."""
-    return quality.judge(_measures(spark, folder, schemas), quality_policy(spark)).select(
+    return quality.judge(_measures(spark, folder, BASKET_SCHEMAS), quality_policy(spark)).select(
         "dataset", "row_count", "cast_failures", "worst_null_rate", "duplicate_rate", "verdict"
     )
 
 
-def quality_report(
-    spark: SparkSession, folder: str, schemas: Sequence[DatasetSchema] = ALL_SCHEMAS
-) -> DataFrame:
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run every check on every raw input, and report each measure beside its threshold."""
-    return quality.quality_report(_measures(spark, folder, schemas), quality_policy(spark))
+    return quality.quality_report(_measures(spark, folder, ALL_SCHEMAS), quality_policy(spark))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:

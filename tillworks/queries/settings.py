@@ -1,38 +1,58 @@
-"""Settings of the ready-made queries, given to the session as ``spark.tillworks.*``."""
+"""Settings of the ready-made queries and streams, given to the session as ``spark.tillworks.*``.
+
+``spark.tillworks.config`` may name the flows' configuration file, so that all jobs share its
+schemas, thresholds and database. The other settings override single values of it.
+"""
 
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tillworks.schemas import DEFAULT_POLICY, QualityPolicy
+from tillworks.config import FlowConfig
+from tillworks.schemas import DatasetSchema, QualityPolicy
 from tillworks.scratch import is_single_process, new_folder
 from tillworks.warehouse.relational import Database
 from tillworks.warehouse.tables import Warehouse
 
 PREFIX = "spark.tillworks"
+CONFIG_SETTING = f"{PREFIX}.config"
 DERBY_LONGEST_TEXT = 32672
 
 
+def configuration(spark: SparkSession) -> FlowConfig:
+    """Read the configuration file; without one, return the defaults and no paths."""
+    path = spark.conf.get(CONFIG_SETTING, None)
+    return FlowConfig(raw_data="", warehouse="") if path is None else FlowConfig.from_file(path)
+
+
+def declared_schemas(spark: SparkSession, built_in: Sequence[DatasetSchema]) -> list[DatasetSchema]:
+    """Return the configured schema of each dataset, or the built-in one where there is none."""
+    configured = configuration(spark).schemas
+    return [configured.get(schema.name, schema) for schema in built_in]
+
+
 def quality_policy(spark: SparkSession) -> QualityPolicy:
     """Read ``quality.<threshold>`` for each threshold of a ``QualityPolicy``."""
-    thresholds = {
-        name: type(default)(spark.conf.get(f"{PREFIX}.quality.{name}", str(default)))
-        for name, default in dataclasses.asdict(DEFAULT_POLICY).items()
-    }
-    return QualityPolicy(**thresholds)
+    configured = dataclasses.asdict(configuration(spark).quality)
+    min_rows, *rates = (
+        spark.conf.get(f"{PREFIX}.quality.{name}", str(value)) for name, value in configured.items()
+    )
+    return QualityPolicy(int(min_rows), *map(float, rates))
 
 
 def promo_discount_threshold(spark: SparkSession) -> float:
     """Read ``promo_discount_threshold``, the discount above which a line counts as promoted."""
-    return float(spark.conf.get(f"{PREFIX}.promo_discount_threshold", "0"))
+    configured = configuration(spark).promo_discount_threshold
+    return float(spark.conf.get(f"{PREFIX}.promo_discount_threshold", str(configured)))
 
 
 def database(spark: SparkSession) -> Database:
     """Read ``jdbc.url``, with ``jdbc.user``, ``jdbc.password`` and ``jdbc.driver`` if set.
 
-    A single-process session may leave the URL unset, and then gets an in-memory Derby database
+    A single-process session need not name a database, and then gets an in-memory Derby one
     inside its own JVM. Executors in other processes could not reach that.
     """
     url = spark.conf.get(f"{PREFIX}.jdbc.url", None)
@@ -40,6 +60,8 @@ def database(spark: SparkSession) -> Database:
         names = ("user", "password", "driver")
         given = {name: spark.conf.get(f"{PREFIX}.jdbc.{name}", None) for name in names}
         return Database(url, {name: value for name, value in given.items() if value is not None})
+    if configured := configuration(spark).database:
+        return configured
     if not is_single_process(spark):
         raise ValueError(f"set {PREFIX}.jdbc.url to a database that every executor can reach")
     return embedded_database(spark, "tillworks")

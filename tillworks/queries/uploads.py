@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import upload_gates
 from tillworks.plans.batch_loads import ingest_uploads
-from tillworks.queries.settings import new_warehouse, quality_policy
+from tillworks.queries.settings import declared_schemas, new_warehouse, quality_policy
+from tillworks.schemas import BASKET_SCHEMAS, TRANSACTIONS
 from tillworks.sources.feeds import read_feed
 from tillworks.sources.uploads import scan_transactions
 
@@ -20,25 +21,29 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Name the missing and the extra columns of each uploaded file."""
-    return upload_gates.check_headers(read_feed(spark, folder, UPLOADS))
+    uploads, schemas = read_feed(spark, folder, UPLOADS), declared_schemas(spark, BASKET_SCHEMAS)
+    return upload_gates.check_headers(uploads, schemas)
 
 
 def csv_file_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every uploaded file alone, and give each its first reason for refusal."""
-    return upload_gates.gate_files(read_feed(spark, folder, UPLOADS), policy=quality_policy(spark))
+    uploads, schemas = read_feed(spark, folder, UPLOADS), declared_schemas(spark, BASKET_SCHEMAS)
+    return upload_gates.gate_files(uploads, schemas, quality_policy(spark))
 
 
 def csv_ingest_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """Load clean till lines from the uploads that pass validation, and set the others aside."""
     warehouse = new_warehouse(spark)
     lines, refusals = warehouse.table("uploaded_lines"), warehouse.table("refused_uploads")
-    ingest_uploads(lines, refusals, read_feed(spark, folder, UPLOADS), quality_policy(spark))
+    uploads, (schema,) = read_feed(spark, folder, UPLOADS), declared_schemas(spark, [TRANSACTIONS])
+    ingest_uploads(lines, refusals, uploads, schema, quality_policy(spark))
     return lines.read()
 
 
 def csv_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """List the values that made uploads fail their casts, so that senders can fix them."""
-    return upload_gates.cast_failures(read_feed(spark, folder, UPLOADS))
+    uploads, schemas = read_feed(spark, folder, UPLOADS), declared_schemas(spark, BASKET_SCHEMAS)
+    return upload_gates.cast_failures(uploads, schemas)
 
 
 def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:

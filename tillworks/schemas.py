@@ -31,11 +31,15 @@ class DatasetSchema:
         object.__setattr__(self, "required_columns", tuple(self.required_columns))
         object.__setattr__(self, "key", tuple(self.key or self.required_columns[:1]))
 
+    def type_of(self, name: str) -> str:
+        """Return a column's declared type; an undeclared column is text."""
+        return self.types.get(name, "str")
+
     @property
     def casts(self) -> dict[str, str]:
         """The columns that are not text, with their types; required columns come first."""
         names = dict.fromkeys([*self.required_columns, *self.types])
-        return {name: self.types[name] for name in names if self.types.get(name, "str") != "str"}
+        return {name: self.types[name] for name in names if self.type_of(name) != "str"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,12 @@ class QualityPolicy:
     max_null_pct: float = 0.05
     max_duplicate_pct: float = 0.01
 
+    def __post_init__(self) -> None:
+        if self.min_row_count < 0:
+            raise ValueError("min_row_count cannot be negative")
+        if not (0 <= self.max_null_pct <= 1 and 0 <= self.max_duplicate_pct <= 1):
+            raise ValueError("max_null_pct and max_duplicate_pct are fractions from 0 to 1")
+
 
 DEFAULT_POLICY = QualityPolicy()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillworks.errors import MissingInput, SchemaError
-from tillworks.operators.casting import convert, require_columns
+from tillworks.operators.casting import convert_sql, require_columns
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.quality import judge, measure, raise_unless_ok
 from tillworks.schemas import DEFAULT_POLICY, DatasetSchema, QualityPolicy
@@ -84,9 +84,9 @@ def read_csv(
     require_columns(records, schema)
     if options.order_column is not None:
         require_columns(records, DatasetSchema(schema.name, (options.order_column,)))
-        records = records.withColumn("_position", convert(options.order_column, "int"))
+        records = records.withColumn("_position", F.expr(convert_sql(options.order_column, "int")))
 
-    surplus = F.array_size(split_fields(F.col(_IRREGULAR_RECORD))) > len(header)
+    surplus = F.array_size(split_fields(_IRREGULAR_RECORD)) > len(header)
     return records.withColumns(
         {ROW_NO: F.col("_position"), MALFORMED: surplus.eqNullSafe(True) | F.isnull("_position")}
     ).drop("_position", _IRREGULAR_RECORD)

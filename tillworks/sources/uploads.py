@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import null_if_missing
+from tillworks.functions.text import literal, null_if_missing, quoted
 from tillworks.schemas import TRANSACTIONS
 
 TRANSACTION_COLUMNS = (*TRANSACTIONS.required_columns, "till_note")
@@ -20,27 +20,19 @@ RECORDS_PER_CHUNK = 2000
 # Possessive quantifiers keep both patterns linear, and off the stack, on text of any length.
 _RECORD = r'(?:\A\ufeff)?+((?:[^"\r\n]++|"[^"]*+"?+)++)'
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_UNQUOTED = """if(field LIKE '"%"', replace(substr(field, 2, len(field) - 2), '""', '"'), field)"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def split_fields(record: Column) -> Column:
-    """Split one CSV record into its unquoted fields."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+def split_fields(record: str) -> Column:
+    """Split the CSV record in a column into its unquoted fields."""
+    fields = f"transform(regexp_extract_all(',' || {record}, r'{_FIELD}'), field -> {_UNQUOTED})"
+    return F.expr(f"""if(contains({record}, '"'), {fields}, split({record}, ','))""")
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
     """Add each file's ``header`` names; null if the file is absent or has no record at all."""
-    first_record = F.nullif(F.regexp_extract("csv_text", _RECORD, 1), F.lit(""))
-    return uploads.withColumn("header", first_record).withColumn(
-        "header", split_fields(F.col("header"))
-    )
+    first_record = F.expr(f"nullif(regexp_extract(csv_text, r'{_RECORD}'), '')")
+    return uploads.withColumn("header", first_record).withColumn("header", split_fields("header"))
 
 
 def _chunks(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -48,23 +40,19 @@ def _chunks(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
 
     Each run carries its header's ``width``, and the ``places`` of ``columns`` in it or -1.
     """
-    last_chunk = F.floor(F.greatest(F.size("records") - 2, F.lit(0)) / RECORDS_PER_CHUNK)
-    chunks = F.transform(
-        F.sequence(F.lit(0), last_chunk.cast("int")),
-        lambda number: F.slice("records", 2 + number * RECORDS_PER_CHUNK, RECORDS_PER_CHUNK),
-    )
-    places = [F.array_position("header", name).cast("int") - 1 for name in columns]
+    places = [f"int(array_position(header, {literal(name)})) - 1" for name in columns]
+    starts = f"sequence(2, greatest(size(records), 2), {RECORDS_PER_CHUNK})"
+    chunks = f"transform({starts}, start -> slice(records, start, {RECORDS_PER_CHUNK}))"
     return (
-        with_header(uploads.where(F.isnotnull("csv_text")))
-        .select(
+        with_header(uploads.where("csv_text IS NOT NULL"))
+        .selectExpr(
             "file_id",
             *keep,
-            F.size("header").alias("width"),
-            F.array(*places).cast("array<int>").alias("places"),
-            F.regexp_extract_all("csv_text", F.lit(_RECORD)).alias("records"),
+            "size(header) AS width",
+            f"array({', '.join(places)}) AS places",
+            f"regexp_extract_all(csv_text, r'{_RECORD}') AS records",
         )
-        .select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .drop("records")
+        .selectExpr("* EXCEPT (records)", f"posexplode({chunks}) AS (chunk_no, chunk)")
         .dropDuplicates(["file_id", "chunk_no"])
     )
 
@@ -76,20 +64,17 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str], keep: Sequence[str]
     columns, and ``surplus``, true for a record with more fields than its header. Null words,
     columns that the header lacks and fields that a short record lacks are null.
     """
-    by_name = [
-        F.get("fields", F.get("places", number)).alias(name) for number, name in enumerate(columns)
-    ]
-    record_no = F.col("chunk_no").cast("bigint") * RECORDS_PER_CHUNK + F.col("offset") + 1
+    by_name = [f"get(fields, places[{n}]) AS {quoted(name)}" for n, name in enumerate(columns)]
     return (
         _chunks(uploads, columns, keep)
-        .select("*", F.posexplode("chunk").alias("offset", "record"))
-        .withColumn("fields", split_fields(F.col("record")))
-        .select(
+        .selectExpr("*", "posexplode(chunk) AS (place_in_chunk, record)")
+        .withColumn("fields", split_fields("record"))
+        .selectExpr(
             "file_id",
             *keep,
-            record_no.alias("record_no"),
+            f"bigint(chunk_no) * {RECORDS_PER_CHUNK} + place_in_chunk + 1 AS record_no",
             *by_name,
-            (F.size("fields") > F.col("width")).alias("surplus"),
+            "size(fields) > width AS surplus",
         )
         .withColumns({name: null_if_missing(name) for name in columns})
     )

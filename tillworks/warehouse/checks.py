@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StructType
 
 from tillworks.errors import LoadError, QualityError, SchemaError
-from tillworks.functions.dates import parse_date
-from tillworks.functions.numbers import parse_float, parse_int
-from tillworks.functions.text import quoted
+from tillworks.functions.dates import parse_date_sql
+from tillworks.functions.numbers import parse_float_sql, parse_int_sql
+from tillworks.functions.text import literal, quoted
 
 
 class Upserted(NamedTuple):
@@ -22,18 +22,17 @@ class Upserted(NamedTuple):
     replaced: int
 
 
-def _convert(value: Column, source: DataType, target: DataType) -> Column:
+def _convert_sql(value: str, source: DataType, target: DataType) -> str:
     """Convert by way of text, so that a lossy change such as 2.5 to 2 fails instead."""
     if source == target:
         return value
-    text = value.cast("string")
-    if isinstance(target, IntegralType):
-        return parse_int(text).try_cast(target)
+    text = f"string({value})"
     if isinstance(target, DoubleType):
-        return parse_float(text)
+        return parse_float_sql(text)
     if isinstance(target, DateType):
-        return parse_date(text)
-    return text.try_cast(target)
+        return parse_date_sql(text)
+    checked = parse_int_sql(text) if isinstance(target, IntegralType) else text
+    return f"try_cast({checked} AS {target.simpleString()})"
 
 
 def conform(rows: DataFrame, target: StructType) -> DataFrame:
@@ -47,12 +46,12 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
         raise SchemaError(f"rows lack target columns: {', '.join(missing)}")
     columns, faults = [], []
     for field in target:
-        given = F.col(quoted(field.name))
-        value = _convert(given, rows.schema[field.name].dataType, field.dataType)
-        columns.append(value.alias(field.name))
-        lost = F.isnull(value) & F.isnotnull(given) if field.nullable else F.isnull(value)
-        faults.append(F.when(lost, field.name))
-    return rows.select(*columns, F.coalesce(*faults).alias("failed_column"))
+        given = quoted(field.name)
+        value = _convert_sql(given, rows.schema[field.name].dataType, field.dataType)
+        columns.append(f"{value} AS {given}")
+        needed = f"isnotnull({given})" if field.nullable else "true"
+        faults.append(f"WHEN {needed} AND isnull({value}) THEN {literal(field.name)}")
+    return rows.selectExpr(*columns, f"CASE {' '.join(faults)} END AS failed_column")
 
 
 def enforce_schema(rows: DataFrame, target: StructType) -> DataFrame:
@@ -78,7 +77,7 @@ def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], None]) ->
     The count is taken in the write's own stage, where Spark counts a retried task only once.
     """
     handed_in = Observation()
-    write(rows.observe(handed_in, F.count(F.lit(1)).alias("rows")))
+    write(rows.observe(handed_in, F.expr("count(1) AS rows")))
     return handed_in.get["rows"]
 
 
@@ -91,13 +90,11 @@ def reconcile(name: str, expected: int, stored: int) -> None:
 def describe_columns(stored: DataFrame, table_name: str) -> DataFrame:
     """Report each column's position and nulls beside the table's row count, in one pass."""
     columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(quoted(name))).alias("null_count"),
-        )
+        f"""struct(
+            {literal(table_name)} AS table_name, {literal(name)} AS column_name,
+            {number} AS column_no, count(*) AS row_count,
+            count_if({quoted(name)} IS NULL) AS null_count
+        )"""
         for number, name in enumerate(stored.columns, start=1)
     ]
-    return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return stored.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))

@@ -55,8 +55,8 @@ def months_of(rows: DataFrame, day: str) -> list[date]:
 
 
 def _month(day: str | None) -> Column:
-    undated = F.lit(_UNDATED)
-    return undated if day is None else F.coalesce(month_start(day).cast("string"), undated)
+    label = "NULL" if day is None else f"string(trunc({quoted(day)}, 'month'))"
+    return F.expr(f"coalesce({label}, '{_UNDATED}')")
 
 
 class Warehouse:
@@ -242,7 +242,7 @@ class Table:
         declared = {field.name: field.dataType.simpleString() for field in schema_of(version)}
         if dict(rows.dtypes) != declared:
             raise SchemaError(f"{self.name} has columns {declared}, not {dict(rows.dtypes)}")
-        return rows.select(*map(quoted, declared))
+        return rows.selectExpr(*map(quoted, declared))
 
     def _write(self, rows: DataFrame, version: Version) -> Version:
         """Fill the version's folder, and check what is read back against what was handed in."""
