@@ -47,6 +47,13 @@ def test_two_runs_each_store_the_worked_example(spark, config, warehouse, caplog
     assert_rows(basket_flow.control_totals(warehouse), totals)
 
 
+def test_the_tables_can_be_had_without_a_warehouse(spark, config, warehouse):
+    tables = basket_flow.basket_tables(basket_flow.extract(spark, config))
+    assert tuple(tables) == basket_flow.TABLES
+    assert_rows(tables[HOUSEHOLD_SUMMARY], example.HOUSEHOLDS)
+    assert warehouse.table_names() == []
+
+
 def test_a_gate_on_the_last_input_stops_every_write(spark, config, warehouse, caplog):
     Path(config.path_of("households")).write_text(example.FILES["households"].splitlines()[0])
     with pytest.raises(QualityError, match="households: too few rows"):

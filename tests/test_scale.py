@@ -95,6 +95,29 @@ def test_a_huge_basket_is_summed_before_the_shuffle(spark):
     assert max(shuffled_rows(baskets.basket_summary(lines))) == 4 * 10
 
 
+def test_a_huge_basket_is_split_when_it_is_reopened_in_any_session(spark, capsys):
+    lines = till_rows(
+        spark,
+        household_id="if(id % 3 = 0, 'guest', string(id))",
+        product_id="sha2(string(id), 512)",
+        transaction_date="date_from_unix_date(id DIV 1000000)",
+        quantity="1",
+        department="'D'",
+        category="'C'",
+    ).withColumn("basket_id", baskets.basket_id())
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, scaled_down):
+        summaries = baskets.basket_summary(baskets.lines_in(lines, lines.where("row_no < 3")))
+        assert sorted(row.item_count for row in summaries.collect()) == [1, 1, ROWS // 3]
+    assert "skew=true" in plan_of(summaries, capsys)
+
+
 def test_exact_medians_need_no_sort_of_a_whole_group(spark):
     chance = random.Random(4)
     groups = {

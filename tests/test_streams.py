@@ -136,3 +136,15 @@ def test_a_late_line_joins_two_trips_across_a_month_end(spark, tmp_path):
             ("H1", alone, alone, 1, 1, 2.0),
         ],
     )
+
+
+def test_a_very_late_line_does_not_reopen_the_trips_in_between(spark, tmp_path):
+    setup = stream_in(spark, tmp_path)
+    deliver(setup, "trips", "raw_order_lines", [order_row(1, "O1", "2024-06-15")])
+    table = setup.warehouse.table(orders.TRIPS)
+    (june,) = table.folders()
+
+    around = [order_row(2, "O2", "2024-01-15"), order_row(3, "O3", "2024-12-15")]
+    deliver(setup, "trips", "raw_order_lines", around)
+    assert june in table.folders()
+    assert table.describe().row_count == 3

@@ -64,6 +64,15 @@ def with_unmatched_warning(enriched: DataFrame) -> DataFrame:
     return observed
 
 
+def lines_in(enriched: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the enriched lines of the ``chosen`` baskets, which are given by household and day.
+
+    The join is on the basket's id. Were it on the columns that a summary groups by, Spark would
+    reuse its partitions for the summary, and could then not split a shared card's huge basket.
+    """
+    return enriched.join(chosen.select(basket_id().alias("basket_id")), "basket_id", "left_semi")
+
+
 def basket_totals(lines: DataFrame, order: str = ROW_NO) -> DataFrame:
     """Give each basket its store, units and spend, for which no products are needed."""
     return (

@@ -135,7 +135,7 @@ def resent_uploads(uploads: DataFrame) -> DataFrame:
         .select("file_id", "dataset", "file_name", "delivered_on", digest)
         .distinct()
     )
-    originals = (
+    originals = materialize(
         files.groupBy("dataset", "digest")
         .agg(
             F.min("file_id").alias("first_file_id"),

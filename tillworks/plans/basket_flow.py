@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import functools
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +43,27 @@ def extract(spark: SparkSession, config: FlowConfig) -> dict[str, DataFrame]:
     return dict(zip(DATASETS, inputs))
 
 
+def basket_tables(
+    inputs: Mapping[str, DataFrame],
+    store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> dict[str, DataFrame]:
+    """Clean, enrich and roll up the three inputs into the three tables, by name.
+
+    Each table passes through ``store`` before the next builds on it. By default nothing is
+    stored or computed.
+    """
+    lines = cleaning.clean_transactions(inputs["transactions"])
+    products = cleaning.clean_products(inputs["products"])
+    households = cleaning.clean_households(inputs["households"])
+
+    enriched = store(LINES, baskets.enrich_transactions(lines, products))
+    summaries = store(BASKETS, baskets.basket_summary(enriched))
+    shoppers = store(HOUSEHOLD_SUMMARY, baskets.household_summary(summaries, households))
+    return {LINES: enriched, BASKETS: summaries, HOUSEHOLD_SUMMARY: shoppers}
+
+
 def transform(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, Version]:
-    """Clean, enrich and roll up the inputs, and stage the three tables where no reader sees them.
+    """Stage the three tables where no reader sees them, and warn of unmatched lines.
 
     Each table is computed from the staged copy of the one before, so nothing is computed twice.
     """
@@ -55,14 +74,7 @@ def transform(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str
         staged[name] = table.stage(rows)
         return table.read_version(staged[name])
 
-    lines = cleaning.clean_transactions(inputs["transactions"])
-    products = cleaning.clean_products(inputs["products"])
-    households = cleaning.clean_households(inputs["households"])
-
-    enriched = stage(LINES, baskets.enrich_transactions(lines, products))
-    baskets.warn_of_unmatched(enriched)
-    summaries = stage(BASKETS, baskets.basket_summary(enriched))
-    stage(HOUSEHOLD_SUMMARY, baskets.household_summary(summaries, households))
+    baskets.warn_of_unmatched(basket_tables(inputs, stage)[LINES])
     return staged
 
 

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_start, week_start
+from tillworks.functions.dates import week_start
 from tillworks.functions.numbers import cents
 from tillworks.operators import baskets, orders
 from tillworks.operators.cleaning import ROW_NO
@@ -36,8 +36,8 @@ def refresh_baskets(
     """Recompute, from all their lines, the baskets that gain or lose one; return their keys."""
     touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct())
     months = months_of(touched, "transaction_date")
-    lines = ledger.lines(months).join(touched, baskets.BASKET_KEY, "left_semi")
-    summaries = baskets.basket_summary(baskets.enrich_transactions(lines, products))
+    enriched = baskets.enrich_transactions(ledger.lines(months), products)
+    summaries = baskets.basket_summary(baskets.lines_in(enriched, touched))
     table.exchange(touched, summaries, load_id, months)
     return touched
 
@@ -104,36 +104,29 @@ def refresh_trips(
     load_id: str | None = None,
     pause: timedelta = TRIP_PAUSE,
 ) -> None:
-    """Regroup the stretch of each household's history that its changed lines can reach.
+    """Regroup the changed lines together with the stored trips that they may extend, join or part.
 
-    The stretch is widened to whole stored trips, since a late line may extend or join them.
+    Changes are taken day by day, so a very late line does not reopen the months in between, and
+    a shared card's lines are spread over the days.
     """
-    spans = changes.lines.groupBy("household_id").agg(
-        F.min("sold_at").alias("since"), F.max("sold_at").alias("until")
+    stretches = (
+        changes.lines.groupBy("household_id", "transaction_date")
+        .agg(F.min("sold_at").alias("since"), F.max("sold_at").alias("until"))
+        .selectExpr("household_id AS shopper", "since", "until", "false AS is_trip")
     )
-    reached = spans.select(
-        "household_id", F.col("since").alias("trip_start"), F.col("until").alias("trip_end")
-    ).limit(0)
     if table.exists():
-        reached = materialize(
-            table.read()
-            .join(spans, "household_id")
-            .where(F.col("trip_end") + F.lit(pause) >= F.col("since"))
-            .where(F.col("trip_start") <= F.col("until") + F.lit(pause))
-            .select(*reached.columns)
-        )
-    stretches = materialize(
-        spans.union(reached)
-        .groupBy("household_id")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-    covered = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
-    lines = (
-        ledger.lines(months_of(stretches.select(F.explode(covered).alias("month")), "month"))
-        .join(stretches, "household_id")
-        .where("sold_at BETWEEN since AND until")
-    )
-    table.exchange(reached.select(*TRIP_KEY), shopping_trips(lines, pause), load_id)
+        gap = f"INTERVAL {int(pause.total_seconds())} SECONDS"
+        near = F.expr(f"trip_end + {gap} >= since AND trip_start - {gap} <= until")
+        reached = table.read().join(stretches, F.expr("household_id = shopper") & near, "left_semi")
+        stretches = stretches.union(reached.selectExpr(*TRIP_KEY, "trip_end", "true"))
+    stretches = materialize(stretches)
+
+    days = stretches.selectExpr("*", "explode(sequence(date(since), date(until))) AS day")
+    months = months_of(days, "day")
+    within = "household_id = shopper AND transaction_date = day AND sold_at BETWEEN since AND until"
+    lines = ledger.lines(months).join(days, F.expr(within), "left_semi")
+    old_trips = stretches.where("is_trip").select("shopper", "since").toDF(*TRIP_KEY)
+    table.exchange(old_trips, shopping_trips(lines, pause), load_id, months)
 
 
 def refresh_weekly(

@@ -63,8 +63,9 @@ class Ledger:
         spark, key = self.table.spark, list(self.key)
         entries = self.to_entries(delivery.drop("delivered_on"))
         recorded = self.table.read() if self.table.exists() else no_rows(spark, entries.schema)
+        offered = delivery.withColumns(dict(self.key)).select(key).distinct()
         holders = (
-            recorded.join(delivery.withColumns(dict(self.key)), key, "left_semi")
+            recorded.join(offered, key, "left_semi")
             .groupBy(*key)
             .agg(F.min(ROW_NO).alias(_DISPLACES))
         )
