@@ -46,6 +46,11 @@ def test_refused_input_is_logged_and_ends_with_an_error(spark, tmp_path, caplog)
     assert "QualityError: order_lines: too few rows (5)" in caplog.text
 
 
+def test_a_feed_that_was_never_landed_is_named(spark, tmp_path, caplog):
+    assert main(["query", "dim_products", str(tmp_path)], spark) == 1
+    assert f"MissingInput: no feed at {tmp_path}/raw_catalog.parquet" in caplog.text
+
+
 def test_a_query_is_written_to_a_new_folder_only(spark, odd, tmp_path):
     command = ["query", "dim_products", odd, "--output", str(tmp_path / "result")]
     assert main(command, spark) == 0

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, defined_frame, frame
+from tillworks.functions.dates import week_start
 from tillworks.models import (
     forecast,
     lookalikes,
@@ -25,9 +26,9 @@ from tillworks.queries import baskets, models, orders
 from tillworks.scratch import materialize
 
 MONDAY = date(2024, 1, 1)
-FACTS = """
+ENRICHED = """
     household_id string, product_id string, transaction_date date, quantity bigint,
-    unit_price double, discount double, line_total double
+    unit_price double, discount double, line_total double, category string, subcategory string
 """
 
 
@@ -156,11 +157,13 @@ def test_lookalikes_have_true_cosines_close_to_the_best(spark, request, feeds, r
     assert found.similarity.sum() >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
-def shoppers_with_known_uplift(effect: float, dip: float) -> tuple[list[tuple], float]:
+def shoppers_with_known_uplift(
+    effect: float, dip: float, responders: int = 240
+) -> tuple[list[tuple], float]:
     """Make up a year in which promotions fall in the high season and big spenders take them all.
 
-    A promoted favourite raises a household's week by ``effect`` and lowers the next by ``dip``.
-    Returns the lines, and the spend that promotions truly caused in the measured weeks.
+    A promoted favourite raises a responder's week by ``effect`` and lowers the next by ``dip``.
+    Returns the lines, and the spend that promotions truly caused.
     """
     chance, lines, caused = random.Random(5), [], 0.0
     promoted = {
@@ -173,29 +176,55 @@ def shoppers_with_known_uplift(effect: float, dip: float) -> tuple[list[tuple],
         product, size = household % 12, 1 + household % 7
         usual = size * (1.5 if week % 10 > 6 else 1.0) * chance.uniform(8, 12)
         now, week_before = (product, week) in promoted, (product, week - 1) in promoted
-        extra = usual * (effect * now - dip * week_before)
+        extra = usual * (effect * now - dip * week_before) * (household < responders)
         coupon = size == 7 and chance.random() < 0.5
         discount = float(now or coupon)
         day = MONDAY + timedelta(weeks=week)
-        lines.append((f"H{household}", f"P{product}", day, 1, 1.0, discount, usual + extra))
-        caused += extra * (week >= 15)
+        shelf = f"category {product % 2}", f"shelf {product}"
+        lines.append((f"H{household}", f"P{product}", day, 1, 1.0, discount, usual + extra, *shelf))
+        caused += extra
     return lines, caused
 
 
+def estimated_uplift(spark, lines: list[tuple]) -> pd.DataFrame:
+    week = week_start("transaction_date")
+    enriched = frame(spark, ENRICHED, lines).withColumn("week_start", week)
+    tiers = [("H1", "GOLD"), ("H2", None)]
+    members = frame(spark, "household_id string, loyalty_tier string", tiers)
+    return uplift.causal_promo_uplift(enriched, members).toPandas().set_index("household_id")
+
+
 @pytest.mark.parametrize(("effect", "dip"), [(0.3, 0.1), (0.0, 0.0)], ids=["planted", "placebo"])
 def test_uplift_recovers_what_promotions_caused(spark, effect, dip):
     lines, caused = shoppers_with_known_uplift(effect, dip)
-    newcomer = ("", "P1", MONDAY + timedelta(weeks=40), 1, 1.0, 0.0, None)
-    tiers = [("H1", "GOLD"), ("H2", None)]
-    members = frame(spark, "household_id string, loyalty_tier string", tiers)
-    found = uplift.causal_promo_uplift(frame(spark, FACTS, [*lines, newcomer]), members).toPandas()
-    assert found[~found.own_history].household_id.tolist() == [""]
+    newcomer = ("", "unlisted", MONDAY + timedelta(weeks=40), 1, 1.0, 0.0, None, None, None)
+    found = estimated_uplift(spark, [*lines, newcomer])
+    assert (len(found), found.net_uplift[""]) == (241, 0)
     assert found.net_uplift.sum() == pytest.approx(caused, abs=0.005 * found.spend.sum())
     if effect:
         assert caused > 0.025 * found.spend.sum()
         assert found.carryover.sum() < 0
 
 
+def test_uplift_goes_to_the_households_that_respond(spark):
+    lines, caused = shoppers_with_known_uplift(0.3, 0.0, responders=120)
+    found = estimated_uplift(spark, lines).net_uplift
+    responds = found.index.isin([f"H{number}" for number in range(120)])
+    assert found[responds].sum() == pytest.approx(caused, rel=0.15)
+    assert abs(found[~responds].sum()) < 0.15 * caused
+
+
+def test_switching_to_the_promoted_product_of_a_shelf_is_no_uplift(spark):
+    chance, lines = random.Random(6), []
+    unmoved, _ = shoppers_with_known_uplift(0.0, 0.0)
+    for household, product, day, units, price, discount, *rest in unmoved:
+        bought = product if discount or chance.random() < 0.25 else f"rival of {product}"
+        lines.append((household, bought, day, units, price, discount, *rest))
+    found = estimated_uplift(spark, lines)
+    assert found.exposure.mean() > 0.04
+    assert found.net_uplift.sum() == pytest.approx(0, abs=0.005 * found.spend.sum())
+
+
 def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
     lines = []
     for product, week in itertools.product(range(24), range(30)):
@@ -206,7 +235,7 @@ def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
         line = ("H1", f"P{product}", day, units, 2.0, gross * depth, gross * (1 - depth))
         lines.append((*line, category, "shelf"))
     lines.append(("H1", "unlisted", MONDAY, None, None, 0.0, None, None, None))
-    enriched = frame(spark, FACTS + ", category string, subcategory string", lines)
+    enriched = frame(spark, ENRICHED, lines)
 
     plan = promo_planning.promo_plan(enriched).toPandas()
     assert set(plan.category) == {"keen"}

@@ -1,117 +1,149 @@
 """The spend that promotions cause, household by household.
 
 Comparing those who took a discount with those who did not would measure who chooses to take
-them. Instead, the treatment is a household's *exposure*: the share of its habitual products that
-the chain has on promotion in a week, whether or not it buys them.
+them. Instead, the treatment is what the chain decides: the share of a shelf's sales whose products
+are on promotion in a week. Everyone who shops the shelf is exposed, whether or not they take it.
 
-* Habits come from the first weeks, which are then set aside. Promotions are recognised from other
-  households' lines only. So nothing a household does in the measured weeks moves its exposure.
-* Fixed effects for households and weeks remove who the household is, and the season.
+* The outcome is spend on the whole shelf, so merely switching products counts for nothing.
+* Fixed effects remove how much a household spends on a shelf, and each category's season.
 * Exposure in the weeks before enters too, to catch purchases that were only brought forward.
+* Promotions are recognised only on steady sellers. A slow seller's discount shows only in weeks
+  when it happens to sell, which would pass luck off as an effect.
 
-The estimate is causal if promotions are not timed to the plans of the households that favour the
-product. It does not cover personal coupons, or promotions on products new to a household.
+The estimate is causal if promotions are not timed to swings that set a shelf apart from its
+category. It leaves out personal coupons, and counts spend drawn from other shelves as a gain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
-from tillworks.functions.dates import week_start
-from tillworks.operators.frames import overall, union_all
-from tillworks.operators.orders import WEEK_KEY, is_promoted
+from tillworks.operators.orders import is_promoted
 from tillworks.scratch import materialize
 
-MIN_OTHER_TAKERS = 2
-MIN_SPEND_VARIANCE = 0.01
-_REGRESSORS = ("exposure", "prior_exposure")
+STEADY_LINES_PER_WEEK = 3
+MIN_DISCOUNTED_LINES = 2
+# No household is taken to be steadier than this variance, relative to its squared spend.
+MIN_NOISE = 0.01
 
 
-def _exposures(purchases: DataFrame, first_measured: date) -> DataFrame:
-    """Per household and week, the share of its habits that most other buyers got at a discount."""
-    all_purchases = F.sum("count").over(Window.partitionBy("household_id"))
-    habits = (
-        purchases.where(F.col("week_start") < first_measured)
-        .groupBy("household_id", "product_id")
-        .count()
-        .withColumn("share", F.col("count") / all_purchases)
-    )
-    offers = (
-        purchases.groupBy("product_id", "week_start")
-        .agg(F.count("*").alias("buyers"), F.count_if("discounted").alias("takers"))
-        .where(f"takers >= {MIN_OTHER_TAKERS} AND 2 * takers >= buyers")
+class Response(NamedTuple):
+    """The relative change of spend under full exposure, in that week and in the weeks after.
+
+    ``variance`` is that of the two together. All three are None if exposure never varies.
+    """
+
+    immediate: float | None = None
+    carryover: float | None = None
+    variance: float | None = None
+
+
+def _shelf_weeks(lines: DataFrame) -> DataFrame:
+    """Give each shelf its ``spend`` and ``exposure`` in every trading week, idle ones too."""
+    product_weeks = materialize(
+        lines.groupBy("shelf", "product_id", "week_start").agg(
+            F.sum("spend").alias("spend"),
+            F.count("*").alias("lines"),
+            F.count_if("discounted").alias("discounted"),
+        )
     )
-    other_buyers = F.expr("buyers - if(discounted IS NULL, 0, 1)")
-    other_takers = F.expr("takers - if(discounted, 1, 0)")
+    weeks = product_weeks.agg(F.collect_set("week_start")).first()[0]
+    product, shelf = Window.partitionBy("shelf", "product_id"), Window.partitionBy("shelf")
+    steady = F.sum("lines").over(product) >= STEADY_LINES_PER_WEEK * len(weeks)
+    promoted = F.expr(f"discounted >= {MIN_DISCOUNTED_LINES} AND 2 * discounted > lines")
+    share = F.try_divide(F.sum("spend").over(product), F.sum("spend").over(shelf))
+    every_week = F.explode(F.lit(weeks).cast("array<date>"))
+    calendar = product_weeks.select("shelf").distinct().withColumn("week_start", every_week)
     return (
-        habits.join(materialize(offers), "product_id")
-        .join(purchases, [*WEEK_KEY, "product_id"], "left")
-        .where((other_takers >= MIN_OTHER_TAKERS) & (2 * other_takers > other_buyers))
-        .select(*WEEK_KEY, F.col("share").alias("exposure"))
+        product_weeks.withColumn("exposure", F.when(steady & promoted, share))
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("shelf", "week_start")
+        .agg(total("spend").alias("spend"), total("exposure").alias("exposure"))
     )
 
 
-def _panel(
-    purchases: DataFrame, weeks: Sequence[date], first_measured: date, carryover_weeks: int
-) -> DataFrame:
-    """Give each household with habits and spend a row for every measured week, idle ones too.
+def _design(shelf_weeks: DataFrame, carryover_weeks: int) -> DataFrame:
+    """Add the spend ``expected`` from shelf and season alone, and what they leave unexplained.
 
-    ``relative_spend`` is the week's spend over the household's mean, so that effects are
-    proportional and a shared card weighs no more than its steadiness warrants.
+    That is ``x`` of the exposure and ``p`` of the prior exposure. ``season`` is the week's share
+    of its category's spend, and weights the averages over a shelf's weeks, named ``mean_...``.
     """
-    zero = F.lit(0.0)
-    grid = (
-        purchases.where(F.col("week_start") < first_measured)
-        .select("household_id")
-        .distinct()
-        .withColumn("week_start", F.explode(F.lit(list(weeks))))
-    )
-    household = Window.partitionBy("household_id")
-    weeks_before = household.orderBy("week_start").rowsBetween(-carryover_weeks, -1)
+    shelf, category = Window.partitionBy("shelf"), Window.partitionBy("shelf.category")
+    week = Window.partitionBy("shelf.category", "week_start")
+    weeks_before = shelf.orderBy("week_start").rowsBetween(-carryover_weeks, -1)
+
+    def mean(value: str, group: Window) -> Column:
+        weighted = F.sum(F.expr(f"expected * {value}")).over(group)
+        return F.try_divide(weighted, F.sum("expected").over(group))
+
+    def unexplained(name: str) -> Column:
+        return F.col(name) - mean(name, shelf) - mean(name, week) + mean(name, category)
+
+    spend = F.sum("spend")
+    averaged = {"xx": "x * x", "xp": "x * p"} | {n: n for n in ("exposure", "prior", "season")}
     return (
-        union_all(
-            [
-                grid.withColumns({"exposure": zero, "spend": zero}),
-                _exposures(purchases, first_measured).withColumn("spend", zero),
-                purchases.select(*WEEK_KEY, F.lit(None).alias("exposure"), "spend"),
-            ]
-        )
-        .groupBy(*WEEK_KEY)
-        .agg(F.sum("exposure").alias("exposure"), F.greatest(F.sum("spend"), zero).alias("spend"))
-        .where(F.isnotnull("exposure"))
-        .withColumn("prior_exposure", F.avg("exposure").over(weeks_before))
-        .where(F.col("week_start") >= first_measured)
-        .withColumn("relative_spend", F.try_divide("spend", F.avg("spend").over(household)))
-        .withColumns({f"mean_{name}": F.avg(name).over(household) for name in _REGRESSORS})
-        .withColumns({name: F.col(name) - F.col(f"mean_{name}") for name in _REGRESSORS})
-        .where(F.isnotnull("relative_spend"))
+        shelf_weeks.withColumn("prior", F.zeroifnull(F.avg("exposure").over(weeks_before)))
+        .withColumn("season", F.try_divide(spend.over(week), spend.over(category)))
+        .withColumn("expected", F.col("season") * spend.over(shelf))
+        .withColumns({"x": unexplained("exposure"), "p": unexplained("prior")})
+        .withColumns({f"mean_{name}": mean(value, shelf) for name, value in averaged.items()})
     )
 
 
-def _household_moments(panel: DataFrame) -> DataFrame:
-    """Take out the week means, and sum each household's cross products over its spend variance.
+def _chain_response(design: DataFrame) -> Response:
+    """Fit relative spend by weighted least squares, with a variance that assumes no noise model."""
+
+    def sums(*terms: str) -> np.ndarray:
+        return np.array(design.agg(*[total(F.expr(term)) for term in terms]).first())
+
+    def cross_products(weight: str) -> list[str]:
+        return [f"{weight} * {one} * {other}" for one in "xp" for other in "xp"]
+
+    information, score = np.split(sums(*cross_products("expected"), "spend * x", "spend * p"), [4])
+    if information[0] < 1e-9:
+        return Response()
+    inverse = np.linalg.pinv(information.reshape(2, 2), rcond=1e-9)
+    immediate, carryover = (inverse @ score).tolist()
+    residual = f"spend - expected * (1 + {immediate}D * x + {carryover}D * p)"
+    scatter = sums(*cross_products(f"pow({residual}, 2)")).reshape(2, 2)
+    return Response(immediate, carryover, max(float((inverse @ scatter @ inverse).sum()), 0.0))
+
+
+def _household_evidence(lines: DataFrame, design: DataFrame, response: Response) -> DataFrame:
+    """Sum what each household's purchases say of its own response, which is ``xy / xx``.
 
-    In the names, ``x`` is exposure, ``p`` prior exposure and ``y`` relative spend.
+    Both are scaled by the household's noise, so that ``xx`` is the precision of that estimate.
+    Noise is how far its weekly spend on a shelf strays from the season's course. Weeks without a
+    purchase enter through the shelf's means, and so need no rows.
     """
-    variables = {"x": "exposure", "p": "prior_exposure", "y": "relative_spend"}
-    seasons = panel.groupBy("week_start").agg(*[F.avg(n).alias(v) for v, n in variables.items()])
-    variance = F.greatest(F.var_samp("y"), F.lit(MIN_SPEND_VARIANCE))
+    means = [name for name in design.columns if name.startswith("mean_")]
     return (
-        panel.join(seasons, "week_start")
-        .withColumns({short: F.col(name) - F.col(short) for short, name in variables.items()})
-        .groupBy("household_id", "mean_exposure", "mean_prior_exposure")
+        lines.groupBy("household_id", "shelf", "week_start")
+        .agg(F.sum("spend").alias("spend"))
+        .join(design.drop("spend"), ["shelf", "week_start"])
+        .groupBy("household_id", "shelf", *means)
         .agg(
-            *[
-                (F.sum(F.col(a) * F.col(b)) / variance).alias(a + b)
-                for a, b in ("xx", "xp", "pp", "xy", "py")
-            ]
+            F.expr("sum(spend) AS spend"),
+            F.expr("sum(spend * spend) AS squares"),
+            F.expr("sum(spend * season) AS in_season"),
+            F.expr("sum(spend * x) AS xy"),
         )
+        .withColumn("straying", F.expr("squares - spend * (2 * in_season - spend * mean_season)"))
+        .groupBy("household_id")
+        .agg(
+            F.sum("spend").alias("spend"),
+            total(F.expr("spend * mean_exposure")).alias("exposed_spend"),
+            total(F.expr("spend * mean_prior")).alias("later_spend"),
+            F.expr("sum(spend * mean_xx) AS xx"),
+            (F.sum("xy") - F.expr("sum(spend * mean_xp)") * response.carryover).alias("xy"),
+            F.expr(f"sum(greatest(straying, {MIN_NOISE} * squares) * mean_xx) AS noise"),
+        )
+        .withColumns({name: F.expr(f"{name} * try_divide(xx, noise)") for name in ("xx", "xy")})
     )
 
 
@@ -134,62 +166,50 @@ def _shrunk(groups: DataFrame) -> DataFrame:
 
 
 def causal_promo_uplift(
-    facts: DataFrame, households: DataFrame, habit_share: float = 0.3, carryover_weeks: int = 2
+    enriched: DataFrame, households: DataFrame, carryover_weeks: int = 2
 ) -> DataFrame:
-    """Estimate the extra spend that promotions caused in each household over the measured weeks.
+    """Estimate the extra spend that promotions caused in each household of enriched order lines.
 
-    The first ``habit_share`` of the weeks show habits, and the rest are measured. The response is
-    fitted for the chain, then adjusted per loyalty tier and per household. A household without
-    habits (``own_history`` false) gets its tier's response at the average exposure.
+    The response is fitted for the chain, then adjusted per loyalty tier and per household.
 
-    Returns ``spend``, mean ``exposure``, ``immediate_uplift``, ``carryover`` (negative under
-    stockpiling), their sum ``net_uplift``, and its approximate ``standard_error``. The estimates
-    are null if exposure never varies.
+    Returns ``spend``, in which no line counts below zero, the mean ``exposure`` of the shelves
+    where it went, ``immediate_uplift``, ``carryover`` (negative under stockpiling), their sum
+    ``net_uplift``, and its approximate ``standard_error``. The estimates are null if exposure
+    never varies.
     """
-    week = week_start("transaction_date").alias("week_start")
-    purchases = materialize(
-        facts.groupBy("household_id", week, "product_id").agg(
-            total("line_total").alias("spend"), F.bool_or(is_promoted()).alias("discounted")
+    lines = materialize(
+        enriched.select(
+            "household_id",
+            "product_id",
+            "week_start",
+            F.struct("category", "subcategory").alias("shelf"),
+            is_promoted().alias("discounted"),
+            F.expr("greatest(line_total, 0D) AS spend"),
         )
     )
-    weeks = sorted(purchases.agg(F.collect_set("week_start")).first()[0]) or [date.max]
-    first_measured = weeks[int(len(weeks) * habit_share)]
-    panel = materialize(_panel(purchases, weeks, first_measured, carryover_weeks))
+    design = materialize(_design(_shelf_weeks(lines), carryover_weeks))
+    response = _chain_response(design)
     members = materialize(
-        purchases.groupBy("household_id")
-        .agg(total(F.when(F.col("week_start") >= first_measured, F.col("spend"))).alias("spend"))
-        .join(_household_moments(panel), "household_id", "left")
+        _household_evidence(lines, design, response)
         .join(households.select("household_id", "loyalty_tier"), "household_id", "left")
-    )
-
-    xx, xp, pp, xy, py = members.agg(*map(total, ("xx", "xp", "pp", "xy", "py"))).first()
-    covariance = np.linalg.pinv([[xx, xp], [xp, pp]])
-    slope, carryover = (covariance @ [xy, py]).tolist() if xx > 1e-9 else (None, None)
-    members = members.withColumns(
-        {"tier": F.struct("loyalty_tier"), "xy": F.col("xy") - F.col("xp") * carryover}
+        .withColumn("tier", F.struct("loyalty_tier"))
     )
     tiers = members.groupBy("tier").agg(
         F.sum("xx").alias("xx"),
         F.sum("xy").alias("xy"),
-        F.lit(slope).cast("double").alias("slope"),
-        F.lit(float(covariance.sum())).alias("slope_variance"),
+        F.lit(response.immediate).cast("double").alias("slope"),
+        F.lit(response.variance).cast("double").alias("slope_variance"),
     )
-    fitted = _shrunk(members.join(_shrunk(tiers).drop("xx", "xy"), "tier"))
+    fitted = _shrunk(members.join(materialize(_shrunk(tiers).drop("xx", "xy")), "tier"))
 
-    exposure, prior_exposure = (
-        F.coalesce(f"mean_{name}", overall(members, F.avg(f"mean_{name}"))) for name in _REGRESSORS
-    )
-    spend = F.greatest("spend", F.lit(0.0))
-    immediate, later = spend * exposure * F.col("slope"), spend * prior_exposure * carryover
-    error = F.when(F.isnotnull("slope"), spend * exposure * F.sqrt("slope_variance"))
+    immediate, later = F.expr("exposed_spend * slope"), F.col("later_spend") * response.carryover
     return fitted.select(
         "household_id",
         "loyalty_tier",
-        F.isnotnull("xx").alias("own_history"),
         "spend",
-        exposure.alias("exposure"),
+        F.try_divide("exposed_spend", "spend").alias("exposure"),
         immediate.alias("immediate_uplift"),
         later.alias("carryover"),
         (immediate + later).alias("net_uplift"),
-        error.alias("standard_error"),
+        F.expr("exposed_spend * sqrt(slope_variance) AS standard_error"),
     )

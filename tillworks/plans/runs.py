@@ -88,4 +88,4 @@ class Run:
 
     @property
     def _elapsed(self) -> float:
-        return time.monotonic() - self._started
+        return round(time.monotonic() - self._started, 3)

@@ -38,12 +38,12 @@ def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """Make one standardised row per product."""
-    return cleaning.clean_products(read_raw(spark, folder, PRODUCTS))
+    return cleaning.clean_products(read_raw(spark, folder, PRODUCTS).drop("delivered_on"))
 
 
 def clean_households(spark: SparkSession, folder: str) -> DataFrame:
     """Make one standardised row per loyalty member."""
-    return cleaning.clean_households(read_raw(spark, folder, HOUSEHOLDS))
+    return cleaning.clean_households(read_raw(spark, folder, HOUSEHOLDS).drop("delivered_on"))
 
 
 def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:

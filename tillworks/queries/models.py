@@ -61,7 +61,7 @@ def product_demand_forecast(
 def causal_promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the extra spend that promotions cause in each household."""
     return uplift.causal_promo_uplift(
-        orders.fact_transactions(spark, folder), baskets.clean_households(spark, folder)
+        orders.enrich_order_lines(spark, folder), baskets.clean_households(spark, folder)
     )
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
+from tillworks.errors import MissingInput
 from tillworks.schemas import DatasetSchema
 
 
@@ -18,8 +20,11 @@ def feed_path(folder: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a feed by its name."""
-    return spark.read.parquet(feed_path(folder, name))
+    """Read a feed by its name; one that was never landed is a ``MissingInput``."""
+    path = feed_path(folder, name)
+    if not storage.exists(spark, path):
+        raise MissingInput(f"no feed at {path}")
+    return spark.read.parquet(path)
 
 
 def read_raw(spark: SparkSession, folder: str, schema: DatasetSchema) -> DataFrame:
