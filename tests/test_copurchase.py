@@ -9,9 +9,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, defined_frame, frame
 from tillworks.analytics import copurchase
 from tillworks.operators import graphs
+from tillworks.queries import reports
 
 
 def made_up_orders() -> dict[str, set[str]]:
@@ -92,3 +93,17 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     found = sorted((int(node), degree, score) for node, degree, score in ranks.collect())
     assert [degree for _, degree, _ in found] == (weights > 0).sum(axis=0).tolist()
     assert [score for _, _, score in found] == pytest.approx(exact, rel=1e-3)
+
+
+def test_centrality_of_a_year_of_orders_solves_its_equation(spark, year):
+    found = reports.product_centrality(spark, year).toPandas().set_index("product_id")
+    pairs, size = defined_frame(year, "product_pair_affinity"), len(found)
+    assert set(found.index) == {*pairs.product_a, *pairs.product_b}
+
+    one, other = (found.index.get_indexer(pairs[end]) for end in ("product_a", "product_b"))
+    weights = np.zeros((size, size))
+    weights[one, other] = weights[other, one] = pairs.pair_orders
+    shares = weights / weights.sum(axis=0)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * shares, np.full(size, 0.15 / size))
+    assert found.score.to_numpy() == pytest.approx(exact, rel=1e-3)
+    assert found.neighbor_count.tolist() == (weights > 0).sum(axis=0).tolist()
