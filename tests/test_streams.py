@@ -27,6 +27,7 @@ from tillworks.schemas import TRANSACTIONS
 from tillworks.sources.feeds import read_feed
 from tillworks.streaming import jobs, orders, tills
 from tillworks.streaming.arrivals import Progress
+from tillworks.warehouse import versions
 from tillworks.warehouse.tables import Table
 
 _arrivals = itertools.count()
@@ -148,3 +149,21 @@ def test_a_very_late_line_does_not_reopen_the_trips_in_between(spark, tmp_path):
     deliver(setup, "trips", "raw_order_lines", around)
     assert june in table.folders()
     assert table.describe().row_count == 3
+
+
+def test_a_long_running_stream_merges_its_folders_and_leaves_no_working_data(
+    spark, tmp_path, monkeypatch
+):
+    def working_data() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillworks/rows-*"))
+
+    monkeypatch.setattr(versions, "MAX_PARTS_PER_MONTH", 1)
+    setup, before = stream_in(spark, tmp_path), working_data()
+    for row_no, order_id, time in ((5, "O1", "10:00"), (6, "O2", "12:00"), (1, "O1", "12:10")):
+        line = order_row(row_no, order_id, f"2025-01-06 {time}")
+        deliver(setup, "trips", "raw_order_lines", [line])
+
+    trip = ("H1", datetime(2025, 1, 6, 12), datetime(2025, 1, 6, 12, 10), 2, 2, 4.0)
+    assert_rows(setup.warehouse.table(orders.TRIPS).read(), [trip])
+    assert len(setup.warehouse.table(f"{orders.TRIPS}_ledger").folders()) == 2
+    assert working_data() == before

@@ -57,6 +57,7 @@ def with_unmatched_warning(enriched: DataFrame) -> DataFrame:
     """Return enriched lines that give the same warning once the caller has computed them.
 
     The count is taken during the first action on the result, and so costs no pass of its own.
+    It covers the rows which that action reads.
     """
     seen = Observation()
     observed = enriched.observe(seen, F.count_if(F.isnull("department")).alias("unmatched"))
