@@ -45,6 +45,13 @@ def test_a_block_releases_its_own_working_data_and_no_other(spark):
     assert [storage.exists(spark, file) for file in (earlier, outer)] == [True, False]
 
 
+def test_temporary_rows_last_as_long_as_their_block(spark):
+    with scratch.temporarily(spark.range(3), {"compression": "zstd"}) as rows:
+        file, kept = rows.inputFiles()[0], scratch.materialize(rows)
+    assert "zstd" in file and not storage.exists(spark, file)
+    assert kept.count() == 3
+
+
 def test_a_file_appears_whole_and_replaces_nothing(spark, tmp_path):
     path = str(tmp_path / "state.json")
     with pytest.raises(OSError, match="halfway"), storage.appearing_whole(spark, path) as draft:

@@ -6,7 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,17 +48,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillworks/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _stored(rows: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them as read from there.
 
     This cuts the lineage without tying data to an executor. It also tells the planner the true
-    size of the rows, so a later join broadcasts them only if they really are small.
+    size of the rows, so a later join broadcasts them only if they really are small. ``options``
+    go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    path = new_folder(rows.sparkSession, "rows")
+    stored = _stored(rows, path, options)
     _made_in_block.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
+
+
+@contextmanager
+def temporarily(rows: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the stored rows are removed when the block ends."""
+    path = new_folder(rows.sparkSession, "rows")
+    try:
+        yield _stored(rows, path, options)
+    finally:
+        _remove(rows.sparkSession, path)
 
 
 @contextmanager
@@ -74,5 +89,9 @@ def released_afterwards(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(outer)
         for folder in made:
-            filesystem, location = storage.locate(spark, folder)
-            filesystem.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, location = storage.locate(spark, own_folder)
+    filesystem.delete(location, True)
