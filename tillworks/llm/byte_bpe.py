@@ -81,15 +81,37 @@ class _PieceEncoder(dict):
         return lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
 
 
+class _Decoder:
+    """Joins the bytes of tokens, a bounded number of ids at a time."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    def bytes_of(self, sequences: pa.Array) -> pa.Array:
+        sizes, texts = list_sizes(sequences), [pa.array([], pa.binary())]
+        for run in runs_within(sizes, IDS_PER_SLICE):
+            numbers = sequences[run].flatten()
+            known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(self._tokens)))
+            parts = lists(self._tokens.take(pc.if_else(known, numbers, None)), sizes[run])
+            texts.append(pc.if_else(sequences[run].is_valid(), pc.binary_join(parts, b""), None))
+        return pa.concat_arrays(texts)
+
+
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 512
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 512,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Return ``doc_id`` and the token ``ids`` of every whole ``text``, without special tokens.
 
     Chunks start ``chunk_chars`` apart and run ``overlap`` characters into the next. Those of one
     text are dealt over the cluster; a text of a single chunk has no seam and is not shuffled.
     Where two chunks share no boundary, as inside a word longer than the overlap, the text is cut
-    again into wider chunks, so the result never depends on these two sizes.
+    again into wider chunks, so the result never depends on these two sizes. ``round_trip`` adds
+    the ids ``decoded`` again, with less memory than a ``decode`` of the result would take.
 
     A null or empty text has no ids. Every input row gives one row, also with a null or repeated
     ``doc_id``. Other columns are ignored, and an empty table gives an empty one.
@@ -100,12 +122,15 @@ def encode(
     encoded = []
     while True:
         single_chunk = F.length("text") <= chunk_chars + overlap
-        encoded.append(_encode_single_chunks(texts.where(single_chunk), vocabulary))
+        encoded.append(_encode_single_chunks(texts.where(single_chunk), vocabulary, round_trip))
         texts = texts.where(~single_chunk)
         chunks = _pre_tokenise(_cut(texts, chunk_chars, overlap), vocabulary, chunk_chars, overlap)
         chunks = materialize(chunks, WIDE_ROWS)
         spans = materialize(_spans_between_seams(chunks, chunk_chars))
-        encoded.append(_encode_spans(chunks, spans.where("stitched"), vocabulary))
+        stitched = _encode_spans(chunks, spans.where("stitched"), vocabulary)
+        if round_trip:
+            stitched = stitched.withColumn("decoded", decode("ids", vocabulary))
+        encoded.append(stitched)
         torn = spans.where("NOT stitched AND chunk = 0")
         if torn.isEmpty():
             return union_all(encoded)
@@ -119,15 +144,20 @@ def _with_ids(rows: DataFrame, *columns: str) -> StructType:
     return rows.select(*columns, F.lit(None).cast("array<int>").alias("ids")).schema
 
 
-def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary, round_trip: bool) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, encoder = regex.compile(vocabulary.pattern).findall, _PieceEncoder(vocabulary)
+        decoder = _Decoder(vocabulary) if round_trip else None
         for batch in batches:
             for run in text_runs(batch["text"]):
                 ids = encoder.ids_of(map(split, batch["text"][run].to_pylist()))
-                yield pa.record_batch({"doc_id": batch["doc_id"][run], "ids": ids})
+                rows = pa.record_batch({"doc_id": batch["doc_id"][run], "ids": ids})
+                yield rows.append_column("decoded", decoder.bytes_of(ids)) if decoder else rows
 
-    return texts.mapInArrow(encode_batches, _with_ids(texts, "doc_id"))
+    schema = _with_ids(texts, "doc_id")
+    if round_trip:
+        schema = schema.add("decoded", "binary")
+    return texts.mapInArrow(encode_batches, schema)
 
 
 def _cut(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -233,17 +263,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     No ids give no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def joined(sequences: pa.Array) -> pa.Array:
-        sizes, texts = list_sizes(sequences), [pa.array([], pa.binary())]
-        for run in runs_within(sizes, IDS_PER_SLICE):
-            numbers = sequences[run].flatten()
-            known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(tokens)))
-            parts = tokens.take(pc.if_else(known, numbers, None))
-            texts.append(pc.binary_join(lists(parts, sizes[run]), b""))
-        return pc.if_else(sequences.is_valid(), pa.concat_arrays(texts), None)
+        return decoder.bytes_of(sequences)
 
     return joined(ids)

@@ -57,11 +57,12 @@ QUALIFY rank <= 10
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; report the number of ids and digests of both results."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return byte_bpe.encode(read_feed(spark, sf_dir, "documents"), vocabulary).select(
+    documents = read_feed(spark, sf_dir, "documents")
+    return byte_bpe.encode(documents, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
