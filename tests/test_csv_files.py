@@ -54,6 +54,43 @@ def test_source_order_holds_across_files_and_splits(spark, tmp_path):
     assert ids == [f"K{number}" for number in range(900)]
 
 
+@pytest.mark.parametrize(
+    "notes",
+    [{50: '"open'}, {999: '"'}, {50: '"open', 70: '"whole"'}, {5: '"two\nlines"', 50: '"a ""b""'}],
+    ids=["early", "last", "closed by another field", "after a sound line break"],
+)
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path, notes):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        with pytest.raises(SchemaError, match="never closed in .*stock.csv"):
+            read_csv(spark, write(tmp_path / "stock.csv", stock(1000, note=notes)), SCHEMA)
+
+
+def test_only_files_with_quoted_line_breaks_are_read_by_one_task(spark, tmp_path):
+    breaks = {1: '"\n"', 2: '"a ""b""\n"",""\nc"', 3: '"\n,\n"'}
+    write(tmp_path / "a [1].csv", stock(1000, note={50: '12" pizza', 60: '"quoted, whole"'}))
+    write(tmp_path / "b.csv", stock(1000, store=breaks, note=breaks))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = sorted(read_csv(spark, str(tmp_path), SCHEMA).collect(), key=lambda row: row.row_no)
+    assert [row.id for row in rows] == [f"K{number}" for number in range(1000)] * 2
+    assert (rows[50].note, rows[1002].note) == ('12" pizza', 'a "b"\n","\nc')
+    splits = [
+        len({row.row_no.file_block_start for row in rows[at : at + 1000]}) for at in (0, 1000)
+    ]
+    assert splits[0] > 3 and splits[1] == 1
+    with pytest.raises(SchemaError, match="runs past its line"):
+        read_csv(spark, str(tmp_path), SCHEMA, CsvOptions(quoted_line_breaks=False))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write(tmp_path / "a.csv", "id,store,units\nK1,S1,1\n")
+    write(tmp_path / "b.csv", "\nunits,note,id,store\n2,extra,K2,S2\n")
+    records = read_csv(spark, str(tmp_path), SCHEMA).select("id", "store", "units", "note")
+    assert_rows(records, [("K1", "S1", "1", None), ("K2", "S2", "2", "extra")])
+    write(tmp_path / "c.csv", "id,units\nid store units,3\n")
+    with pytest.raises(SchemaError, match="lacks required columns: store"):
+        read_csv(spark, str(tmp_path), SCHEMA)
+
+
 def test_an_order_column_overrides_file_order(spark, tmp_path):
     path = write(tmp_path / "stock.csv", "id,store,units,seq\nlast,S1,1,10\nfirst,S1,1,9\n")
     records = read_csv(spark, path, SCHEMA, CsvOptions(order_column="seq"))

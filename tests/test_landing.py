@@ -11,7 +11,7 @@ import pytest
 from tests import worked_examples as example
 from tests.support import assert_rows, settings
 from tillworks.cli import main
-from tillworks.errors import SchemaError
+from tillworks.errors import RefusedInput, SchemaError
 from tillworks.plans.landing import land_csv
 from tillworks.queries import baskets
 from tillworks.schemas import DatasetSchema
@@ -56,7 +56,9 @@ def test_a_day_lands_whole_and_once(spark, tmp_path, land):
     with pytest.raises(SchemaError, match="1 records have surplus fields"):
         land(MONDAY, "1,fine\n2,one,too many\n")
     assert land(MONDAY, '1,fine\n2,"two\nlines"\n') == 2
-    assert land(MONDAY, "3,sent again\n") == 0
+    assert land(MONDAY, '1,fine\n2,"two\nlines"\n') == 0
+    with pytest.raises(RefusedInput, match="already has another delivery of 2025-01-06"):
+        land(MONDAY, "1,fine\n3,a second file\n")
     assert [row.text for row in landed(spark, tmp_path)] == ["fine", "two\nlines"]
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import storage
+from tillworks.errors import RefusedInput
+from tillworks.functions.text import quoted
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.ranking import with_position
 from tillworks.schemas import DatasetSchema
@@ -35,6 +37,13 @@ def _numbered(records: DataFrame, delivered_on: date) -> DataFrame:
     return numbered.withColumn(ROW_NO, day_start + F.col(ROW_NO))
 
 
+def _fingerprint(records: DataFrame) -> tuple:
+    """Identify a delivery by its columns, its number of records and the sum of their hashes."""
+    names = sorted(records.drop(ROW_NO).columns)
+    hashes = F.xxhash64(F.to_json(F.struct(*map(quoted, names)))).cast("decimal(38)")
+    return names, *records.agg(F.count("*"), F.sum(hashes)).first()
+
+
 def land_csv(
     spark: SparkSession,
     path: str,
@@ -46,10 +55,11 @@ def land_csv(
 ) -> int:
     """Add one day's CSV files to a feed, whole or not at all, and return the rows added.
 
-    A day that has been landed before is left as it is, so the call is safe to repeat.
+    A day has one delivery. The same records again add nothing, so the call is safe to repeat.
+    Other records for a day that has been landed are a ``RefusedInput``.
 
     Args:
-        path: A file, folder or glob of files with a common header.
+        path: A file, folder or glob of files.
         schema: The dataset that the files hold.
         feeds: The folder of the landed feeds.
         delivered_on: The day of the delivery.
@@ -59,7 +69,10 @@ def land_csv(
     name = check_name(feed or f"raw_{schema.name}")
     folder = f"{feed_path(feeds, name)}/delivered_on={delivered_on.isoformat()}"
     if storage.exists(spark, folder):
-        log.warning("%s already has the delivery of %s; nothing was added", name, delivered_on)
+        sent, landed = read_csv(spark, path, schema, options), spark.read.parquet(folder)
+        if _fingerprint(sent.drop(MALFORMED)) != _fingerprint(landed):
+            raise RefusedInput(f"{name} already has another delivery of {delivered_on}")
+        log.warning("%s already has this delivery of %s; nothing was added", name, delivered_on)
         return 0
 
     with released_afterwards(spark), storage.appearing_whole(spark, folder) as draft:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,7 @@ from tillworks.operators.casting import convert_sql, require_columns
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.quality import judge, measure, raise_unless_ok
 from tillworks.schemas import DEFAULT_POLICY, DatasetSchema, QualityPolicy
+from tillworks.sources import csv_layout
 from tillworks.sources.uploads import split_fields
 
 MALFORMED = "_malformed"
@@ -27,30 +29,25 @@ class CsvOptions:
     Attributes:
         order_column: A whole-number column that gives each record's place in the source. Without
             one, records are ordered by file name and then by position in the file.
-        quoted_line_breaks: Whether quoted fields may span lines. Such files cannot be split
-            between tasks, so by default the files are scanned to find out.
+        quoted_line_breaks: False refuses quoted fields that span lines. Otherwise just the files
+            that have such fields are each read by a single task, as they cannot be split.
     """
 
     order_column: str | None = None
     quoted_line_breaks: bool | None = None
 
 
-def _has_quoted_line_breaks(lines: DataFrame) -> bool:
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not lines.where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
-
-
 def read_csv(
     spark: SparkSession, path: str, schema: DatasetSchema, options: CsvOptions = CsvOptions()
 ) -> DataFrame:
-    """Read a file, folder or glob of files with a common header; every field stays text.
+    """Read a file, folder or glob of files, each by its own header; every field stays text.
 
     Adds ``row_no``, which sorts in source order, and ``_malformed``, true for a record that has
     surplus fields or lacks its order number. Short records are padded with nulls.
 
     Raises:
         MissingInput: Nothing is at ``path``.
-        SchemaError: The header lacks a required column.
+        SchemaError: A header lacks a required column, or a quoted field is never closed.
     """
     try:
         lines = spark.read.text(path)
@@ -58,21 +55,39 @@ def read_csv(
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingInput(f"no {schema.name} file at {path}") from error
         raise
-    multi_line = options.quoted_line_breaks
+    layouts = csv_layout.files_by_layout(lines, schema)
+    spanning = [file for layout, files in layouts.items() if layout.spans_lines for file in files]
+    if spanning and options.quoted_line_breaks is False:
+        raise SchemaError(f"{schema.name}: a quoted field runs past its line in {spanning[0]}")
+    if spanning and (broken := csv_layout.file_with_unclosed_quote(spark.read.text(spanning))):
+        raise SchemaError(f"{schema.name}: a quoted field is never closed in {broken}")
+
+    kinds = [(files, layout.spans_lines) for layout, files in layouts.items()] or [([path], False)]
+    parts = [_read_alike(spark, files, multi_line, schema, options) for files, multi_line in kinds]
+    return functools.reduce(lambda one, other: one.unionByName(other, True), parts)
+
+
+def _read_alike(
+    spark: SparkSession,
+    files: list[str],
+    multi_line: bool,
+    schema: DatasetSchema,
+    options: CsvOptions,
+) -> DataFrame:
     reader = spark.read.options(
         header=True,
         escape='"',
         enforceSchema=False,
         # A parser that skips unused columns does not notice surplus fields.
         columnPruning=False,
-        multiLine=_has_quoted_line_breaks(lines) if multi_line is None else multi_line,
+        multiLine=multi_line,
         columnNameOfCorruptRecord=_IRREGULAR_RECORD,
     )
-    header = reader.csv(path).columns
+    header = reader.csv(files[0]).columns
     fields = [StructField(name, StringType()) for name in (*header, _IRREGULAR_RECORD)]
     names = [field.name.removeprefix("\ufeff") for field in fields]
     aliases = {sent: name for sent, name in schema.aliases.items() if name not in names}
-    records = reader.schema(StructType(fields)).csv(path)
+    records = reader.schema(StructType(fields)).csv(files)
 
     # Spark does not number partitions in file order, so the id alone orders only one split.
     position = F.struct(
