@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, defined_frame, frame
+from tests.support import assert_rows, defined_frame, frame, settings
 from tillworks.functions.dates import week_start
 from tillworks.models import (
     forecast,
@@ -157,6 +157,16 @@ def test_lookalikes_have_true_cosines_close_to_the_best(spark, request, feeds, r
     assert found.similarity.sum() >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_lookalikes_do_not_depend_on_the_number_of_tasks(spark, year):
+    enriched, found = materialize(baskets.enriched_lines(spark, year)), []
+    for tasks in ("2", "8"):
+        sizing = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, sizing):
+            lines = enriched.repartition(int(tasks))
+            found.append(sorted(lookalikes.lookalike_households(lines, run_length=32).collect()))
+    assert found[0] == found[1]
+
+
 def shoppers_with_known_uplift(
     effect: float, dip: float, responders: int = 240
 ) -> tuple[list[tuple], float]:
@@ -225,6 +235,32 @@ def test_switching_to_the_promoted_product_of_a_shelf_is_no_uplift(spark):
     assert found.net_uplift.sum() == pytest.approx(0, abs=0.005 * found.spend.sum())
 
 
+def slow_sellers(effect: float) -> tuple[list[tuple], float]:
+    """Make up a year of 1,200 products, most of which go unsold in most weeks.
+
+    A promotion brings ``effect`` more buyers. Coupons go with large purchases, but cause nothing.
+    Returns the lines, and the spend that promotions are expected to have caused.
+    """
+    chance, lines, caused = np.random.default_rng(3), [], 0.0
+    for product, week in itertools.product(range(1200), range(50)):
+        rate, promoted = 1.2 / (1 + product // 400) ** 2, chance.random() < 0.15
+        shelf = f"category {product % 8}", f"shelf {product % 400}"
+        caused += rate * effect * promoted * 10.5
+        for _ in range(chance.poisson(rate * (1 + effect * promoted))):
+            coupon, buyer = chance.random() < 0.05, f"H{chance.integers(3000)}"
+            sale = 1, 1.0, float(promoted or coupon), 20.0 if coupon else 10.0
+            lines.append((buyer, f"P{product}", MONDAY + timedelta(weeks=week), *sale, *shelf))
+    return lines, caused
+
+
+@pytest.mark.parametrize("effect", [0.8, 0.0], ids=["planted", "placebo"])
+def test_uplift_counts_slow_sellers_without_mistaking_their_luck(spark, effect):
+    lines, caused = slow_sellers(effect)
+    found = estimated_uplift(spark, lines)
+    assert found.net_uplift.sum() == pytest.approx(caused, abs=0.02 * found.spend.sum())
+    assert caused > 0.1 * found.spend.sum() or not effect
+
+
 def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
     lines = []
     for product, week in itertools.product(range(24), range(30)):
@@ -235,9 +271,10 @@ def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
         line = ("H1", f"P{product}", day, units, 2.0, gross * depth, gross * (1 - depth))
         lines.append((*line, category, "shelf"))
     lines.append(("H1", "unlisted", MONDAY, None, None, 0.0, None, None, None))
+    lines.append(("H1", "P1", date(2052, 1, 1), 1, 2.0, 0.0, 2.0, "keen", "shelf"))
     enriched = frame(spark, ENRICHED, lines)
 
-    plan = promo_planning.promo_plan(enriched).toPandas()
+    plan = promo_planning.promo_plan(enriched, MONDAY + timedelta(weeks=30)).toPandas()
     assert set(plan.category) == {"keen"}
     assert plan.product_id.is_unique and plan.groupby("week_start").size().max() <= 2
     assert plan.week_start.min() == MONDAY + timedelta(weeks=30)
@@ -246,26 +283,32 @@ def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
     assert response.tolist() == pytest.approx([6] * len(plan), rel=0.15)
 
 
-def test_no_other_plan_of_the_same_cost_gains_more(spark):
-    products = [("A", 50.0, 2.0, 5.0, 0.5), ("B", 20.0, 3.0, 3.0, 0.0), ("C", 90.0, 1.0, 8.0, 2.0)]
-    products += [("D", 70.0, 4.0, 0.5, 0.0), ("E", 10.0, 5.0, 4.0, 0.2)]
-    demand = frame(
-        spark,
-        "product_id string, weekly_units double, price double, response double, dip double",
-        products,
-    ).selectExpr("*", "product_id AS category", "'shelf' AS subcategory")
-    depths = (0.1, 0.2, 0.3)
-    plan = promo_planning.choose_plan(demand, {MONDAY: 1.0}, 120.0, depths).toPandas()
-
-    def outcome(chosen: tuple[float, ...]) -> np.ndarray:
-        totals = np.zeros(2)
-        for (_, units, price, response, dip), depth in zip(products, chosen):
-            cost = units * (1 + response * depth) * price * depth
-            totals += cost, units * price * depth * (response - dip) - cost
-        return totals
-
-    spent = plan.discount_cost.sum()
-    rivals = map(outcome, itertools.product((0, *depths), repeat=len(products)))
-    assert 0 < spent <= 120
-    best = max(gain for cost, gain in rivals if cost <= spent + 1e-9)
+@pytest.mark.parametrize("budget", [0.0, 45.0, 120.0, 1000.0])
+def test_no_other_plan_within_the_budget_gains_more(spark, budget):
+    products = [
+        ("A", "dairy", 50.0, 2.0, 5.0, 0.5),
+        ("B", "dairy", 20.0, 3.0, 9.0, 0.0),
+        ("C", "dairy", 90.0, 1.0, 8.0, 2.0),
+        ("D", "dairy", 70.0, 4.0, 1.5, 0.0),
+        ("E", None, 10.0, 5.0, 6.0, 0.2),
+    ]
+    columns = "weekly_units double, price double, response double, dip double"
+    demand = frame(spark, f"product_id string, category string, {columns}", products)
+    demand = demand.withColumn("subcategory", F.lit("shelf"))
+    depths, seasons = (0.1, 0.2, 0.3), {MONDAY: 0.7, MONDAY + timedelta(weeks=1): 1.3}
+    plan = promo_planning.choose_plan(demand, seasons, budget, depths, slots_per_shelf=1).toPandas()
+
+    def gain_of(choices: tuple) -> float:
+        spent, gained, slots = 0.0, 0.0, []
+        for (_, shelf, units, price, response, dip), (week, depth) in zip(products, choices):
+            sales = units * price * seasons[week]
+            cost = sales * (1 + response * depth) * depth
+            spent, gained = spent + cost, gained + sales * depth * (response - dip) - cost
+            slots += [(shelf, week)] * (depth > 0)
+        return gained if spent <= budget and len(slots) == len(set(slots)) else 0.0
+
+    options = [(MONDAY, 0), *itertools.product(seasons, depths)]
+    best = max(map(gain_of, itertools.product(options, repeat=len(products))))
+    assert plan.discount_cost.sum() <= budget and plan.product_id.is_unique
+    assert not plan.duplicated(["category", "week_start"]).any()
     assert plan.incremental_sales.sum() == pytest.approx(best)

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.models.neighbor_search import nearest_within, runs_of
+from tillworks.models.neighbor_search import nearest_within
 from tillworks.operators.frames import top_per_group, union_all
+from tillworks.operators.ranking import with_position
 from tillworks.scratch import materialize
 
-KEY_CATEGORIES = 8
-HOUSEHOLDS_PER_TASK = 200_000
-
 
 def _leading_categories(ordering: int) -> Column:
-    """List a profile's largest categories, after scaling each category by its own random factor.
+    """List a profile's categories, largest first, after scaling each by its own random factor.
 
     The factors are the same for all households, so close profiles get the same list. They differ
     between orderings, so a near tie that parts two households in one does not in the next.
@@ -28,8 +24,7 @@ def _leading_categories(ordering: int) -> Column:
         factor = F.exp(F.hash(code) / 2.0**32)
         return F.struct((entry.spend * factor).alias("weight"), code.alias("code"))
 
-    ranked = F.sort_array(F.transform("profile", weigh), asc=False)
-    return F.slice(ranked["code"], 1, KEY_CATEGORIES)
+    return F.sort_array(F.transform("profile", weigh), asc=False)["code"]
 
 
 def lookalike_households(
@@ -38,30 +33,38 @@ def lookalike_households(
     """Find each household's ``count`` nearest others by the cosine of their category spend.
 
     The search is approximate; the similarities are exact. Households are sorted by their leading
-    categories in several ways, and compared within runs of ``run_length``. Runs have that length
-    however many households look the same, so the work grows linearly with the households.
+    categories in several ways, and compared within runs of ``run_length`` that overlap by half.
+    Runs follow from the places in the sorted order alone. So the result is the same on any cluster,
+    and the work grows linearly with the households, however many look the same.
     """
     profiles = materialize(
         enriched.where(F.isnotnull("category"))
         .groupBy("household_id", "category")
-        .agg(F.sum("sales_amount").cast("double").alias("spend"))
+        .agg(F.round(F.sum("sales_amount").cast("double"), 6).alias("spend"))
         .where(F.col("spend") > 0)
         .groupBy("household_id")
-        .agg(F.collect_list(F.struct("category", "spend")).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("category", "spend"))).alias("profile"))
     )
-    households = profiles.count()
-    cores = enriched.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, households // (4 * run_length)), households // HOUSEHOLDS_PER_TASK)
+    keyed = union_all(
+        profiles.withColumns({"ordering": F.lit(ordering), "key": _leading_categories(ordering)})
+        for ordering in range(orderings)
+    )
+    in_order = materialize(keyed.orderBy("ordering", "key", "household_id").drop("key"))
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    households, half = max(profiles.count(), 1), run_length // 2
+    step, last_run = f"(place - 1) % {households} div {half}", max((households - 1) // half - 1, 0)
+    runs = f"explode(sequence(greatest({step} - 1, 0), least({step}, {last_run}))) AS run"
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (nearest_within(run, count) for run in runs_of(batches, run_length))
+    def search(run: pa.Table) -> pa.Table:
+        return pa.table(
+            nearest_within(run.sort_by("place").combine_chunks().to_batches()[0], count)
+        )
 
-    candidates = union_all(
-        profiles.withColumn("key", _leading_categories(ordering))
-        .repartitionByRange(tasks, "key", "household_id")
-        .sortWithinPartitions("key", "household_id")
-        .mapInArrow(search, "household_id string, neighbor_id string, similarity double")
-        for ordering in range(orderings)
+    candidates = (
+        with_position(in_order, "place", file, row)
+        .selectExpr("*", runs)
+        .groupBy("ordering", "run")
+        .applyInArrow(search, "household_id string, neighbor_id string, similarity double")
     )
     distinct = (
         candidates.repartition("household_id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +12,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def runs_of(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches into runs of ``length`` rows; the last run also takes the remainder."""
-    pending = None
-    for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        while pending.num_rows >= 2 * length:
-            yield pending.slice(0, length)
-            pending = pending.slice(length)
-    if pending is not None:
-        yield pending
-
-
 def nearest_within(run: pa.RecordBatch, count: int) -> pa.RecordBatch:
     """Return each household's ``count`` most similar others among the profiles of one run."""
     ids, size = run.column("household_id"), run.num_rows

@@ -7,19 +7,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.analytics.promotions import SHELF, product_weeks
 from tillworks.functions.aggregates import total
-from tillworks.operators.frames import overall, top_per_group
-from tillworks.operators.ranking import cumulative_weights
+from tillworks.models.plan_search import share_budget, shelf_plans
+from tillworks.operators.frames import overall
 from tillworks.scratch import materialize
 
 DEPTHS = (0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5)
 # The weight of the chain's evidence in each category's response, which steadies small categories.
 CHAIN_WEIGHT = 0.02
+# The ways in which a shelf's slots may be partly filled; a task's memory grows with them.
+MAX_SLOT_STATES = 1024
 
 
 def _lookup(values: Mapping[date, float], day: Column) -> Column:
@@ -104,15 +109,15 @@ def fit_demand(weeks: DataFrame, activity: Mapping[date, float]) -> DataFrame:
 
     sums = [f"{period}_{kind}" for period in ("during", "after") for kind in ("cross", "square")]
     categories = (
-        described.groupBy("category")
+        described.groupBy(F.struct("category").alias("peers"))
         .agg(*[F.sum(name).alias(name) for name in sums])
         .select(
-            "category",
+            "peers",
             F.greatest(slope("during"), F.lit(0.0)).alias("response"),
             F.greatest(-slope("after"), F.lit(0.0)).alias("dip"),
         )
     )
-    return described.drop(*sums).join(categories, "category")
+    return described.join(categories, F.struct("category") == F.col("peers")).drop("peers", *sums)
 
 
 def _least_squares_sums(period: str, units: str, activity: str) -> list[Column]:
@@ -133,25 +138,16 @@ def choose_plan(
 ) -> DataFrame:
     """Pick promotions for the weeks of ``seasons``, which gives each week's expected activity.
 
-    A product is promoted at most once, and a shelf has at most ``slots_per_shelf`` promotions in
-    a week, so that they do not take sales from each other. Gain and cost both scale with a
-    product's ordinary sales, so a shelf's best sellers take its busiest weeks.
-
-    Depth is then bought step by step, the best return per unit of discount first. Returns fall
-    with depth, so this is the optimum of the linear relaxation, short of the one step that no
-    longer fits. ``incremental_sales`` is net of the discount and of the dip in the week after.
+    Every product is scored for every week and depth. A product is promoted at most once, and a
+    shelf has at most ``slots_per_shelf`` promotions in a week, so that they do not take sales from
+    each other; a missing label names a shelf like any other. Each shelf finds its best plan for
+    every level of cost in a task of its own, and the budget is then shared out among the shelves
+    (see ``plan_search``). ``incremental_sales`` is net of the discount and of the dip afterwards.
     """
-    busiest_first = sorted(seasons, key=lambda week: (-seasons[week], week))
-    best_sellers = ["weekly_units * price DESC", "product_id"]
-    week_no = ((F.col("place") - 1) / slots_per_shelf).cast("int")
-    deeper = Window.partitionBy("product_id").orderBy("discount_depth")
-
-    def step(name: str) -> Column:
-        return F.col(name) - F.lag(name, default=0.0).over(deeper)
-
-    steps = materialize(
-        top_per_group(demand, SHELF, best_sellers, slots_per_shelf * len(seasons), "place")
-        .withColumn("week_start", F.get(F.lit(busiest_first), week_no))
+    if (slots_per_shelf + 1) ** len(seasons) > MAX_SLOT_STATES:
+        raise ValueError("too many weeks or slots for one plan; plan fewer weeks at a time")
+    options = (
+        demand.select("*", F.posexplode(F.lit(sorted(seasons))).alias("week_no", "week_start"))
         .withColumn("baseline_units", F.col("weekly_units") * _lookup(seasons, F.col("week_start")))
         .withColumn("discount_depth", F.explode(F.lit(list(depths))))
         .withColumn("expected_units", F.expr("baseline_units * (1 + response * discount_depth)"))
@@ -160,43 +156,60 @@ def choose_plan(
             "incremental_sales",
             F.expr("baseline_units * (response - dip) * discount_depth * price - discount_cost"),
         )
-        .withColumn("step_cost", step("discount_cost"))
-        .withColumn("cost_per_gain", F.try_divide("step_cost", step("incremental_sales")))
-        .where("cost_per_gain > 0")
-    )
-    queue = cumulative_weights(steps, "cost_per_gain", weight=F.col("step_cost"))
-    among_equals = Window.partitionBy("cost_per_gain").orderBy(F.desc("step_cost"), "product_id")
-    funded = (
-        steps.join(queue, "cost_per_gain")
-        .withColumn("spent", F.col("weight_below") + F.sum("step_cost").over(among_equals))
-        .where(F.col("spent") <= budget)
+        .where((F.col("incremental_sales") > 0) & (F.col("discount_cost") <= budget))
+        .select(
+            F.to_json(F.struct(*SHELF)).alias("shelf"),
+            "week_no",
+            "product_id",
+            *SHELF,
+            "week_start",
+            "discount_depth",
+            "baseline_units",
+            "expected_units",
+            "discount_cost",
+            "incremental_sales",
+        )
     )
-    return top_per_group(funded, ["product_id"], ["discount_depth DESC"], 1, "deepest").select(
-        "product_id",
-        *SHELF,
-        "week_start",
-        "discount_depth",
-        "baseline_units",
-        "expected_units",
-        "discount_cost",
-        "incremental_sales",
-        F.lit(float(budget)).alias("budget"),
+
+    def plan_shelf(own: pa.Table) -> pa.Table:
+        own = own.sort_by(
+            [(name, "ascending") for name in ("product_id", "week_no", "discount_depth")]
+        )
+        chosen = shelf_plans(own, budget, slots_per_shelf)
+        plan_no, slot = np.nonzero(chosen >= 0)
+        return own.take(chosen[plan_no, slot]).append_column("plan_no", pa.array(plan_no))
+
+    schema = options.withColumn("plan_no", F.expr("0L")).schema.toNullable()
+    plans = materialize(options.groupBy("shelf").applyInArrow(plan_shelf, schema))
+    outcomes = plans.groupBy("shelf", "plan_no").sum("discount_cost", "incremental_sales")
+    shelves = [list(own) for _, own in groupby(sorted(outcomes.collect()), lambda row: row.shelf)]
+    picks = share_budget([np.array([row[2:] for row in own]).T for own in shelves], budget)
+    funded = [own[pick][:2] for own, pick in zip(shelves, picks) if pick >= 0]
+    funded = demand.sparkSession.createDataFrame(funded, "shelf string, plan_no bigint")
+    return (
+        plans.join(funded, ["shelf", "plan_no"])
+        .drop("shelf", "plan_no", "week_no")
+        .withColumn("budget", F.lit(float(budget)))
     )
 
 
-def promo_plan(enriched: DataFrame, horizon: int = 4, budget_share: float = 0.01) -> DataFrame:
-    """Plan promotions for the ``horizon`` weeks after the last order line.
+def promo_plan(
+    enriched: DataFrame, first_week: date, horizon: int = 4, budget_share: float = 0.01
+) -> DataFrame:
+    """Plan promotions for ``horizon`` weeks from the Monday ``first_week``, by the lines before it.
 
     The budget for discounts is ``budget_share`` of the sales expected without promotions. A week
     is expected to be as busy as the same week a year earlier, or average if that is not known.
     """
-    weeks = materialize(product_weeks(enriched.dropna(subset=[*SHELF, "line_total"]), keep=SHELF))
+    if first_week.weekday():
+        raise ValueError("first_week must be a Monday")
+    known = enriched.where((F.col("transaction_date") < first_week) & F.isnotnull("line_total"))
+    weeks = materialize(product_weeks(known, keep=SHELF))
     activity = weekly_activity(weeks)
 
-    # The first week on record is usually incomplete, so it says nothing about its season.
-    complete = {week: level for week, level in activity.items() if week != min(activity)}
-    last = max(activity, default=date.today())
-    coming = [last + timedelta(weeks=ahead + 1) for ahead in range(horizon)]
+    # A week with no sales in the one before is usually incomplete, and says nothing of its season.
+    complete = {week: level for week, level in activity.items() if week - timedelta(7) in activity}
+    coming = [first_week + timedelta(weeks=ahead) for ahead in range(horizon)]
     seasons = {week: complete.get(week - timedelta(weeks=52), 1.0) for week in coming}
 
     demand = fit_demand(weeks, activity)

@@ -7,8 +7,9 @@ are on promotion in a week. Everyone who shops the shelf is exposed, whether or
 * The outcome is spend on the whole shelf, so merely switching products counts for nothing.
 * Fixed effects remove how much a household spends on a shelf, and each category's season.
 * Exposure in the weeks before enters too, to catch purchases that were only brought forward.
-* Promotions are recognised only on steady sellers. A slow seller's discount shows only in weeks
-  when it happens to sell, which would pass luck off as an effect.
+* Every product counts, by the chance that it was on promotion (see ``promo_evidence``). A slow
+  seller's discount shows only when it happens to sell, which would pass luck off as an effect. So
+  each household's exposure is judged from the lines of all the others.
 
 The estimate is causal if promotions are not timed to swings that set a shelf apart from its
 category. It leaves out personal coupons, and counts spend drawn from other shelves as a gain.
@@ -16,6 +17,7 @@ category. It leaves out personal coupons, and counts spend drawn from other shel
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import total
+from tillworks.models.promo_evidence import PromoMixture, fit_mixture
 from tillworks.operators.orders import is_promoted
 from tillworks.scratch import materialize
 
-STEADY_LINES_PER_WEEK = 3
-MIN_DISCOUNTED_LINES = 2
 # No household is taken to be steadier than this variance, relative to its squared spend.
 MIN_NOISE = 0.01
 
+_PRODUCT_WEEK = ["shelf", "product_id", "week_start"]
+
 
 class Response(NamedTuple):
     """The relative change of spend under full exposure, in that week and in the weeks after.
@@ -43,27 +46,60 @@ class Response(NamedTuple):
     variance: float | None = None
 
 
-def _shelf_weeks(lines: DataFrame) -> DataFrame:
-    """Give each shelf its ``spend`` and ``exposure`` in every trading week, idle ones too."""
-    product_weeks = materialize(
-        lines.groupBy("shelf", "product_id", "week_start").agg(
-            F.sum("spend").alias("spend"),
-            F.count("*").alias("lines"),
-            F.count_if("discounted").alias("discounted"),
-        )
-    )
-    weeks = product_weeks.agg(F.collect_set("week_start")).first()[0]
+def _product_weeks(purchases: DataFrame) -> DataFrame:
+    """Sum purchases per product and week, and add the product's ``share`` of its shelf's spend."""
     product, shelf = Window.partitionBy("shelf", "product_id"), Window.partitionBy("shelf")
-    steady = F.sum("lines").over(product) >= STEADY_LINES_PER_WEEK * len(weeks)
-    promoted = F.expr(f"discounted >= {MIN_DISCOUNTED_LINES} AND 2 * discounted > lines")
     share = F.try_divide(F.sum("spend").over(product), F.sum("spend").over(shelf))
+    sums = [F.sum(name).alias(name) for name in ("spend", "lines", "discounted")]
+    return purchases.groupBy(*_PRODUCT_WEEK).agg(*sums).withColumn("share", share)
+
+
+def _surprise(mixture: PromoMixture | None, lines: str, discounted: str) -> Column:
+    """Return how far a product's lines move its shelf's exposure from the usual rate."""
+    if mixture is None:
+        return F.lit(0.0)
+    return F.col("share") * (mixture.chance(F.expr(lines), F.expr(discounted)) - mixture.rate)
+
+
+def _shelf_weeks(product_weeks: DataFrame, mixture: PromoMixture | None) -> DataFrame:
+    """Give each shelf its ``spend`` and ``exposure`` in every trading week, idle ones too."""
+    weeks = product_weeks.agg(F.collect_set("week_start")).first()[0]
     every_week = F.explode(F.lit(weeks).cast("array<date>"))
     calendar = product_weeks.select("shelf").distinct().withColumn("week_start", every_week)
+    exposure = total(_surprise(mixture, "lines", "discounted")) + (mixture.rate if mixture else 0)
     return (
-        product_weeks.withColumn("exposure", F.when(steady & promoted, share))
-        .unionByName(calendar, allowMissingColumns=True)
+        product_weeks.unionByName(calendar, allowMissingColumns=True)
         .groupBy("shelf", "week_start")
-        .agg(total("spend").alias("spend"), total("exposure").alias("exposure"))
+        .agg(total("spend").alias("spend"), exposure.alias("exposure"))
+    )
+
+
+def _shoppers(
+    purchases: DataFrame, product_weeks: DataFrame, design: DataFrame, mixture: PromoMixture | None
+) -> DataFrame:
+    """Sum each household's weeks on each shelf.
+
+    ``luck`` is the part of ``xy`` that comes from the household's own lines having moved the
+    exposure, less what the category's season absorbs of that.
+    """
+    own = purchases.toDF("household_id", *_PRODUCT_WEEK, "spend", "own_lines", "own_discounted")
+    by_others = _surprise(mixture, "lines - own_lines", "discounted - own_discounted")
+    moved = total(_surprise(mixture, "lines", "discounted") - by_others)
+    means = [name for name in design.columns if name.startswith("mean_")]
+    return (
+        own.join(product_weeks.drop("spend"), _PRODUCT_WEEK)
+        .groupBy("household_id", "shelf", "week_start")
+        .agg(F.sum("spend").alias("spend"), moved.alias("moved"))
+        .join(design.drop("spend"), ["shelf", "week_start"])
+        .withColumn("moved", F.expr("moved * (1 - shelf_share)"))
+        .groupBy("household_id", "shelf", *means)
+        .agg(
+            F.expr("sum(spend) AS spend"),
+            F.expr("sum(spend * spend) AS squares"),
+            F.expr("sum(spend * season) AS in_season"),
+            F.expr("sum(spend * x) AS xy"),
+            F.expr("sum(spend * moved) - sum(spend) * sum(season * moved) AS luck"),
+        )
     )
 
 
@@ -90,12 +126,13 @@ def _design(shelf_weeks: DataFrame, carryover_weeks: int) -> DataFrame:
         shelf_weeks.withColumn("prior", F.zeroifnull(F.avg("exposure").over(weeks_before)))
         .withColumn("season", F.try_divide(spend.over(week), spend.over(category)))
         .withColumn("expected", F.col("season") * spend.over(shelf))
+        .withColumn("shelf_share", F.try_divide(spend.over(shelf), spend.over(category)))
         .withColumns({"x": unexplained("exposure"), "p": unexplained("prior")})
         .withColumns({f"mean_{name}": mean(value, shelf) for name, value in averaged.items()})
     )
 
 
-def _chain_response(design: DataFrame) -> Response:
+def _chain_response(design: DataFrame, luck: float) -> Response:
     """Fit relative spend by weighted least squares, with a variance that assumes no noise model."""
 
     def sums(*terms: str) -> np.ndarray:
@@ -108,31 +145,21 @@ def _chain_response(design: DataFrame) -> Response:
     if information[0] < 1e-9:
         return Response()
     inverse = np.linalg.pinv(information.reshape(2, 2), rcond=1e-9)
-    immediate, carryover = (inverse @ score).tolist()
+    immediate, carryover = (inverse @ (score - [luck, 0])).tolist()
     residual = f"spend - expected * (1 + {immediate}D * x + {carryover}D * p)"
     scatter = sums(*cross_products(f"pow({residual}, 2)")).reshape(2, 2)
     return Response(immediate, carryover, max(float((inverse @ scatter @ inverse).sum()), 0.0))
 
 
-def _household_evidence(lines: DataFrame, design: DataFrame, response: Response) -> DataFrame:
+def _household_evidence(shoppers: DataFrame, response: Response) -> DataFrame:
     """Sum what each household's purchases say of its own response, which is ``xy / xx``.
 
     Both are scaled by the household's noise, so that ``xx`` is the precision of that estimate.
     Noise is how far its weekly spend on a shelf strays from the season's course. Weeks without a
     purchase enter through the shelf's means, and so need no rows.
     """
-    means = [name for name in design.columns if name.startswith("mean_")]
     return (
-        lines.groupBy("household_id", "shelf", "week_start")
-        .agg(F.sum("spend").alias("spend"))
-        .join(design.drop("spend"), ["shelf", "week_start"])
-        .groupBy("household_id", "shelf", *means)
-        .agg(
-            F.expr("sum(spend) AS spend"),
-            F.expr("sum(spend * spend) AS squares"),
-            F.expr("sum(spend * season) AS in_season"),
-            F.expr("sum(spend * x) AS xy"),
-        )
+        shoppers.withColumn("xy", F.expr("xy - luck"))
         .withColumn("straying", F.expr("squares - spend * (2 * in_season - spend * mean_season)"))
         .groupBy("household_id")
         .agg(
@@ -147,6 +174,22 @@ def _household_evidence(lines: DataFrame, design: DataFrame, response: Response)
     )
 
 
+def _unseen_weeks_factor(
+    product_weeks: DataFrame, design: DataFrame, mixture: PromoMixture | None, slope: float | None
+) -> float:
+    """Scale exposure down where promoted weeks look frequent only because they sell more often.
+
+    If a share e of the weeks is promoted, these hold a share q = e + e * (1 - e) * slope of spend.
+    That is seen for slow sellers as well as for fast ones, and is solved here for e.
+    """
+    if mixture is None or slope is None or slope <= 0:
+        return 1.0
+    promoted = F.col("spend") * mixture.chance(F.col("lines"), F.col("discounted"))
+    (q,) = product_weeks.agg(F.sum(promoted) / F.sum("spend")).first()
+    (apparent,) = design.selectExpr("sum(expected * exposure) / sum(expected)").first()
+    return min(1.0, 2 * q / (1 + slope + math.sqrt((1 + slope) ** 2 - 4 * slope * q)) / apparent)
+
+
 def _shrunk(groups: DataFrame) -> DataFrame:
     """Move each group's ``slope`` towards its own data as far as that can be trusted.
 
@@ -177,20 +220,23 @@ def causal_promo_uplift(
     ``net_uplift``, and its approximate ``standard_error``. The estimates are null if exposure
     never varies.
     """
-    lines = materialize(
-        enriched.select(
-            "household_id",
-            "product_id",
-            "week_start",
-            F.struct("category", "subcategory").alias("shelf"),
-            is_promoted().alias("discounted"),
-            F.expr("greatest(line_total, 0D) AS spend"),
+    shelf = F.struct("category", "subcategory").alias("shelf")
+    purchases = materialize(
+        enriched.groupBy("household_id", shelf, "product_id", "week_start").agg(
+            F.expr("sum(greatest(line_total, 0D)) AS spend"),
+            F.count("*").alias("lines"),
+            F.count_if(is_promoted()).alias("discounted"),
         )
     )
-    design = materialize(_design(_shelf_weeks(lines), carryover_weeks))
-    response = _chain_response(design)
+    product_weeks = materialize(_product_weeks(purchases))
+    mixture = fit_mixture(product_weeks)
+    design = materialize(_design(_shelf_weeks(product_weeks, mixture), carryover_weeks))
+    shoppers = materialize(_shoppers(purchases, product_weeks, design, mixture))
+    response = _chain_response(design, shoppers.agg(total("luck")).first()[0])
+    factor = _unseen_weeks_factor(product_weeks, design, mixture, response.immediate)
     members = materialize(
-        _household_evidence(lines, design, response)
+        _household_evidence(shoppers, response)
+        .withColumns({name: F.col(name) * factor for name in ("exposed_spend", "later_spend")})
         .join(households.select("household_id", "loyalty_tier"), "household_id", "left")
         .withColumn("tier", F.struct("loyalty_tier"))
     )

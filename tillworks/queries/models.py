@@ -65,6 +65,8 @@ def causal_promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def promo_plan_optimization(spark: SparkSession, folder: str) -> DataFrame:
+def promo_plan_optimization(
+    spark: SparkSession, folder: str, first_week: date = date(2025, 2, 3)
+) -> DataFrame:
     """Choose the next four weeks' promotions for the most incremental sales within a budget."""
-    return promo_planning.promo_plan(orders.enrich_order_lines(spark, folder))
+    return promo_planning.promo_plan(orders.enrich_order_lines(spark, folder), first_week)
