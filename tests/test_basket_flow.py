@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import dataclasses
-import time
+import logging
+import threading
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tests import worked_examples as example
-from tests.support import assert_rows, feed, frame, till_row
+from tests.support import assert_rows, feed, frame, till_row, write_feeds
 from tillworks.errors import QualityError, SchemaError
 from tillworks.operators import baskets, cleaning
 from tillworks.plans import basket_flow
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES, run_basket_flow
+from tillworks.plans.runs import read_run_log
+from tillworks.queries.baskets import enrich_transactions
 from tillworks.schemas import TRANSACTIONS
 from tillworks.warehouse.tables import Table
 
@@ -113,17 +116,56 @@ def test_a_column_of_the_lines_wins_over_the_products(spark):
     assert (enriched.unit_price, enriched.unit_price_product, enriched.line_total) == (1.5, 4, 3)
 
 
-def test_lines_without_a_department_are_reported_once_they_are_computed(spark, caplog):
-    rows = [till_row(number, f"T{number}", product_id=f"P{number}") for number in range(3)]
-    products = feed(spark, "raw_products", [(1, "P1", "Milk", "dairy", "milk", "acme", "4")])
-    lines = cleaning.clean_transactions(feed(spark, "raw_transactions", rows))
-    enriched = baskets.enrich_transactions(lines, cleaning.clean_products(products))
-    assert baskets.with_unmatched_warning(enriched).count() == 3
-
-    deadline = time.monotonic() + 30
-    while not caplog.text and time.monotonic() < deadline:
-        time.sleep(0.05)
-    assert "2 till lines have no department" in caplog.text
+def test_the_warning_has_the_whole_count_whatever_is_done_with_the_lines(spark, tmp_path, caplog):
+    rows = [till_row(number, f"T{number}", product_id=f"P{number}") for number in range(50)]
+    products = [(1, "P1", "Milk", "dairy", "milk", "acme", "4")]
+    folder = write_feeds(tmp_path, {"raw_transactions": rows, "raw_products": products})
+    threads = threading.active_count()
+    for use in (
+        lambda lines: lines.show(),
+        lambda lines: lines.limit(1).collect(),
+        lambda lines: lines.write.parquet(f"{tmp_path}/written"),
+    ):
+        caplog.clear()
+        use(enrich_transactions(spark, folder))
+        assert caplog.messages == ["49 till lines have no department after enrichment"]
+    assert threading.active_count() <= threads
+
+
+def test_a_run_logs_why_rows_went(spark, config, caplog):
+    with caplog.at_level(logging.INFO, "tillworks"):
+        run_basket_flow(spark, config, "monday")
+    assert "transactions deduplicate: 9 rows, 2 dropped" in caplog.text
+    logged = read_run_log(spark, config)
+    assert_rows(
+        logged.select("run_id", "status", "error").distinct(), [("monday", "SUCCESS", None)]
+    )
+    assert_rows(
+        logged.where("step != 'load'").select("dataset", "step", "row_count", "dropped_rows"),
+        [
+            ("transactions", "read", 11, 0),
+            ("transactions", "deduplicate", 9, 2),
+            ("transactions", "drop_nulls", 8, 1),
+            ("transactions", "drop_bad_dates", 7, 1),
+            ("products", "read", 5, 0),
+            ("products", "deduplicate", 4, 1),
+            ("products", "drop_nulls", 3, 1),
+            ("households", "read", 4, 0),
+            ("households", "deduplicate", 3, 1),
+            ("households", "drop_nulls", 3, 0),
+        ],
+    )
+
+
+def test_an_unclosed_quote_fails_the_run_and_writes_nothing(spark, config, warehouse):
+    # The file is deliberately corrupted: a quote opens in its last column.
+    text = example.FILES["products"].replace(",4.00", ',"4.00')
+    Path(config.path_of("products")).write_text(text)
+    with pytest.raises(SchemaError, match="never closed"):
+        run_basket_flow(spark, config)
+    assert warehouse.table_names() == []
+    ((status, error),) = read_run_log(spark, config).select("status", "error").distinct().collect()
+    assert status == "FAILED" and error.startswith("SchemaError: products")
 
 
 def test_products_need_not_have_every_label(spark):

@@ -32,6 +32,9 @@ def test_a_flow_prints_its_report_and_its_tables_can_be_inspected(spark, tmp_pat
     report = json.loads(capsys.readouterr().out)
     assert (report["run_id"], report["tables_loaded"]["baskets"]) == ("2025-01-09", 4)
 
+    assert main(["log", config, "2025-01-09"], spark) == 0
+    assert '"step": "drop_bad_dates", "row_count": 7' in capsys.readouterr().out
+
     warehouse = str(tmp_path / "warehouse")
     assert main(["verify", warehouse], spark) == 0
     tables = [json.loads(line) for line in capsys.readouterr().out.splitlines()]

@@ -21,13 +21,14 @@ from tillworks.operators.frames import keep_first
 from tillworks.operators.quality import judge, measure
 from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import PROMO_LIFT
+from tillworks.plans.trip_refresh import TRIPS
 from tillworks.queries import baskets, loads, uploads
 from tillworks.queries.orders import dim_products, promo_lift
 from tillworks.schemas import TRANSACTIONS
 from tillworks.sources.feeds import read_feed
 from tillworks.streaming import jobs, orders, tills
-from tillworks.streaming.arrivals import Progress
-from tillworks.warehouse import versions
+from tillworks.streaming.arrivals import ORDER_ROWS, Progress, read_arrivals
+from tillworks.warehouse import tables
 from tillworks.warehouse.tables import Table
 
 _arrivals = itertools.count()
@@ -74,7 +75,7 @@ JOBS = {
     "corrections": ("order_corrections", jobs.CORRECTED_FACTS, loads.fact_upsert),
     "promo_lift": ("raw_order_lines", PROMO_LIFT.name, promo_lift),
     "hourly_sales": ("raw_order_lines", orders.HOURLY_SALES, hourly_sales),
-    "trips": ("raw_order_lines", orders.TRIPS, trips),
+    "trips": ("raw_order_lines", TRIPS, trips),
 }
 
 
@@ -126,12 +127,12 @@ def test_a_late_line_joins_two_trips_across_a_month_end(spark, tmp_path):
     times = ["2025-01-31 23:00", "2025-01-31 23:30", "2025-02-01 00:30", "2025-02-01 01:00:01"]
     rows = [order_row(number, f"O{number}", time) for number, time in enumerate(times)]
     deliver(setup, "trips", "raw_order_lines", rows)
-    assert setup.warehouse.table(orders.TRIPS).describe().row_count == 3
+    assert setup.warehouse.table(TRIPS).describe().row_count == 3
 
     deliver(setup, "trips", "raw_order_lines", [order_row(9, "O9", "2025-02-01")])
     alone = datetime(2025, 2, 1, 1, 0, 1)
     assert_rows(
-        setup.warehouse.table(orders.TRIPS).read(),
+        setup.warehouse.table(TRIPS).read(),
         [
             ("H1", datetime(2025, 1, 31, 23), datetime(2025, 2, 1, 0, 30), 4, 4, 8.0),
             ("H1", alone, alone, 1, 1, 2.0),
@@ -142,7 +143,7 @@ def test_a_late_line_joins_two_trips_across_a_month_end(spark, tmp_path):
 def test_a_very_late_line_does_not_reopen_the_trips_in_between(spark, tmp_path):
     setup = stream_in(spark, tmp_path)
     deliver(setup, "trips", "raw_order_lines", [order_row(1, "O1", "2024-06-15")])
-    table = setup.warehouse.table(orders.TRIPS)
+    table = setup.warehouse.table(TRIPS)
     (june,) = table.folders()
 
     around = [order_row(2, "O2", "2024-01-15"), order_row(3, "O3", "2024-12-15")]
@@ -157,13 +158,30 @@ def test_a_long_running_stream_merges_its_folders_and_leaves_no_working_data(
     def working_data() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillworks/rows-*"))
 
-    monkeypatch.setattr(versions, "MAX_PARTS_PER_MONTH", 1)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 1)
     setup, before = stream_in(spark, tmp_path), working_data()
     for row_no, order_id, time in ((5, "O1", "10:00"), (6, "O2", "12:00"), (1, "O1", "12:10")):
         line = order_row(row_no, order_id, f"2025-01-06 {time}")
         deliver(setup, "trips", "raw_order_lines", [line])
 
     trip = ("H1", datetime(2025, 1, 6, 12), datetime(2025, 1, 6, 12, 10), 2, 2, 4.0)
-    assert_rows(setup.warehouse.table(orders.TRIPS).read(), [trip])
-    assert len(setup.warehouse.table(f"{orders.TRIPS}_ledger").folders()) == 2
+    assert_rows(setup.warehouse.table(TRIPS).read(), [trip])
+    assert len(setup.warehouse.table(f"{TRIPS}_lines").folders()) == 1
     assert working_data() == before
+
+
+def test_a_stream_removes_the_folders_that_it_has_superseded(spark, tmp_path):
+    setup = stream_in(spark, tmp_path)
+    for number in range(3):
+        line = feed_table("raw_order_lines", [order_row(number, f"O{number}", "2025-01-06")])
+        pq.write_table(line, f"{setup.inbox}/{number}.parquet")
+    file_by_file = read_arrivals(spark, setup.inbox, ORDER_ROWS, max_bytes_per_batch=1)
+    orders.keep_promo_lift_current(file_by_file, setup.warehouse, setup.progress).awaitTermination()
+    table = setup.warehouse.table(PROMO_LIFT.name)
+    assert [str(folder) for folder in Path(table.path).glob("load-*")] == table.folders()
+    assert_rows(table.read().select("base_lines"), [(3,)])
+
+
+def test_the_landing_stream_keeps_its_state_off_the_heap(spark, tmp_path):
+    deliver(stream_in(spark, tmp_path), "land_uploads", "csv_files", odd_feeds()["csv_files"][:5])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from datetime import date
 from pathlib import Path
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_rows, frame, settings
 from tillworks.errors import LoadError, MissingTable, QualityError, SchemaError
 from tillworks.queries.settings import embedded_database
-from tillworks.warehouse import tables, versions
+from tillworks.warehouse import tables
 from tillworks.warehouse.checks import enforce_schema
 from tillworks.warehouse.export import export_sorted, read_with_positions
 from tillworks.warehouse.relational import RelationalTable
@@ -40,8 +39,9 @@ def monthly(warehouse, rows):
 
 @pytest.fixture
 def relational(spark, rows):
-    table = RelationalTable(spark, embedded_database(spark, f"test_{uuid.uuid4().hex}"), "sales")
-    table.create(StructType.fromDDL(COLUMNS), ["id"])
+    database = embedded_database(spark, f"test_{uuid.uuid4().hex}")
+    table = RelationalTable(spark, database, "sales", ["id"])
+    table.create(StructType.fromDDL(COLUMNS))
     table.overwrite(rows(*ROWS))
     return table
 
@@ -62,6 +62,31 @@ def test_tables_can_be_listed_and_queried_with_sql(spark, warehouse, monthly):
     assert spark.sql("SELECT count(day) FROM sales").first()[0] == 3
 
 
+def test_another_session_reads_the_current_rows_by_name(spark, tmp_path, rows):
+    warehouse = tables.Warehouse(spark, str(tmp_path / "our tables"), f"db_{uuid.uuid4().hex}")
+    table, analyst = warehouse.table("sales", by_day="day"), spark.newSession()
+    everything = f"SELECT * FROM {warehouse.database}.sales"
+    for _ in range(3):
+        table.replace(rows(*ROWS))
+    table.stage(rows())
+    assert_rows(analyst.sql(everything), ROWS)
+    table.upsert(rows(("a", MAR, None)), ["id"])
+    assert_rows(analyst.sql(everything), [*ROWS[1:], ("a", MAR, None)])
+    warehouse.table("sales").replace(spark.range(0))
+    assert (analyst.sql(everything).columns, analyst.sql(everything).count()) == (["id"], 0)
+
+
+def test_a_warehouse_releases_only_the_superseded_folders_that_it_wrote(spark, monthly, rows):
+    earlier_run, later_run = monthly.folders(), tables.Warehouse(spark, monthly.warehouse.root)
+    table = later_run.table("sales")
+    table.replace(rows(*ROWS))
+    (superseded,) = table.folders()
+    table.replace(rows(*ROWS[:1]))
+    later_run.release_superseded()
+    assert all(Path(folder).exists() for folder in earlier_run) and not Path(superseded).exists()
+    assert_rows(table.read(), ROWS[:1])
+
+
 def test_unknown_and_unsafe_names_are_errors(warehouse):
     with pytest.raises(MissingTable):
         warehouse.table("absent").describe()
@@ -90,7 +115,7 @@ def test_a_load_that_was_overtaken_is_refused(monthly, rows):
 
 def test_a_replayed_load_is_skipped(monthly, rows):
     for _ in range(2):
-        assert_rows(monthly.append(rows(("c", MAR, None)), "batch-1"), [("c", MAR, None)])
+        assert monthly.append(rows(("c", MAR, None)), "batch-1") == 5
     assert monthly.describe().row_count == 5
 
 
@@ -111,30 +136,17 @@ def test_an_upsert_by_a_dated_key_does_not_read_the_other_months(monthly, rows):
 
 
 def test_many_small_loads_are_merged_and_can_still_be_replayed(monthly, rows, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_PARTS_PER_MONTH", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     untouched, added = monthly.folders(), [(f"c{number}", MAR, None) for number in range(4)]
     for row in [*added, added[-1]]:
-        assert_rows(monthly.append(rows(row), load_id=row[0]), [row])
+        monthly.append(rows(row), load_id=row[0])
     assert monthly.folders()[:-2] == untouched
     assert_rows(monthly.read(), ROWS + added)
 
 
-def test_merging_keeps_a_month_small_and_rewrites_each_row_only_a_few_times():
-    parts, rewritten, loads = [], 0, 20_000
-    for number in range(loads):
-        if merged := versions.fragments(parts):
-            size = versions.row_count(merged)
-            parts = [part for part in parts if part not in merged]
-            parts.append(versions.Part(folder=f"merge-{number}", month="undated", rows=size))
-            rewritten += size
-        parts.append(versions.Part(folder=f"load-{number}", month="undated", rows=1))
-        assert len(parts) <= versions.MAX_PARTS_PER_MONTH + 1
-    assert rewritten <= loads * math.log2(loads)
-
-
 def test_replacing_months_leaves_the_other_files_alone(monthly, rows):
     january = monthly.read([JAN]).inputFiles()
-    assert monthly.replace_months([FEB, MAR], rows(("c", MAR, None))) == 3
+    assert monthly.replace_periods([FEB, MAR], rows(("c", MAR, None))) == 3
     assert monthly.read([JAN]).inputFiles() == january
     assert_rows(monthly.read([FEB, MAR]), [("c", MAR, None)])
 
@@ -170,20 +182,34 @@ def test_a_target_schema_orders_converts_and_refuses(spark):
 def test_a_relational_table_takes_every_kind_of_load(relational, rows):
     assert_rows(relational.read(split_by="day"), ROWS)
     assert relational.append(rows(("c", MAR, None))) == 5
-    assert relational.upsert(rows(("a", MAR, "moved"), ("d", JAN, None)), ["id"]) == (1, 1)
+    assert relational.upsert(rows(("a", MAR, "moved"), ("d", JAN, None))) == (1, 1)
     expected = [*ROWS[1:], ("a", MAR, "moved"), ("c", MAR, None), ("d", JAN, None)]
     assert_rows(relational.read(), expected)
     assert relational.overwrite(rows()) == 0
 
 
+def test_a_database_matches_keys_exactly_and_enforces_them(relational, rows):
+    near_misses = [("P1 ", JAN, "padded"), ("p1", JAN, "lower case")]
+    relational.overwrite(rows(("P1", JAN, "old"), *near_misses))
+    assert relational.upsert(rows(("P1", FEB, None))) == (0, 1)
+    with pytest.raises(Exception, match="duplicate key"):
+        relational.append(rows(("P1", MAR, "again")))
+    assert_rows(relational.read(), [("P1", FEB, None), *near_misses])
+
+    assert (
+        relational.upsert(rows(near_misses[0], ("new", None, None)), delete_others=True) == (1, 1)
+    )
+    assert relational.totals(None) == (2, None)
+
+
 def test_rows_doubled_on_their_way_to_a_database_are_sent_afresh(relational, rows, monkeypatch):
     save, doubled = RelationalTable._save, []
 
-    def save_twice_once(table, outgoing, name, key, mode):
-        save(table, outgoing, name, key, mode)
+    def save_twice_once(table, outgoing, name, mode):
+        save(table, outgoing, name, mode)
         if mode == "overwrite" and not doubled:
             doubled.append(name)
-            save(table, outgoing, name, key, "append")
+            save(table, outgoing, name, "append")
 
     monkeypatch.setattr(RelationalTable, "_save", save_twice_once)
     assert relational.append(rows(("c", MAR, None))) == 5

@@ -21,6 +21,7 @@ from tillworks.errors import MissingTable, RefusedInput
 from tillworks.plans.basket_flow import run_basket_flow
 from tillworks.plans.landing import land_csv
 from tillworks.plans.order_flow import run_order_flow
+from tillworks.plans.runs import read_run_log
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.settings import CONFIG_SETTING, configuration
 from tillworks.scratch import released_afterwards
@@ -73,6 +74,13 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     spark.sql(options.statement).show(truncate=40)
 
 
+def _show_run_log(spark: SparkSession, options: argparse.Namespace) -> None:
+    entries = read_run_log(spark, FlowConfig.from_file(options.config))
+    own = entries.where(entries.run_id == options.run_id)
+    for entry in own.orderBy("flow", "dataset", own.row_count.desc()).collect():
+        print(json.dumps(entry.asDict()))
+
+
 def _listing(functions: dict) -> str:
     summaries = {name: inspect.getdoc(work).splitlines()[0] for name, work in functions.items()}
     return "\n".join(f"{name:32}{summary}" for name, summary in summaries.items())
@@ -133,6 +141,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.set_defaults(run=_run_query)
 
+    command = commands.add_parser("log", help="show how many rows each step of a run let through")
+    command.add_argument("config", help="the configuration file that the run used")
+    command.add_argument("run_id", help="the id from the run's report")
+    command.set_defaults(run=_show_run_log)
+
     command = commands.add_parser("verify", help="report the rows and columns of stored tables")
     command.add_argument("warehouse", help="the folder of the tables")
     command.add_argument("tables", nargs="*", help="table names; all tables by default")

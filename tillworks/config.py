@@ -39,6 +39,8 @@ class FlowConfig:
         promo_discount_threshold: The discount above which an order line counts as promoted.
         database: If set, the order flow loads this database instead of the Parquet warehouse.
         retry: How failed stages are retried.
+        catalog_database: If set, the database of Spark's catalog in which the Parquet warehouse's
+            tables can be queried by name.
     """
 
     raw_data: str
@@ -54,6 +56,7 @@ class FlowConfig:
     promo_discount_threshold: float = 0.0
     database: Database | None = None
     retry: RetryPolicy = RetryPolicy()
+    catalog_database: str | None = None
 
     def schema_of(self, dataset: str) -> DatasetSchema:
         """Return a dataset's schema; a dataset without one is a ``SchemaError``."""
@@ -77,7 +80,7 @@ class FlowConfig:
         Other top-level sections are ignored, so the file can be shared with other tools.
         """
         paths = settings["paths"]
-        plain = ("files", "stop_on_failed_checks", "promo_discount_threshold")
+        plain = ("files", "stop_on_failed_checks", "promo_discount_threshold", "catalog_database")
         sections = {"csv": CsvOptions, "quality": QualityPolicy, "retry": RetryPolicy}
         options = {name: settings[name] for name in plain if name in settings}
         for name, section in sections.items():

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-import threading
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.aggregates import first_known, label_count, total
@@ -43,28 +42,12 @@ def enrich_transactions(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _warn(unmatched: int) -> None:
-    if unmatched:
+def warn_of_unmatched(enriched: DataFrame) -> None:
+    """Count all enriched lines that have no department, and warn if there are any."""
+    if unmatched := enriched.where(F.isnull("department")).count():
         log.warning("%d till lines have no department after enrichment", unmatched)
 
 
-def warn_of_unmatched(stored: DataFrame) -> None:
-    """Count the stored, enriched lines that have no department, and warn if there are any."""
-    _warn(stored.where(F.isnull("department")).count())
-
-
-def with_unmatched_warning(enriched: DataFrame) -> DataFrame:
-    """Return enriched lines that give the same warning once the caller has computed them.
-
-    The count is taken during the first action on the result, and so costs no pass of its own.
-    It covers the rows which that action reads.
-    """
-    seen = Observation()
-    observed = enriched.observe(seen, F.count_if(F.isnull("department")).alias("unmatched"))
-    threading.Thread(target=lambda: _warn(seen.get.get("unmatched", 0)), daemon=True).start()
-    return observed
-
-
 def lines_in(enriched: DataFrame, chosen: DataFrame) -> DataFrame:
     """Keep the enriched lines of the ``chosen`` baskets, which are given by household and day.
 
@@ -125,8 +108,7 @@ def household_summary(baskets: DataFrame, households: DataFrame) -> DataFrame:
 
     The favourite store is the one with most baskets, and the smallest id among equals.
     """
-    members = households.select("household_id", "loyalty_tier", "household_size")
-    return (
+    summaries = (
         baskets.dropna(subset=["household_id"])
         .groupBy("household_id")
         .agg(
@@ -138,6 +120,49 @@ def household_summary(baskets: DataFrame, households: DataFrame) -> DataFrame:
             F.min("transaction_date").alias("first_visit"),
             F.max("transaction_date").alias("last_visit"),
         )
-        .withColumn("days_active", days_between("first_visit", "last_visit"))
-        .join(members, "household_id", "left")
     )
+    return _with_span_and_membership(summaries, households)
+
+
+def _with_span_and_membership(summaries: DataFrame, households: DataFrame) -> DataFrame:
+    members = households.select("household_id", "loyalty_tier", "household_size")
+    spanned = summaries.withColumn("days_active", days_between("first_visit", "last_visit"))
+    return spanned.join(members, "household_id", "left")
+
+
+def as_store_totals(baskets: DataFrame, sign: int = 1) -> DataFrame:
+    """Write each basket as a term of its household's totals in its store; -1 takes it back."""
+    return baskets.selectExpr(
+        "household_id",
+        "store_id",
+        f"{sign}L AS trips",
+        f"{sign} * item_count AS items",
+        f"{sign} * total_spend AS spend",
+        "transaction_date AS first_visit",
+        "transaction_date AS last_visit",
+    )
+
+
+def _visits() -> list[Column]:
+    return [F.min("first_visit").alias("first_visit"), F.max("last_visit").alias("last_visit")]
+
+
+def add_store_totals(terms: DataFrame) -> DataFrame:
+    """Add up terms or earlier totals per household and store."""
+    sums = [F.sum(name).alias(name) for name in ("trips", "items", "spend")]
+    return terms.groupBy("household_id", "store_id").agg(*sums, *_visits()).where("trips > 0")
+
+
+def summary_from_store_totals(totals: DataFrame, households: DataFrame) -> DataFrame:
+    """Return what ``household_summary`` would for the baskets behind these totals."""
+    summaries = totals.groupBy("household_id").agg(
+        F.expr("sum(trips) AS total_trips"),
+        F.expr("sum(spend) AS total_spend"),
+        F.expr("sum(items) / sum(trips) AS avg_basket_size"),
+        F.expr("sum(spend) / sum(trips) AS avg_basket_spend"),
+        F.expr(
+            "min(if(store_id IS NULL, NULL, struct(-trips, store_id))).store_id AS favorite_store"
+        ),
+        *_visits(),
+    )
+    return _with_span_and_membership(summaries, households)

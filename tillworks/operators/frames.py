@@ -56,15 +56,13 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame, position: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to keep even half of them busy.
+def within_range_of(stored: DataFrame, sought: DataFrame, column: str) -> DataFrame:
+    """Keep the stored rows that lie between the lowest and the highest sought value of a column.
 
-    Runs of neighbouring ``position`` values stay together. A scan of any real size is unchanged.
+    Parquet's statistics then skip whole files. Ids that grow with time leave only recent ones.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, F.shiftright(position, 10))
+    low, high = sought.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

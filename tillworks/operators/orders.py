@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import total
+from tillworks.functions.aggregates import label_count, total
 from tillworks.functions.dates import parse_date, week_start
 from tillworks.functions.numbers import at_least, cents, money_share
 from tillworks.functions.text import quoted, strip
@@ -92,7 +92,7 @@ def household_weekly(enriched: DataFrame) -> DataFrame:
         orders.alias("order_count"),
         units.alias("item_count"),
         (units / orders).alias("avg_basket_size"),
-        F.count_distinct("category").alias("category_count"),
+        label_count("category").alias("category_count"),
     )
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import functools
 import logging
+import operator
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,10 @@ from tillworks.functions.aggregates import total
 from tillworks.operators import baskets, cleaning
 from tillworks.operators.casting import typed
 from tillworks.operators.frames import union_all
+from tillworks.operators.losses import rows_after_each_step
 from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
+from tillworks.scratch import materialize, released_afterwards
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
 from tillworks.warehouse.tables import Warehouse
 from tillworks.warehouse.versions import Version
@@ -29,18 +32,39 @@ DATASETS = ("transactions", "products", "households")
 LINES, BASKETS, HOUSEHOLD_SUMMARY = TABLES = ("transactions_clean", "baskets", "household_summary")
 
 
-def extract_dataset(spark: SparkSession, config: FlowConfig, dataset: str) -> DataFrame:
-    """Read any configured dataset as typed rows; raise unless it passes its casts and gates."""
+def _read(spark: SparkSession, config: FlowConfig, dataset: str) -> DataFrame:
+    """Parse a dataset's files, once: their text is kept as Parquet for all that follows."""
+    return materialize(
+        read_csv(spark, config.path_of(dataset), config.schema_of(dataset), config.csv)
+    )
+
+
+def _checked(records: DataFrame, config: FlowConfig, dataset: str) -> DataFrame:
     schema = config.schema_of(dataset)
-    records = read_csv(spark, config.path_of(dataset), schema, config.csv)
     log.info("%s: %d rows passed all gates", dataset, validate(records, schema, config.quality))
     return typed(records.drop(MALFORMED), schema)
 
 
-def extract(spark: SparkSession, config: FlowConfig) -> dict[str, DataFrame]:
-    """Read the three datasets as typed rows; raise unless all pass their casts and gates."""
-    inputs = side_by_side(spark, lambda name: extract_dataset(spark, config, name), DATASETS)
-    return dict(zip(DATASETS, inputs))
+def extract_dataset(spark: SparkSession, config: FlowConfig, dataset: str) -> DataFrame:
+    """Read any configured dataset as typed rows; raise unless it passes its casts and gates."""
+    return _checked(_read(spark, config, dataset), config, dataset)
+
+
+def extract(
+    spark: SparkSession, config: FlowConfig, run: Run | None = None
+) -> dict[str, DataFrame]:
+    """Read the three datasets as typed rows; raise unless all pass their casts and gates.
+
+    A ``run`` logs the rows of every dataset that can be read, whether or not they pass.
+    """
+
+    def extract_one(dataset: str) -> DataFrame:
+        records = _read(spark, config, dataset)
+        if run is not None:
+            run.log_rows({dataset: {"read": records.count()}})
+        return _checked(records, config, dataset)
+
+    return dict(zip(DATASETS, side_by_side(spark, extract_one, DATASETS)))
 
 
 def basket_tables(
@@ -93,20 +117,32 @@ class BasketFlow:
     def __init__(self, spark: SparkSession, config: FlowConfig, run_id: str | None = None) -> None:
         self.spark = spark
         self.config = config
-        self.warehouse = Warehouse(spark, config.warehouse)
-        self._run = Run(spark, config, "baskets", run_id)
+        self.warehouse = Warehouse(spark, config.warehouse, config.catalog_database)
+        self._run = Run(spark, config, "basket", run_id)
 
     def run(self) -> RunReport:
         """Do all stages that are not done yet. No table changes unless all gates pass."""
-        # Extraction stores nothing, so a run that resumes at its transform validates afresh.
+        # The extracted text goes with the attempt, so a run that resumes at its transform reads
+        # and validates afresh.
         inputs = functools.cache(self.extract)
-        self._run.stage("extract", lambda: list(inputs()))
-        staged = self._run.stage("transform", lambda: transform(inputs(), self.warehouse))
+        with released_afterwards(self.spark):
+            self._run.stage("extract", lambda: list(inputs()))
+            staged = self._run.stage("transform", lambda: self.transform(inputs()))
         return self._run.finish(self._run.stage("load", lambda: self.load(staged)))
 
     def extract(self) -> dict[str, DataFrame]:
         """Read and validate the configured CSV files; override this for other sources."""
-        return extract(self.spark, self.config)
+        return extract(self.spark, self.config, self._run)
+
+    def transform(self, inputs: Mapping[str, DataFrame]) -> dict[str, Version]:
+        """Stage the tables, and meanwhile log how many rows each step of cleaning leaves."""
+
+        def log_losses(dataset: str) -> None:
+            self._run.log_rows({dataset: rows_after_each_step(dataset, inputs[dataset])})
+
+        jobs = [functools.partial(transform, inputs, self.warehouse)]
+        jobs += [functools.partial(log_losses, dataset) for dataset in DATASETS]
+        return side_by_side(self.spark, operator.call, jobs)[0]
 
     def load(self, staged: Mapping[str, Version]) -> dict[str, int]:
         """Publish the staged tables."""

@@ -15,31 +15,43 @@ from tillworks.functions.numbers import cents
 from tillworks.operators import baskets, orders
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.frames import union_all
-from tillworks.operators.timed_orders import TRIP_KEY, TRIP_PAUSE, shopping_trips
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES
-from tillworks.plans.ledger import Changes, Ledger, till_ledger
+from tillworks.plans.ledger import till_ledger
 from tillworks.scratch import materialize
-from tillworks.warehouse.tables import Table, Warehouse, months_of
+from tillworks.warehouse.tables import Table, Warehouse, days_of
+
+_BASKET_INPUTS = [*baskets.BASKET_KEY, ROW_NO, "product_id", "store_id", "quantity", "sales_amount"]
 
 
 def refresh_lines(
-    table: Table, changes: Changes, products: DataFrame, load_id: str | None = None
+    warehouse: Warehouse, delivery: DataFrame, products: DataFrame, load_id: str
 ) -> None:
-    """Add a delivery's lines to the enriched line table and take out those it displaces."""
-    added = baskets.enrich_transactions(changes.added, products)
-    table.exchange(changes.removed.select(ROW_NO), added, load_id)
+    """Add raw till rows to the enriched line table and take out the lines that they displace."""
+    changes = till_ledger(warehouse, LINES).admit(delivery, load_id)
+    table = warehouse.table(LINES, by_month="transaction_date")
+    changes.apply_to(table, baskets.enrich_transactions(changes.added, products), load_id)
 
 
-def refresh_baskets(
-    table: Table, ledger: Ledger, changes: Changes, products: DataFrame, load_id: str | None = None
-) -> DataFrame:
-    """Recompute, from all their lines, the baskets that gain or lose one; return their keys."""
+def _reopened_baskets(
+    warehouse: Warehouse, delivery: DataFrame, products: DataFrame, load_id: str
+) -> tuple[DataFrame, list[date], DataFrame]:
+    """Return the keys and days of the baskets that gain or lose a line, and their new summaries."""
+    changes = till_ledger(warehouse, BASKETS).admit(delivery, load_id)
+    lines = warehouse.table(f"{BASKETS}_lines", by_month="transaction_date")
+    changes.apply_to(lines, changes.added.select(_BASKET_INPUTS), load_id)
     touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct())
-    months = months_of(touched, "transaction_date")
-    enriched = baskets.enrich_transactions(ledger.lines(months), products)
-    summaries = baskets.basket_summary(baskets.lines_in(enriched, touched))
-    table.exchange(touched, summaries, load_id, months)
-    return touched
+    days = days_of(touched, "transaction_date")
+    enriched = baskets.enrich_transactions(lines.read(days), products)
+    return touched, days, baskets.basket_summary(baskets.lines_in(enriched, touched))
+
+
+def refresh_baskets(
+    warehouse: Warehouse, delivery: DataFrame, products: DataFrame, load_id: str
+) -> None:
+    """Fold raw till rows into the stored baskets, recomputing those that gain or lose a line."""
+    touched, days, summaries = _reopened_baskets(warehouse, delivery, products, load_id)
+    table = warehouse.table(BASKETS, by_month="transaction_date")
+    table.exchange(touched, summaries, load_id, days)
 
 
 def refresh_households(
@@ -51,17 +63,32 @@ def refresh_households(
 ) -> DataFrame:
     """Fold raw till rows into the stored baskets and household summaries.
 
-    Returns the ``household_id`` of every household whose lines changed. If this stops halfway,
-    call it again with the same ``load_id``.
+    Running totals per household and store give up each reopened basket and take in its successor.
+    Only a household that loses a whole basket, and so perhaps its first or last visit, is summed
+    again from all its baskets. Returns the ``household_id`` of every household whose lines
+    changed. If this stops halfway, call it again with the same ``load_id``.
     """
-    ledger = till_ledger(warehouse, BASKETS, by_month=True)
-    changes = ledger.admit(delivery, load_id)
-    stored_baskets = warehouse.table(BASKETS, by_month="transaction_date")
-    reopened = refresh_baskets(stored_baskets, ledger, changes, products, load_id)
-
-    touched = materialize(reopened.select("household_id").distinct())
-    their_baskets = stored_baskets.read().join(touched, "household_id", "left_semi")
-    summaries = baskets.household_summary(their_baskets, households)
+    reopened, days, after = _reopened_baskets(warehouse, delivery, products, load_id)
+    after, touched = materialize(after), materialize(reopened.select("household_id").distinct())
+    stored = warehouse.table(BASKETS, by_month="transaction_date")
+    totals = warehouse.table(f"{HOUSEHOLD_SUMMARY}_totals")
+
+    terms = [baskets.as_store_totals(after)]
+    if stored.exists():
+        before = stored.read(days).join(reopened, baskets.BASKET_KEY, "left_semi")
+        bereft = materialize(before.join(after, baskets.BASKET_KEY, "anti").select("household_id"))
+        running = totals.read().join(touched, "household_id", "left_semi")
+        running = running.unionByName(baskets.as_store_totals(before, sign=-1))
+        terms.append(running.join(bereft, "household_id", "left_anti"))
+        if not bereft.isEmpty():
+            theirs = stored.read().join(bereft, "household_id", "left_semi")
+            terms.append(baskets.as_store_totals(theirs.join(reopened, baskets.BASKET_KEY, "anti")))
+    # The totals go first, because they need the baskets as they were.
+    totals.exchange(touched, baskets.add_store_totals(union_all(terms)), load_id)
+    stored.exchange(reopened, after, load_id, days)
+
+    their_totals = totals.read().join(touched, "household_id", "left_semi")
+    summaries = baskets.summary_from_store_totals(their_totals, households)
     warehouse.table(HOUSEHOLD_SUMMARY).exchange(touched, summaries, load_id)
     return touched
 
@@ -73,10 +100,13 @@ def backfill_months(
 
     No line is too late. If this stops halfway, call it again with the same ``load_id``.
     """
-    ledger = till_ledger(warehouse, LINES, by_month=True)
-    months = months_of(ledger.admit(delivery, load_id).lines, "transaction_date")
-    lines = baskets.enrich_transactions(ledger.lines(months), products)
-    warehouse.table(LINES, by_month="transaction_date").replace_months(months, lines)
+    changes = till_ledger(warehouse, LINES).admit(delivery, load_id)
+    months = sorted({day.replace(day=1) for day in days_of(changes.lines, "transaction_date")})
+    table = warehouse.table(LINES, by_month="transaction_date")
+    lines = baskets.enrich_transactions(changes.added, products)
+    if table.exists():
+        lines = lines.unionByName(table.read(months).join(changes.removed, ROW_NO, "left_anti"))
+    table.replace_periods(months, lines, load_id)
     return months
 
 
@@ -97,38 +127,6 @@ def refresh_totals(
     table.replace(totals.where(" OR ".join(f"{name} != 0" for name in counts)), load_id)
 
 
-def refresh_trips(
-    table: Table,
-    ledger: Ledger,
-    changes: Changes,
-    load_id: str | None = None,
-    pause: timedelta = TRIP_PAUSE,
-) -> None:
-    """Regroup the changed lines together with the stored trips that they may extend, join or part.
-
-    Changes are taken day by day, so a very late line does not reopen the months in between, and
-    a shared card's lines are spread over the days.
-    """
-    stretches = (
-        changes.lines.groupBy("household_id", "transaction_date")
-        .agg(F.min("sold_at").alias("since"), F.max("sold_at").alias("until"))
-        .selectExpr("household_id AS shopper", "since", "until", "false AS is_trip")
-    )
-    if table.exists():
-        gap = f"INTERVAL {int(pause.total_seconds())} SECONDS"
-        near = F.expr(f"trip_end + {gap} >= since AND trip_start - {gap} <= until")
-        reached = table.read().join(stretches, F.expr("household_id = shopper") & near, "left_semi")
-        stretches = stretches.union(reached.selectExpr(*TRIP_KEY, "trip_end", "true"))
-    stretches = materialize(stretches)
-
-    days = stretches.selectExpr("*", "explode(sequence(date(since), date(until))) AS day")
-    months = months_of(days, "day")
-    within = "household_id = shopper AND transaction_date = day AND sold_at BETWEEN since AND until"
-    lines = ledger.lines(months).join(days, F.expr(within), "left_semi")
-    old_trips = stretches.where("is_trip").select("shopper", "since").toDF(*TRIP_KEY)
-    table.exchange(old_trips, shopping_trips(lines, pause), load_id, months)
-
-
 def refresh_weekly(
     weekly: Table, facts: Table, corrected: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -138,32 +136,28 @@ def refresh_weekly(
     the new one. Returns the weekly rows that changed, with ``change_type`` and ``old_spend``. The
     facts are written last, so a call that stops halfway can simply be repeated.
     """
-    stored = facts.read()
+    stored, whose = facts.read(), ["household_id", "transaction_date"]
     corrected = materialize(corrected.select(*stored.columns))
     in_week = week_start("transaction_date").alias("week_start")
-    affected = materialize(
-        stored.join(corrected, orders.LINE_KEY, "left_semi")
-        .unionByName(corrected)
-        .select("household_id", in_week)
-        .distinct()
-    )
-    week_ends = F.explode(F.array("week_start", F.date_add("week_start", 6))).alias("day")
-    months = months_of(affected.select(week_ends), "day")
+    replaced = materialize(stored.join(corrected, orders.LINE_KEY, "left_semi").select(whose))
+    affected = replaced.union(corrected.select(whose)).select("household_id", in_week)
+    affected = materialize(affected.distinct())
+    days = [week + timedelta(days=n) for week in days_of(affected, "week_start") for n in range(7)]
     lines = (
-        facts.read(months)
+        facts.read(days)
         .select("*", in_week)
         .join(affected, orders.WEEK_KEY, "left_semi")
         .drop("week_start")
         .join(corrected, orders.LINE_KEY, "left_anti")
         .unionByName(corrected)
     )
-    before = weekly.read(months).join(affected, orders.WEEK_KEY, "left_semi")
+    before = weekly.read(days).join(affected, orders.WEEK_KEY, "left_semi")
     after = orders.household_weekly(orders.enrich_order_lines(lines, products))
     differences = materialize(_weekly_differences(before, after))
 
     remaining = differences.where(F.isnotnull("order_count")).select(*after.columns)
-    weekly.exchange(differences.select(*orders.WEEK_KEY), remaining, months=months)
-    facts.upsert(corrected, orders.LINE_KEY)
+    weekly.exchange(differences.select(*orders.WEEK_KEY), remaining, days=days)
+    facts.upsert(corrected, orders.LINE_KEY, replaced)
     return differences.where(F.isnotnull("change_type"))
 
 

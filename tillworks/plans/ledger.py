@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.functions.dates import parse_date
-from tillworks.functions.text import quoted, strip
+from tillworks.functions.text import literal, quoted, strip
 from tillworks.operators import cleaning, orders
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO
-from tillworks.operators.frames import keep_first, no_rows
+from tillworks.operators.frames import keep_first, within_range_of
 from tillworks.operators.timed_orders import with_sale_time
 from tillworks.schemas import TRANSACTIONS
-from tillworks.warehouse.tables import Table, Warehouse
-
-_DISPLACES = "displaces_row_no"
+from tillworks.scratch import materialize
+from tillworks.warehouse.tables import Table, Warehouse, days_of
 
 
 class Changes(NamedTuple):
-    """The clean lines that a delivery adds, and those that it displaces."""
+    """The clean lines that a delivery adds, and what is remembered of those that it displaces."""
 
     added: DataFrame
     removed: DataFrame
@@ -34,84 +34,88 @@ class Changes(NamedTuple):
         """All lines that come or go."""
         return self.added.unionByName(self.removed)
 
+    def apply_to(self, lines: Table, stored_as: DataFrame, load_id: str) -> None:
+        """Add the lines to a table, in the shape ``stored_as``, and take out the displaced ones."""
+        days = days_of(self.removed, "transaction_date")
+        lines.exchange(self.removed.select(ROW_NO), stored_as, load_id, days)
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table of every row that has held its key: the lowest ``row_no`` seen so far.
+    """A narrow, append-only table of every row that has held its key with the lowest ``row_no``.
 
     Streaming deduplication would keep whichever copy came first and forget it after a watermark.
-    A ledger keeps the right one for good, in a table that is never rewritten.
+    A ledger keeps the right one for good. It is one of Spark's bucketed tables, sorted by key: a
+    delivery is shuffled to the buckets while history stays where it is, and files outside the
+    delivery's range of keys are skipped.
 
     Attributes:
-        table: Where the entries are stored.
+        path: The table's folder.
         key: The columns that copies share, each with its value for a raw row.
+        remembered: The columns needed to take a displaced line back; its others come back null.
         to_entries: Turns raw rows into the rows that compete for a key.
         to_lines: Turns winning entries into clean lines; a winner may yield none.
     """
 
-    table: Table
+    path: str
     key: Mapping[str, Column]
+    remembered: Sequence[str]
     to_entries: Callable[[DataFrame], DataFrame]
     to_lines: Callable[[DataFrame], DataFrame]
 
-    def admit(self, delivery: DataFrame, load_id: str | None = None) -> Changes:
+    def admit(self, delivery: DataFrame, load_id: str) -> Changes:
         """Record a delivery's winners and return its effect on the clean lines.
 
-        Rows that were seen before have no effect. Repeating the latest ``load_id`` records
-        nothing and returns the same changes again, so that the caller can finish its own loads.
+        Rows that were seen before have no effect. A load ignores what its own earlier attempts
+        recorded, so repeating the latest ``load_id`` returns the same changes again.
         """
-        spark, key = self.table.spark, list(self.key)
+        key, kept = list(self.key), [ROW_NO, *self.key, *self.remembered]
         entries = self.to_entries(delivery.drop("delivered_on"))
-        recorded = self.table.read() if self.table.exists() else no_rows(spark, entries.schema)
-        offered = delivery.withColumns(dict(self.key)).select(key).distinct()
+        this_load = F.lit(load_id).alias("load_id")
+        table, buckets = self._in_catalog(entries.select(*kept, this_load))
+
+        offered = delivery.withColumns(dict(self.key)).select(key)
         holders = (
-            recorded.join(offered, key, "left_semi")
+            within_range_of(delivery.sparkSession.table(table), offered, key[0])
+            .where(F.col("load_id") != load_id)
+            .join(offered.distinct(), key, "left_semi")
             .groupBy(*key)
-            .agg(F.min(ROW_NO).alias(_DISPLACES))
+            .agg(F.min(F.struct(*kept)).alias("_holder"))
         )
-        winners = self.table.append(
+        winners = materialize(
             keep_first(entries, key, [ROW_NO])
             .join(holders, key, "left")
-            .where(F.isnull(_DISPLACES) | (F.col(ROW_NO) < F.col(_DISPLACES)))
-            .select(*map(quoted, entries.columns), _DISPLACES),
-            load_id,
+            .where(F.isnull("_holder") | (F.col(ROW_NO) < F.col("_holder")[ROW_NO]))
         )
-        losers = _displaced_by(winners)
-        displaced = (
-            winners.limit(0)
-            if losers.isEmpty()
-            else self.table.read().join(losers, ROW_NO, "left_semi")
+        winners.select(*kept, this_load).repartition(buckets, *key).write.insertInto(table)
+
+        displaced = winners.where(F.isnotnull("_holder")).select("_holder.*")
+        added = winners.select(*map(quoted, entries.columns))
+        removed = added.limit(0).unionByName(displaced, allowMissingColumns=True)
+        return Changes(self.to_lines(added), self.to_lines(removed))
+
+    def _in_catalog(self, records: DataFrame) -> tuple[str, int]:
+        """Return the table's name and number of buckets, which its first session chooses."""
+        spark, note, key = records.sparkSession, f"{self.path}/_table.json", ", ".join(self.key)
+        if not storage.exists(spark, note):
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            storage.write_json(spark, note, [f"default.ledger_{uuid.uuid4().hex}", buckets])
+        table, buckets = storage.read_json(spark, note)
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({records.schema.toNullable().toDDL()})
+            USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
+            LOCATION {literal(storage.absolute(spark, self.path))}"""
         )
-        return Changes(self._as_lines(winners), self._as_lines(displaced))
-
-    def lines(self, months: Collection[date] | None = None) -> DataFrame:
-        """Return the clean lines as they stand, for all months or some."""
-        losers = _displaced_by(self.table.read())
-        entries = self.table.read(months)
-        return self._as_lines(
-            entries if losers.isEmpty() else entries.join(losers, ROW_NO, "left_anti")
-        )
-
-    def _as_lines(self, entries: DataFrame) -> DataFrame:
-        return self.to_lines(entries.drop(_DISPLACES))
-
+        spark.catalog.refreshTable(table)
+        return table, buckets
 
-def _displaced_by(entries: DataFrame) -> DataFrame:
-    return entries.where(F.isnotnull(_DISPLACES)).select(F.col(_DISPLACES).alias(ROW_NO))
 
-
-def _ledger_table(warehouse: Warehouse, served: str, by_month: bool) -> Table:
-    return warehouse.table(f"{served}_ledger", "transaction_date" if by_month else None)
-
-
-def till_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Ledger:
-    """Return the ledger of till rows behind a table; an unusable first copy still holds its id.
-
-    Dividing it ``by_month`` costs each delivery a shuffle, and lets ``lines`` read single months.
-    """
+def till_ledger(warehouse: Warehouse, served: str) -> Ledger:
+    """Return the ledger of till rows behind a table; an unusable first copy still holds its id."""
     return Ledger(
-        _ledger_table(warehouse, served, by_month),
+        f"{warehouse.root}/_ledgers/{served}",
         {"transaction_id": F.col("transaction_id")},
+        remembered=("household_id", "product_id", "transaction_date"),
         to_entries=lambda raw: (
             typed(raw, TRANSACTIONS)
             .where(F.isnotnull("transaction_id"))
@@ -121,11 +125,12 @@ def till_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Le
     )
 
 
-def order_ledger(warehouse: Warehouse, served: str, by_month: bool = False) -> Ledger:
+def order_ledger(warehouse: Warehouse, served: str, remembered: Sequence[str]) -> Ledger:
     """Return the ledger of timed order lines behind a table; only valid rows compete in it."""
     return Ledger(
-        _ledger_table(warehouse, served, by_month),
+        f"{warehouse.root}/_ledgers/{served}",
         {name: strip(name) for name in orders.LINE_KEY},
+        remembered,
         to_entries=lambda raw: with_sale_time(orders.valid_order_lines(raw)),
         to_lines=lambda entries: entries,
     )

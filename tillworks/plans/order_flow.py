@@ -16,11 +16,12 @@ from tillworks.functions.aggregates import total
 from tillworks.functions.dates import week_start
 from tillworks.operators import orders
 from tillworks.operators.frames import no_rows, union_all
+from tillworks.operators.losses import rows_after_each_step
 from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
 from tillworks.sources.csv_files import MALFORMED, read_csv, refuse_malformed, validate
 from tillworks.warehouse.checks import Upserted, enforce_schema
-from tillworks.warehouse.relational import RelationalTable
+from tillworks.warehouse.relational import Database, RelationalTable
 from tillworks.warehouse.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ class Target(NamedTuple):
     key: list[str]
     amount: str | None = None
     by_month: str | None = None
+    by_day: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -42,7 +44,13 @@ class Target(NamedTuple):
 
     def table_in(self, warehouse: Warehouse) -> Table:
         """Address the table in a Parquet warehouse."""
-        return warehouse.table(self.name, self.by_month)
+        return warehouse.table(self.name, self.by_month, self.by_day)
+
+    def created_in(self, spark: SparkSession, database: Database) -> RelationalTable:
+        """Return the table in a relational warehouse, where it is created if it is missing."""
+        table = RelationalTable(spark, database, self.name, self.key)
+        table.create(self.schema)
+        return table
 
 
 FACTS = Target(
@@ -52,7 +60,7 @@ FACTS = Target(
     line_total double""",
     orders.LINE_KEY,
     amount="line_total",
-    by_month="transaction_date",
+    by_day="transaction_date",
 )
 PRODUCTS = Target(
     "dim_products",
@@ -89,7 +97,7 @@ class OrderFlow:
     def __init__(self, spark: SparkSession, config: FlowConfig, run_id: str | None = None) -> None:
         self.spark = spark
         self.config = config
-        self._run = Run(spark, config, "orders", run_id)
+        self._run = Run(spark, config, "order", run_id)
         self._outputs = Warehouse(spark, self._run.folder)
 
     def run(self) -> RunReport:
@@ -109,7 +117,7 @@ class OrderFlow:
             )
             for dataset in ("order_lines", "catalog")
         }
-        self._keep(files)
+        self._run.log_rows({name: {"read": rows} for name, rows in self._keep(files).items()})
 
     def check_quality(self) -> None:
         """Put the order lines through all casts and gates; the catalog need only be readable."""
@@ -124,9 +132,17 @@ class OrderFlow:
             log.warning("carrying on after a failed check: %s", error)
 
     def clean(self) -> None:
-        """Build the fact table and the product dimension."""
-        facts = orders.fact_transactions(self._kept("order_lines"))
-        self._keep({FACTS.name: facts, PRODUCTS.name: orders.dim_products(self._kept("catalog"))})
+        """Build the fact table and the product dimension, and log what each step leaves."""
+        lines, catalog = self._kept("order_lines"), self._kept("catalog")
+        facts, products = orders.fact_transactions(lines), orders.dim_products(catalog)
+        kept = self._keep({FACTS.name: facts, PRODUCTS.name: products})
+        settled = {"deduplicate": kept[FACTS.name]}
+        self._run.log_rows(
+            {
+                "order_lines": rows_after_each_step("order_lines", lines) | settled,
+                "catalog": rows_after_each_step("catalog", catalog),
+            }
+        )
 
     def enrich(self) -> None:
         """Attach the catalog to the lines and sum them per household and week."""
@@ -157,17 +173,17 @@ class OrderFlow:
 
     def load_table(self, target: Target, rows: DataFrame) -> Upserted:
         """Create one target table if it is missing, and upsert ``rows`` by its key."""
-        if self.config.database is None:
-            table = target.table_in(Warehouse(self.spark, self.config.warehouse))
-            table.create(target.schema)
-        else:
-            table = RelationalTable(self.spark, self.config.database, target.name)
-            table.create(target.schema, target.key)
+        config = self.config
+        if config.database is not None:
+            return target.created_in(self.spark, config.database).upsert(rows)
+        table = target.table_in(Warehouse(self.spark, config.warehouse, config.catalog_database))
+        table.create(target.schema)
         return table.upsert(rows, target.key)
 
-    def _keep(self, outputs: Mapping[str, DataFrame]) -> None:
+    def _keep(self, outputs: Mapping[str, DataFrame]) -> dict[str, int]:
         tables = [self._outputs.table(name) for name in outputs]
-        side_by_side(self.spark, lambda table: table.replace(outputs[table.name]), tables)
+        counts = side_by_side(self.spark, lambda table: table.replace(outputs[table.name]), tables)
+        return dict(zip(outputs, counts))
 
     def _kept(self, name: str) -> DataFrame:
         return self._outputs.table(name).read()

@@ -1,4 +1,4 @@
-"""What the two flows share: a run that remembers its finished stages and reports its outcome."""
+"""What the two flows share: a run that remembers its finished stages and logs what they did."""
 
 from __future__ import annotations
 
@@ -6,21 +6,27 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import storage
 from tillworks.config import FlowConfig
 from tillworks.errors import RefusedInput
+from tillworks.operators.frames import keep_first
 from tillworks.warehouse.checks import Upserted
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+_LOG_ENTRY = """
+    flow string, run_id string, logged_at double, dataset string, step string, row_count bigint,
+    dropped_rows bigint, status string, error string
+"""
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -48,6 +54,7 @@ class Run:
             raise ValueError(f"not a valid run id: {self.id!r}")
         self.folder = f"{config.runs_folder}/{flow}/{self.id}"
         self._spark = spark
+        self._flow = flow
         self._retry = config.retry
         self._label = f"{flow} run {self.id}"
         self._started = time.monotonic()
@@ -64,17 +71,40 @@ class Run:
         except Exception as error:
             log.error("%s failed in %s after %.1f s: %s", self._label, name, self._elapsed, error)
             error.add_note(f"{self._label} failed in its {name} stage")
+            self._record({"status": "FAILED", "error": f"{type(error).__name__}: {error}"})
             raise
         storage.write_json(self._spark, record, result)
         return result
 
+    def log_rows(self, counts: Mapping[str, Mapping[str, int]]) -> None:
+        """Log, for each dataset, how many rows were left after each of its steps, in order."""
+        entries = []
+        for dataset, steps in counts.items():
+            before = next(iter(steps.values()))
+            for step, left in steps.items():
+                dropped, before = before - left, left
+                log.info(
+                    "%s: %s %s: %d rows, %d dropped", self._label, dataset, step, left, dropped
+                )
+                entries.append(
+                    {"dataset": dataset, "step": step, "row_count": left, "dropped_rows": dropped}
+                )
+        self._record(*entries)
+
     def finish(
         self, tables_loaded: dict[str, int], upserts: dict[str, Upserted] | None = None
     ) -> RunReport:
         """Log and return the report of a run that succeeded."""
         log.info("%s loaded %s in %.1f s", self._label, tables_loaded, self._elapsed)
+        self.log_rows({name: {"load": rows} for name, rows in tables_loaded.items()})
+        self._record({"status": "SUCCESS"})
         return RunReport(self.id, "SUCCESS", self._elapsed, tables_loaded, upserts or {})
 
+    def _record(self, *entries: dict) -> None:
+        origin = {"flow": self._flow, "run_id": self.id, "logged_at": time.time()}
+        path = f"{self.folder}/log/{uuid.uuid4().hex}.json"
+        storage.write_json(self._spark, path, [origin | entry for entry in entries])
+
     def _with_retries(self, name: str, work: Callable[[], Result]) -> Result:
         for _ in range(self._retry.retries):
             try:
@@ -89,3 +119,18 @@ class Run:
     @property
     def _elapsed(self) -> float:
         return round(time.monotonic() - self._started, 3)
+
+
+def read_run_log(spark: SparkSession, config: FlowConfig) -> DataFrame:
+    """Return the row counts that all runs have logged, with each run's ``status`` and ``error``.
+
+    A run that is going on, or was killed, has no status yet. One that failed before it had counted
+    anything has a single row without a step.
+    """
+    entries = spark.read.schema(_LOG_ENTRY).json(f"{config.runs_folder}/*/*/log")
+    run, step, last = ["flow", "run_id"], ["dataset", "step"], ["logged_at DESC"]
+    counts = keep_first(entries.where("step IS NOT NULL"), [*run, *step], last)
+    outcomes = keep_first(entries.where("status IS NOT NULL"), run, last)
+    return counts.select(*run, *step, "row_count", "dropped_rows").join(
+        outcomes.select(*run, "status", "error"), run, "full"
+    )

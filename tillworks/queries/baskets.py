@@ -54,7 +54,9 @@ def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Add product, weekday and basket to each line, and warn of lines without a department."""
-    return baskets.with_unmatched_warning(enriched_lines(spark, folder))
+    enriched = enriched_lines(spark, folder)
+    baskets.warn_of_unmatched(enriched)
+    return enriched
 
 
 def basket_totals(spark: SparkSession, folder: str) -> DataFrame:

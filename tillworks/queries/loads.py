@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,48 +12,84 @@ from tillworks.functions.dates import month_start
 from tillworks.operators import revisions
 from tillworks.operators.frames import union_all
 from tillworks.operators.orders import LINE_KEY, WEEK_KEY, enrich_order_lines, household_weekly
-from tillworks.plans import batch_loads, incremental
-from tillworks.plans.basket_flow import HOUSEHOLD_SUMMARY, LINES, TABLES, load, transform
-from tillworks.plans.order_flow import FACTS, PRODUCTS, WEEKLY
+from tillworks.plans import batch_loads, incremental, relational_loads
+from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES, TABLES, load, transform
+from tillworks.plans.order_flow import FACTS, PRODUCTS, TARGETS, WEEKLY
 from tillworks.queries import baskets, orders
-from tillworks.queries.settings import database, new_warehouse
+from tillworks.queries.settings import database, new_warehouse, promo_discount_threshold
 from tillworks.schemas import BASKET_SCHEMAS, TRANSACTIONS
 from tillworks.scratch import materialize, new_folder
 from tillworks.sources.feeds import read_feed, read_raw, split_off_latest
-from tillworks.warehouse.checks import describe_columns
+from tillworks.warehouse.checks import describe_by_name, describe_columns
 from tillworks.warehouse.export import export_sorted, read_with_positions
 from tillworks.warehouse.relational import RelationalTable
 
 
 def load_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store typed till rows, replace them twice by enriched lines, and audit each load."""
-    table = new_warehouse(spark).table(LINES)
-    extracted = baskets.extract_transactions(spark, folder)
-    enriched = materialize(baskets.enrich_transactions(spark, folder))
+    warehouse = new_warehouse(spark)
+    table, extracted = warehouse.table(LINES), baskets.extract_transactions(spark, folder)
+    enriched = materialize(baskets.enriched_lines(spark, folder))
     reports = []
     for load_no, rows in enumerate([extracted, enriched, enriched], start=1):
         input_rows = table.replace(rows)
+        warehouse.release_superseded()
         stored = table.read()
-        reports.append(
-            stored.agg(
-                F.lit(load_no).alias("load_no"),
-                F.lit(input_rows).cast("bigint").alias("input_rows"),
-                F.count("*").alias("stored_rows"),
-                F.lit(len(stored.columns)).alias("column_count"),
-                total("sales_amount").alias("spend"),
-            )
-        )
-    return union_all(reports)
+        stored_rows, spend = stored.agg(F.count("*"), total("sales_amount")).first()
+        reports.append((load_no, input_rows, stored_rows, len(stored.columns), spend))
+    columns = "load_no int, input_rows bigint, stored_rows bigint, column_count int, spend double"
+    return spark.createDataFrame(reports, columns)
+
+
+def _basket_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {s.name: read_raw(spark, folder, s).drop("delivered_on") for s in BASKET_SCHEMAS}
 
 
 def table_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Store the basket flow's tables, and report their rows, columns and nulls as stored."""
     warehouse = new_warehouse(spark)
-    inputs = {s.name: read_raw(spark, folder, s).drop("delivered_on") for s in BASKET_SCHEMAS}
-    load(transform(inputs, warehouse), warehouse)
+    load(transform(_basket_inputs(spark, folder), warehouse), warehouse)
     return union_all(describe_columns(warehouse.table(name).read(), name) for name in TABLES)
 
 
+def warehouse_sql_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Load four tables twice, and after each load measure them by name from another session."""
+    warehouse = new_warehouse(spark, database=f"warehouse_{uuid.uuid4().hex}")
+    facts, analyst = FACTS.table_in(warehouse), spark.newSession()
+    keys_and_amounts = {
+        LINES: (["transaction_id"], "sales_amount"),
+        BASKETS: (["basket_id"], "total_spend"),
+        HOUSEHOLD_SUMMARY: (["household_id"], "total_spend"),
+        FACTS.name: (FACTS.key, FACTS.amount),
+    }
+
+    def measured(phase: str) -> list[tuple]:
+        return [
+            (phase, name, *describe_by_name(analyst, f"{warehouse.database}.{name}", key, amount))
+            for name, (key, amount) in keys_and_amounts.items()
+        ]
+
+    inputs = _basket_inputs(spark, folder)
+    earlier = split_off_latest(read_raw(spark, folder, TRANSACTIONS))[0].drop("delivered_on")
+    load(transform(inputs | {TRANSACTIONS.name: earlier}, warehouse), warehouse)
+    facts.replace(orders.fact_transactions(spark, folder))
+    first = measured("first")
+
+    load(transform(inputs, warehouse), warehouse)
+    facts.upsert(_corrected_lines(spark, folder), FACTS.key)
+    warehouse.release_superseded()
+    columns = """
+        phase string, table_name string, column_names string, row_count bigint,
+        repeated_keys bigint, spend double
+    """
+    return spark.createDataFrame(first + measured("reloaded"), columns)
+
+
+def _corrected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    corrections = revisions.line_revisions(read_feed(spark, folder, "order_corrections"))
+    return materialize(revisions.latest(corrections, FACTS.key).select(FACTS.schema.names))
+
+
 def load_enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Append batches of corrections to a typed table, refusing whole any that does not conform."""
     table = new_warehouse(spark).table("correction_log")
@@ -88,13 +126,34 @@ def load_relational(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the weekly table to a database: overwrite its closed weeks, append the latest."""
     weekly = materialize(orders.household_weekly(spark, folder))
     closed_weeks, latest_week = split_off_latest(weekly, "week_start")
-    table = RelationalTable(spark, database(spark), WEEKLY.name)
-    table.create(weekly.schema, WEEK_KEY)
+    table = RelationalTable(spark, database(spark), WEEKLY.name, WEEK_KEY)
+    table.create(weekly.schema)
     table.overwrite(closed_weeks)
     table.append(latest_week)
     return materialize(table.read(split_by="week_start"))
 
 
+def relational_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the four order tables into a database that enforces their keys, then correct them."""
+    target, threshold = database(spark), promo_discount_threshold(spark)
+    facts = materialize(orders.fact_transactions(spark, folder))
+    products = materialize(orders.dim_products(spark, folder))
+    changes = revisions.product_revisions(read_feed(spark, folder, "catalog_changes"))
+    changed_products = materialize(revisions.latest(changes, PRODUCTS.key).select(products.columns))
+
+    reports = []
+    for load_no, revised in ((1, None), (2, (_corrected_lines(spark, folder), changed_products))):
+        upserts = relational_loads.upsert_order_tables(target, facts, products, revised, threshold)
+        for table in TARGETS:
+            totals = RelationalTable(spark, target, table.name).totals(table.amount)
+            reports.append((load_no, table.name, *upserts[table.name], *totals))
+    columns = """
+        load_no int, table_name string, inserted bigint, replaced bigint, row_count bigint,
+        amount double
+    """
+    return spark.createDataFrame(reports, columns)
+
+
 def sorted_basket_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the baskets in key order across files, and read back each one's position."""
     export = new_folder(spark, "basket-export")

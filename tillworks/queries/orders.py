@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import orders
-from tillworks.operators.cleaning import ROW_NO
-from tillworks.operators.frames import spread
 from tillworks.queries.settings import promo_discount_threshold
 from tillworks.schemas import CATALOG, ORDER_LINES
 from tillworks.sources.feeds import read_raw
@@ -14,7 +12,7 @@ from tillworks.sources.feeds import read_raw
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and deduplicate raw order lines, and give each its net value."""
-    return orders.fact_transactions(spread(read_raw(spark, folder, ORDER_LINES), ROW_NO))
+    return orders.fact_transactions(read_raw(spark, folder, ORDER_LINES))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ schemas, thresholds and database. The other settings override single values of i
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ def promo_discount_threshold(spark: SparkSession) -> float:
 def database(spark: SparkSession) -> Database:
     """Read ``jdbc.url``, with ``jdbc.user``, ``jdbc.password`` and ``jdbc.driver`` if set.
 
-    A single-process session need not name a database, and then gets an in-memory Derby one
+    A single-process session need not name a database, and then gets a new in-memory Derby one
     inside its own JVM. Executors in other processes could not reach that.
     """
     url = spark.conf.get(f"{PREFIX}.jdbc.url", None)
@@ -64,7 +65,7 @@ def database(spark: SparkSession) -> Database:
         return configured
     if not is_single_process(spark):
         raise ValueError(f"set {PREFIX}.jdbc.url to a database that every executor can reach")
-    return embedded_database(spark, "tillworks")
+    return embedded_database(spark, f"tillworks_{uuid.uuid4().hex}")
 
 
 def embedded_database(spark: SparkSession, name: str) -> Database:
@@ -75,6 +76,6 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
     return Database(f"jdbc:derby:memory:{name};create=true", key_length=DERBY_LONGEST_TEXT)
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
+def new_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
     """Return an empty warehouse in the shared folder, for a query that stores tables."""
-    return Warehouse(spark, new_folder(spark, "warehouse"))
+    return Warehouse(spark, new_folder(spark, "warehouse"), database)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.scratch import released_afterwards
+from tillworks.warehouse.tables import Warehouse
 
 TILL_ROWS = """
     row_no bigint, transaction_id string, household_id string, product_id string, store_id string,
@@ -50,17 +51,22 @@ def read_arrivals(
 
 
 def for_each_batch(
-    arrivals: DataFrame, progress: Progress, load: Callable[[DataFrame, str], None]
+    arrivals: DataFrame,
+    warehouse: Warehouse,
+    progress: Progress,
+    load: Callable[[DataFrame, str], None],
 ) -> StreamingQuery:
     """Start a stream that calls ``load`` with each batch and an id that survives a replay.
 
     After a failure Spark hands over the last batch again. The id lets every table tell whether
-    it has already taken that batch. A batch's working data is removed when it is done.
+    it has already taken that batch. When a batch is done, its working data is removed, and so are
+    the folders of ``warehouse`` that this run of the stream wrote and has since superseded.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with released_afterwards(batch.sparkSession):
             load(batch, f"{stream_id}/{batch_no}")
+        warehouse.release_superseded()
 
     return progress.writer(arrivals).foreachBatch(handle).start()

@@ -82,7 +82,7 @@ def delivery_gates(setup: StreamSetup) -> StreamingQuery:
 
 def corrections(setup: StreamSetup) -> StreamingQuery:
     """Apply order corrections to a fact table that starts from the landed order lines."""
-    facts = setup.warehouse.table(CORRECTED_FACTS, FACTS.by_month)
+    facts = setup.warehouse.table(CORRECTED_FACTS, by_day=FACTS.by_day)
     if not facts.exists():
         facts.replace(orders.correctable(setup.from_feeds(fact_transactions)))
     return orders.apply_corrections(setup.arrivals(ORDER_ROWS), facts, setup.progress)

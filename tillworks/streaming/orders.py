@@ -17,19 +17,21 @@ from tillworks.operators.cleaning import ROW_NO
 from tillworks.plans import incremental
 from tillworks.plans.ledger import order_ledger
 from tillworks.plans.order_flow import PROMO_LIFT
+from tillworks.plans.trip_refresh import refresh_trips
 from tillworks.scratch import materialize
 from tillworks.streaming.arrivals import Progress, for_each_batch
 from tillworks.warehouse.tables import Table, Warehouse
 
 HOURLY_SALES = "hourly_category_sales"
-TRIPS = "shopping_trips"
+
+_AMOUNTS = ("quantity", "discount", "line_total")
 
 
 def keep_promo_lift_current(
     rows: DataFrame, warehouse: Warehouse, progress: Progress, threshold: float = 0.0
 ) -> StreamingQuery:
     """Keep each product's promotion lift current, from running sums over all its lines so far."""
-    ledger = order_ledger(warehouse, PROMO_LIFT.name)
+    ledger = order_ledger(warehouse, PROMO_LIFT.name, _AMOUNTS)
     totals = warehouse.table(f"{PROMO_LIFT.name}_totals")
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -38,14 +40,14 @@ def keep_promo_lift_current(
         incremental.refresh_totals(totals, PROMO_LIFT.key, added, removed, load_id)
         PROMO_LIFT.table_in(warehouse).replace(orders.lift_from_totals(totals.read()), load_id)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)
 
 
 def keep_hourly_sales_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep sales per category current for each hour, by the time of sale and not of arrival."""
-    ledger = order_ledger(warehouse, HOURLY_SALES)
+    ledger = order_ledger(warehouse, HOURLY_SALES, (*_AMOUNTS, "sold_at"))
     table = warehouse.table(HOURLY_SALES)
 
     def load(batch: DataFrame, load_id: str) -> None:
@@ -55,7 +57,7 @@ def keep_hourly_sales_current(
         )
         incremental.refresh_totals(table, timed_orders.HOUR_KEY, added, removed, load_id)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)
 
 
 def keep_trips_current(
@@ -65,13 +67,11 @@ def keep_trips_current(
     pause: timedelta = timed_orders.TRIP_PAUSE,
 ) -> StreamingQuery:
     """Keep the table of shopping trips current; a late line may extend a trip or join two."""
-    ledger = order_ledger(warehouse, TRIPS, by_month=True)
-    table = warehouse.table(TRIPS, by_month="trip_start")
 
     def load(batch: DataFrame, load_id: str) -> None:
-        incremental.refresh_trips(table, ledger, ledger.admit(batch, load_id), load_id, pause)
+        refresh_trips(warehouse, batch, load_id, pause)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)
 
 
 def correctable(facts: DataFrame) -> DataFrame:
@@ -91,21 +91,18 @@ def apply_corrections(corrections: DataFrame, facts: Table, progress: Progress)
 
     def load(batch: DataFrame, _load_id: str) -> None:
         offered = revisions.latest(revisions.line_revisions(batch), key)
-        held = (
-            facts.read()
-            .join(offered, key, "left_semi")
-            .select(*key, F.struct("batch_date", ROW_NO, "is_new").alias("held"))
-        )
+        origin = F.struct("batch_date", ROW_NO, "is_new", "transaction_date").alias("held")
+        held = facts.read().join(offered, key, "left_semi").select(*key, origin)
         newer = F.expr(
             "held.batch_date IS NULL OR batch_date > held.batch_date"
             " OR (batch_date = held.batch_date AND row_no < held.row_no)"
         )
-        winners = (
+        winners = materialize(
             offered.join(held, key, "left")
             .where(newer)
             .withColumn("is_new", F.coalesce("held.is_new", F.lit(True)))
-            .drop("held")
         )
-        facts.upsert(materialize(winners), key)
+        replaced = winners.where(F.isnotnull("held")).select("held.transaction_date")
+        facts.upsert(winners.drop("held"), key, replaced)
 
-    return for_each_batch(corrections, progress, load)
+    return for_each_batch(corrections, facts.warehouse, progress, load)

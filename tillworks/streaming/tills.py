@@ -14,16 +14,17 @@ from pyspark.sql.types import StructType
 from tillworks.operators.frames import no_rows
 from tillworks.operators.quality import judge, measure
 from tillworks.plans import incremental
-from tillworks.plans.basket_flow import BASKETS, LINES
-from tillworks.plans.ledger import till_ledger
 from tillworks.schemas import DEFAULT_POLICY, TRANSACTIONS, QualityPolicy
 from tillworks.sources.uploads import scan_transactions
 from tillworks.streaming.arrivals import UPLOAD_ROWS, Progress, for_each_batch
-from tillworks.warehouse.tables import Warehouse
+from tillworks.warehouse.tables import Warehouse, days_of
 
 DELIVERED_ROWS = "delivered_rows"
 DELIVERY_VERDICTS = "delivery_verdicts"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _landed_records(uploads: DataFrame) -> DataFrame:
     return scan_transactions(uploads, keep=["file_name"])
@@ -33,9 +34,15 @@ def land_uploads(uploads: DataFrame, folder: str, progress: Progress) -> Streami
     """Append the records of each transaction upload to a Parquet landing table, exactly once.
 
     The stream's state remembers the files it has seen, so a repeated notice adds nothing, even
-    after a restart.
+    after a restart. That state never expires, so it is kept in RocksDB and not on the heap.
     """
-    return progress.writer(_landed_records(uploads)).format("parquet").start(folder)
+    settings = uploads.sparkSession.conf
+    usual = settings.get(_STATE_STORE)
+    settings.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return progress.writer(_landed_records(uploads)).format("parquet").start(folder)
+    finally:
+        settings.set(_STATE_STORE, usual)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,26 +64,22 @@ def keep_lines_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep the table of clean, enriched lines current; an earlier copy displaces a later one."""
-    ledger = till_ledger(warehouse, LINES)
-    table = warehouse.table(LINES, by_month="transaction_date")
 
     def load(batch: DataFrame, load_id: str) -> None:
-        incremental.refresh_lines(table, ledger.admit(batch, load_id), products, load_id)
+        incremental.refresh_lines(warehouse, batch, products, load_id)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)
 
 
 def keep_baskets_current(
     rows: DataFrame, products: DataFrame, warehouse: Warehouse, progress: Progress
 ) -> StreamingQuery:
     """Keep the basket table current, reopening a basket whenever one of its lines comes late."""
-    ledger = till_ledger(warehouse, BASKETS, by_month=True)
-    table = warehouse.table(BASKETS, by_month="transaction_date")
 
     def load(batch: DataFrame, load_id: str) -> None:
-        incremental.refresh_baskets(table, ledger, ledger.admit(batch, load_id), products, load_id)
+        incremental.refresh_baskets(warehouse, batch, products, load_id)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)
 
 
 def judge_deliveries(
@@ -93,10 +96,10 @@ def judge_deliveries(
     verdicts = warehouse.table(DELIVERY_VERDICTS)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        new = landed.append(batch.select("delivered_on", *TRANSACTIONS.required_columns), load_id)
-        touched = new.select("delivered_on").distinct()
-        days = [day for (day,) in touched.collect()]
-        so_far = landed.read({day.replace(day=1) for day in days})
+        landed.append(batch.select("delivered_on", *TRANSACTIONS.required_columns), load_id)
+        touched = batch.select("delivered_on").distinct()
+        days = days_of(batch, "delivered_on")
+        so_far = landed.read(days)
         measures = measure(
             so_far.where(F.col("delivered_on").isin(days)), TRANSACTIONS, by=["delivered_on"]
         )
@@ -111,4 +114,4 @@ def judge_deliveries(
         )
         verdicts.exchange(touched, judged, load_id)
 
-    return for_each_batch(rows, progress, load)
+    return for_each_batch(rows, warehouse, progress, load)

@@ -98,3 +98,14 @@ def describe_columns(stored: DataFrame, table_name: str) -> DataFrame:
         for number, name in enumerate(stored.columns, start=1)
     ]
     return stored.selectExpr(f"array({', '.join(columns)}) AS columns").select(F.inline("columns"))
+
+
+def describe_by_name(spark: SparkSession, table: str, key: Sequence[str], amount: str) -> tuple:
+    """Measure a catalog table in plain SQL: its column names, rows, repeated keys and total."""
+    columns = spark.sql(f"SELECT * FROM {table}").columns
+    totals = spark.sql(
+        f"""SELECT zeroifnull(sum(copies)), count_if(copies > 1), zeroifnull(sum(amount))
+        FROM (SELECT count(*) AS copies, sum({amount}) AS amount FROM {table}
+              GROUP BY {", ".join(key)})"""
+    )
+    return ",".join(columns), *totals.first()

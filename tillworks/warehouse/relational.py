@@ -13,16 +13,20 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.text import text_columns
+from tillworks.errors import LoadError
+from tillworks.functions.text import quoted, text_columns
 from tillworks.warehouse.checks import Upserted, count_unique, reconcile
 from tillworks.warehouse.tables import check_name
 
 log = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
+KEY_DIGEST = "key_digest"
 
 _Execute = Callable[[str], int]
 
@@ -48,28 +52,55 @@ class Database:
 
 
 class RelationalTable:
-    """One table of a relational database. Rows handed to it are read more than once."""
+    """One table of a relational database. Rows handed to it are read more than once.
 
-    def __init__(self, spark: SparkSession, database: Database, name: str) -> None:
+    A table with a ``key`` has one more column, ``key_digest``, as its primary key. Databases differ
+    in whether ``=`` heeds case and trailing spaces, and in how long an indexed text may be. A
+    digest of the key's values is matched exactly, and can be indexed, by all of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, key: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.database = database
         self.name = check_name(name)
+        self.key = key
 
-    def create(self, schema: StructType, key: Sequence[str] = ()) -> None:
-        """Create the table empty, unless it exists. Name its ``key`` if it will take upserts."""
-        self._save(self.spark.createDataFrame([], schema).limit(0), self.name, key, "ignore")
+    def create(self, schema: StructType) -> None:
+        """Create the table empty, unless it exists."""
+        try:
+            self._save(
+                self._with_digest(self.spark.createDataFrame([], schema).limit(0)),
+                self.name,
+                "error",
+            )
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return
+        if self.key:
+            with self._transaction() as execute:
+                execute(f"ALTER TABLE {self.name} ADD PRIMARY KEY ({self._quote(KEY_DIGEST)})")
 
     def read(self, split_by: str | None = None) -> DataFrame:
         """Read the table, in parallel over ranges of the date or number column ``split_by``."""
         reader = self.spark.read.format("jdbc").options(**self._options(self.name))
-        if split_by is None:
-            return reader.load()
-        column = self._quote(split_by)
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) bounds"
-        low, high = self.spark.read.format("jdbc").options(**self._options(bounds)).load().first()
-        if low is None:
-            return reader.load()
-        return reader.load(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
+        if split_by is not None:
+            column = self._quote(split_by)
+            low, high = self._aggregate(f"MIN({column}) AS low, MAX({column}) AS high")
+            if low is not None:
+                reader.options(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
+        return reader.load().drop(KEY_DIGEST)
+
+    def totals(self, amount: str | None) -> tuple[int, float | None]:
+        """Have the database count the rows and sum the column ``amount``, if one is named."""
+        if amount is None:
+            return self._aggregate("COUNT(*) AS row_count")[0], None
+        row_count, summed = self._aggregate(
+            f"COUNT(*) AS row_count, SUM({self._quote(amount)}) AS amount"
+        )
+        return row_count, summed or 0.0
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the table's rows, keeping its definition and grants; return the row count."""
@@ -78,37 +109,59 @@ class RelationalTable:
             return self._insert(execute, staging, rows.columns, row_count)
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows and return the table's row count."""
+        """Add rows and return the table's row count. The database refuses a stored key."""
         with self._staged(rows) as (staging, row_count), self._transaction() as execute:
             return self._insert(execute, staging, rows.columns, row_count)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Upserted:
-        """Insert rows with a new key and let the others replace the stored row with their key."""
-        count_unique(rows, key)
-        with self._staged(rows, key) as (staging, row_count), self._transaction() as execute:
-            same_key = " AND ".join(f"batch.{k} = {self.name}.{k}" for k in map(self._quote, key))
-            match = f"SELECT 1 FROM {staging} batch WHERE {same_key}"
-            replaced = execute(f"DELETE FROM {self.name} WHERE EXISTS ({match})")
+    def upsert(self, rows: DataFrame, delete_others: bool = False) -> Upserted:
+        """Insert rows with a new key and let the others replace the stored row with their key.
+
+        With ``delete_others``, stored rows whose key the batch lacks go in the same transaction.
+        """
+        if not self.key:
+            raise ValueError(f"{self.name} needs a key to take upserts")
+        count_unique(rows, self.key)
+        digest = self._quote(KEY_DIGEST)
+        with self._staged(rows) as (staging, row_count), self._transaction() as execute:
+            execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({digest})")
+            replaced = execute(
+                f"DELETE FROM {self.name} WHERE {digest} IN (SELECT {digest} FROM {staging})"
+            )
+            if replaced > row_count:
+                raise LoadError(f"{row_count} rows would replace {replaced} in {self.name}")
+            if delete_others:
+                execute(f"DELETE FROM {self.name}")
             self._insert(execute, staging, rows.columns, row_count)
             return Upserted(row_count - replaced, replaced)
 
+    def _with_digest(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        values = F.array(*[F.col(quoted(name)).cast("string") for name in self.key])
+        # The digest is never null; saying so declares its column fit for a primary key.
+        return rows.withColumn(KEY_DIGEST, F.coalesce(F.sha2(F.to_json(values), 256), F.lit("")))
+
+    def _aggregate(self, measures: str) -> Row:
+        query = f"(SELECT {measures} FROM {self.name}) measured"
+        return self.spark.read.format("jdbc").options(**self._options(query)).load().first()
+
     def _insert(self, execute: _Execute, staging: str, names: Sequence[str], row_count: int) -> int:
-        columns = ", ".join(map(self._quote, names))
+        columns = ", ".join(map(self._quote, [*names, KEY_DIGEST] if self.key else names))
         expected = execute(f"SELECT COUNT(*) FROM {self.name}") + row_count
         execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
         reconcile(self.name, expected, execute(f"SELECT COUNT(*) FROM {self.name}"))
         return expected
 
     @contextmanager
-    def _staged(self, rows: DataFrame, key: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """Copy rows to a table of their own, afresh if a retried task has doubled some."""
         # A shuffle, not a coalesce, so that the connection limit does not throttle earlier steps.
-        outgoing = rows.repartition(self.database.max_connections)
+        outgoing = self._with_digest(rows).repartition(self.database.max_connections)
         staging, sent = f"staging_{uuid.uuid4().hex[:16]}", rows.count()
-        self._save(rows.limit(0), staging, key, "error")
+        self._save(outgoing.limit(0), staging, "error")
         try:
             for _ in range(STAGING_ATTEMPTS):
-                self._save(outgoing, staging, key, "overwrite")
+                self._save(outgoing, staging, "overwrite")
                 with self._transaction() as execute:
                     arrived = execute(f"SELECT COUNT(*) FROM {staging}")
                 if arrived == sent:
@@ -145,12 +198,12 @@ class RelationalTable:
             connection.rollback()
             connection.close()
 
-    def _save(self, rows: DataFrame, table: str, key: Sequence[str], mode: str) -> None:
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").mode(mode).options(**self._options(table))
-        text_keys = [name for name in text_columns(rows) if name in key]
-        if text_keys:
-            types = ", ".join(f"{name} VARCHAR({self.database.key_length})" for name in text_keys)
-            writer = writer.option("createTableColumnTypes", types)
+        if self.key:
+            texts = [name for name in text_columns(rows) if name in self.key]
+            types = [f"{name} VARCHAR({self.database.key_length})" for name in texts]
+            writer.option("createTableColumnTypes", ", ".join([*types, f"{KEY_DIGEST} CHAR(64)"]))
         writer.save()
 
     def _options(self, table: str) -> dict[str, str]:

@@ -1,16 +1,18 @@
 """Named Parquet tables, loaded by write, audit, publish.
 
 Spark's plain overwrite deletes a table before it writes the new one, and cannot read the table
-that it replaces. Here a load writes a new folder, counts what arrived, and only then publishes a
-small JSON file that lists the table's folders. A load that fails at any point leaves the table as
-it was. Files are never changed or removed, and each table has one writer at a time.
+that it replaces. Here a load writes a new folder, counts what arrived, and only then publishes it
+(see ``versions``). A load that fails before that leaves the table as it was. Each table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -20,17 +22,19 @@ from pyspark.sql.types import StructType
 
 from tillworks import storage
 from tillworks.errors import MissingTable, SchemaError
-from tillworks.functions.dates import month_start
-from tillworks.functions.text import quoted
+from tillworks.functions.text import literal, quoted
 from tillworks.operators.frames import no_rows
 from tillworks.warehouse import versions
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
-from tillworks.warehouse.versions import Part, Version, made_by, row_count, schema_of
+from tillworks.warehouse.versions import Part, Version
 
 log = logging.getLogger(__name__)
 
+# A month or day to which this many loads have added is written anew as one folder.
+MAX_FOLDERS = 100
+
 _NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_MONTH = "stored_month"
+_PERIOD = "stored_period"
 _UNDATED = "undated"
 
 
@@ -49,30 +53,42 @@ def check_name(name: str) -> str:
     return name
 
 
-def months_of(rows: DataFrame, day: str) -> list[date]:
-    """List the first days of the months in which ``rows`` fall; the calendar bounds the list."""
-    return rows.agg(F.collect_set(month_start(day))).first()[0]
+def days_of(rows: DataFrame, day: str) -> list[date]:
+    """List the days on which ``rows`` fall; the calendar bounds the list."""
+    return rows.agg(F.collect_set(F.col(day).cast("date"))).first()[0]
+
+
+def _period(version: Version) -> Column:
+    day, period = version["divided_by"] or ("", None)
+    start = {"month": f"trunc({quoted(day)}, 'month')", "day": f"date({quoted(day)})", None: "NULL"}
+    return F.expr(f"coalesce(string({start[period]}), '{_UNDATED}')")
 
 
-def _month(day: str | None) -> Column:
-    label = "NULL" if day is None else f"string(trunc({quoted(day)}, 'month'))"
-    return F.expr(f"coalesce({label}, '{_UNDATED}')")
+def _row_count(parts: Iterable[Part]) -> int:
+    return sum(part["rows"] for part in parts)
 
 
 class Warehouse:
-    """A folder of tables."""
+    """A folder of tables.
+
+    With a ``database``, every load also shows its table as ``<database>.<table>`` in Spark's
+    catalog, where plain SQL reads its current rows from any session that shares the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root
+        self.database = database and check_name(database)
+        self.own_folders: dict[str, set[str]] = defaultdict(set)
 
-    def table(self, name: str, by_month: str | None = None) -> Table:
+    def table(self, name: str, by_month: str | None = None, by_day: str | None = None) -> Table:
         """Address a table, which need not exist yet.
 
-        ``by_month`` names a date column. A table created or replaced with it is divided by
-        calendar month, so that reads and changes touch only the months concerned.
+        ``by_month`` or ``by_day`` names a date column. A table created or replaced with it is
+        divided by that period, so that reads and changes touch only the periods concerned.
         """
-        return Table(self.spark, self.root, name, by_month)
+        monthly = [by_month, "month"] if by_month else None
+        return Table(self, name, [by_day, "day"] if by_day else monthly)
 
     def table_names(self) -> list[str]:
         """List the tables that have been published."""
@@ -80,32 +96,51 @@ class Warehouse:
         return [name for name in names if self.table(name).exists()]
 
     def register_views(self) -> None:
-        """Let ``spark.sql`` query every table by name, as the table is now."""
+        """Let this session's ``spark.sql`` query every table by name, as the table is now."""
         for name in self.table_names():
             self.table(name).read().createOrReplaceTempView(name)
 
+    def release_superseded(self) -> None:
+        """Remove the folders that were written through this object and are not in use any more.
+
+        That ends DataFrames over earlier contents, and loads that are staged but not published.
+        """
+        for name, folders in self.own_folders.items():
+            table = self.table(name)
+            for folder in folders - set(table.folders() if table.exists() else ()):
+                filesystem, location = storage.locate(self.spark, folder)
+                filesystem.delete(location, True)
+                folders.remove(folder)
+
 
 class Table:
     """One table of a warehouse. Any change creates the table if it does not exist.
 
     A change may carry a ``load_id``. If the table's latest load had the same id, the change is
-    skipped, which makes it safe to replay the last batch of a stream.
+    skipped, which makes it safe to replay the last batch of a stream. Where a method takes
+    ``days``, it touches only the months or days of a divided table in which those lie.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, by_month: str | None) -> None:
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, name: str, divided_by: list[str] | None) -> None:
+        self.spark = warehouse.spark
         self.name = check_name(name)
-        self.path = f"{root}/{name}"
-        self.by_month = by_month
+        self.path = f"{warehouse.root}/{name}"
+        self.warehouse = warehouse
+        self._divided_by = divided_by
 
     def exists(self) -> bool:
         """Tell whether any load has been published."""
         return versions.latest(self.spark, self.path) is not None
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """Read the table as it is now, or only some months of a table that is divided by month."""
+    def has_taken(self, load_id: str | None) -> bool:
+        """Tell whether the table's latest load had this id."""
+        current = None if load_id is None else versions.latest(self.spark, self.path)
+        return current is not None and current["load_id"] == load_id
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """Read the table as it is now."""
         version = self._current()
-        return self._scan(version, self._parts_in(version, months))
+        return self._scan(version, self._parts_on(version, days))
 
     def read_version(self, version: Version) -> DataFrame:
         """Read the table as of a load, which may be staged and not yet published."""
@@ -118,173 +153,192 @@ class Table:
 
     def folders(self) -> list[str]:
         """List the folders that make up the table now; a retention rule may expire all others."""
-        return [f"{self.path}/{part['folder']}" for part in self._current()["parts"]]
+        return self._paths(self._current()["parts"])
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self.publish(versions.blank(1, schema, self.by_month))
+            self.publish(self._blank(1, schema))
 
     def stage(self, rows: DataFrame, load_id: str | None = None) -> Version:
         """Write and audit a replacement of the whole table without showing it to readers."""
-        number = self._base(rows)["number"] + 1
-        return self._write(rows, versions.blank(number, rows.schema, self.by_month, load_id))
+        version = self._blank(self._base(rows)["number"] + 1, rows.schema)
+        return version | {"load_id": load_id, "parts": self._write(rows, version)}
 
     def publish(self, version: Version) -> int:
         """Make a staged load the table's contents and return its row count. Safe to repeat."""
         versions.record(self.spark, self.path, version)
-        stored = row_count(version["parts"])
+        if database := self.warehouse.database:
+            home = literal(storage.absolute(self.spark, f"{self.warehouse.root}/_catalog"))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+            versions.show_as_view(self.spark, self.path, self._current(), f"{database}.{self.name}")
+        stored = _row_count(version["parts"])
         log.info("%s now holds %d rows", self.name, stored)
         return stored
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> int:
         """Replace the table's rows and schema, and return its row count."""
+        return self.publish(
+            self._current() if self.has_taken(load_id) else self.stage(rows, load_id)
+        )
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> int:
+        """Add rows, and return the table's row count."""
+        if self.has_taken(load_id):
+            return self.publish(self._current())
+        return self.publish(self._stage_exchange(self._base(rows), (), None, rows, load_id))
+
+    def replace_periods(
+        self, days: Collection[date], rows: DataFrame, load_id: str | None = None
+    ) -> int:
+        """Replace whole months or days by ``rows``, and return the table's row count."""
         base = self._base(rows)
-        if made_by(base, load_id):
-            return row_count(base["parts"])
-        return self.publish(self.stage(rows, load_id))
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add rows, and return those rows as stored."""
-        version = self._base(rows)
-        if not made_by(version, load_id):
-            version = self._stage_change(self._compacted(version), [], rows, load_id)
-            self.publish(version)
-        added = [part for part in version["parts"] if part["folder"].startswith(version["folder"])]
-        return self._scan(version, added)
-
-    def replace_months(self, months: Collection[date], rows: DataFrame) -> int:
-        """Replace the given months by ``rows``, leaving all other files alone."""
-        base = self._base(rows)
-        return self.publish(self._stage_change(base, self._parts_in(base, months), rows))
+        if not self.has_taken(load_id):
+            base = self._stage_change(base, self._parts_on(base, days), rows, load_id)
+        return self.publish(base)
 
     def exchange(
         self,
         remove: DataFrame,
         add: DataFrame,
         load_id: str | None = None,
-        months: Collection[date] | None = None,
-    ) -> None:
+        days: Collection[date] | None = None,
+    ) -> int:
         """In one load, delete the rows that match ``remove`` in all its columns, and add ``add``.
 
-        Only months that lose a row are rewritten. A caller who knows the ``months`` in which
-        ``remove`` can match spares the search of all others. ``remove`` is read twice.
+        Only periods that lose a row are rewritten. A caller who knows the ``days`` on which
+        ``remove`` can match spares the search of all others. ``remove`` is read twice. Returns the
+        table's row count.
         """
         base = self._base(add)
-        if not made_by(base, load_id):
-            base = self._compacted(base)
-            losses = self._matches_per_month(base, remove, months)
-            self.publish(self._stage_exchange(base, losses, remove, add, load_id))
+        if not self.has_taken(load_id):
+            base = self._stage_exchange(
+                base, self._matches(base, remove, days), remove, add, load_id
+            )
+        return self.publish(base)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Upserted:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+    ) -> Upserted:
         """Insert rows with a new key and let the others replace the stored row with their key.
 
         A batch with a null or repeated key is refused. ``rows`` is read several times, so
-        materialize it first if it is expensive.
+        materialize it first if it is expensive. A caller who has already found the stored rows
+        that will be ``replaced`` hands in their dates, and so spares a second search.
         """
-        batch_size, keys = count_unique(rows, key), rows.select(*key)
-        base = self._compacted(self._base(rows))
-        dated_key = base["parts"] and base["by_month"] in key
-        months = months_of(keys, base["by_month"]) if dated_key else None
-        losses = self._matches_per_month(base, keys, months)
+        batch_size, keys, base = count_unique(rows, key), rows.select(*key), self._base(rows)
+        if replaced is None:
+            dated_key = base["parts"] and base["divided_by"] and base["divided_by"][0] in key
+            days = days_of(keys, base["divided_by"][0]) if dated_key else None
+            losses = self._matches(base, keys, days)
+        else:
+            losses = dict(replaced.groupBy(_period(base)).count().collect())
         version = self._stage_exchange(base, losses, keys, rows)
 
-        replaced = sum(losses.values())
-        expected = row_count(base["parts"]) - replaced + batch_size
-        reconcile(self.name, expected, row_count(version["parts"]))
+        lost = sum(losses.values())
+        expected = _row_count(base["parts"]) - lost + batch_size
+        reconcile(self.name, expected, _row_count(version["parts"]))
         self.publish(version)
-        return Upserted(batch_size - replaced, replaced)
+        return Upserted(batch_size - lost, lost)
 
-    def _matches_per_month(
-        self, base: Version, keys: DataFrame, months: Collection[date] | None
+    def _matches(
+        self, base: Version, keys: DataFrame, days: Collection[date] | None
     ) -> dict[str, int]:
-        searched = self._parts_in(base, months)
+        """Count the stored rows of each period that match ``keys``."""
+        searched = self._parts_on(base, days)
         if not searched:
             return {}
         matches = self._scan(base, searched).join(keys, keys.columns, "left_semi")
-        return dict(matches.groupBy(_month(base["by_month"])).count().collect())
+        return dict(matches.groupBy(_period(base)).count().collect())
 
     def _stage_exchange(
         self,
         base: Version,
-        losing_months: Collection[str],
-        remove: DataFrame,
+        losing: Collection[str],
+        remove: DataFrame | None,
         add: DataFrame,
         load_id: str | None = None,
     ) -> Version:
-        rewritten = [part for part in base["parts"] if part["month"] in losing_months]
+        folders = Counter(part["period"] for part in base["parts"])
+        periods = {*losing, *(period for period in folders if folders[period] >= MAX_FOLDERS)}
+        rewritten = [part for part in base["parts"] if part["period"] in periods]
         rows = self._in_table_shape(add, base)
         if rewritten:
-            staying = self._scan(base, rewritten).join(remove, remove.columns, "left_anti")
-            rows = rows.unionByName(staying)
+            staying = self._scan(base, rewritten)
+            rows = rows.unionByName(
+                staying.join(remove, remove.columns, "anti") if losing else staying
+            )
         return self._stage_change(base, rewritten, rows, load_id)
 
-    def _compacted(self, base: Version) -> Version:
-        """Merge the small folders that many loads have left, so that a stream can run for years."""
-        fragments = versions.fragments(base["parts"])
-        if not fragments:
-            return base
-        merged = self._stage_change(base, fragments, self._scan(base, fragments))
-        reconcile(self.name, row_count(base["parts"]), row_count(merged["parts"]))
-        self.publish(merged)
-        return merged
-
     def _stage_change(
-        self, base: Version, dropped: list[Part], rows: DataFrame, load_id: str | None = None
+        self, base: Version, dropped: list[Part], rows: DataFrame, load_id: str | None
     ) -> Version:
         """Stage the version after ``base``, in which ``rows`` stand for the ``dropped`` parts."""
-        empty = versions.blank(base["number"] + 1, schema_of(base), base["by_month"], load_id)
-        written = self._write(self._in_table_shape(rows, base), empty)
-        kept = [part for part in base["parts"] if part not in dropped]
-        return written | {"parts": kept + written["parts"]}
+        version = base | {"number": base["number"] + 1, "load_id": load_id}
+        gone = {part["folder"] for part in dropped}
+        kept = [part for part in base["parts"] if part["folder"] not in gone]
+        return version | {"parts": kept + self._write(self._in_table_shape(rows, base), version)}
 
     def _in_table_shape(self, rows: DataFrame, version: Version) -> DataFrame:
-        declared = {field.name: field.dataType.simpleString() for field in schema_of(version)}
+        fields = StructType.fromJson(version["schema"])
+        declared = {field.name: field.dataType.simpleString() for field in fields}
         if dict(rows.dtypes) != declared:
             raise SchemaError(f"{self.name} has columns {declared}, not {dict(rows.dtypes)}")
         return rows.selectExpr(*map(quoted, declared))
 
-    def _write(self, rows: DataFrame, version: Version) -> Version:
-        """Fill the version's folder, and check what is read back against what was handed in."""
-        folder, day = version["folder"], version["by_month"]
+    def _write(self, rows: DataFrame, version: Version) -> list[Part]:
+        """Fill a new folder, and check what is read back against what was handed in."""
+        folder = f"load-{version['number']:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
-        if day is None:
+        if version["divided_by"] is None:
             handed_in = count_while_writing(rows, lambda out: out.write.parquet(path))
             stored = self.spark.read.schema(rows.schema).parquet(path).count()
-            parts = [Part(folder=folder, month=_UNDATED, rows=stored)]
+            parts = [Part(folder=folder, period=_UNDATED, rows=stored)]
         else:
-            # Rebalancing gives well-sized files: it merges small months and splits large ones.
-            dated = rows.withColumn(_MONTH, _month(day)).hint("rebalance", _MONTH)
+            # Rebalancing gives well-sized files: it merges small periods and splits large ones.
+            dated = rows.withColumn(_PERIOD, _period(version)).hint("rebalance", _PERIOD)
             handed_in = count_while_writing(
-                dated, lambda out: out.write.partitionBy(_MONTH).parquet(path)
+                dated, lambda out: out.write.partitionBy(_PERIOD).parquet(path)
             )
-            counts = self.spark.read.schema(dated.schema).parquet(path).groupBy(_MONTH).count()
+            counts = self.spark.read.schema(dated.schema).parquet(path).groupBy(_PERIOD).count()
             parts = [
-                Part(folder=f"{folder}/{_MONTH}={month}", month=month, rows=stored)
-                for month, stored in sorted(counts.collect())
+                Part(folder=f"{folder}/{_PERIOD}={period}", period=period, rows=stored)
+                for period, stored in sorted(counts.collect())
             ]
-        reconcile(self.name, handed_in, row_count(parts))
-        return version | {"parts": [part for part in parts if part["rows"]]}
+        self.warehouse.own_folders[self.name].update(self._paths(parts))
+        reconcile(self.name, handed_in, _row_count(parts))
+        return [part for part in parts if part["rows"]]
+
+    def _paths(self, parts: list[Part]) -> list[str]:
+        return [f"{self.path}/{part['folder']}" for part in parts]
 
     def _scan(self, version: Version, parts: list[Part]) -> DataFrame:
-        schema = schema_of(version)
+        schema = StructType.fromJson(version["schema"])
         if not parts:
             return no_rows(self.spark, schema)
-        paths = [f"{self.path}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
 
-    def _parts_in(self, version: Version, months: Collection[date] | None) -> list[Part]:
-        if months is None:
+    def _parts_on(self, version: Version, days: Collection[date] | None) -> list[Part]:
+        if days is None:
             return version["parts"]
-        if version["by_month"] is None:
-            raise ValueError(f"{self.name} is not divided by month")
-        labels = {month.isoformat() for month in months}
-        return [part for part in version["parts"] if part["month"] in labels]
+        if version["divided_by"] is None:
+            raise ValueError(f"{self.name} is not divided by date")
+        monthly = version["divided_by"][1] == "month"
+        periods = {(day.replace(day=1) if monthly else day).isoformat() for day in days}
+        return [part for part in version["parts"] if part["period"] in periods]
+
+    def _blank(self, number: int, schema: StructType) -> Version:
+        return Version(
+            number=number,
+            load_id=None,
+            schema=schema.jsonValue(),
+            divided_by=self._divided_by,
+            parts=[],
+        )
 
     def _base(self, rows: DataFrame) -> Version:
         """Return the version that a change starts from; before any load, one shaped as ``rows``."""
-        current = versions.latest(self.spark, self.path)
-        return current or versions.blank(0, rows.schema, self.by_month)
+        return versions.latest(self.spark, self.path) or self._blank(0, rows.schema)
 
     def _current(self) -> Version:
         version = versions.latest(self.spark, self.path)

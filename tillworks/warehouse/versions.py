@@ -1,11 +1,8 @@
-"""The record that each load of a table leaves: which folders make up the table from then on."""
+"""Publishing a table in one step: a small file names its folders, and a catalog view shows them."""
 
 from __future__ import annotations
 
 import bisect
-import uuid
-from collections import defaultdict
-from collections.abc import Iterable
 from typing import TypedDict
 
 from pyspark.sql import SparkSession
@@ -13,76 +10,27 @@ from pyspark.sql.types import StructType
 
 from tillworks import storage
 from tillworks.errors import LoadError
-
-MAX_PARTS_PER_MONTH = 16
+from tillworks.functions.text import quoted
 
 
 class Part(TypedDict):
-    """One folder of Parquet files, relative to its table."""
+    """One folder of Parquet files, relative to its table, and the month or day that it holds."""
 
     folder: str
-    month: str
+    period: str
     rows: int
 
 
 class Version(TypedDict):
-    """A table's contents after one load; ``folder`` is the one which that load wrote."""
+    """A table's contents after one load; ``divided_by`` is a date column, and month or day."""
 
     number: int
     load_id: str | None
-    folder: str
     schema: dict
-    by_month: str | None
+    divided_by: list[str] | None
     parts: list[Part]
 
 
-def blank(
-    number: int, schema: StructType, by_month: str | None, load_id: str | None = None
-) -> Version:
-    """Return a version without rows, and with a folder that no other attempt shares."""
-    return Version(
-        number=number,
-        load_id=load_id,
-        folder=f"load-{number:08d}-{uuid.uuid4().hex[:8]}",
-        schema=schema.jsonValue(),
-        by_month=by_month,
-        parts=[],
-    )
-
-
-def schema_of(version: Version) -> StructType:
-    """Return the columns of a version."""
-    return StructType.fromJson(version["schema"])
-
-
-def row_count(parts: Iterable[Part]) -> int:
-    """Add up the rows that were counted when the parts were written."""
-    return sum(part["rows"] for part in parts)
-
-
-def made_by(version: Version, load_id: str | None) -> bool:
-    """Tell whether a version is the work of the load with this id."""
-    return load_id is not None and version["load_id"] == load_id
-
-
-def fragments(parts: Iterable[Part]) -> list[Part]:
-    """Choose the parts worth merging in the months that have too many.
-
-    A part that outweighs all smaller ones together is left alone. Every merge thus at least
-    doubles the part that a row is in, so n loads rewrite a row only about log(n) times.
-    """
-    months = defaultdict(list)
-    for part in sorted(parts, key=lambda part: part["rows"]):
-        months[part["month"]].append(part)
-    chosen = []
-    for ascending in months.values():
-        if len(ascending) > MAX_PARTS_PER_MONTH:
-            while ascending and ascending[-1]["rows"] > row_count(ascending[:-1]):
-                ascending.pop()
-            chosen += ascending
-    return chosen
-
-
 def latest(spark: SparkSession, table_path: str) -> Version | None:
     """Read a table's last version. They are numbered without gaps, so no listing is needed."""
 
@@ -101,9 +49,22 @@ def record(spark: SparkSession, table_path: str, version: Version) -> None:
     path = _path(table_path, version["number"])
     if not storage.exists(spark, path):
         storage.write_json(spark, path, version)
-    elif storage.read_json(spark, path)["folder"] != version["folder"]:
+    elif storage.read_json(spark, path) != version:
         raise LoadError(f"{table_path} was changed by another load after this one was staged")
 
 
+def show_as_view(spark: SparkSession, table_path: str, version: Version, view: str) -> None:
+    """Point a view in Spark's catalog at a version's files, for any session to query by name."""
+    fields = StructType.fromJson(version["schema"])
+    if version["parts"]:
+        folders = ",".join(part["folder"] for part in version["parts"])
+        files = f"{storage.as_pattern(storage.absolute(spark, table_path))}/{{{folders}}}"
+        rows = f"SELECT {', '.join(map(quoted, fields.names))} FROM parquet.{quoted(files)}"
+    else:
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in fields]
+        rows = f"SELECT {', '.join(nulls)} LIMIT 0"
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {rows}")
+
+
 def _path(table_path: str, number: int) -> str:
     return f"{table_path}/_versions/{number:08d}.json"
