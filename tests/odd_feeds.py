@@ -170,6 +170,11 @@ def _upload(dirt: _Dirt, number: int) -> tuple:
     return dataset, f"upload_{number // 2}.csv", text, FIRST_DAY + timedelta(days=number)
 
 
+def _planned_promotion(dirt: _Dirt) -> tuple:
+    depth = dirt.choice(("1", "20", " 25", "+30", "99", "0", "-10", "100", "20%", "2.0", None))
+    return dirt.skewed([*PRODUCT_IDS, "p1"]), dirt.written(dirt.moment()), depth
+
+
 def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
     """Return the rows of every feed."""
     dirt = _Dirt(seed)
@@ -190,4 +195,5 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         "order_corrections": dirt.numbered(_corrections(dirt), repeat=0.1),
         "catalog_changes": dirt.numbered(changes, repeat=0.1),
         "csv_files": dirt.numbered([_upload(dirt, number) for number in range(90)], repeat=0.1),
+        "promo_calendar": dirt.numbered([_planned_promotion(dirt) for _ in range(150)]),
     }

@@ -30,6 +30,7 @@ FEED_COLUMNS = {
     "order_corrections": ["row_no", *ORDER_LINES.required_columns, "delivered_on"],
     "catalog_changes": ["row_no", *CATALOG.required_columns, "delivered_on"],
     "csv_files": ["file_id", "dataset", "file_name", "csv_text", "delivered_on"],
+    "promo_calendar": ["row_no", "product_id", "week_start", "depth_pct"],
 }
 _ARROW_TYPES = {"row_no": pa.int64(), "file_id": pa.int64(), "delivered_on": pa.date32()}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}

@@ -15,6 +15,11 @@ from tillworks.scratch import materialize
 SHELF = ["category", "subcategory"]
 
 
+def mostly_discounted() -> Column:
+    """Aggregate lines to whether more than half of them have a discount."""
+    return 2 * F.count_if(is_promoted()) > F.count("*")
+
+
 def product_weeks(lines: DataFrame, keep: list[str] | tuple[()] = ()) -> DataFrame:
     """Sum order lines per product and week, keeping the product attributes named in ``keep``.
 
@@ -26,7 +31,7 @@ def product_weeks(lines: DataFrame, keep: list[str] | tuple[()] = ()) -> DataFra
         total("quantity").alias("units"),
         total(F.expr(GROSS_VALUE)).alias("gross"),
         total(F.when(priced, F.col("discount"))).alias("discount"),
-        (2 * F.count_if(is_promoted()) > F.count("*")).alias("promoted"),
+        mostly_discounted().alias("promoted"),
     )
 
 

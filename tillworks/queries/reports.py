@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import copurchase, households, promotions, sales, sketches
+from tillworks.analytics import copurchase, households, promo_calendar, promotions, sales, sketches
 from tillworks.operators.revisions import product_history
 from tillworks.queries import baskets, orders
 from tillworks.queries.settings import new_warehouse
@@ -90,6 +90,12 @@ def promo_events(spark: SparkSession, folder: str) -> DataFrame:
     return promotions.promo_events(orders.fact_transactions(spark, folder))
 
 
+def promo_calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which planned promotions ran, which did not, and which ran without a plan."""
+    calendar = read_feed(spark, folder, promo_calendar.CALENDAR.name)
+    return promo_calendar.promo_calendar_audit(orders.fact_transactions(spark, folder), calendar)
+
+
 def promo_cannibalization(spark: SparkSession, folder: str) -> DataFrame:
     """Show whether the rest of a subcategory sells less while one of its products is promoted."""
     return promotions.promo_cannibalization(orders.enrich_order_lines(spark, folder))

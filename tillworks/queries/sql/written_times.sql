@@ -3,6 +3,7 @@ WITH texts AS (
     SELECT transaction_date AS text FROM raw_transactions
     UNION SELECT order_timestamp FROM raw_order_lines
     UNION SELECT order_timestamp FROM order_corrections
+    UNION SELECT week_start FROM promo_calendar
 ), halves AS (
     SELECT text, unnest(regexp_extract(
         regexp_replace(text, $PADDING, '', 'g'),
