@@ -41,6 +41,12 @@ def test_very_long_texts_and_words_longer_than_the_overlap(spark, vocabulary):
     assert_rows(byte_bpe.encode(documents(spark, rows), vocabulary), in_one_go(vocabulary, rows))
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_tiktoken(spark, vocabulary):
+    points = [*range(0x500, 0x900), *range(0x11D00, 0x11E00), *range(0x32300, 0x32400)]
+    rows = [(1, "".join(f"{chr(point)}'s " for point in points))]
+    assert_rows(byte_bpe.encode(documents(spark, rows), vocabulary), in_one_go(vocabulary, rows))
+
+
 def test_a_pattern_that_never_falls_into_step_is_still_exact(spark, vocabulary):
     in_threes = byte_bpe.Vocabulary(vocabulary.ranks, r"\p{N}{1,3}|[^\p{N}]+")
     rows = [(1, "1234567890" * 40)]

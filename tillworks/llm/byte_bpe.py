@@ -9,8 +9,11 @@ stitched there, and then the pieces are encoded. The ids are those of encoding t
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import itertools
+import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -60,6 +63,34 @@ class Vocabulary:
         return cls(ranks, pattern)
 
 
+@functools.cache
+def _newer_characters() -> str:
+    """Match the characters that ``regex`` knows, but tiktoken's older Unicode tables do not."""
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    unassigned = tiktoken.Encoding(
+        "unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={}
+    )
+    newer = unassigned.decode(unassigned.encode_ordinary(regex.sub(r"\p{C}+", "", everything)))
+    points = np.array([*map(ord, newer), sys.maxunicode])
+    ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in ranges) + "]"
+
+
+class _Splitter:
+    """Splits a text into pre-tokens, taking characters as unassigned where tiktoken does so."""
+
+    def __init__(self, pattern: str, newer_characters: str) -> None:
+        self._pattern, self._newer = regex.compile(pattern), re.compile(newer_characters)
+        self._maybe_newer = re.compile(f"[{newer_characters[1]}-{chr(sys.maxunicode)}]")
+
+    def __call__(self, text: str) -> list[str]:
+        if not (self._maybe_newer.search(text) and self._newer.search(text)):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(self._newer.sub(chr(sys.maxunicode), text))
+        return [text[match.start() : match.end()] for match in matches]
+
+
 class _PieceEncoder(dict):
     """Merges the bytes of single pre-tokens, and remembers a bounded number of the results."""
 
@@ -145,8 +176,10 @@ def _with_ids(rows: DataFrame, *columns: str) -> StructType:
 
 
 def _encode_single_chunks(texts: DataFrame, vocabulary: Vocabulary, round_trip: bool) -> DataFrame:
+    split = _Splitter(vocabulary.pattern, _newer_characters())
+
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, encoder = regex.compile(vocabulary.pattern).findall, _PieceEncoder(vocabulary)
+        encoder = _PieceEncoder(vocabulary)
         decoder = _Decoder(vocabulary) if round_trip else None
         for batch in batches:
             for run in text_runs(batch["text"]):
@@ -188,10 +221,9 @@ def _pre_tokenise(
     chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int
 ) -> DataFrame:
     """Add the ``sizes`` of a chunk's pre-tokens, and where they start within its two overlaps."""
-    added = ("sizes", "head", "tail")
+    split, added = _Splitter(vocabulary.pattern, _newer_characters()), ("sizes", "head", "tail")
 
     def split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(vocabulary.pattern).findall
         for batch in batches:
             for row, text in enumerate(batch["text"]):
                 sizes = np.fromiter(map(len, split(text.as_py())), np.int32)
