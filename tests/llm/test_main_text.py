@@ -80,6 +80,7 @@ def test_marginals_equal_a_sum_over_all_labellings():
         ("<p>a &amp;lt; <b>b</b>c\n\t d<br>e&nbsp;&#233;", ["a &lt; bc d e é"]),
         ("<p><b>open<br><p>next</p>after<hr>rule", ["open", "next", "after", "rule"]),
         ("<ul><li>one<li>two<ul><li>inner</ul></ul></div></p>end", ["one", "two", "inner", "end"]),
+        ("<body hidden><b><p>bold</b> plain</p>loose</p>end", ["bold plain", "loose", "end"]),
         ("a<!-- <p>no</p> -->b<![odd[ x ]]>c<script>1 < 2</script>d", ["abcd"]),
         ("<p hidden>no<p>yes<span style='display: none'>no</span><svg/>!", ["yes!"]),
         ("1 < 2 &#" + "9" * 5000 + ";", ["1 < 2 �"]),
@@ -94,6 +95,11 @@ def test_layouts_that_training_never_saw(spark, model, layout):
     assert_extracts(spark, model, [page(layout, seed) for seed in range(0, 500, 100)])
 
 
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(spark, model):
+    source, text = page("named", 1)
+    assert_extracts(spark, model, [(source.replace("h1>", "h2>"), text)])
+
+
 def test_given_labels_change_what_is_extracted(spark):
     def without_headline(seed: int) -> tuple[str, str]:
         source, text = page("unnamed", seed)

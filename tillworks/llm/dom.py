@@ -95,7 +95,8 @@ class _TreeBuilder(HTMLParser):
             return
         node = self._open[-1][1]
         hidden = tag in UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style", ""))
-        if hidden and not self._unseen:
+        # A page that hides all of itself does so only until its scripts have run.
+        if hidden and not self._unseen and tag not in ("html", "body"):
             self._unseen = len(self._open)
         if not self._unseen and (tag in BLOCKS or (furniture and self._starts_own_block())):
             article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_NAMES)
@@ -122,6 +123,14 @@ class _TreeBuilder(HTMLParser):
             self.end_text()
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p" and not self._unseen:
+            self.end_text()
+        if self._depths[tag] and tag not in BLOCKS and not self._unseen:
+            place = next(at for at in range(len(self._open) - 1, 0, -1) if self._open[at][0] == tag)
+            if self._open[place][1] == self._open[place - 1][1]:
+                # Formatting that began before the open block ends without ending that block.
+                self._depths[self._open.pop(place)[0]] -= 1
+                return
         closed = None
         while self._depths[tag] and closed != tag:
             if self._open[-1][1] != self._open[-2][1]:
@@ -156,8 +165,13 @@ def parse(html: str) -> list[Node]:
 
 
 def _clear_wrappers(nodes: list[Node]) -> None:
-    """A wrapper of the headline and most of the text is no furniture, whatever it is called."""
+    """A wrapper of the headline and most of the text is no furniture, whatever it is called.
+
+    On a page without a headline, the first element that is named like an article stands in for it.
+    """
     central = [node.tag in ("h1", "main", "body") for node in nodes]
+    if not any(node.tag == "h1" for node in nodes):
+        central[next((index for index, node in enumerate(nodes) if node.article), 0)] = True
     for index in range(len(nodes) - 1, 0, -1):
         node = nodes[index]
         central[node.parent] |= central[index]
