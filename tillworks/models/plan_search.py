@@ -16,8 +16,8 @@ from pyspark import cloudpickle
 # Lets tasks run this module on executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SHELF_COST_STEPS = 1024
-CHAIN_COST_STEPS = 8192
+SHELF_COST_STEPS = 256
+CHAIN_COST_STEPS = 4096
 
 
 def _unbeaten(
@@ -62,16 +62,38 @@ def shelf_plans(options: pa.Table, budget: float, slots: int) -> np.ndarray:
     return chosen[_unbeaten(np.sqrt(cost / budget) * SHELF_COST_STEPS, gain, SHELF_COST_STEPS)]
 
 
-def share_budget(shelves: Sequence[tuple[np.ndarray, np.ndarray]], budget: float) -> list[int]:
-    """Choose one of each shelf's plans, given as costs and gains, or -1 for none."""
+def _contenders(shelves: Sequence[np.ndarray], budget: float) -> list[np.ndarray]:
+    """Find the plans of each shelf that can be part of the best choice.
+
+    Put the lowest price on discounts at which the shelves' own favourites fit the budget. No choice
+    beats theirs by more than what is left unspent is worth, so no plan may fall further behind.
+    """
+
+    def spent(price: float) -> float:
+        return sum(costs[np.argmax(gains - price * costs)] for costs, gains in shelves)
+
+    low, price = 0.0, 1.0
+    while spent(price) > budget:
+        price *= 2
+    for _ in range(40):
+        middle = (low + price) / 2
+        low, price = (middle, price) if spent(middle) > budget else (low, middle)
+    slack = price * (budget * (1 + 1e-9) - spent(price))
+    values = [gains - price * costs for costs, gains in shelves]
+    return [np.flatnonzero(value >= value.max() - slack) for value in values]
+
+
+def share_budget(shelves: Sequence[np.ndarray], budget: float) -> list[int]:
+    """Choose one of each shelf's plans, given as a row of costs and one of gains; -1 for none."""
+    shelves = [np.insert(plans, 0, 0, axis=1) for plans in shelves]
     cost, gain, trail = np.zeros(1), np.zeros(1), []
-    for costs, gains in shelves:
-        joint_cost = np.add.outer(cost, np.concatenate([[0], costs]))
-        earlier, plan = np.nonzero(joint_cost <= budget)
-        cost, gain = joint_cost[earlier, plan], gain[earlier] + np.concatenate([[0], gains])[plan]
-        kept = _unbeaten(cost / budget * CHAIN_COST_STEPS, gain, CHAIN_COST_STEPS)
+    for (costs, gains), own in zip(shelves, _contenders(shelves, budget)):
+        earlier, pick = np.nonzero(np.add.outer(cost, costs[own]) <= budget)
+        cost, gain = cost[earlier] + costs[own[pick]], gain[earlier] + gains[own[pick]]
+        step = (cost - cost.min()) / (np.ptp(cost) or 1) * CHAIN_COST_STEPS
+        kept = _unbeaten(step, gain, CHAIN_COST_STEPS)
         cost, gain = cost[kept], gain[kept]
-        trail.append((earlier[kept], plan[kept] - 1))
+        trail.append((earlier[kept], own[pick[kept]] - 1))
     best, choices = gain.argmax(), []
     for earlier, plan in reversed(trail):
         choices.insert(0, int(plan[best]))

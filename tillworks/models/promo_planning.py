@@ -144,6 +144,8 @@ def choose_plan(
     every level of cost in a task of its own, and the budget is then shared out among the shelves
     (see ``plan_search``). ``incremental_sales`` is net of the discount and of the dip afterwards.
     """
+    if budget < 0:
+        raise ValueError("the budget cannot be negative")
     if (slots_per_shelf + 1) ** len(seasons) > MAX_SLOT_STATES:
         raise ValueError("too many weeks or slots for one plan; plan fewer weeks at a time")
     options = (
@@ -180,7 +182,9 @@ def choose_plan(
         return own.take(chosen[plan_no, slot]).append_column("plan_no", pa.array(plan_no))
 
     schema = options.withColumn("plan_no", F.expr("0L")).schema.toNullable()
-    plans = materialize(options.groupBy("shelf").applyInArrow(plan_shelf, schema))
+    # The rows are few but the search is long, so do not let Spark merge the shelves into one task.
+    dealt = options.repartition(demand.sparkSession.sparkContext.defaultParallelism, "shelf")
+    plans = materialize(dealt.groupBy("shelf").applyInArrow(plan_shelf, schema))
     outcomes = plans.groupBy("shelf", "plan_no").sum("discount_cost", "incremental_sales")
     shelves = [list(own) for _, own in groupby(sorted(outcomes.collect()), lambda row: row.shelf)]
     picks = share_budget([np.array([row[2:] for row in own]).T for own in shelves], budget)
