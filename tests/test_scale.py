@@ -90,9 +90,13 @@ def test_copies_of_one_order_line_are_thinned_before_the_shuffle(spark):
 
 def test_a_huge_basket_is_summed_before_the_shuffle(spark):
     lines = till_rows(
-        spark, transaction_date="DATE'2025-01-04'", quantity="1", department="'D'", category="'C'"
+        spark,
+        transaction_date="date_from_unix_date(id DIV 1000000)",
+        quantity="1",
+        department="'D'",
+        category="'C'",
     )
-    assert max(shuffled_rows(baskets.basket_summary(lines))) == 4 * 10
+    assert shuffled_rows(baskets.basket_summary(lines)) == [4]
 
 
 def test_a_huge_basket_is_split_when_it_is_reopened_in_any_session(spark, capsys):

@@ -22,9 +22,9 @@ def heaviest(value: Column | str, weight: Column | str) -> Column:
 
 
 def label_count(label: str) -> Column:
-    """Count distinct non-null labels of the product hierarchy, such as departments.
+    """Count distinct non-null members of the product hierarchy, from departments to products.
 
-    The hierarchy bounds the set however many lines a group has. Unlike a second
-    ``count_distinct``, this does not multiply the rows before the shuffle. Not for ids.
+    The range on sale bounds the set however many lines a group has. Unlike a second
+    ``count_distinct``, this does not multiply the rows before the shuffle. Not for households.
     """
     return F.expr(f"bigint(size(collect_set({label})))")

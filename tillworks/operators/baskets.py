@@ -74,28 +74,18 @@ def basket_summary(enriched: DataFrame, order: str = ROW_NO) -> DataFrame:
     """Roll enriched lines up to one row per basket.
 
     Spend is what was paid, not the list value, and ``avg_item_price`` is a mean per line. The
-    basket's store is the first one known in ``order``. Lines are summed per product first, which
-    counts the distinct products and spreads the huge baskets of a shared card over many tasks.
+    basket's store is the first one known in ``order``. Every task sums its own lines before the one
+    shuffle, so even a shared card's basket sends no more than a set of product ids from each.
     """
-    per_product = (
+    return (
         enriched.dropna(subset=BASKET_KEY)
-        .groupBy(*BASKET_KEY, "product_id", "department", "category")
+        .groupBy(*BASKET_KEY)
         .agg(
             first_known("store_id", order).alias("store_id"),
-            F.expr(f"min(if(store_id IS NULL, NULL, {order})) AS store_seen_at"),
-            F.expr("sum(quantity) AS quantity"),
-            F.expr("sum(sales_amount) AS sales_amount"),
-            F.expr("count(sales_amount) AS priced_lines"),
-        )
-    )
-    return (
-        per_product.groupBy(*BASKET_KEY)
-        .agg(
-            first_known("store_id", "store_seen_at").alias("store_id"),
             total("quantity").alias("item_count"),
-            F.count("product_id").alias("unique_products"),
+            label_count("product_id").alias("unique_products"),
             total("sales_amount").alias("total_spend"),
-            F.try_divide(F.sum("sales_amount"), F.sum("priced_lines")).alias("avg_item_price"),
+            F.try_divide(F.sum("sales_amount"), F.count("sales_amount")).alias("avg_item_price"),
             label_count("department").alias("departments_visited"),
             label_count("category").alias("category_breadth"),
         )

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feeds compress about twentyfold, so a small file is still worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A table divided by day has hundreds of folders; list them in a few tasks, not one each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Every batch of a stream runs the same hundred or so generated classes; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
