@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,8 @@ from tillworks.llm.inputs import WIDE_ROWS, whole_text
 from tillworks.scratch import materialize
 
 ID_BYTES = 4
-SLICE_BYTES = 4 << 20
-REMEMBERED_BYTES = 8 << 20
+SLICE_BYTES = 8 << 20
+REMEMBERED_BYTES = 24 << 20
 BYTES_PER_CALL = 2048
 
 
@@ -40,37 +41,42 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         trial = " One word,  two\twords\r\n\x0b\x0cand 3 more. "
         self._by_word = self._whole(trial) == b"".join(map(self._whole, trial.split()))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, and divide the ids among them by their offsets."""
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, starts = array("I", encoding.ids).tobytes(), [start for start, _ in encoding.offsets]
-        cuts = np.searchsorted(starts, bounds_of([len(word) + 1 for word in words])) * ID_BYTES
-        cuts = cuts.tolist()
-        self._known.update(zip(words, (ids[begin:end] for begin, end in zip(cuts, cuts[1:]))))
+    def _each(self, words: pa.Array) -> pa.Array:
+        """Encode many words a call, and divide the ids among them by their offsets."""
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        runs = list(text_runs(words, BYTES_PER_CALL))
+        lines = pc.binary_join(lists(words, [run.stop - run.start for run in runs]), " ")
+        ids, id_starts = array("I"), [word_starts[:0]]
+        for run, line in zip(runs, lines.to_pylist()):
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            id_starts.append(word_starts[run.start] + starts)
+        cuts = np.searchsorted(np.concatenate(id_starts), word_starts).astype(np.int32) * ID_BYTES
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids.tobytes())]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the packed ids of each text."""
         if not self._by_word:
             return [self._whole(text) for text in texts.to_pylist()]
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words, sizes = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._known_bytes += sum(map(len, new))
-        for run in text_runs(pa.array(new, pa.string()), BYTES_PER_CALL):
-            self._learn(new[run])
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
-        return pc.binary_join(lists(ids.take(coded.indices), sizes), b"").to_pylist()
+        words, sizes = split_words(texts.cast(pa.string()))
+        # Codes are given in order of appearance, so the known words keep theirs.
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids[:known], self._each(self._words[known:])])
+        packed = pc.binary_join(lists(self._ids.take(coded.indices[known:]), sizes), b"")
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        return packed.to_pylist()
 
 
 def cut_pieces(
