@@ -138,18 +138,19 @@ def spherical_k_means(vectors: list[Vector], clusters: int) -> tuple[np.ndarray,
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Take each language's distinct texts with the lowest hashes, shuffling no other text."""
+    """Choose each language's distinct texts by their hashes.
+
+    A filter first leaves about twice as many as are wanted, so only those meet in one task.
+    """
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_group(
-        drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language, "n"
-    )
-    limits = (
-        lowest.groupBy("lang").agg(F.max("draw").alias("last")).limit(MAX_LANGUAGES + 1).toArrow()
-    )
-    if len(limits) > MAX_LANGUAGES:
+    sizes = drawn.groupBy("lang").agg(F.count_distinct("draw").alias("texts"))
+    sizes = sizes.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values")
-    chosen = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang")
-    return keep_first(chosen.where("draw <= last"), ["lang", "draw"], ["text"])
+    sized = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
+    thinned = sized.where(F.pmod("draw", "texts") < 2 * per_language + 32)
+    distinct = keep_first(thinned, ["lang", "draw"], ["text"])
+    return top_per_group(distinct, ["lang"], ["draw"], per_language, "place")
 
 
 def train(documents: DataFrame, centroids: int = 4, max_examples: int = 1000) -> LanguageModel:
