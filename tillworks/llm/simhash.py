@@ -92,10 +92,11 @@ def drop_near_duplicates(
     )
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = materialize(documents.select(identity.alias("identity"), hashed))
-    keepers = _smallest_reachable(prints, "identity", max_distance).select("smallest").distinct()
-    rows = documents.select(F.struct("*").alias("row"), identity.alias("smallest"))
-    kept = rows.join(keepers, "smallest", "semi")
-    return keep_first(kept, ["smallest"], ["xxhash64(string(row))"]).select("row.*")
+    keepers = _smallest_reachable(prints, "identity", max_distance)
+    # With the key as text, the join and the choice among repeated rows share one shuffle.
+    rows = documents.select(F.struct("*").alias("row"), identity.cast("string").alias("key"))
+    kept = rows.join(keepers.selectExpr("string(smallest) AS key").distinct(), "key", "semi")
+    return keep_first(kept, ["key"], ["xxhash64(string(row))"]).select("row.*")
 
 
 def _smallest_reachable(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
