@@ -93,10 +93,12 @@ def drop_near_duplicates(
     hashed = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = materialize(documents.select(identity.alias("identity"), hashed))
     keepers = _smallest_reachable(prints, "identity", max_distance)
-    # With the key as text, the join and the choice among repeated rows share one shuffle.
+    # Repeated rows are thinned before the shuffle, which a key of plain text lets the join share.
     rows = documents.select(F.struct("*").alias("row"), identity.cast("string").alias("key"))
-    kept = rows.join(keepers.selectExpr("string(smallest) AS key").distinct(), "key", "semi")
-    return keep_first(kept, ["key"], ["xxhash64(string(row))"]).select("row.*")
+    rows = keep_first(rows, ["key"], ["xxhash64(string(row))"])
+    return (
+        rows.join(keepers.selectExpr("string(smallest) AS key").distinct(), "key").select("row.*")
+    )
 
 
 def _smallest_reachable(prints: DataFrame, column: str, max_distance: int) -> DataFrame:
