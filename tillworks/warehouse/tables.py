@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import logging
+import posixpath
 import re
 import uuid
 from collections import Counter, defaultdict
@@ -107,7 +108,8 @@ class Warehouse:
         """
         for name, folders in self.own_folders.items():
             table = self.table(name)
-            for folder in folders - set(table.folders() if table.exists() else ()):
+            in_use = table.folders() if table.exists() else []
+            for folder in folders.difference(in_use, map(posixpath.dirname, in_use)):
                 filesystem, location = storage.locate(self.spark, folder)
                 filesystem.delete(location, True)
                 folders.remove(folder)
@@ -305,7 +307,7 @@ class Table:
                 Part(folder=f"{folder}/{_PERIOD}={period}", period=period, rows=stored)
                 for period, stored in sorted(counts.collect())
             ]
-        self.warehouse.own_folders[self.name].update(self._paths(parts))
+        self.warehouse.own_folders[self.name].update([path], self._paths(parts))
         reconcile(self.name, handed_in, _row_count(parts))
         return [part for part in parts if part["rows"]]
 
