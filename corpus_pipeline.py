@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import language_id, packing, quality_rules, simhash
-from tillworks.llm.inputs import tokenizer_file
+from tillworks.llm.inputs import prefer_small_batches, tokenizer_file
 from tillworks.llm.queries import PACKING_TOKENIZER
 from tillworks.scratch import materialize, released_afterwards
 from tillworks.session import build_session
@@ -27,6 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as an empty one, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     labelled = read_feed(spark, sf_dir, "documents"), read_feed(spark, sf_dir, "labels")
     return quality_rules.keep_good(docs, quality_rules.train(*labelled))
 
@@ -37,6 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go too. A document needs no ``lang`` of its own to stay,
     and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
@@ -45,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows are one group, and so are all null and empty texts.
     """
+    prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -53,6 +56,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a single end token, and repeated rows are each packed.
     """
+    prefer_small_batches(spark)
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return placed.select(*placed.drop("ids").columns, "ids")

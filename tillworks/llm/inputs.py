@@ -19,6 +19,7 @@ WIDE_ROWS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,6 +49,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes of text at a time.
+
+    Spark's default of 10,000 rows is tens of megabytes, held several times over by every task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files as it ends, instead of at some later time.
