@@ -87,9 +87,10 @@ def test_scores_match_the_plain_model(spark, order):
     assert_rows(katz.train_and_score(table, F.col("doc_id") % 3 > 0, order), expected)
 
 
-def test_a_stored_model_scores_new_and_very_long_texts(spark):
+def test_a_saved_model_scores_new_and_very_long_texts(spark, tmp_path):
     texts = [prose(seed, 200) for seed in range(10)]
-    model, plain = katz.train(documents(spark, enumerate(texts))), PlainKatz(texts, 2)
+    katz.train(documents(spark, enumerate(texts))).save(str(tmp_path))
+    model, plain = katz.load(spark, str(tmp_path)), PlainKatz(texts, 2)
     rows = [(1, "the an " * 800_000), (2, "never seen before"), (3, None), (4, texts[0])]
     expected = [(doc_id, True, *plain.row(text)) for doc_id, text in rows]
     assert_rows(model.score(documents(spark, rows).coalesce(1)), expected)

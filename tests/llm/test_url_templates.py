@@ -76,12 +76,15 @@ def test_a_rule_overrides_the_tree_and_a_block_wins_a_tie(spark):
         judged(spark, [], [UrlRule("maybe", "a.test", "/")])
 
 
-def test_very_long_paths_and_repeated_rows(spark):
-    deep = "http://a.test" + "/loop" * 50_000
-    pages = frame(spark, "page_id long, url string", [(None, "http://a.test/"), *[(1, deep)] * 8])
+def test_very_long_paths_count_to_their_end_and_repeated_rows_each_count(spark):
+    deep = "/loop" * 50_000
+    rows = [
+        (None, "http://a.test/"), *[(1, f"http://a.test{deep}")] * 8, (2, f"http://a.test{deep}/x")
+    ]
+    pages = frame(spark, "page_id long, url string", rows)
     verdicts = url_templates.judge(pages, settings=TreeSettings(levels=2))
-    expected = [(None, 1, "/"), *[(1, 250_000, "/loop/loop/**")] * 8]
-    assert_rows(verdicts.select("page_id", F.length("path"), "template"), expected)
+    expected = [(None, "/", "/"), *[(1, deep, deep)] * 8, (2, f"{deep}/x", "/loop/<path>")]
+    assert_rows(verdicts.select("page_id", "path", "template"), expected)
 
 
 def test_suspect_words_stand_between_non_letters(spark):

@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks import storage
 from tillworks.llm.batches import bounds_of, flat, one_row, places_in_runs, split_words, text_runs
 from tillworks.llm.inputs import WIDE_ROWS, shuffles_released, whole_text
 from tillworks.llm.shards import Arrays, Block, ShardedTable, received, send
@@ -114,6 +115,33 @@ class KatzModel:
                 corpus = _with_word_ids(blocks, self.vocabulary)
             return _scores(self, corpus)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Its description comes last, and marks it as whole."""
+        for order, table in enumerate((self.vocabulary, *self.tables)):
+            table.rows.write.options(**WIDE_ROWS).parquet(_table_path(folder, order))
+        smoothing = asdict(self.smoothing) | {"freed": np.array(self.smoothing.freed).tolist()}
+        description = {"shards": self.vocabulary.shards, "smoothing": smoothing}
+        storage.write_json(self.vocabulary.rows.sparkSession, f"{folder}/model.json", description)
+
+
+def load(spark: SparkSession, folder: str) -> KatzModel:
+    """Open a model that ``KatzModel.save`` has written."""
+    description = storage.read_json(spark, f"{folder}/model.json")
+    freed = tuple(map(np.array, description["smoothing"]["freed"]))
+
+    def table(order: int) -> ShardedTable:
+        rows = spark.read.parquet(_table_path(folder, order))
+        return ShardedTable(rows, _key_names(order) or ["word_hash"], description["shards"])
+
+    vocabulary, *tables = map(table, range(len(freed) + 1))
+    return KatzModel(
+        vocabulary, tuple(tables), Smoothing(**description["smoothing"] | {"freed": freed})
+    )
+
+
+def _table_path(folder: str, order: int) -> str:
+    return f"{folder}/{order}-grams" if order else f"{folder}/vocabulary"
+
 
 def train(documents: DataFrame, order: int = 2, discount_up_to: int = 5) -> KatzModel:
     """Learn a model from every whole ``text``; ``train_and_score`` describes how."""

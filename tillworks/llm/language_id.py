@@ -157,7 +157,8 @@ def train(documents: DataFrame, centroids: int = 4, max_examples: int = 1000) ->
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies are counted over all of them. Each language's up to ``centroids`` centroids
-    are fitted, in a task of its own, on at most ``max_examples`` distinct texts.
+    are fitted, in a task of its own, on at most ``max_examples`` distinct texts. Over
+    ``MAX_LANGUAGES`` languages are a ``ValueError``, which bounds the model's size.
     """
     labelled = documents.select(F.col("lang").cast("string"), whole_text()).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")

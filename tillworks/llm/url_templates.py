@@ -46,7 +46,7 @@ class TreeSettings(NamedTuple):
         min_pages: The pages that a segment needs to stay literal.
         min_labels: The labels that a branch needs before it is compared with its siblings.
         z_limit: The standard errors within which two shares of bad labels count as the same.
-        levels: The segments that are told apart; deeper ones are matched by a closing ``**``.
+        levels: The depth of the tree. Its last level takes all the rest of a path as one segment.
         prior: The share of bad labels that is assumed of a template without any.
         prior_labels: The number of labels that this assumption is worth.
         reject_at: The smoothed share from which a template is rejected.
@@ -146,17 +146,18 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _with_templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """Walk every distinct path down its host's tree, while the tree is being built."""
-    segments = F.array_remove(F.split("path", "/"), "")
+    segments = F.array_remove(F.split(F.btrim("path", F.lit("/")), "/+", settings.levels), "")
     walking = materialize(paths.withColumns({"segments": segments, "template": F.lit("")}))
     (deepest,) = walking.agg(F.max(F.size("segments"))).first()
     arrived, parent = [], ["host", "template"]
     branch = (
         F.when(F.col("pages") >= settings.min_pages, F.col("segment"))
+        .when(F.col("segment").contains("/"), "<path>")
         .when(F.col("segment").rlike(r"^[0-9]+\z"), "<number>")
         .when(F.col("segment").rlike("[0-9]"), "<code>")
         .otherwise("<word>")
     )
-    for level in range(min(deepest or 0, settings.levels)):
+    for level in range(deepest or 0):
         arrived.append(walking.where(F.size("segments") == level))
         going_on = walking.where(F.size("segments") > level)
         going_on = going_on.withColumn("segment", F.col("segments")[level])
@@ -168,11 +169,7 @@ def _with_templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
             .withColumn("template", F.concat_ws("/", "template", F.coalesce("merged", "branch")))
             .select(walking.columns)
         )
-    template = (
-        F.when(F.size("segments") > settings.levels, F.concat("template", F.lit("/**")))
-        .when(F.size("segments") == 0, "/")
-        .otherwise(F.col("template"))
-    )
+    template = F.when(F.size("segments") == 0, "/").otherwise(F.col("template"))
     return union_all([*arrived, walking]).withColumn("template", template).drop("segments")
 
 
