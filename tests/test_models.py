@@ -16,6 +16,7 @@ from tillworks.functions.dates import week_start
 from tillworks.models import (
     forecast,
     lookalikes,
+    plan_search,
     promo_planning,
     propensity,
     recommendations,
@@ -283,6 +284,19 @@ def test_a_plan_learns_a_planted_response_and_keeps_its_limits(spark):
     assert response.tolist() == pytest.approx([6] * len(plan), rel=0.15)
 
 
+def test_a_budget_is_shared_among_shelves_as_by_trying_everything():
+    chance = np.random.default_rng(2)
+    for _ in range(100):
+        shelves, budget = list(chance.uniform(1, 10, (4, 2, 3))), chance.uniform(0, 30)
+        with_nothing = [np.column_stack([plans, [0, 0]]).T for plans in shelves]
+        best = max(
+            gain for cost, gain in map(sum, itertools.product(*with_nothing)) if cost <= budget
+        )
+        picks = plan_search.share_budget(shelves, budget)
+        cost, gain = sum(plans[pick] for plans, pick in zip(with_nothing, picks))
+        assert cost <= budget and gain == pytest.approx(best)
+
+
 @pytest.mark.parametrize("budget", [0.0, 45.0, 120.0, 1000.0])
 def test_no_other_plan_within_the_budget_gains_more(spark, budget):
     products = [

@@ -86,10 +86,14 @@ def _contenders(shelves: Sequence[np.ndarray], budget: float) -> list[np.ndarray
 def share_budget(shelves: Sequence[np.ndarray], budget: float) -> list[int]:
     """Choose one of each shelf's plans, given as a row of costs and one of gains; -1 for none."""
     shelves = [np.insert(plans, 0, 0, axis=1) for plans in shelves]
+    contenders = _contenders(shelves, budget)
+    cheapest = [costs[own].min() for (costs, _), own in zip(shelves, contenders)]
     cost, gain, trail = np.zeros(1), np.zeros(1), []
-    for (costs, gains), own in zip(shelves, _contenders(shelves, budget)):
-        earlier, pick = np.nonzero(np.add.outer(cost, costs[own]) <= budget)
-        cost, gain = cost[earlier] + costs[own[pick]], gain[earlier] + gains[own[pick]]
+    for done, ((costs, gains), own) in enumerate(zip(shelves, contenders), start=1):
+        # Leave enough for the cheapest contender of every shelf that is still to come.
+        joint = np.add.outer(cost, costs[own])
+        earlier, pick = np.nonzero(joint <= max(budget - sum(cheapest[done:]), joint.min()))
+        cost, gain = joint[earlier, pick], gain[earlier] + gains[own[pick]]
         step = (cost - cost.min()) / (np.ptp(cost) or 1) * CHAIN_COST_STEPS
         kept = _unbeaten(step, gain, CHAIN_COST_STEPS)
         cost, gain = cost[kept], gain[kept]
