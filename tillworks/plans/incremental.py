@@ -14,7 +14,7 @@ from tillworks.functions.dates import week_start
 from tillworks.functions.numbers import cents
 from tillworks.operators import baskets, orders
 from tillworks.operators.cleaning import ROW_NO
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import union_all, within_range_of
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES
 from tillworks.plans.ledger import till_ledger
 from tillworks.scratch import materialize
@@ -139,7 +139,8 @@ def refresh_weekly(
     stored, whose = facts.read(), ["household_id", "transaction_date"]
     corrected = materialize(corrected.select(*stored.columns))
     in_week = week_start("transaction_date").alias("week_start")
-    replaced = materialize(stored.join(corrected, orders.LINE_KEY, "left_semi").select(whose))
+    searched = within_range_of(stored, corrected, "order_id")
+    replaced = materialize(searched.join(corrected, orders.LINE_KEY, "left_semi").select(whose))
     affected = replaced.union(corrected.select(whose)).select("household_id", in_week)
     affected = materialize(affected.distinct())
     days = [week + timedelta(days=n) for week in days_of(affected, "week_start") for n in range(7)]

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import orders, revisions, timed_orders
 from tillworks.operators.cleaning import ROW_NO
+from tillworks.operators.frames import within_range_of
 from tillworks.plans import incremental
 from tillworks.plans.ledger import order_ledger
 from tillworks.plans.order_flow import PROMO_LIFT
@@ -90,9 +91,10 @@ def apply_corrections(corrections: DataFrame, facts: Table, progress: Progress)
     key = orders.LINE_KEY
 
     def load(batch: DataFrame, _load_id: str) -> None:
-        offered = revisions.latest(revisions.line_revisions(batch), key)
+        offered = materialize(revisions.latest(revisions.line_revisions(batch), key))
         origin = F.struct("batch_date", ROW_NO, "is_new", "transaction_date").alias("held")
-        held = facts.read().join(offered, key, "left_semi").select(*key, origin)
+        searched = within_range_of(facts.read(), offered, "order_id")
+        held = searched.join(offered, key, "left_semi").select(*key, origin)
         newer = F.expr(
             "held.batch_date IS NULL OR batch_date > held.batch_date"
             " OR (batch_date = held.batch_date AND row_no < held.row_no)"

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from tillworks import storage
 from tillworks.errors import MissingTable, SchemaError
 from tillworks.functions.text import literal, quoted
-from tillworks.operators.frames import no_rows
+from tillworks.operators.frames import no_rows, within_range_of
 from tillworks.warehouse import versions
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
 from tillworks.warehouse.versions import Part, Version
@@ -250,7 +250,10 @@ class Table:
         searched = self._parts_on(base, days)
         if not searched:
             return {}
-        matches = self._scan(base, searched).join(keys, keys.columns, "left_semi")
+        stored = self._scan(base, searched)
+        if days is None and base["divided_by"]:
+            stored = within_range_of(stored, keys, keys.columns[0])
+        matches = stored.join(keys, keys.columns, "left_semi")
         return dict(matches.groupBy(_period(base)).count().collect())
 
     def _stage_exchange(
