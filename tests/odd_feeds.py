@@ -196,4 +196,5 @@ def odd_feeds(seed: int = 7) -> dict[str, list[tuple]]:
         "catalog_changes": dirt.numbered(changes, repeat=0.1),
         "csv_files": dirt.numbered([_upload(dirt, number) for number in range(90)], repeat=0.1),
         "promo_calendar": dirt.numbered([_planned_promotion(dirt) for _ in range(150)]),
+        "product_costs": dirt.numbered([(dirt.text(id_, 0.3), dirt.amount()) for id_ in listed]),
     }

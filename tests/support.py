@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.queries.sql import definition
 from tillworks.schemas import CATALOG, HOUSEHOLDS, ORDER_LINES, PRODUCTS, TRANSACTIONS
+from tillworks.streaming import jobs
+from tillworks.streaming.arrivals import Progress
 
 FEED_COLUMNS = {
     "raw_transactions": ["row_no", *TRANSACTIONS.required_columns, "till_note", "delivered_on"],
@@ -31,6 +34,7 @@ FEED_COLUMNS = {
     "catalog_changes": ["row_no", *CATALOG.required_columns, "delivered_on"],
     "csv_files": ["file_id", "dataset", "file_name", "csv_text", "delivered_on"],
     "promo_calendar": ["row_no", "product_id", "week_start", "depth_pct"],
+    "product_costs": ["row_no", "product_id", "unit_cost"],
 }
 _ARROW_TYPES = {"row_no": pa.int64(), "file_id": pa.int64(), "delivered_on": pa.date32()}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -121,6 +125,30 @@ def write_feeds(folder: Path, feeds: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query and return how many rows each of its shuffles moved, the last shuffle first."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        nodes, moved = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return moved
+
+
+def stream_in(spark, folder: Path, feeds: str | None = None) -> jobs.StreamSetup:
+    (folder / "inbox").mkdir()
+    progress = Progress(f"{folder}/progress")
+    return jobs.StreamSetup(spark, f"{folder}/inbox", f"{folder}/warehouse", progress, feeds)
+
+
+def deliver(setup: jobs.StreamSetup, job: str, feed_name: str, rows: list[tuple]) -> None:
+    """Drop a file into the inbox, restart the stream, and let it take what is new."""
+    pq.write_table(feed_table(feed_name, rows), f"{setup.inbox}/{uuid.uuid4().hex}.parquet")
+    jobs.STREAM_JOBS[job](setup).awaitTermination()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """Open an in-memory DuckDB with a view on each feed."""
     connection = duckdb.connect()

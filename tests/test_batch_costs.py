@@ -10,9 +10,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_rows, feed, order_row, settings
-from tests.test_scale import shuffled_rows
-from tests.test_streams import deliver, stream_in
+from tests.support import assert_rows, deliver, feed, order_row, settings, shuffled_rows, stream_in
 from tillworks.operators import cleaning, orders, timed_orders
 from tillworks.operators.frames import keep_first
 from tillworks.plans import incremental

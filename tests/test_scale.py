@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, settings, shuffled_rows
 from tillworks.operators import baskets, cleaning, orders, ranking
 from tillworks.queries.catalogue import all_queries
 
@@ -36,18 +36,6 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
-def shuffled_rows(rows: DataFrame) -> list[int]:
-    """Run a query and return how many rows each of its shuffles moved, the last shuffle first."""
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        rows.collect()
-        nodes, moved = [rows._jdf.queryExecution().executedPlan()], []
-    for node in nodes:
-        nodes += [node.children().apply(index) for index in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return moved
-
-
 def till_rows(spark, **columns: str) -> DataFrame:
     usual = {
         "row_no": "id",

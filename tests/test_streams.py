@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from concurrent.futures import Future
 from datetime import datetime
@@ -14,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tests.odd_feeds import odd_feeds
-from tests.support import assert_rows, feed_table, order_row, started_together
+from tests.support import assert_rows, deliver, feed_table, order_row, started_together, stream_in
 from tillworks.operators import orders as order_model
 from tillworks.operators import timed_orders
 from tillworks.operators.frames import keep_first
@@ -27,24 +26,10 @@ from tillworks.queries.orders import dim_products, promo_lift
 from tillworks.schemas import TRANSACTIONS
 from tillworks.sources.feeds import read_feed
 from tillworks.streaming import jobs, orders, tills
-from tillworks.streaming.arrivals import ORDER_ROWS, Progress, read_arrivals
+from tillworks.streaming.arrivals import ORDER_ROWS, read_arrivals
 from tillworks.warehouse import tables
 from tillworks.warehouse.tables import Table
 
-_arrivals = itertools.count()
-
-
-def stream_in(spark, folder: Path, feeds: str | None = None) -> jobs.StreamSetup:
-    (folder / "inbox").mkdir()
-    progress = Progress(f"{folder}/progress")
-    return jobs.StreamSetup(spark, f"{folder}/inbox", f"{folder}/warehouse", progress, feeds)
-
-
-def deliver(setup: jobs.StreamSetup, job: str, feed_name: str, rows: list[tuple]) -> None:
-    """Drop a file into the inbox, restart the stream, and let it take what is new."""
-    pq.write_table(feed_table(feed_name, rows), f"{setup.inbox}/{next(_arrivals)}.parquet")
-    jobs.STREAM_JOBS[job](setup).awaitTermination()
-
 
 def timed_lines(spark, folder: str) -> DataFrame:
     lines = order_model.valid_order_lines(read_feed(spark, folder, "raw_order_lines"))

@@ -38,6 +38,7 @@ CALENDAR = [
     (5, "p1", "2025-01-06", "99"),
     (6, "NA", "2025-01-06", "10"),
 ]
+COSTS = [(1, "P1", "0"), (2, "P1 ", "3.00"), (3, "P1", "1"), (4, "P2", "1"), (5, "P3", "free")]
 TILL_ROWS = [
     till_row(1, "T1"),
     till_row(2, "T1", amount="1.0"),
@@ -63,6 +64,7 @@ def folder(tmp_path_factory) -> str:
         "raw_catalog": CATALOG,
         "raw_order_lines": [(*line, DAY) for line in ORDER_LINES],
         "promo_calendar": CALENDAR,
+        "product_costs": COSTS,
         "raw_transactions": TILL_ROWS,
         "raw_products": PRODUCTS,
     }
@@ -136,6 +138,19 @@ def test_a_week_with_exactly_half_its_lines_discounted_did_not_run(spark, folder
     )
 
 
+def test_a_sale_at_cost_is_no_loss_and_a_missing_cost_is_no_profit(spark, folder):
+    assert_rows(
+        reports.promo_margins(spark, folder).drop("month_start"),
+        [
+            ("Dairy", False, 3, 2, 0, 9.0, 0.0),
+            ("Dairy", True, 1, 1, 1, 4.0, -2.0),
+            ("dairy ", True, 2, 0, 0, 0.0, 0.0),
+            ("Gifts", False, 1, 0, 0, 0.0, 0.0),
+            (None, False, 1, 0, 0, 0.0, 0.0),
+        ],
+    )
+
+
 def test_duplicates_are_compared_as_each_stage_gives_them(spark, folder):
     assert_rows(
         quality.duplicate_keys(spark, folder),

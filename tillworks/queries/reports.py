@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import copurchase, households, promo_calendar, promotions, sales, sketches
+from tillworks.analytics import (
+    copurchase,
+    households,
+    margins,
+    promo_calendar,
+    promotions,
+    sales,
+    sketches,
+)
 from tillworks.operators.revisions import product_history
 from tillworks.queries import baskets, orders
 from tillworks.queries.settings import new_warehouse
@@ -96,6 +104,12 @@ def promo_calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
     return promo_calendar.promo_calendar_audit(orders.fact_transactions(spark, folder), calendar)
 
 
+def promo_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Report each category's monthly margin on promoted and other lines, and sales below cost."""
+    costs = read_feed(spark, folder, margins.COSTS.name)
+    return margins.promo_margins(orders.enrich_order_lines(spark, folder), costs)
+
+
 def promo_cannibalization(spark: SparkSession, folder: str) -> DataFrame:
     """Show whether the rest of a subcategory sells less while one of its products is promoted."""
     return promotions.promo_cannibalization(orders.enrich_order_lines(spark, folder))

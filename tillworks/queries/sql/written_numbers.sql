@@ -6,6 +6,7 @@ WITH texts AS (
     UNION SELECT unnest([quantity, price, discount]) FROM raw_order_lines
     UNION SELECT unnest([quantity, price, discount]) FROM order_corrections
     UNION SELECT depth_pct FROM promo_calendar
+    UNION SELECT unit_cost FROM product_costs
 )
 SELECT text,
        CASE WHEN regexp_full_match(text, $INT) THEN try_cast(text AS BIGINT) END AS as_int,
