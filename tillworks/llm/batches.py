@@ -70,6 +70,17 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Pack numbers into one value that Spark moves whole; by byte planes, which compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_bytes(cell: pa.Scalar, dtype: type) -> np.ndarray:
+    """Unpack what ``to_bytes`` has packed."""
+    planes = np.split(np.frombuffer(cell.as_buffer(), np.uint8), np.dtype(dtype).itemsize)
+    return np.column_stack(planes).view(dtype).ravel()
+
+
 def one_row(**cells: object) -> pa.RecordBatch:
     """Build a batch of a single row, in which NumPy arrays become lists."""
     return pa.record_batch(

@@ -27,7 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks import storage
-from tillworks.llm.batches import bounds_of, flat, one_row, places_in_runs, split_words, text_runs
+from tillworks.llm.batches import (
+    bounds_of,
+    flat,
+    from_bytes,
+    one_row,
+    places_in_runs,
+    split_words,
+    text_runs,
+    to_bytes,
+)
 from tillworks.llm.inputs import WIDE_ROWS, shuffles_released, whole_text
 from tillworks.llm.shards import Arrays, Block, ShardedTable, received, send
 from tillworks.scratch import materialize, temporarily
@@ -186,7 +195,7 @@ def _blocks(documents: DataFrame, training: Column) -> DataFrame:
                 block=number,
                 sizes=sizes,
                 training=part["training"].to_numpy(zero_copy_only=False),
-                codes=coded.indices.to_numpy(),
+                codes=to_bytes(coded.indices.to_numpy()),
                 word_hash=np.fromiter(hashes, np.uint64).view(np.int64),
             ).append_column("doc_id", pa.array([part["doc_id"]], pa.list_(pa.int64())))
 
@@ -194,7 +203,7 @@ def _blocks(documents: DataFrame, training: Column) -> DataFrame:
         F.col("doc_id").cast("long"), whole_text(), training.eqNullSafe(True).alias("training")
     ).mapInArrow(
         pack,
-        "block long, sizes array<long>, training array<boolean>, codes array<int>,"
+        "block long, sizes array<long>, training array<boolean>, codes binary,"
         " word_hash array<long>, doc_id array<long>",
     )
 
@@ -204,7 +213,9 @@ def _vocabulary(blocks: DataFrame, shards: int) -> ShardedTable:
 
     def training_words(block: Block) -> Arrays:
         chosen = np.repeat(flat(block["training"]), flat(block["sizes"]))
-        codes, counts = np.unique(flat(block["codes"])[chosen], return_counts=True)
+        codes, counts = np.unique(
+            from_bytes(block["codes"][0], np.int32)[chosen], return_counts=True
+        )
         return {"word_hash": flat(block["word_hash"])[codes], "count": counts}
 
     def numbered(shard: int, sums: Arrays) -> Arrays:
@@ -223,28 +234,32 @@ def _with_word_ids(blocks: DataFrame, vocabulary: ShardedTable) -> DataFrame:
         return {"word_hash": flat(block["word_hash"])}
 
     def translate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids = received(answers, hashes(block), shards, ["word"])["word"][flat(block["codes"])]
-        sizes = flat(block["sizes"])
+        codes, sizes = from_bytes(block["codes"][0], np.int32), flat(block["sizes"])
+        ids = received(answers, hashes(block), shards, ["word"])["word"][codes]
         edges = np.repeat(bounds_of(sizes), 2)[1:-1]
         words = np.insert(ids, edges, np.tile([BEGIN, END], len(sizes)))
-        framed = pa.table(one_row(words=words, sizes=sizes + 2))
+        framed = pa.table(one_row(words=to_bytes(words), sizes=sizes + 2))
         for name in ("block", "training", "doc_id"):
             framed = framed.append_column(name, block[name])
         return framed
 
     answers = vocabulary.answers(blocks.select("block", "word_hash"), hashes)
     schema = (
-        "words array<long>, sizes array<long>, block long, training array<boolean>,"
+        "words binary, sizes array<long>, block long, training array<boolean>,"
         " doc_id array<long>"
     )
     met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return materialize(met.applyInArrow(translate, schema), WIDE_ROWS)
 
 
+def _texts(block: Block) -> Stream:
+    return Stream(from_bytes(block["words"][0], np.int64), flat(block["sizes"]))
+
+
 def _count(corpus: DataFrame, order: int, shards: int) -> ShardedTable:
     def training_ngrams(block: Block) -> Arrays:
-        sizes, training = flat(block["sizes"]), flat(block["training"])
-        stream = Stream(flat(block["words"])[np.repeat(training, sizes)], sizes[training])
+        texts, training = _texts(block), flat(block["training"])
+        stream = Stream(texts.words[np.repeat(training, texts.sizes)], texts.sizes[training])
         ends, ngrams = stream.ngrams(order)
         return {**ngrams, "count": stream.words[ends] != BEGIN}
 
@@ -377,12 +392,12 @@ def _evaluate(
         found = {"count": levels[0]["count"], "probability": probabilities(levels)}
         return pa.table(finish(block, stream, found))
 
-    # One order at a time, so that only the answers of the others take up space meanwhile.
+    # One order at a time and the largest first, so that little else takes up space meanwhile.
     answers = [
         materialize(
             table.answers(blocks, functools.partial(ngrams_of, order)), WIDE_ROWS
         ).withColumn("order", F.lit(order))
-        for order, table in enumerate(model.tables, start=1)
+        for order, table in zip(range(highest, 0, -1), reversed(model.tables))
     ]
     answers = functools.reduce(lambda one, other: one.unionByName(other, True), answers)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
@@ -391,9 +406,6 @@ def _evaluate(
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
     smoothing = model.smoothing
 
-    def texts(block: Block) -> Stream:
-        return Stream(flat(block["words"]), flat(block["sizes"]))
-
     def totals(block: Block, stream: Stream, found: Arrays) -> pa.RecordBatch:
         tokens, starts = stream.words != BEGIN, bounds_of(stream.sizes - 1)[:-1]
         counts = found["count"][tokens]
@@ -414,4 +426,4 @@ def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double"
     )
-    return _evaluate(model, corpus, texts, totals, schema)
+    return _evaluate(model, corpus, _texts, totals, schema)
