@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import language_id, packing, quality_rules, simhash
-from tillworks.llm.inputs import prefer_small_batches, tokenizer_file
+from tillworks.llm.inputs import prefer_small_batches, small_footprint, tokenizer_file
 from tillworks.llm.queries import PACKING_TOKENIZER
 from tillworks.scratch import materialize, released_afterwards
 from tillworks.session import build_session
@@ -73,8 +73,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written as Parquet and read again."""
     docs = read_feed(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with small_footprint(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 

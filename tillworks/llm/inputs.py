@@ -59,14 +59,20 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files as it ends, instead of at some later time.
+def small_footprint(spark: SparkSession) -> Iterator[None]:
+    """Halve the batches that Python gets, and free each action's shuffle files as it ends.
 
     Meant for steps that store their results, after which nothing reads those files again.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    wanted = {_SHUFFLE_CLEANUP: "true", _BATCH_BYTES: "32m"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -37,7 +37,7 @@ from tillworks.llm.batches import (
     text_runs,
     to_bytes,
 )
-from tillworks.llm.inputs import WIDE_ROWS, shuffles_released, whole_text
+from tillworks.llm.inputs import WIDE_ROWS, small_footprint, whole_text
 from tillworks.llm.shards import Arrays, Block, ShardedTable, received, send
 from tillworks.scratch import materialize, temporarily
 
@@ -119,7 +119,7 @@ class KatzModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Score every whole ``text``; ``train_and_score`` describes the result."""
         blocks = _blocks(documents, F.lit(False))
-        with shuffles_released(documents.sparkSession):
+        with small_footprint(documents.sparkSession):
             with temporarily(blocks, WIDE_ROWS) as blocks:
                 corpus = _with_word_ids(blocks, self.vocabulary)
             return _scores(self, corpus)
@@ -154,7 +154,7 @@ def _table_path(folder: str, order: int) -> str:
 
 def train(documents: DataFrame, order: int = 2, discount_up_to: int = 5) -> KatzModel:
     """Learn a model from every whole ``text``; ``train_and_score`` describes how."""
-    with shuffles_released(documents.sparkSession):
+    with small_footprint(documents.sparkSession):
         return _train(documents, F.lit(True), order, discount_up_to)[0]
 
 
@@ -174,7 +174,7 @@ def train_and_score(
     with a null or repeated ``doc_id``, and other columns are ignored. With nothing to learn from,
     all tokens are unknown and both scores are 0. An empty table gives an empty one.
     """
-    with shuffles_released(documents.sparkSession):
+    with small_footprint(documents.sparkSession):
         return _scores(*_train(documents, training, order, discount_up_to))
 
 
