@@ -203,3 +203,25 @@ def test_quality_report_passes_a_value_at_its_threshold_and_rates_of_no_rows(spa
         report.where("dataset = 'households' AND column_name = '*'").drop("dataset", "column_name"),
         [("row_count", 0.0, 10.0, False), ("duplicate_rate", None, 0.01, True)],
     )
+
+
+def test_a_good_copy_behind_a_bad_first_one_is_recoverable(spark, folder):
+    assert_rows(
+        quality.rejected_transactions(spark, folder),
+        [
+            (2, "T1", "duplicate", 1, False),
+            (3, "T2", "bad_date", None, False),
+            (4, "T2", "duplicate", 3, True),
+            (7, None, "null_transaction_id", None, False),
+            (8, None, "null_transaction_id", None, False),
+            (9, "t1", "null_household_id", None, False),
+        ],
+    )
+
+
+def test_the_profile_breaks_ties_by_code_point_and_takes_an_empty_column(spark, folder):
+    profile = quality.column_profile(spark, folder)
+    assert_rows(
+        profile.where("column_name IN ('transaction_id', 'till_note')").drop("dataset"),
+        [("transaction_id", 20, 2, 16, 1, 3, "T1", 2), ("till_note", 20, 20, 0, 0, None, None, 0)],
+    )
