@@ -27,6 +27,35 @@ LAYOUTS = {
     "unnamed": """<div class="x1">{menu}</div><div class="x2">{other}</div>
         <div class="x3">{article}</div><div class="x4">&copy; {other}</div>""",
     "table": """<form><table><tr><td>{menu}<td>{article}<td>{other}</table></form>""",
+    "tagged_like_furniture": """<article class="post category-social tag-search">{article}</article>
+        <div id="comments"><p>{long}</p></div>""",
+    "wrapped_in_a_form": """<form><div id="nav">{menu}</div><div class="sidebar-layout">{article}
+        </div></form><div class="comments"><h1>Yours</h1><p>{long}</p></div>""",
+    "joined_names": """<div id="mainmenu">{menu}</div><div id="maincontent">{article}
+        <div class="adbox"><p>{other}</p></div><div class="commentlist"><p>{long}</p></div>
+        <div aria-hidden="true">{other}</div></div><div id="sitefooter"><p>{other}</p></div>""",
+    "two_columns": """<div id="content"><div class="entry">{article}</div>
+        <div id="right"><h3>About</h3><p>{other}</p>{menu}</div></div>""",
+    "teasers": """<main><article><h1><a href=/>Older</a></h1></article><article>{article}</article>
+        <section><article><h3><a href=/>Newer</a></h3><p>{other}</p></article></section></main>""",
+    "replies_within": """<article>{article}<div><h2>Related posts</h2><p>{other}</p></div>
+        <article><p>{long}</p></article></article>""",
+    "announced_comments": """<div>{menu}</div><div>{article}<h3>2 Comments</h3><p>{long}</p>
+        <h4>Ann</h4>{other}</div>""",
+    "unannounced_comments": """<div>{menu}</div><div>{article}</div>
+        <div><div><a href=/>Ann</a><p>{long}</p></div><div><p>{other}</p></div></div>""",
+    "a_box_for_each_block": """<div>{menu}</div><div><div>{headline}</div><div>{p[1]}{p[2]}</div>
+        <div><div>{p[3]}</div></div><div><div>{p[4]}</div></div></div><div>&copy; {other}</div>""",
+    "headline_in_a_header": """<nav>{menu}</nav><main><header>{headline}</header>{body}</main>""",
+    "headline_outside": """<nav>{menu}</nav><div>{headline}<article>{body}</article></div>""",
+    "site_title_first": """<div><h1>Site</h1>{menu}</div><div>{article}</div>""",
+    "second_rank_headline": """<div><h1>Site</h1>{menu}</div><div><div><h2>{blocks[0]}</h2></div>
+        <div>{body}</div></div>""",
+    "sections": """<div>{menu}</div><div><section>{headline}{p[1]}{p[2]}</section>
+        <section>{p[3]}</section><section>{p[4]}</section></div>""",
+    "flat": """{headline}{p[1]}<div><h2>{blocks[2]}</h2>{p[3]}</div>{p[4]}""",
+    "anchors": """<div>{menu}</div><div><a name="top">{headline}{p[1]}
+        <h2 id="related-work">{blocks[2]}</h2>{p[3]}{p[4]}</div>""",
 }
 
 
@@ -35,12 +64,19 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     blocks = [
         " ".join(prose(seed + at, size).split()) for at, size in enumerate([6, 60, 2, 30, 90])
     ]
-    headline, body = f"<h1>{blocks[0]}</h1>", "".join(f"<p>{block}</p>" for block in blocks[1:])
-    menu = "<ul>" + "".join(
-        f"<li><a href=/>{word}</a>" for word in prose(-seed, 5).split()
-    ) + "</ul>"
-    others = {"other": prose(seed + 50, 12), "long": prose(seed + 60, 400), "menu": menu}
-    filled = LAYOUTS[layout].format(article=headline + body, headline=headline, body=body, **others)
+    paragraphs = [f"<p>{block}</p>" for block in blocks]
+    headline, body = f"<h1>{blocks[0]}</h1>", "".join(paragraphs[1:])
+    links = "".join(f"<li><a href=/>{word}</a>" for word in prose(-seed, 5).split())
+    filled = LAYOUTS[layout].format(
+        article=headline + body,
+        headline=headline,
+        body=body,
+        p=paragraphs,
+        blocks=blocks,
+        menu=f"<ul>{links}</ul>",
+        other=prose(seed + 50, 12),
+        long=prose(seed + 60, 400),
+    )
     head = "<head><title>Site</title><style>p{}</style><script>say('<p>no</p>')</script></head>"
     return f"<!DOCTYPE html><html>{head}<body>{filled}</body></html>", "\n\n".join(blocks)
 
@@ -100,13 +136,22 @@ def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(spark, model):
     assert_extracts(spark, model, [(source.replace("h1>", "h2>"), text)])
 
 
-def test_given_labels_change_what_is_extracted(spark):
+def test_a_chapter_may_be_called_comments(spark, model):
+    blocks = ["Style", "Write plainly.", "Comments", "Say why.", "Names", "Keep them short."]
+    source = "<article><h1>{}</h1><p>{}<h2>{}</h2><p>{}<h2>{}</h2><p>{}".format(*blocks)
+    assert_extracts(spark, model, [(source, "\n\n".join(blocks))])
+
+
+@pytest.mark.parametrize("unlabelled", [0, 2000])
+def test_given_labels_change_what_is_extracted_however_rare_they_are(spark, unlabelled):
     def without_headline(seed: int) -> tuple[str, str]:
         source, text = page("unnamed", seed)
         return source, text.partition("\n\n")[2]
 
-    taught = pages(spark, [without_headline(seed) for seed in range(0, 3000, 100)])
-    assert_extracts(spark, main_text.train(taught, "wanted", pull=0.01), [without_headline(5000)])
+    rows = [without_headline(seed) for seed in range(0, 3000, 100)]
+    rows += [(f"<main><h1>Page {number}</h1></main>", None) for number in range(unlabelled)]
+    taught = main_text.train(pages(spark, rows), "wanted", max_pages=30, pull=0.01)
+    assert_extracts(spark, taught, [without_headline(5000)])
 
 
 def test_odd_and_very_long_pages(spark, model):

@@ -1,14 +1,12 @@
-"""Reading a page into a tree of block elements and text blocks, and describing its nodes."""
+"""Reading a page into a tree of block elements and text blocks."""
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
-
-import numpy as np
+from itertools import takewhile
 
 # HTML elements, by how they take part in a page's text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,18 +32,29 @@ IMPLIED_ENDS = {
 }
 
 # Words in an element's class, id or role that usually name a page's furniture, or its article.
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " comment comments complementary consent contentinfo cookie cookies copyright dialog disqus"
-    " foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo recommended related replies reply respond search share"
-    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+FURNITURE_NAMES = COMMENT_NAMES | set(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb"
+    " breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer"
+    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo recommended related search share sharing side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar widget".split()
+)
+STORY_NAMES = set("article entry post story".split())
+ARTICLE_NAMES = STORY_NAMES | {"content", "main"}
+# Words that are often written together with those, before or after: "sitefooter", "commentlist".
+NAME_PREFIXES = "bottom global left main page reader right site top user".split()
+NAME_SUFFIXES = "area bar block box container form links list section slot wrap wrapper".split()
+# What follows these words in a name is not what the element is: "has-sidebar", "tag-search".
+QUALIFIERS = set("category has no tag with without".split())
+
+_TELLING_WORD = re.compile(
+    f"(?:{'|'.join(NAME_PREFIXES)})?"
+    f"({'|'.join(sorted(FURNITURE_NAMES | ARTICLE_NAMES))})"
+    f"(?:{'|'.join(NAME_SUFFIXES)})?"
 )
-ARTICLE_NAMES = set("article content entry main post story".split())
-
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LEGAL_WORDS = re.compile(r"©|all rights reserved|uses? cookies|privacy policy", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -57,11 +66,25 @@ class Node:
     parent: int
     furniture: bool = False
     article: bool = False
+    names: frozenset[str] = frozenset()
     text: str = ""
     characters: int = 0
     linked: int = 0
 
 
+def _telling_names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """Return the words for furniture or an article among an element's names."""
+    # A heading's id repeats its text, so that links can point at it.
+    sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = [name for source in sources for name in attributes.get(source, "").split()]
+    words = (
+        word.lower()
+        for name in ([*names, tag] if "-" in tag else names)
+        for word in takewhile(lambda w: w.lower() not in QUALIFIERS, _NAME_WORDS.findall(name))
+    )
+    return frozenset(match[1] for match in map(_TELLING_WORD.fullmatch, words) if match)
+
+
 class _TreeBuilder(HTMLParser):
     """Lists nodes in page order, so a parent always comes before its children."""
 
@@ -70,24 +93,22 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("#page", -1)]
         self._open: list[tuple[str, int]] = [("#page", 0)]
         self._depths: Counter[str] = Counter()
-        self._unseen, self._linked, self._parts = 0, 0, []
+        self._unseen, self._in_link, self._linked, self._parts = 0, False, 0, []
 
     def end_text(self) -> None:
         """Make a text block of what has been read since the last boundary between blocks."""
         if text := " ".join("".join(self._parts).split()):
             linked = min(self._linked, len(text))
             self.nodes.append(
-                Node("#text", self._open[-1][1], False, False, text, len(text), linked)
+                Node("#text", self._open[-1][1], text=text, characters=len(text), linked=linked)
             )
         self._linked, self._parts = 0, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         named = {name: value or "" for name, value in attrs}
-        naming = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        words = set(
-            map(str.lower, _NAME_WORDS.findall(f"{naming} {tag}" if "-" in tag else naming))
-        )
-        furniture = tag in FURNITURE or not words.isdisjoint(FURNITURE_NAMES)
+        names = _telling_names(tag, named) if named else frozenset()
+        if tag == "a":
+            self._in_link = "href" in named
         if tag in BLOCKS:
             self._end_implied(tag)
         if tag in VOID:
@@ -98,17 +119,23 @@ class _TreeBuilder(HTMLParser):
         # A page that hides all of itself does so only until its scripts have run.
         if hidden and not self._unseen and tag not in ("html", "body"):
             self._unseen = len(self._open)
+        furniture = self._is_furniture(tag, names) or named.get("aria-hidden") == "true"
         if not self._unseen and (tag in BLOCKS or (furniture and self._starts_own_block())):
-            article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_NAMES)
-            # The header of an article holds its headline, unlike that of the page.
-            only_header = {tag, *words} & FURNITURE_NAMES == {"header"}
-            if only_header and (self._depths["article"] or article):
-                furniture = False
-            self.nodes.append(Node(tag, node, furniture, article and not furniture))
+            article = tag in ("article", "main") or not names.isdisjoint(ARTICLE_NAMES)
+            self.nodes.append(Node(tag, node, furniture, article, names))
             node = len(self.nodes) - 1
         self._open.append((tag, node))
         self._depths[tag] += 1
 
+    def _is_furniture(self, tag: str, names: frozenset[str]) -> bool:
+        kinds = (names & FURNITURE_NAMES) | ({tag} & FURNITURE)
+        if kinds != {"header"}:
+            return bool(kinds) and tag not in ("html", "body", "main")
+        # The header of an article holds its headline, unlike that of the page.
+        in_story = self.nodes[self._open[-1][1]].names & STORY_NAMES
+        in_article = self._depths["article"] or self._depths["main"]
+        return not (in_story or in_article or names & (ARTICLE_NAMES - {"main"}))
+
     def _starts_own_block(self) -> bool:
         within_paragraph = self.nodes[self._open[-1][1]].tag in PARAGRAPHS
         return not within_paragraph and not any(map(str.strip, self._parts))
@@ -123,6 +150,7 @@ class _TreeBuilder(HTMLParser):
             self.end_text()
 
     def handle_endtag(self, tag: str) -> None:
+        self._in_link &= tag != "a"
         if tag == "p" and not self._unseen:
             self.end_text()
         if self._depths[tag] and tag not in BLOCKS and not self._unseen:
@@ -143,7 +171,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen:
             self._parts.append(data)
-            self._linked += len(data.strip()) if self._depths["a"] else 0
+            self._linked += len(data.strip()) if self._in_link and self._depths["a"] else 0
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do; the base class can refuse it."""
@@ -160,91 +188,12 @@ def parse(html: str) -> list[Node]:
     for node in reversed(nodes[1:]):
         nodes[node.parent].characters += node.characters
         nodes[node.parent].linked += node.linked
-    _clear_wrappers(nodes)
     return nodes
 
 
-def _clear_wrappers(nodes: list[Node]) -> None:
-    """A wrapper of the headline and most of the text is no furniture, whatever it is called.
-
-    On a page without a headline, the first element that is named like an article stands in for it.
-    """
-    central = [node.tag in ("h1", "main", "body") for node in nodes]
-    if not any(node.tag == "h1" for node in nodes):
-        central[next((index for index, node in enumerate(nodes) if node.article), 0)] = True
-    for index in range(len(nodes) - 1, 0, -1):
-        node = nodes[index]
-        central[node.parent] |= central[index]
-        if central[index] and node.tag != "header" and 2 * node.characters > nodes[0].characters:
-            node.furniture = False
-
-
 def inherited(nodes: list[Node], own: list[bool]) -> list[bool]:
     """Tell for each node whether a flag is set on it or on an ancestor."""
     flags = list(own)
     for index, node in enumerate(nodes[1:], start=1):
         flags[index] |= flags[node.parent]
     return flags
-
-
-def _densest(nodes: list[Node], in_furniture: list[bool]) -> int:
-    """Find the container with the most prose in its own paragraphs and its children's."""
-    container, weight = [0] * len(nodes), [0.0] * len(nodes)
-    for index, node in enumerate(nodes[1:], start=1):
-        passes_on = node.text or node.tag in PARAGRAPHS or (node.tag in ITEMS and node.tag != "td")
-        holder = container[index] = container[node.parent] if passes_on else index
-        if node.text and not in_furniture[index]:
-            prose = node.characters - node.linked + (300 if nodes[node.parent].tag == "h1" else 0)
-            weight[holder] += prose
-            weight[max(nodes[holder].parent, 0)] += prose / 2
-    return weight.index(max(weight))
-
-
-# What is known of a node from its text and place, and then what its markup says of it.
-TEXT_FEATURES = (
-    "element",
-    "element_links",
-    "text",
-    "text_links",
-    "text_length",
-    "ends_sentence",
-    "legal_words",
-    "in_paragraph",
-    "in_headline",
-    "in_densest",
-    "before_headline",
-)
-MARKUP_FEATURES = ("furniture", "in_furniture", "in_article", "beside_article")
-
-
-def features(nodes: list[Node], markup: bool = True) -> np.ndarray:
-    """Return a row of ``TEXT_FEATURES`` and ``MARKUP_FEATURES`` for each node.
-
-    Without ``markup``, the page is described as if no element said what it is for.
-    """
-    in_furniture = inherited(nodes, [markup and node.furniture for node in nodes])
-    articles = [markup and node.article and not off for node, off in zip(nodes, in_furniture)]
-    tagged = [is_article and node.tag == "article" for node, is_article in zip(nodes, articles)]
-    in_article = inherited(nodes, tagged if any(tagged) else articles)
-    densest, has_article = _densest(nodes, in_furniture), any(articles)
-    in_densest = inherited(nodes, [index == densest for index in range(len(nodes))])
-    headline = next((i for i, n in enumerate(nodes) if n.tag == "h1" and not in_furniture[i]), 0)
-
-    rows = []
-    for index, node in enumerate(nodes):
-        links = node.linked / max(node.characters, 1)
-        if not node.text:
-            rows.append((1, links, 0, 0, 0, 0, 0, 0, 0, 0, 0, markup and node.furniture, 0, 0, 0))
-            continue
-        holder = nodes[node.parent].tag
-        rows.append(
-            (
-                *(0, 0, 1, links, math.log10(min(node.characters, 1000) / 50)),
-                node.text.endswith((".", "!", "?", '"', "”", "。")),
-                node.characters < 400 and _LEGAL_WORDS.search(node.text) is not None,
-                *(holder in PARAGRAPHS, holder == "h1", in_densest[index], index < headline),
-                *(0, in_furniture[index], in_article[index]),
-                has_article and not in_article[index] and in_article[densest],
-            )
-        )
-    return np.array(rows, np.float32)

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with a graphical model over their element trees.
 
 A text block is content if it belongs to the article, and an element if it holds such a block (see
-``dom``). The model (see ``tree_field``) is trained on a bounded sample of labelled pages. Applying
-it is a single scan without a shuffle, in which each task sweeps many trees at once.
+``dom`` and ``page_features``). The model (see ``tree_field``) is trained on a bounded sample of
+labelled pages. Applying it is a single scan without a shuffle, in which each task sweeps many trees
+at once.
 """
 
 from __future__ import annotations
@@ -16,17 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import one_row, text_runs
-from tillworks.llm.dom import (
-    MARKUP_FEATURES,
-    PARAGRAPHS,
-    TEXT_FEATURES,
-    Node,
-    features,
-    inherited,
-    parse,
-)
+from tillworks.llm.dom import PARAGRAPHS, Node, inherited
 from tillworks.llm.inputs import hash_sample, whole_text
+from tillworks.llm.page_features import MARKUP_FEATURES, TEXT_FEATURES, features, read
 from tillworks.llm.tree_field import Forest
+from tillworks.scratch import temporarily
 
 BLOCK_SEPARATOR = "\n\n"
 FEATURES = (*TEXT_FEATURES, *MARKUP_FEATURES)
@@ -41,7 +36,7 @@ PRIOR = {
     "text_length": 1.0,
     "legal_words": -2.0,
     "in_headline": 3.0,
-    "in_densest": 4.0,
+    "in_story": 4.0,
     "furniture": -4.0,
     "in_furniture": -16.0,
     "in_article": 4.0,
@@ -95,6 +90,22 @@ def _labels(nodes: list[Node], main_text: str | None) -> np.ndarray | None:
     return labels
 
 
+def _sample(pages: DataFrame, size: int) -> DataFrame:
+    """Choose ``size`` distinct pages at most, first those with a ``main_text``.
+
+    The others are drawn only from pages that may label themselves, however few of all those are.
+    """
+    drawn, given = pages.withColumn("draw", F.xxhash64("html")), F.isnotnull("main_text")
+    usable = drawn.where(given | F.col("html").rlike("<(?i:article|main)"))
+    chosen: list[int] = []
+    with temporarily(usable.groupBy("draw").agg(F.max(given).alias("given"))) as draws:
+        for kind in (draws.where("given"), draws.where("NOT given")):
+            taken = hash_sample(kind, F.col("draw"), size - len(chosen), kind.count())
+            chosen += [row.draw for row in taken.collect()]
+    sample = drawn.where(F.col("draw").isin(chosen)).groupBy("draw", "html")
+    return sample.agg(F.max("main_text").alias("main_text")).orderBy("draw")
+
+
 def train(
     pages: DataFrame,
     label_column: str | None = None,
@@ -105,15 +116,15 @@ def train(
     """Learn from a sample of at most ``max_pages`` pages, those with up to ``max_nodes`` nodes.
 
     A page is labelled by its main text in ``label_column``, with blocks parted by empty lines.
-    Where that is null or not given, a page labels itself if it has a single ``article`` or ``main``
-    element, and is passed over if not. Each page is also shown with its telling markup hidden, so
-    that the model learns to do without. With no labelled page, the model is ``PRIOR``.
+    Such pages enter the sample first. Any other labels itself if it has a single ``article`` or
+    ``main`` element, and is passed over if not. Each page is also shown with its telling markup
+    hidden, so that the model learns to do without. With no labelled page, the model is ``PRIOR``.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html, main_text in zip(batch["html"], batch["main_text"]):
-                nodes = parse(html.as_py())
+                nodes = read(html.as_py())
                 labels = _labels(nodes, main_text.as_py()) if len(nodes) <= max_nodes else None
                 parents = np.array([node.parent for node in nodes])
                 for markup in (True, False) if labels is not None else ():
@@ -121,13 +132,8 @@ def train(
 
     label = F.col(label_column) if label_column else F.lit(None)
     labelled = pages.select(whole_text("html"), label.cast("string").alias("main_text"))
-    draws = labelled.select(F.xxhash64("html").alias("draw")).distinct()
-    chosen = hash_sample(draws, F.col("draw"), max_pages, pages.count())
     sample = (
-        labelled.join(F.broadcast(chosen), F.xxhash64("html") == F.col("draw"))
-        .groupBy("draw", "html")
-        .agg(F.max("main_text").alias("main_text"))
-        .orderBy("draw")
+        _sample(labelled, max_pages)
         .mapInArrow(examples, "parents array<long>, features array<float>, labels array<boolean>")
         .toArrow()
     )
@@ -154,7 +160,7 @@ def extract(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> Da
     def main_texts(sources: pa.Array) -> pa.Array:
         texts = []
         for run in text_runs(sources):
-            trees = [parse(html) for html in sources[run].to_pylist()]
+            trees = [read(html) for html in sources[run].to_pylist()]
             forest = Forest([([node.parent for node in tree], features(tree)) for tree in trees])
             content = forest.marginals(weights)[0] > threshold
             texts += map(_joined, trees, np.split(content, forest.starts[1:]))
