@@ -66,6 +66,20 @@ def test_all_partitions_give_the_exact_result_with_a_crowd_of_copies(spark, monk
     assert index.blocks.selectExpr("max(size(vec_id))").first()[0] < 80
 
 
+def test_a_second_level_gives_more_partitions_than_one_sample_teaches(spark):
+    points = clustered(4500, 97)
+    points[1::3] = points[1]
+    vectors = dict(enumerate(points.tolist()))
+    table = embeddings(spark, vectors.items())
+    index = learned_partitions.build_index(table, partitions=96, sample_size=192, block_rows=200)
+    assert index.partition_rows.sum() == 4500 and 48 < len(index.partition_rows) <= 96
+
+    asking, truth = table.where("vec_id % 60 = 0"), brute_force(vectors, 60, 10)
+    promised = learned_partitions.recall_by_probes(index, asking, 10)
+    found = learned_partitions.search(index, asking, 10, probes=12).collect()
+    assert recall(found, truth) == pytest.approx(promised[11]) and promised[11] > 0.9
+
+
 def test_odd_rows(spark):
     usable = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [-1.0], 4: [0.5, 0.0, 9.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -77,9 +91,8 @@ def test_odd_rows(spark):
 
 def test_no_candidates_and_no_queries(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [2.0])])
-    assert learned_partitions.search(
-        learned_partitions.build_index(nothing), one, 3
-    ).collect() == []
+    empty_index = learned_partitions.build_index(nothing)
+    assert learned_partitions.search(empty_index, one, 3).collect() == []
     index = learned_partitions.build_index(one)
     assert learned_partitions.search(index, nothing, 3).collect() == []
     assert_rows(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillworks.llm.batches import bounds_of
 from tillworks.llm.fitting import descend
 
 GRAPH_NEIGHBOURS = 12
@@ -110,6 +111,53 @@ class Router:
         weights = fitted[:-1].astype(float) / spread
         return cls(weights, fitted[-1] - centre @ weights)
 
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        """Return the log probability of each partition for each of these ``directions``."""
+        logits = points @ self.weights + self.biases
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to regions, and ``within`` each region one to its partitions.
+
+    Partitions are numbered through all regions. Two levels give many more of them than one sample
+    can teach, and placing a vector asks only two routers.
+    """
+
+    regions: Router
+    within: tuple[Router, ...]
+
+    @classmethod
+    def undivided(cls, regions: Router) -> RouterTree:
+        """Make each region a single partition."""
+        whole = Router(np.zeros((len(regions.weights), 1)), np.zeros(1))
+        return cls(regions, (whole,) * len(regions.biases))
+
+    @property
+    def width(self) -> int:
+        """The number of components that a vector must have."""
+        return len(self.regions.weights)
+
+    @property
+    def partitions(self) -> int:
+        """The number of partitions in all regions."""
+        return sum(len(router.biases) for router in self.within)
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """Give each vector the most probable partition of its most probable region."""
+        points = directions(vectors)
+        regions = self.regions.log_chances(points).argmax(axis=1)
+        partitions = bounds_of([len(router.biases) for router in self.within])[regions]
+        for region in np.unique(regions):
+            here = regions == region
+            partitions[here] += self.within[region].log_chances(points[here]).argmax(axis=1)
+        return partitions
+
     def ranked(self, vectors: np.ndarray) -> np.ndarray:
         """List all partitions for each vector, the most probable first."""
-        return np.argsort(-(directions(vectors) @ self.weights + self.biases), kind="stable")
+        points = directions(vectors)
+        levels = zip(self.regions.log_chances(points).T, self.within)
+        chances = [region[:, None] + router.log_chances(points) for region, router in levels]
+        return np.argsort(-np.hstack(chances), kind="stable")

@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products, in learned partitions.
 
-A router is fitted on a bounded sample (see ``graph_router``). Every row is then stored in its most
+Routers are fitted on bounded samples (see ``graph_router``). Every row is then stored in its most
 probable partition, and a query visits several of its own most probable ones, where the original
 vectors are reranked. How many is measured against brute force, so that a wanted recall is reached
 on data of any shape: clustered vectors need few partitions, evenly spread ones need many.
@@ -14,18 +14,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import bounds_of, flat, lists, one_row, places_in_runs
-from tillworks.llm.graph_router import Router
+from tillworks.llm.graph_router import Router, RouterTree
 from tillworks.llm.inputs import WIDE_ROWS, hash_sample
 from tillworks.llm.vector_blocks import best, finite_vectors, matrix, shape_of, visit
+from tillworks.operators.frames import top_per_group
 from tillworks.scratch import materialize, temporarily
 
 ROWS_PER_PARTITION = 1000
 FEWEST_PARTITIONS = 16
 SAMPLE_ROWS_PER_PARTITION = 16
+ROUTES_PER_SLICE = 1 << 19
+
+# Every task gets the routers, which have a weight for each partition and component: 64 MB at most.
+MOST_WEIGHTS = 1 << 23
 
 # The share of a query's partitions that it visits first, to learn which score the rest must beat.
 FIRST_SHARE = 1 / 8
@@ -35,7 +40,7 @@ FIRST_SHARE = 1 / 8
 class PartitionIndex:
     """Stored ``blocks`` of vectors, with each partition's number of rows and of blocks."""
 
-    router: Router
+    router: RouterTree
     blocks: DataFrame
     partition_rows: np.ndarray
     partition_blocks: np.ndarray
@@ -45,6 +50,47 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return finite_vectors(embeddings).where(F.exists("vector", lambda component: component != 0))
 
 
+def _partition(router: RouterTree) -> Column:
+    @F.arrow_udf("long")
+    def placed(rows: pa.Array) -> pa.Array:
+        return pa.array(router.place(matrix(rows, router.width)))
+
+    return placed("vector")
+
+
+def _fit(vectors: DataFrame, count: int, width: int, wanted: int, sample_size: int) -> RouterTree:
+    """Learn regions from one sample. If they are too few, a task divides each from its own."""
+
+    def teachable(rows: int) -> int:
+        return max(1, rows // SAMPLE_ROWS_PER_PARTITION)
+
+    draw, wanted = F.xxhash64("vec_id"), min(wanted, teachable(count))
+    sample = matrix(hash_sample(vectors, draw, sample_size, count).toArrow()["vector"], width)
+    each = math.ceil(wanted / teachable(len(sample)))
+    coarse = RouterTree.undivided(Router.fit(sample, wanted // each))
+    if each == 1:
+        return coarse
+
+    def divide(rows: pa.Table) -> pa.Table:
+        examples, region = matrix(rows.sort_by("draw")["vector"], width), rows["region"][0].as_py()
+        router = Router.fit(examples, min(each, teachable(len(rows))))
+        return pa.table(one_row(region=region, weights=router.weights, biases=router.biases))
+
+    # Thinning first bounds what even a region with a crowd of copies has to sort.
+    thinned = vectors.where(F.pmod(draw, F.lit(count)) < 2 * coarse.partitions * sample_size)
+    drawn = thinned.select("vector", draw.alias("draw"), _partition(coarse).alias("region"))
+    divided = (
+        top_per_group(drawn, ["region"], ["draw"], sample_size, "place")
+        .groupBy("region")
+        .applyInArrow(divide, "region long, weights array<double>, biases array<double>")
+        .toArrow()
+    )
+    within = list(coarse.within)
+    for region, weights, biases in zip(*(column.to_numpy() for column in divided.columns)):
+        within[region] = Router(weights.reshape(width, -1), biases)
+    return RouterTree(coarse.regions, tuple(within))
+
+
 def build_index(
     embeddings: DataFrame,
     partitions: int | None = None,
@@ -53,36 +99,35 @@ def build_index(
 ) -> PartitionIndex:
     """Index every usable ``embedding`` by its ``vec_id``; ``search`` says which are usable.
 
-    The router learns from ``sample_size`` rows at most. By default there is a partition for every
-    1,000 rows, 16 at least, and never more than one for every 16 sample rows. A partition of over
-    ``block_rows`` rows, such as one that holds a crowd of copies, is split into several blocks.
+    Each router learns from ``sample_size`` rows at most, and makes at most one part of every 16 of
+    them. By default there is a partition for every 1,000 rows, 16 at least, and as many at most as
+    ``MOST_WEIGHTS`` allows. A partition of over ``block_rows`` rows, such as one that holds a crowd
+    of copies, is split into several blocks.
     """
     with temporarily(_usable(embeddings)) as vectors:
         count, width = shape_of(vectors)
-        sample = hash_sample(vectors, F.xxhash64("vec_id"), sample_size, count).toArrow()
         wanted = partitions or max(FEWEST_PARTITIONS, count // ROWS_PER_PARTITION)
-        partitions = max(1, min(wanted, len(sample) // SAMPLE_ROWS_PER_PARTITION))
-        router = Router.fit(matrix(sample["vector"], width), partitions)
+        wanted = min(wanted, max(1, MOST_WEIGHTS // width))
+        router = _fit(vectors, count, width, wanted, sample_size)
+
+        placed = vectors.withColumn("partition", _partition(router))
+        filled, rows = placed.groupBy("partition").count().toArrow().columns
+        sizes = np.zeros(router.partitions, np.int64)
+        sizes[filled.to_numpy()] = rows.to_numpy()
+        splits = -(-sizes // block_rows)
 
         @F.arrow_udf("long")
-        def most_probable(rows: pa.Array) -> pa.Array:
-            return pa.array(router.ranked(matrix(rows, width))[:, 0])
+        def block_of(partition: pa.Array, draw: pa.Array) -> pa.Array:
+            own = partition.to_numpy()
+            return pa.array(bounds_of(splits)[own] + draw.to_numpy() % np.maximum(splits[own], 1))
 
         def pack(rows: pa.Table) -> pa.Table:
             ids, values = rows["vec_id"].to_numpy(), matrix(rows["vector"], width)
             return pa.table(one_row(block=rows["block"][0].as_py(), vec_id=ids, vectors=values))
 
-        placed = vectors.withColumn("partition", most_probable("vector").cast("int"))
-        sizes = np.zeros(partitions, np.int64)
-        for partition, size in placed.groupBy("partition").count().collect():
-            sizes[partition] = size
-        splits = -(-sizes // block_rows)
-        first_block = F.get(F.lit(bounds_of(splits)), "partition")
-        within = F.pmod(
-            F.xxhash64("vec_id"), F.greatest(F.get(F.lit(splits), "partition"), F.lit(1))
-        )
+        block = block_of("partition", F.xxhash64("vec_id"))
         blocks = (
-            placed.select("vec_id", "vector", (first_block + within).alias("block"))
+            placed.select("vec_id", "vector", block.alias("block"))
             .groupBy("block")
             .applyInArrow(pack, "block long, vec_id array<long>, vectors array<double>")
         )
@@ -138,12 +183,13 @@ def recall_by_probes(
     partition_of_block = np.repeat(np.arange(len(index.partition_rows)), index.partition_blocks)
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(partition_of_block) - 1)))
     nearest = best(_rerank(index, sample.withColumn("block", every_block), k, skip_own), k)
-    truth = nearest.join(sample, "query_id").select("vector", "block").toArrow()
-    if not len(truth):
-        return np.ones(len(index.partition_rows))
-    routes = index.router.ranked(matrix(truth["vector"], len(index.router.weights)))
-    found_at = routes == partition_of_block[truth["block"].to_numpy(), None]
-    return found_at.sum(axis=0).cumsum() / len(truth)
+    holders = nearest.groupBy("query_id").agg(F.collect_list("block").alias("blocks"))
+    truth = holders.join(sample, "query_id").toArrow()
+    found = np.zeros(len(index.partition_rows))
+    for query, blocks in zip(matrix(truth["vector"], index.router.width), truth["blocks"]):
+        held = np.bincount(partition_of_block[blocks.as_py()], minlength=len(found))
+        found += held[index.router.ranked(query[None])[0]]
+    return found.cumsum() / found.sum() if len(truth) else np.ones(len(found))
 
 
 def _as_queries(embeddings: DataFrame) -> DataFrame:
@@ -165,8 +211,8 @@ def _routes(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> D
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(sizes))
         for batch in batches:
-            for part in pa.table(batch).to_batches(1024):
-                ranked = router.ranked(matrix(part["vector"], len(router.weights)))
+            for part in pa.table(batch).to_batches(max(1, ROUTES_PER_SLICE // len(sizes))):
+                ranked = router.ranked(matrix(part["vector"], router.width))
                 rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
                 first = (place < probes * FIRST_SHARE) | (rows_before <= k)
                 rest = (place < probes) & ~first
@@ -181,7 +227,7 @@ def _routes(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> D
 
 def _rerank(index: PartitionIndex, visits: DataFrame, k: int, skip_own: bool) -> DataFrame:
     """Return the ``k`` best rows of each visited block that reach the visitor's ``floor``."""
-    width = len(index.router.weights)
+    width = index.router.width
 
     def nearest(batches: list[pa.RecordBatch], block: pa.Table) -> Iterator[dict]:
         ids, rows = flat(block["vec_id"]), flat(block["vectors"]).reshape(-1, width)
