@@ -147,6 +147,15 @@ def test_a_hot_key_costs_a_block_one_entry():
     assert max(map(len, messages["word"])) < 1200
 
 
+def test_crowded_shards_give_the_same_scores_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 1)
+    monkeypatch.setattr(shards, "MESSAGES_PER_TURN", 12)
+    rows = [(seed, f"{prose(seed, seed % 9)} in every block") for seed in range(40)]
+    plain = PlainKatz([text for doc_id, text in rows if doc_id % 3], 2)
+    scored = katz.train_and_score(documents(spark, rows), F.col("doc_id") % 3 > 0)
+    assert_rows(scored, [(doc_id, doc_id % 3 == 0, *plain.row(text)) for doc_id, text in rows])
+
+
 def test_the_query_holds_out_a_seventh_and_prefers_its_training_texts(spark, year):
     scores = queries.language_model_scores(spark, year).toPandas()
     learned = scores[~scores.held_out]

@@ -222,8 +222,9 @@ def _vocabulary(blocks: DataFrame, shards: int) -> ShardedTable:
         rank = np.argsort(np.argsort(-sums["count"], kind="stable"))
         return {"word": FIRST_WORD + rank * shards + shard}
 
-    messages = send(blocks, training_words, ["word_hash"], _COUNT, shards)
-    return ShardedTable.summing(messages, ["word_hash"], shards, {"word": "long"}, numbered)
+    keys = ["word_hash"]
+    messages = send(blocks, training_words, keys, _COUNT, shards)
+    return ShardedTable.summing(messages, blocks.count(), keys, shards, {"word": "long"}, numbered)
 
 
 def _with_word_ids(blocks: DataFrame, vocabulary: ShardedTable) -> DataFrame:
@@ -264,7 +265,7 @@ def _count(corpus: DataFrame, order: int, shards: int) -> ShardedTable:
         return {**ngrams, "count": stream.words[ends] != BEGIN}
 
     messages = send(corpus, training_ngrams, _key_names(order), _COUNT, shards)
-    return ShardedTable.summing(messages, _key_names(order), shards, _COUNT)
+    return ShardedTable.summing(messages, corpus.count(), _key_names(order), shards, _COUNT)
 
 
 def _counts_of_counts(table: ShardedTable, top: int) -> tuple[np.ndarray, int, int]:
@@ -348,7 +349,9 @@ def _extended(model: KatzModel, ngrams: ShardedTable, discount_up_to: int) -> Ka
         contexts.rows.withColumns({"block": F.lit(-1), **dict.fromkeys(parts, zeros)})
     )
     values = {"count": "long", "total": "long", "backoff": "double"}
-    contexts = ShardedTable.summing(messages, context_names, contexts.shards, values, weights)
+    contexts = ShardedTable.summing(
+        messages, ngrams.shards + 1, context_names, contexts.shards, values, weights
+    )
     smoothing = replace(model.smoothing, freed=(*model.smoothing.freed, freed))
     return KatzModel(model.vocabulary, (*shorter, contexts, ngrams), smoothing)
 

@@ -3,7 +3,8 @@
 A corpus has too many n-grams to shuffle each as a row. Here a *block*, which is one row with a
 bounded amount of data, first reduces its keys to the distinct ones. It then sends each *shard*
 one message with that shard's keys as arrays. A shard is chosen by the hash of the whole key, so
-even a key on every line of the corpus costs just one array entry per block.
+even a key on every line of the corpus costs just one array entry per block. Where there are so many
+blocks that even this could crowd a task, the shards of such keys take their messages in turns.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.batches import flat, list_sizes, lists, one_row, single_rows
 from tillworks.llm.inputs import WIDE_ROWS
+from tillworks.llm.turns import meet_in_turns, turns_needed, with_own_turn
 from tillworks.scratch import materialize
 
 Arrays = dict[str, np.ndarray]
 Block = pa.RecordBatch | pa.Table
 
+MESSAGES_PER_TURN = 1 << 17
+
 # 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,6 +103,29 @@ def send(
     return blocks.mapInArrow(messages, f"block long, shard long, {_arrays(types)}")
 
 
+def _added_up(
+    messages: pa.Table, keys: Sequence[str], summed: Sequence[str]
+) -> tuple[Arrays, Arrays]:
+    """Sum by key in the order of the blocks, so that a repeated task rounds its sums alike."""
+    messages = messages.sort_by("block")
+    found, place = distinct({name: flat(messages[name]) for name in keys})
+    return found, {name: _sums(flat(messages[name]), place) for name in summed}
+
+
+def _with_subtotals(messages: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
+    """Replace the messages of each crowded shard by one for each of its turns."""
+
+    def subtotal(received: pa.Table) -> pa.Table:
+        found, sums = _added_up(received, keys, summed)
+        turn, shard = (received[name][0].as_py() for name in ("turn", "shard"))
+        return pa.table(one_row(block=turn, shard=shard, **found, **sums))
+
+    crowded = turns_needed(messages, "shard", MESSAGES_PER_TURN).where("turns > 1")
+    queued = with_own_turn(messages, crowded, "shard", "block")
+    subtotals = queued.groupBy("shard", "turn").applyInArrow(subtotal, messages.schema)
+    return subtotals.unionByName(messages.join(crowded, "shard", "anti"))
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """A stored table with one row per ``shard``, which holds its keys and values as arrays."""
@@ -111,23 +138,26 @@ class ShardedTable:
     def summing(
         cls,
         messages: DataFrame,
+        senders: int,
         keys: Sequence[str],
         shards: int,
         values: Mapping[str, str],
         finish: Callable[[int, Arrays], Arrays] | None = None,
     ) -> ShardedTable:
-        """Sum messages by key and store the ``values`` that ``finish`` makes of a shard's sums."""
+        """Sum messages by key and store the ``values`` that ``finish`` makes of a shard's sums.
+
+        ``senders`` is the number of blocks, and so the most messages that one shard can get.
+        """
         summed = [name for name in messages.columns if name not in ("block", "shard", *keys)]
 
         def total(received: pa.Table) -> pa.Table:
-            # In the order of the blocks, so that a repeated task rounds its sums alike.
-            received, shard = received.sort_by("block"), received["shard"][0].as_py()
-            found, place = distinct({name: flat(received[name]) for name in keys})
-            sums = {name: _sums(flat(received[name]), place) for name in summed}
+            shard, (found, sums) = received["shard"][0].as_py(), _added_up(received, keys, summed)
             return pa.table(
                 one_row(shard=shard, **found, **(finish(shard, sums) if finish else sums))
             )
 
+        if senders > MESSAGES_PER_TURN:
+            messages = _with_subtotals(materialize(messages), keys, summed)
         schema = f"shard long, {_arrays({**dict.fromkeys(keys, 'long'), **values})}"
         rows = messages.groupBy("shard").applyInArrow(total, schema)
         return cls(materialize(rows, WIDE_ROWS), keys, shards)
@@ -137,7 +167,10 @@ class ShardedTable:
         return self.rows.select(F.inline(F.arrays_zip(*self.rows.drop("shard").columns)))
 
     def answers(self, blocks: DataFrame, keys_of: Callable[[Block], Arrays]) -> DataFrame:
-        """Look up each block's keys; those that the table lacks get zeros. See ``received``."""
+        """Look up each stored block's keys; those that the table lacks get zeros.
+
+        ``received`` lines the answers up with the keys.
+        """
         keys, values = self.keys, self.rows.drop("shard", *self.keys).columns
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -152,8 +185,13 @@ class ShardedTable:
             return reply
 
         schema = self.rows.select(F.col("shard").alias("block"), "shard", *values).schema
-        questions = send(blocks, keys_of, keys, {}, self.shards).groupBy("shard")
-        return questions.cogroup(self.rows.groupBy("shard")).applyInArrow(answer, schema)
+        questions = send(blocks, keys_of, keys, {}, self.shards)
+        if blocks.count() > MESSAGES_PER_TURN:
+            questions = materialize(questions)
+            met = meet_in_turns(questions, self.rows, "shard", "block", MESSAGES_PER_TURN)
+        else:
+            met = questions.groupBy("shard").cogroup(self.rows.groupBy("shard"))
+        return met.applyInArrow(answer, schema)
 
 
 def received(answers: pa.Table, keys: Arrays, shards: int, names: Sequence[str]) -> Arrays:
