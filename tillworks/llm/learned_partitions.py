@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import bounds_of, flat, lists, one_row, places_in_runs
 from tillworks.llm.graph_router import Router, RouterTree
 from tillworks.llm.inputs import WIDE_ROWS, hash_sample
-from tillworks.llm.vector_blocks import best, finite_vectors, matrix, shape_of, visit
+from tillworks.llm.vector_blocks import (
+    Search,
+    best,
+    finite_vectors,
+    matrix,
+    shape_of,
+    visit,
+    visit_all,
+)
 from tillworks.operators.frames import top_per_group
 from tillworks.scratch import materialize, temporarily
 
@@ -35,6 +43,8 @@ MOST_WEIGHTS = 1 << 23
 # The share of a query's partitions that it visits first, to learn which score the rest must beat.
 FIRST_SHARE = 1 / 8
 
+_FOUND = "query_id long, vec_id long, score double, block long"
+
 
 @dataclass(frozen=True)
 class PartitionIndex:
@@ -158,14 +168,13 @@ def search(
         probes = 1 + int(np.searchsorted(recall_by_probes(index, queries, k, skip_own), recall))
     routed = materialize(_routes(index, _as_queries(queries), k, probes))
 
-    def visits(rows: DataFrame, blocks: str) -> DataFrame:
-        return rows.select("query_id", "vector", "floor", F.explode(blocks).alias("block"))
+    def reranked(rows: DataFrame, blocks: str) -> DataFrame:
+        visits = rows.select("query_id", "vector", "floor", F.explode(blocks).alias("block"))
+        return visit(visits, index.blocks, _reranking(index.router.width, k, skip_own), _FOUND)
 
-    leaders = materialize(best(_rerank(index, visits(routed, "first"), k, skip_own), k))
+    leaders = materialize(best(reranked(routed, "first"), k))
     floors = leaders.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    others = _rerank(
-        index, visits(routed.drop("floor").join(floors, "query_id"), "rest"), k, skip_own
-    )
+    others = reranked(routed.drop("floor").join(floors, "query_id"), "rest")
     merged = best(leaders.drop("rank").unionByName(others), k)
     return merged.select("query_id", "rank", "vec_id", "score")
 
@@ -177,17 +186,17 @@ def recall_by_probes(
 
     It is measured for ``sample_size`` of the queries at most, by brute force over the whole index.
     """
-    queries = _as_queries(queries)
+    queries, width = _as_queries(queries), index.router.width
     draw = F.xxhash64("query_id", F.lit("recall"))
-    sample = materialize(hash_sample(queries, draw, sample_size, queries.count()))
+    sample = hash_sample(queries, draw, sample_size, queries.count()).toArrow()
+    candidates = visit_all(sample, index.blocks, _reranking(width, k, skip_own), _FOUND)
+    truth = best(candidates, k).select("query_id", "block").toArrow()
+
     partition_of_block = np.repeat(np.arange(len(index.partition_rows)), index.partition_blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(len(partition_of_block) - 1)))
-    nearest = best(_rerank(index, sample.withColumn("block", every_block), k, skip_own), k)
-    holders = nearest.groupBy("query_id").agg(F.collect_list("block").alias("blocks"))
-    truth = holders.join(sample, "query_id").toArrow()
+    askers, holders = truth["query_id"].to_numpy(), partition_of_block[truth["block"].to_numpy()]
     found = np.zeros(len(index.partition_rows))
-    for query, blocks in zip(matrix(truth["vector"], index.router.width), truth["blocks"]):
-        held = np.bincount(partition_of_block[blocks.as_py()], minlength=len(found))
+    for query_id, query in zip(sample["query_id"].to_numpy(), matrix(sample["vector"], width)):
+        held = np.bincount(holders[askers == query_id], minlength=len(found))
         found += held[index.router.ranked(query[None])[0]]
     return found.cumsum() / found.sum() if len(truth) else np.ones(len(found))
 
@@ -225,9 +234,8 @@ def _routes(index: PartitionIndex, queries: DataFrame, k: int, probes: int) -> D
     return queries.mapInArrow(route, schema)
 
 
-def _rerank(index: PartitionIndex, visits: DataFrame, k: int, skip_own: bool) -> DataFrame:
-    """Return the ``k`` best rows of each visited block that reach the visitor's ``floor``."""
-    width = index.router.width
+def _reranking(width: int, k: int, skip_own: bool) -> Search:
+    """Find the ``k`` best rows of each visited block that reach the visitor's ``floor``."""
 
     def nearest(batches: list[pa.RecordBatch], block: pa.Table) -> Iterator[dict]:
         ids, rows = flat(block["vec_id"]), flat(block["vectors"]).reshape(-1, width)
@@ -253,6 +261,4 @@ def _rerank(index: PartitionIndex, visits: DataFrame, k: int, skip_own: bool) ->
                 "block": pa.repeat(block["block"][0], len(kept)),
             }
 
-    return visit(
-        visits, index.blocks, nearest, "query_id long, vec_id long, score double, block long"
-    )
+    return nearest

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.llm.batches import flat, list_sizes, places_in_runs
+from tillworks.llm.batches import flat, list_sizes, places_in_runs, single_rows
+from tillworks.llm.turns import meet_in_turns
 from tillworks.operators.frames import keep_first, top_per_group
-from tillworks.scratch import materialize
 
 QUERIES_PER_TURN = 2048
 QUERIES_PER_SLICE = 128
 
+# Takes small batches of queries and what they visit, and yields the columns of its findings.
+Search = Callable[[list[pa.RecordBatch], pa.Table], Iterator[dict]]
+
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
     """Return ``vec_id`` and the ``embedding`` as a ``vector`` of doubles.
@@ -55,13 +58,15 @@ def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def visit(
     visits: DataFrame,
     blocks: DataFrame,
-    search: Callable[[list[pa.RecordBatch], pa.Table], Iterator[dict]],
+    search: Search,
     schema: str,
+    key: str = "block",
+    per_turn: int | None = None,
 ) -> DataFrame:
-    """Bring each ``query_id`` to the ``block`` that it names, and gather the columns found there.
+    """Bring each ``query_id`` to the blocks whose ``key`` it names, and gather what is found there.
 
-    ``search`` gets small batches of queries and one block. A block with many visitors is copied,
-    and each copy serves a bounded number of them in a task of its own.
+    A block with many visitors is copied, and each copy serves about ``per_turn`` of them, by
+    default ``QUERIES_PER_TURN``, in a task of its own.
     """
     result = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -71,15 +76,20 @@ def visit(
             [pa.record_batch(columns, result) for columns in found], result
         )
 
-    turns = F.ceil(F.count("*") / QUERIES_PER_TURN).alias("turns")
-    crowds = materialize(visits.groupBy("block").agg(turns))
-    own_turn = F.pmod(F.xxhash64("query_id"), "turns")
-    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
-    queued, copies = (
-        rows.join(crowds, "block").withColumn("turn", turn).drop("turns").groupBy("block", "turn")
-        for rows, turn in ((visits, own_turn), (blocks, every_turn))
-    )
-    return queued.cogroup(copies).applyInArrow(serve, schema)
+    met = meet_in_turns(visits, blocks, key, "query_id", per_turn or QUERIES_PER_TURN)
+    return met.applyInArrow(serve, schema)
+
+
+def visit_all(queries: pa.Table, blocks: DataFrame, search: Search, schema: str) -> DataFrame:
+    """Search every block where it lies, without a shuffle. Each task gets all the few queries."""
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            for columns in search(queries.to_batches(QUERIES_PER_SLICE), pa.table(block)):
+                yield pa.record_batch(columns, result)
+
+    return blocks.mapInArrow(serve, schema)
 
 
 def best(candidates: DataFrame, k: int) -> DataFrame:
