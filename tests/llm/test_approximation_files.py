@@ -55,6 +55,16 @@ def test_results_are_exact_with_many_ties_and_a_crowd_of_copies(spark, bits, blo
     )
 
 
+@pytest.mark.parametrize("k", [1, 25])
+def test_stripes_of_many_blocks_that_are_scanned_in_turns_lose_no_row(spark, monkeypatch, k):
+    monkeypatch.setattr(files, "FEWEST_STRIPES", 1)
+    monkeypatch.setattr(files, "QUERIES_PER_SCAN", 7)
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(500, 6)).tolist()))
+    table = embeddings(spark, vectors.items())
+    found = files.search(files.build_file(table, block_rows=20), table.where("vec_id % 10 = 0"), k)
+    assert_rows(found, brute_force(vectors, 10, k))
+
+
 def test_odd_rows_and_scores_beyond_doubles_and_longs(spark):
     usable = {
         1: [1.0, 2.0], 2: [0.0], 3: [], 4: [2e6 + 0.001, 0.001], 5: [2e6, 0.003], 6: [-1e30, 1.0]

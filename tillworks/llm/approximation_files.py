@@ -4,7 +4,8 @@ After Weber, Schek and Blott (1998). Each component is reduced to the number of
 one byte, and the edges of its cells bound a vector's score from both sides. The distance of that
 paper is here the negative score, so its lower bound is this module's ``highest`` possible score.
 
-1. Every query scans the cells of all blocks, and learns a score that ``k`` rows surely reach.
+1. Every query scans the cells of all blocks, and learns a score that ``k`` rows surely reach. Cells
+   are small, so one task scans a *stripe* of several blocks, and a query travels once a stripe.
 2. It visits the exact vectors only of the blocks that could reach that score. There it reads them
    in the order of their bounds, until no unread one could enter its best ``k``.
 """
@@ -31,6 +32,11 @@ SMALLEST_LONG, LARGEST_LONG = -(2**63), 2**63 - 1
 # Bounds are computed in floating point, and widened by far more than that can be wrong.
 ROUNDING = 1e-10
 
+# A scanning task holds about as many bytes of queries as of cells, which makes the shuffle least.
+BLOCKS_PER_STRIPE = 8
+QUERIES_PER_SCAN = 8192
+FEWEST_STRIPES = 16
+
 
 @dataclass(frozen=True)
 class ApproximationFile:
@@ -157,15 +163,21 @@ def search(file: ApproximationFile, queries: DataFrame, k: int, skip_own: bool =
                 lowest[own] = highest[own] = -np.inf
             yield batch, lowest, highest
 
-    def scan(batches: list[pa.RecordBatch], block: pa.Table) -> Iterator[dict]:
-        for batch, lowest, highest in bounded(batches, block):
-            count = min(k, lowest.shape[1])
-            surest = np.partition(lowest, -count)[:, -count:]
+    def scan(batches: list[pa.RecordBatch], stripe: pa.Table) -> Iterator[dict]:
+        surest = [np.full((len(batch), k), -np.inf) for batch in batches]
+        ceilings = [np.empty((len(batch), len(stripe))) for batch in batches]
+        for place in range(len(stripe)):
+            for at, (_, lowest, highest) in enumerate(bounded(batches, stripe.slice(place, 1))):
+                surest[at][:] = np.partition(np.hstack([surest[at], lowest]), -k)[:, -k:]
+                ceilings[at][:, place] = highest.max(axis=1)
+        for batch, sure, ceiling in zip(batches, surest, ceilings):
+            hopeful = ceiling >= sure.min(axis=1, keepdims=True)
+            blocks, sizes = stripe["block"].to_numpy()[hopeful.nonzero()[1]], hopeful.sum(axis=1)
             yield {
                 "query_id": batch["query_id"],
-                "block": batch["block"],
-                "lowest": lists(surest.ravel(), np.full(len(batch), count)),
-                "highest": highest.max(axis=1),
+                "lowest": lists(sure.ravel(), np.full(len(batch), k)),
+                "block": lists(blocks, sizes),
+                "highest": lists(ceiling[hopeful], sizes),
             }
 
     def refine(batches: list[pa.RecordBatch], block: pa.Table) -> Iterator[dict]:
@@ -183,11 +195,13 @@ def search(file: ApproximationFile, queries: DataFrame, k: int, skip_own: bool =
             }
 
     queries = materialize(_fixed_point(queries, file.scale).withColumnRenamed("vec_id", "query_id"))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(file.block_count - 1)))
-    schema = "query_id long, block long, lowest array<double>, highest double"
-    scanned = materialize(
-        visit(queries.withColumn("block", every_block), file.blocks.drop("vectors"), scan, schema)
-    )
+    stripes = max(FEWEST_STRIPES, math.ceil(file.block_count / BLOCKS_PER_STRIPE))
+    stripes = min(stripes, file.block_count)
+    every_stripe = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1)))
+    visits = queries.withColumn("stripe", every_stripe)
+    striped = file.blocks.drop("vectors").withColumn("stripe", F.col("block") % stripes)
+    schema = "query_id long, lowest array<double>, block array<long>, highest array<double>"
+    scanned = materialize(visit(visits, striped, scan, schema, "stripe", QUERIES_PER_SCAN))
     sure = scanned.select("query_id", F.explode("lowest").alias("floor"))
     floors = (
         top_per_group(sure, ["query_id"], ["floor DESC"], k, "place")
@@ -196,6 +210,7 @@ def search(file: ApproximationFile, queries: DataFrame, k: int, skip_own: bool =
     )
     promising = (
         scanned.join(floors, "query_id")
+        .select("query_id", "floor", F.inline(F.arrays_zip("block", "highest")))
         .where("highest >= floor")
         .join(queries, "query_id")
         .select("query_id", "vector", "floor", "block")
