@@ -142,6 +142,26 @@ def test_a_chapter_may_be_called_comments(spark, model):
     assert_extracts(spark, model, [(source, "\n\n".join(blocks))])
 
 
+@pytest.mark.parametrize(
+    ("names", "title", "is_chapter"),
+    [
+        ('id="binary-search"', "Binary search", True),
+        ('id="social-insects" class="level2"', "Social insects", True),
+        ('id="binary-search" class="advert"', "Binary search", False),
+        ('id="site-search"', "Find a page", False),
+        ('id="newsletter"', "Newsletter", False),
+        ('id="related-posts"', "Related posts", False),
+        ('id="reader-comments"', "Reader comments", False),
+    ],
+)
+def test_an_id_that_spells_out_a_chapter_is_no_name(spark, model, names, title, is_chapter):
+    first, second = (" ".join(prose(seed, 40).split()) for seed in (1, 2))
+    source = f"""<article><h1>Guide</h1><section id="first-steps"><h2>First steps</h2><p>{first}
+        </section><section {names}><h2>{title}</h2><p>{second}</section></article>"""
+    blocks = ["Guide", "First steps", first, *([title, second] if is_chapter else [])]
+    assert_extracts(spark, model, [(source, "\n\n".join(blocks))])
+
+
 @pytest.mark.parametrize("unlabelled", [0, 2000])
 def test_given_labels_change_what_is_extracted_however_rare_they_are(spark, unlabelled):
     def without_headline(seed: int) -> tuple[str, str]:

@@ -60,13 +60,17 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of ``text`` within one. Sizes cover the node's whole subtree."""
+    """A block element, or a run of ``text`` within one. Sizes cover the node's whole subtree.
+
+    ``anchor`` is the element's id, unless the element would be furniture even without that id.
+    """
 
     tag: str
     parent: int
     furniture: bool = False
     article: bool = False
     names: frozenset[str] = frozenset()
+    anchor: str = ""
     text: str = ""
     characters: int = 0
     linked: int = 0
@@ -119,10 +123,14 @@ class _TreeBuilder(HTMLParser):
         # A page that hides all of itself does so only until its scripts have run.
         if hidden and not self._unseen and tag not in ("html", "body"):
             self._unseen = len(self._open)
-        furniture = self._is_furniture(tag, names) or named.get("aria-hidden") == "true"
+        muted = named.get("aria-hidden") == "true"
+        furniture = muted or self._is_furniture(tag, names)
         if not self._unseen and (tag in BLOCKS or (furniture and self._starts_own_block())):
             article = tag in ("article", "main") or not names.isdisjoint(ARTICLE_NAMES)
-            self.nodes.append(Node(tag, node, furniture, article, names))
+            anchor = "" if muted else named.pop("id", "")
+            if anchor and furniture and self._is_furniture(tag, _telling_names(tag, named)):
+                anchor = ""
+            self.nodes.append(Node(tag, node, furniture, article, names, anchor))
             node = len(self.nodes) - 1
         self._open.append((tag, node))
         self._depths[tag] += 1

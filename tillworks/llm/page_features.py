@@ -7,11 +7,20 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 
-from tillworks.llm.dom import COMMENT_NAMES, HEADINGS, ITEMS, PARAGRAPHS, Node, inherited, parse
+from tillworks.llm.dom import (
+    COMMENT_NAMES,
+    FURNITURE_NAMES,
+    HEADINGS,
+    ITEMS,
+    PARAGRAPHS,
+    Node,
+    inherited,
+    parse,
+)
 
 # What is known of a node from its text and place, and then what its markup says of it.
 TEXT_FEATURES = (
@@ -52,6 +61,7 @@ _TEASERS_HEADING = re.compile(
 def read(html: str) -> list[Node]:
     """Parse a page, and correct what its names call furniture by what the elements hold."""
     nodes = parse(html)
+    _clear_chapters(nodes)
     _clear_wrappers(nodes)
     in_furniture = inherited(nodes, [node.furniture for node in nodes])
     start = next((i for i, n in enumerate(nodes) if n.tag == "h1" and not in_furniture[i]), 0)
@@ -68,6 +78,32 @@ def _nearest(nodes: list[Node], flags: list[bool]) -> list[int]:
     return nearest
 
 
+def _clear_chapters(nodes: list[Node]) -> None:
+    """An id that only spells out its element's heading, as "binary-search" does, is no name.
+
+    That is believed among siblings that all have such ids, if no more than half sound like
+    furniture. A heading that is just such a name, or that announces comments or other articles, is
+    still taken at its word.
+    """
+
+    def letters(text: str) -> str:
+        return "".join(filter(str.isalnum, text.lower()))
+
+    siblings: dict[tuple, list[Node]] = defaultdict(list)
+    for index, node in enumerate(nodes[:-2]):
+        if not node.anchor:
+            continue
+        heading, title = nodes[index + 1], nodes[index + 2].text
+        announces = _COMMENTS_HEADING.fullmatch(title) or _TEASERS_HEADING.fullmatch(title)
+        spelled_out = heading.tag in HEADINGS and letters(title) == letters(node.anchor)
+        if spelled_out and not announces and letters(title) not in FURNITURE_NAMES:
+            siblings[node.parent, node.tag, heading.tag].append(node)
+    for chapters in siblings.values():
+        if 2 * sum(chapter.furniture for chapter in chapters) <= len(chapters):
+            for chapter in chapters:
+                chapter.furniture = False
+
+
 def _clear_wrappers(nodes: list[Node]) -> None:
     """What wraps the headline and more prose than lies outside all furniture is no furniture.
 
