@@ -10,6 +10,8 @@ they were given, whatever those are called, and an empty table gives an empty on
 from __future__ import annotations
 
 import argparse
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 from tillworks.llm import language_id, packing, quality_rules, simhash
 from tillworks.llm.inputs import prefer_small_batches, small_footprint, tokenizer_file
 from tillworks.llm.queries import PACKING_TOKENIZER
-from tillworks.scratch import materialize, released_afterwards
+from tillworks.scratch import materialize, released_afterwards, temporarily
 from tillworks.session import build_session
 from tillworks.sources.feeds import read_feed
 
+log = logging.getLogger("corpus_pipeline")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what rules learned from the folder's labelled documents score below 0.3.
@@ -71,12 +75,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written as Parquet and read again."""
+    """Apply all stages to ``documents``; each result is written as Parquet and read again.
+
+    A stage's result is removed once the next is stored, so no more than two filtered copies of the
+    corpus exist at a time. The number of documents that each filter keeps is logged.
+    """
+    *filters, (_, finish) = STAGES
     docs = read_feed(spark, sf_dir, "documents")
-    with small_footprint(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with small_footprint(spark), ExitStack() as latest:
+        for name, stage in filters:
+            with latest.pop_all(), released_afterwards(spark):
+                given = docs.count()
+                docs = latest.enter_context(temporarily(stage(spark, docs, sf_dir)))
+                log.info("%s kept %d of %d documents", name, docs.count(), given)
+        return materialize(finish(spark, docs, sf_dir))
 
 
 def main() -> None:
@@ -85,6 +97,8 @@ def main() -> None:
     parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
     spark = build_session("corpus-pipeline")
     with released_afterwards(spark):
         run(spark, arguments.folder).write.parquet(arguments.output)

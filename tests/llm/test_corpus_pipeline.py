@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, prose, with_clashing
 from tests.support import assert_rows, frame
+from tillworks.scratch import shared_folder
 
 COLUMNS = "doc_id long, text string, lang string"
 CLEAN = [(i, prose(i, 5 + 3 * i, lang), lang) for i, lang in enumerate(["en", "de"] * 50)]
@@ -38,8 +42,18 @@ def test_every_stage_drops_its_own_and_nothing_else(spark, folder):
         docs = frame(spark, COLUMNS, CLEAN + LONG + left)
 
 
-def test_a_run_packs_just_the_clean_documents(spark, folder):
-    packed = corpus_pipeline.run(spark, folder)
+def test_a_run_packs_just_the_clean_documents_and_leaves_no_copy_of_them(spark, folder, caplog):
+    working = Path(shared_folder(spark), "tillworks")
+    before = set(working.glob("*"))
+    with caplog.at_level(logging.INFO, "corpus_pipeline"):
+        packed = corpus_pipeline.run(spark, folder)
+    assert caplog.messages == [
+        "quality kept 104 of 134 documents",
+        "language kept 103 of 104 documents",
+        "near_duplicates kept 101 of 103 documents",
+    ]
+    for left in set(working.glob("*")) - before:
+        assert "text" not in spark.read.parquet(str(left)).columns
     assert_rows(packed.where("piece = 0").select("doc_id"), [row[:1] for row in CLEAN + LONG])
     assert packed.where("offset + length > 2048 OR length(ids) != 4 * length").isEmpty()
 
