@@ -18,9 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm import saved
 from tillworks.llm.batches import flat, lists, one_row
 from tillworks.llm.inputs import WIDE_ROWS
 from tillworks.llm.vector_blocks import best, finite_vectors, matrix, shape_of, visit
@@ -37,6 +38,8 @@ BLOCKS_PER_STRIPE = 8
 QUERIES_PER_SCAN = 8192
 FEWEST_STRIPES = 16
 
+_KIND = "approximation file"
+
 
 @dataclass(frozen=True)
 class ApproximationFile:
@@ -47,6 +50,17 @@ class ApproximationFile:
     width: int
     scale: float
 
+    def save(self, folder: str) -> None:
+        """Write the file to a new folder, for ``load``."""
+        description = {"block_count": self.block_count, "width": self.width, "scale": self.scale}
+        saved.write(self.blocks.sparkSession, folder, _KIND, description, {"blocks": self.blocks})
+
+
+def load(spark: SparkSession, folder: str) -> ApproximationFile:
+    """Open a file that ``ApproximationFile.save`` has written."""
+    description = saved.description(spark, folder, _KIND)
+    return ApproximationFile(saved.table(spark, folder, "blocks"), **description)
+
 
 def _fixed_point(embeddings: DataFrame, scale: float) -> DataFrame:
     whole = F.transform("vector", lambda component: F.floor(component * scale))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks import storage
+from tillworks.llm import saved
 from tillworks.llm.batches import (
     bounds_of,
     flat,
@@ -48,6 +48,7 @@ WORDS_PER_SHARD = 1_000_000
 FEWEST_SHARDS = 48
 
 _COUNT = {"count": "long"}
+_KIND = "Katz model"
 
 
 @dataclass(frozen=True)
@@ -125,21 +126,21 @@ class KatzModel:
             return _scores(self, corpus)
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder. Its description comes last, and marks it as whole."""
-        for order, table in enumerate((self.vocabulary, *self.tables)):
-            table.rows.write.options(**WIDE_ROWS).parquet(_table_path(folder, order))
+        """Write the model to a new folder, for ``load``."""
+        stored = enumerate((self.vocabulary, *self.tables))
+        tables = {_table_name(order): table.rows for order, table in stored}
         smoothing = asdict(self.smoothing) | {"freed": np.array(self.smoothing.freed).tolist()}
         description = {"shards": self.vocabulary.shards, "smoothing": smoothing}
-        storage.write_json(self.vocabulary.rows.sparkSession, f"{folder}/model.json", description)
+        saved.write(self.vocabulary.rows.sparkSession, folder, _KIND, description, tables)
 
 
 def load(spark: SparkSession, folder: str) -> KatzModel:
     """Open a model that ``KatzModel.save`` has written."""
-    description = storage.read_json(spark, f"{folder}/model.json")
+    description = saved.description(spark, folder, _KIND)
     freed = tuple(map(np.array, description["smoothing"]["freed"]))
 
     def table(order: int) -> ShardedTable:
-        rows = spark.read.parquet(_table_path(folder, order))
+        rows = saved.table(spark, folder, _table_name(order))
         return ShardedTable(rows, _key_names(order) or ["word_hash"], description["shards"])
 
     vocabulary, *tables = map(table, range(len(freed) + 1))
@@ -148,8 +149,8 @@ def load(spark: SparkSession, folder: str) -> KatzModel:
     )
 
 
-def _table_path(folder: str, order: int) -> str:
-    return f"{folder}/{order}-grams" if order else f"{folder}/vocabulary"
+def _table_name(order: int) -> str:
+    return f"{order}-grams" if order else "vocabulary"
 
 
 def train(documents: DataFrame, order: int = 2, discount_up_to: int = 5) -> KatzModel:

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import flat, map_characters, one_row, text_runs
+from tillworks.llm import saved
+from tillworks.llm.batches import flat, lists, map_characters, one_row, text_runs
 from tillworks.llm.inputs import whole_text
 from tillworks.operators.frames import keep_first, top_per_group
 
@@ -33,6 +34,8 @@ _MARK = 1 << 21
 # 2^32 divided by the golden ratio, the multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+_KIND = "language identifier"
+
 Vector = tuple[np.ndarray, np.ndarray]
 
 
@@ -94,6 +97,34 @@ class LanguageModel:
         return self.languages[nearest], cosine, bool(cosine + size**-0.5 < tolerance * usual)
 
 
+def save(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model to a new folder, for ``load``."""
+    count = len(model.languages)
+    centroids = lists(model.centroids.T.ravel(), [FEATURES] * count)
+    rows = spark.createDataFrame(pa.table({"place": np.arange(count), "centroid": centroids}))
+    description = {
+        "idf": model.idf.tolist(),
+        "languages": model.languages,
+        "noise": model.noise.tolist(),
+    }
+    saved.write(spark, folder, _KIND, description, {"centroids": rows})
+
+
+def load(spark: SparkSession, folder: str) -> LanguageModel:
+    """Read a model that ``save`` has written."""
+    description = saved.description(spark, folder, _KIND)
+    return LanguageModel(
+        np.array(description["idf"], np.float32),
+        _as_columns(saved.table(spark, folder, "centroids").toArrow().sort_by("place")),
+        tuple(description["languages"]),
+        np.array(description["noise"]),
+    )
+
+
+def _as_columns(centroids: pa.Table) -> np.ndarray:
+    return np.ascontiguousarray(flat(centroids["centroid"]).reshape(-1, FEATURES).T)
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     """Count over all texts. Each task sends one row per feature, and one for the texts."""
 
@@ -190,9 +221,8 @@ def train(documents: DataFrame, centroids: int = 4, max_examples: int = 1000) ->
         .toArrow()
         .sort_by("lang")
     )
-    columns = np.ascontiguousarray(flat(fitted["centroid"]).reshape(-1, FEATURES).T)
     return LanguageModel(
-        idf, columns, tuple(fitted["lang"].to_pylist()), fitted["noise"].to_numpy()
+        idf, _as_columns(fitted), tuple(fitted["lang"].to_pylist()), fitted["noise"].to_numpy()
     )
 
 

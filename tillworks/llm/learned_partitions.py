@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm import saved
 from tillworks.llm.batches import bounds_of, flat, lists, one_row, places_in_runs
 from tillworks.llm.graph_router import Router, RouterTree
 from tillworks.llm.inputs import WIDE_ROWS, hash_sample
@@ -44,6 +45,7 @@ MOST_WEIGHTS = 1 << 23
 FIRST_SHARE = 1 / 8
 
 _FOUND = "query_id long, vec_id long, score double, block long"
+_KIND = "partition index"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,41 @@ class PartitionIndex:
     partition_rows: np.ndarray
     partition_blocks: np.ndarray
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for ``load``."""
+        spark, tree = self.blocks.sparkSession, self.router
+        routers = pa.Table.from_batches(
+            _router_row(region, router)
+            for region, router in enumerate((tree.regions, *tree.within), start=-1)
+        )
+        description = {
+            "partition_rows": self.partition_rows.tolist(),
+            "partition_blocks": self.partition_blocks.tolist(),
+        }
+        tables = {"blocks": self.blocks, "routers": spark.createDataFrame(routers)}
+        saved.write(spark, folder, _KIND, description, tables)
+
+
+def load(spark: SparkSession, folder: str) -> PartitionIndex:
+    """Open an index that ``PartitionIndex.save`` has written."""
+    description = saved.description(spark, folder, _KIND)
+    sizes = {name: np.array(values, np.int64) for name, values in description.items()}
+    regions, *within = _routers_by_region(saved.table(spark, folder, "routers")).values()
+    blocks = saved.table(spark, folder, "blocks")
+    return PartitionIndex(RouterTree(regions, tuple(within)), blocks, **sizes)
+
+
+def _router_row(region: int, router: Router) -> pa.RecordBatch:
+    return one_row(region=region, weights=router.weights, biases=router.biases)
+
+
+def _routers_by_region(rows: DataFrame) -> dict[int, Router]:
+    columns = (column.to_numpy() for column in rows.toArrow().sort_by("region").columns)
+    return {
+        region: Router(weights.reshape(-1, len(biases)), biases)
+        for region, weights, biases in zip(*columns)
+    }
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     return finite_vectors(embeddings).where(F.exists("vector", lambda component: component != 0))
@@ -84,7 +121,7 @@ def _fit(vectors: DataFrame, count: int, width: int, wanted: int, sample_size: i
     def divide(rows: pa.Table) -> pa.Table:
         examples, region = matrix(rows.sort_by("draw")["vector"], width), rows["region"][0].as_py()
         router = Router.fit(examples, min(each, teachable(len(rows))))
-        return pa.table(one_row(region=region, weights=router.weights, biases=router.biases))
+        return pa.table(_router_row(region, router))
 
     # Thinning first bounds what even a region with a crowd of copies has to sort.
     thinned = vectors.where(F.pmod(draw, F.lit(count)) < 2 * coarse.partitions * sample_size)
@@ -93,12 +130,9 @@ def _fit(vectors: DataFrame, count: int, width: int, wanted: int, sample_size: i
         top_per_group(drawn, ["region"], ["draw"], sample_size, "place")
         .groupBy("region")
         .applyInArrow(divide, "region long, weights array<double>, biases array<double>")
-        .toArrow()
     )
-    within = list(coarse.within)
-    for region, weights, biases in zip(*(column.to_numpy() for column in divided.columns)):
-        within[region] = Router(weights.reshape(width, -1), biases)
-    return RouterTree(coarse.regions, tuple(within))
+    within = dict(enumerate(coarse.within)) | _routers_by_region(divided)
+    return RouterTree(coarse.regions, tuple(within.values()))
 
 
 def build_index(

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm import saved
 from tillworks.llm.batches import one_row, text_runs
 from tillworks.llm.dom import PARAGRAPHS, Node, inherited
 from tillworks.llm.inputs import hash_sample, whole_text
@@ -44,6 +45,8 @@ PRIOR = {
     "only_child": -4.0,
 }
 
+_KIND = "page model"
+
 
 @dataclass(frozen=True)
 class ContentModel:
@@ -56,6 +59,16 @@ class ContentModel:
         return np.array([self.weights.get(name, 0.0) for name in (*FEATURES, *PAIRS)])
 
 
+def save(spark: SparkSession, model: ContentModel, folder: str) -> None:
+    """Write a model to a new folder, for ``load``."""
+    saved.write(spark, folder, _KIND, {"weights": model.weights})
+
+
+def load(spark: SparkSession, folder: str) -> ContentModel:
+    """Read a model that ``save`` has written."""
+    return ContentModel(**saved.description(spark, folder, _KIND))
+
+
 def _joined(nodes: list[Node], content: Iterable[bool]) -> str:
     return BLOCK_SEPARATOR.join(
         node.text for node, kept in zip(nodes, content) if kept and node.text

@@ -10,14 +10,24 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm import saved
 from tillworks.llm.inputs import hash_sample, whole_text
-from tillworks.llm.rule_fitting import Rule, holds, lasso_logistic, tree_rules, with_jitter
+from tillworks.llm.rule_fitting import (
+    Condition,
+    Rule,
+    holds,
+    lasso_logistic,
+    tree_rules,
+    with_jitter,
+)
 from tillworks.llm.text_statistics import STATISTICS, statistics
 from tillworks.scratch import temporarily
 
+_KIND = "rule ensemble"
+
 
 def _sql(rule: Rule, prefix: str = "") -> str:
     return " AND ".join(
@@ -43,6 +53,26 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.intercept!r}D", *terms]))))
 
 
+def save(spark: SparkSession, model: RuleEnsemble, folder: str) -> None:
+    """Write the rules to a new folder, for ``load``, as JSON that names their statistics."""
+    rules = [
+        {"weight": weight, "if": [[STATISTICS[feature], *test] for feature, *test in rule]}
+        for rule, weight in model.rules
+    ]
+    saved.write(spark, folder, _KIND, {"intercept": model.intercept, "rules": rules})
+
+
+def load(spark: SparkSession, folder: str) -> RuleEnsemble:
+    """Read rules that ``save`` has written."""
+
+    def rule(conditions: list) -> Rule:
+        return tuple(Condition(STATISTICS.index(name), *test) for name, *test in conditions)
+
+    description = saved.description(spark, folder, _KIND)
+    rules = tuple((rule(term["if"]), term["weight"]) for term in description["rules"])
+    return RuleEnsemble(description["intercept"], rules)
+
+
 def train(
     documents: DataFrame,
     labels: DataFrame,

@@ -119,9 +119,9 @@ def judge(
     parsed = materialize(parsed.withColumn("rule", _fitting_rule(rules)))
     label = F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad")
     paths = parsed.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.count(label).alias("labelled"), F.count_if(label).alias(
-            "bad"
-        )
+        F.count("*").alias("pages"),
+        F.count(label).alias("labelled"),
+        F.count_if(label).alias("bad"),
     )
     paths = _with_templates(paths, settings)
 
