@@ -66,9 +66,14 @@ def log_corrections(table: Table, corrections: DataFrame) -> DataFrame:
     return append_conforming_batches(table, rows, StructType.fromDDL(CORRECTION_LOG), "batch_date")
 
 
+def standing_revisions(batches: DataFrame, key: list[str]) -> DataFrame:
+    """Store the one row of each key that stands after all batches, ready for an upsert."""
+    return materialize(revisions.latest(batches, key).drop(ROW_NO))
+
+
 def merge_revisions(table: Table, batches: DataFrame, key: list[str]) -> Upserted:
     """Merge any number of batches into a table with one write; the last batch of a key wins."""
-    return table.upsert(materialize(revisions.latest(batches, key).drop(ROW_NO)), key)
+    return table.upsert(standing_revisions(batches, key), key)
 
 
 def ingest_uploads(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillworks.functions.dates import month_start
 from tillworks.operators import revisions
 from tillworks.operators.frames import union_all
 from tillworks.operators.orders import LINE_KEY, WEEK_KEY, enrich_order_lines, household_weekly
+from tillworks.parallel import side_by_side
 from tillworks.plans import batch_loads, incremental, relational_loads
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES, TABLES, load, transform
 from tillworks.plans.order_flow import FACTS, PRODUCTS, TARGETS, WEEKLY
@@ -99,9 +101,13 @@ def load_enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all batches of corrected order lines into the stored fact table."""
     table = FACTS.table_in(new_warehouse(spark))
-    table.replace(revisions.unrevised(orders.fact_transactions(spark, folder)))
     corrections = revisions.line_revisions(read_feed(spark, folder, "order_corrections"))
-    batch_loads.merge_revisions(table, corrections, FACTS.key)
+    steps = [
+        lambda: table.replace(revisions.unrevised(orders.fact_transactions(spark, folder))),
+        lambda: batch_loads.standing_revisions(corrections, FACTS.key),
+    ]
+    _, batch = side_by_side(spark, operator.call, steps)
+    table.upsert(batch, FACTS.key)
     return table.read()
 
 

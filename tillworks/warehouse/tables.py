@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import logging
+import operator
 import posixpath
 import re
 import uuid
@@ -25,6 +26,7 @@ from tillworks import storage
 from tillworks.errors import MissingTable, SchemaError
 from tillworks.functions.text import literal, quoted
 from tillworks.operators.frames import no_rows, within_range_of
+from tillworks.parallel import side_by_side
 from tillworks.warehouse import versions
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
 from tillworks.warehouse.versions import Part, Version
@@ -228,13 +230,17 @@ class Table:
         materialize it first if it is expensive. A caller who has already found the stored rows
         that will be ``replaced`` hands in their dates, and so spares a second search.
         """
-        batch_size, keys, base = count_unique(rows, key), rows.select(*key), self._base(rows)
-        if replaced is None:
+        keys, base = rows.select(*key), self._base(rows)
+
+        def search() -> dict[str, int]:
+            if replaced is not None:
+                return dict(replaced.groupBy(_period(base)).count().collect())
             dated_key = base["parts"] and base["divided_by"] and base["divided_by"][0] in key
             days = days_of(keys, base["divided_by"][0]) if dated_key else None
-            losses = self._matches(base, keys, days)
-        else:
-            losses = dict(replaced.groupBy(_period(base)).count().collect())
+            return self._matches(base, keys, days)
+
+        steps = [lambda: count_unique(rows, key), search]
+        batch_size, losses = side_by_side(self.spark, operator.call, steps)
         version = self._stage_exchange(base, losses, keys, rows)
 
         lost = sum(losses.values())
