@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tillworks import storage
 from tillworks.functions.dates import parse_date
 from tillworks.functions.text import literal, quoted, strip
-from tillworks.operators import cleaning, orders
+from tillworks.operators import cleaning, orders, sieve
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.frames import keep_first, within_range_of
 from tillworks.operators.timed_orders import with_sale_time
 from tillworks.schemas import TRANSACTIONS
-from tillworks.scratch import materialize
+from tillworks.scratch import COMPACT, materialize
 from tillworks.warehouse.tables import Table, Warehouse, days_of
 
 
@@ -75,19 +75,31 @@ class Ledger:
         table, buckets = self._in_catalog(entries.select(*kept, this_load))
 
         offered = delivery.withColumns(dict(self.key)).select(key)
-        holders = (
+        held = (
             within_range_of(delivery.sparkSession.table(table), offered, key[0])
             .where(F.col("load_id") != load_id)
-            .join(offered.distinct(), key, "left_semi")
+            .select(*key, F.struct(*kept).alias("_holder"))
+        )
+        contested = (
+            offered.groupBy(*key)
+            .count()
+            .join(held, key, "left")
+            .where("count > 1 OR _holder IS NOT NULL")
             .groupBy(*key)
-            .agg(F.min(F.struct(*kept)).alias("_holder"))
+            .agg(F.min("_holder").alias("_holder"))
         )
+        if sieve.is_large(entries):
+            contested = materialize(contested, COMPACT)
+        unopposed, rivals = sieve.split(entries, contested.select(key))
         winners = materialize(
-            keep_first(entries, key, [ROW_NO])
-            .join(holders, key, "left")
+            keep_first(rivals, key, [ROW_NO])
+            .join(contested, key, "left")
             .where(F.isnull("_holder") | (F.col(ROW_NO) < F.col("_holder")[ROW_NO]))
+            .unionByName(unopposed, allowMissingColumns=True),
+            COMPACT,
         )
-        winners.select(*kept, this_load).repartition(buckets, *key).write.insertInto(table)
+        records = winners.select(kept).repartition(buckets, *key)
+        records.select("*", this_load).write.insertInto(table)
 
         displaced = winners.where(F.isnotnull("_holder")).select("_holder.*")
         added = winners.select(*map(quoted, entries.columns))
@@ -103,7 +115,8 @@ class Ledger:
         table, buckets = storage.read_json(spark, note)
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {table} ({records.schema.toNullable().toDDL()})
-            USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
+            USING parquet OPTIONS (compression {literal(COMPACT["compression"])})
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
             LOCATION {literal(storage.absolute(spark, self.path))}"""
         )
         spark.catalog.refreshTable(table)

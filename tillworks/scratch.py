@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Writer options for rows with ids, which a dictionary and Snappy leave much larger.
+COMPACT = {"compression": "zstd"}
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 

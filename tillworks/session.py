@@ -6,6 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+TASK_BYTES_SETTING = "spark.tillworks.task_bytes"
+TASK_BYTES = "16m"
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -29,3 +36,16 @@ def build_session(
     """Return a session with the library's settings; master and sizing come from spark-submit."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def limit_task_sizes(spark: SparkSession) -> None:
+    """Lower the session's input per task to ``spark.tillworks.task_bytes``, where it is higher.
+
+    A line takes about 10 bytes in Parquet and 150 to 300 in memory, so Spark's usual 128 MB would
+    have one task sort gigabytes. The limit stays set, because Spark reads it when a query runs.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = spark.conf.get(TASK_BYTES_SETTING, TASK_BYTES)
+    for name in TASK_SIZES:
+        if in_bytes(spark.conf.get(name)) > in_bytes(limit):
+            spark.conf.set(name, limit)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks import storage
 from tillworks.errors import MissingInput
 from tillworks.schemas import DatasetSchema
+from tillworks.session import limit_task_sizes
 
 
 def feed_path(folder: str, name: str) -> str:
@@ -24,6 +25,7 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = feed_path(folder, name)
     if not storage.exists(spark, path):
         raise MissingInput(f"no feed at {path}")
+    limit_task_sizes(spark)
     return spark.read.parquet(path)
 
 

@@ -25,8 +25,11 @@ from pyspark.sql.types import StructType
 from tillworks import storage
 from tillworks.errors import MissingTable, SchemaError
 from tillworks.functions.text import literal, quoted
+from tillworks.operators import sieve
 from tillworks.operators.frames import no_rows, within_range_of
 from tillworks.parallel import side_by_side
+from tillworks.scratch import COMPACT
+from tillworks.session import limit_task_sizes
 from tillworks.warehouse import versions
 from tillworks.warehouse.checks import Upserted, count_unique, count_while_writing, reconcile
 from tillworks.warehouse.versions import Part, Version
@@ -71,6 +74,25 @@ def _row_count(parts: Iterable[Part]) -> int:
     return sum(part["rows"] for part in parts)
 
 
+def _sieved(stored: DataFrame, row_count: int, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return stored rows that match no key, and the rest; for many keys that is all of them."""
+    if sieve.is_large(stored) and 2 * keys.count() <= row_count:
+        return sieve.split(stored, keys)
+    return stored.limit(0), stored
+
+
+def _by_period(rows: DataFrame, settled: DataFrame | None, version: Version) -> DataFrame:
+    """Label rows with their period, and gather those that would otherwise make many small files.
+
+    Rebalancing merges small periods and splits large ones. ``settled`` rows come from files of one
+    period each and do not need it. Nor does a large load by month, whose tasks each meet few.
+    """
+    dated = rows.withColumn(_PERIOD, _period(version))
+    if version["divided_by"][1] == "day" or not sieve.is_large(rows):
+        dated = dated.hint("rebalance", _PERIOD)
+    return dated if settled is None else dated.union(settled.withColumn(_PERIOD, _period(version)))
+
+
 class Warehouse:
     """A folder of tables.
 
@@ -83,6 +105,7 @@ class Warehouse:
         self.root = root
         self.database = database and check_name(database)
         self.own_folders: dict[str, set[str]] = defaultdict(set)
+        limit_task_sizes(spark)
 
     def table(self, name: str, by_month: str | None = None, by_day: str | None = None) -> Table:
         """Address a table, which need not exist yet.
@@ -211,8 +234,8 @@ class Table:
         """In one load, delete the rows that match ``remove`` in all its columns, and add ``add``.
 
         Only periods that lose a row are rewritten. A caller who knows the ``days`` on which
-        ``remove`` can match spares the search of all others. ``remove`` is read twice. Returns the
-        table's row count.
+        ``remove`` can match spares the search of all others. ``remove`` is read several times.
+        Returns the table's row count.
         """
         base = self._base(add)
         if not self.has_taken(load_id):
@@ -259,7 +282,8 @@ class Table:
         stored = self._scan(base, searched)
         if days is None and base["divided_by"]:
             stored = within_range_of(stored, keys, keys.columns[0])
-        matches = stored.join(keys, keys.columns, "left_semi")
+        _, candidates = _sieved(stored, _row_count(searched), keys)
+        matches = candidates.join(keys, keys.columns, "left_semi")
         return dict(matches.groupBy(_period(base)).count().collect())
 
     def _stage_exchange(
@@ -273,22 +297,32 @@ class Table:
         folders = Counter(part["period"] for part in base["parts"])
         periods = {*losing, *(period for period in folders if folders[period] >= MAX_FOLDERS)}
         rewritten = [part for part in base["parts"] if part["period"] in periods]
-        rows = self._in_table_shape(add, base)
+        rows, settled = self._in_table_shape(add, base), None
         if rewritten:
             staying = self._scan(base, rewritten)
-            rows = rows.unionByName(
-                staying.join(remove, remove.columns, "anti") if losing else staying
-            )
-        return self._stage_change(base, rewritten, rows, load_id)
+            if losing:
+                settled, candidates = _sieved(staying, _row_count(rewritten), remove)
+                staying = candidates.join(remove, remove.columns, "anti")
+            rows = rows.unionByName(staying)
+        return self._stage_change(base, rewritten, rows, load_id, settled)
 
     def _stage_change(
-        self, base: Version, dropped: list[Part], rows: DataFrame, load_id: str | None
+        self,
+        base: Version,
+        dropped: list[Part],
+        rows: DataFrame,
+        load_id: str | None,
+        settled: DataFrame | None = None,
     ) -> Version:
-        """Stage the version after ``base``, in which ``rows`` stand for the ``dropped`` parts."""
+        """Stage the version after ``base``, in which ``rows`` stand for the ``dropped`` parts.
+
+        ``settled`` are rows of those parts that are carried over as they lie.
+        """
         version = base | {"number": base["number"] + 1, "load_id": load_id}
         gone = {part["folder"] for part in dropped}
         kept = [part for part in base["parts"] if part["folder"] not in gone]
-        return version | {"parts": kept + self._write(self._in_table_shape(rows, base), version)}
+        written = self._write(self._in_table_shape(rows, base), version, settled)
+        return version | {"parts": kept + written}
 
     def _in_table_shape(self, rows: DataFrame, version: Version) -> DataFrame:
         fields = StructType.fromJson(version["schema"])
@@ -297,19 +331,23 @@ class Table:
             raise SchemaError(f"{self.name} has columns {declared}, not {dict(rows.dtypes)}")
         return rows.selectExpr(*map(quoted, declared))
 
-    def _write(self, rows: DataFrame, version: Version) -> list[Part]:
+    def _write(
+        self, rows: DataFrame, version: Version, settled: DataFrame | None = None
+    ) -> list[Part]:
         """Fill a new folder, and check what is read back against what was handed in."""
         folder = f"load-{version['number']:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
         if version["divided_by"] is None:
-            handed_in = count_while_writing(rows, lambda out: out.write.parquet(path))
+            rows = rows if settled is None else rows.union(settled)
+            handed_in = count_while_writing(
+                rows, lambda out: out.write.options(**COMPACT).parquet(path)
+            )
             stored = self.spark.read.schema(rows.schema).parquet(path).count()
             parts = [Part(folder=folder, period=_UNDATED, rows=stored)]
         else:
-            # Rebalancing gives well-sized files: it merges small periods and splits large ones.
-            dated = rows.withColumn(_PERIOD, _period(version)).hint("rebalance", _PERIOD)
+            dated = _by_period(rows, settled, version)
             handed_in = count_while_writing(
-                dated, lambda out: out.write.partitionBy(_PERIOD).parquet(path)
+                dated, lambda out: out.write.options(**COMPACT).partitionBy(_PERIOD).parquet(path)
             )
             counts = self.spark.read.schema(dated.schema).parquet(path).groupBy(_PERIOD).count()
             parts = [
