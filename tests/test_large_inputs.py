@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, feed, frame
+from tests.support import assert_rows, feed, frame, shuffled_rows
 from tests.test_batch_costs import TODAY, rows_moved, sales
-from tillworks.operators import baskets, cleaning, sieve
+from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
 from tillworks.plans import incremental
 from tillworks.plans.basket_flow import LINES
+from tillworks.plans.order_flow import FACTS
 
 ROWS = 3000
 
@@ -66,3 +67,21 @@ def test_lines_are_shuffled_only_into_the_ledger(
     assert shuffled(earlier_copies, "late") < 0.1 * ROWS
     lines = cleaning.clean_transactions(history.union(earlier_copies))
     assert_rows(warehouse.table(LINES).read(), baskets.enrich_transactions(lines, products))
+
+
+@pytest.mark.parametrize("clean", [cleaning.clean_transactions, orders.fact_transactions])
+def test_cleaning_shuffles_whole_lines_only_for_repeated_keys(history, earlier_copies, clean):
+    cleaned = clean(history.union(earlier_copies))
+    assert 20 <= sum(shuffled_rows(cleaned)) < 30
+    assert_rows(cleaned, clean(history.where(f"row_no >= {TODAY + 10}").union(earlier_copies)))
+
+
+def test_an_upsert_carries_other_rows_over_without_a_shuffle(
+    spark, warehouse, monkeypatch, history, earlier_copies
+):
+    table, corrected = FACTS.table_in(warehouse), orders.fact_transactions(earlier_copies)
+    table.replace(orders.fact_transactions(history))
+    corrected = spark.createDataFrame(corrected.toArrow())
+    moved = rows_moved(spark, monkeypatch, lambda: table.upsert(corrected, FACTS.key))
+    assert moved["shuffled"] < 40 < moved["written"]
+    assert_rows(table.read(), orders.fact_transactions(history.union(earlier_copies)))

@@ -15,7 +15,8 @@ from tillworks.functions.dates import parse_date
 from tillworks.functions.numbers import at_least
 from tillworks.functions.text import normalize_label, null_if_missing, strip, text_columns
 from tillworks.operators.casting import typed
-from tillworks.operators.frames import keep_first, with_column_once
+from tillworks.operators.frames import with_column_once
+from tillworks.operators.sieve import keep_first_in_place
 from tillworks.schemas import HOUSEHOLDS, PRODUCTS, TRANSACTIONS, DatasetSchema
 
 ROW_NO = "row_no"
@@ -28,7 +29,7 @@ def first_copies(
 ) -> DataFrame:
     """Keep the first row of each untrimmed key, typed. All missing keys count as one."""
     keyed = rows.withColumns({name: null_if_missing(name) for name in schema.key})
-    return typed(keep_first(keyed, schema.key, order), schema)
+    return typed(keep_first_in_place(keyed, schema.key, order), schema)
 
 
 def with_parsed_date(lines: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tillworks.queries import baskets, orders
 from tillworks.queries.settings import database, new_warehouse, promo_discount_threshold
 from tillworks.schemas import BASKET_SCHEMAS, TRANSACTIONS
 from tillworks.scratch import materialize, new_folder
+from tillworks.session import limit_task_sizes
 from tillworks.sources.feeds import read_feed, read_raw, split_off_latest
 from tillworks.warehouse.checks import describe_by_name, describe_columns
 from tillworks.warehouse.export import export_sorted, read_with_positions
@@ -58,6 +59,7 @@ def warehouse_sql_access(spark: SparkSession, folder: str) -> DataFrame:
     """Load four tables twice, and after each load measure them by name from another session."""
     warehouse = new_warehouse(spark, database=f"warehouse_{uuid.uuid4().hex}")
     facts, analyst = FACTS.table_in(warehouse), spark.newSession()
+    limit_task_sizes(analyst)
     keys_and_amounts = {
         LINES: (["transaction_id"], "sales_amount"),
         BASKETS: (["basket_id"], "total_spend"),

@@ -103,9 +103,9 @@ def describe_columns(stored: DataFrame, table_name: str) -> DataFrame:
 def describe_by_name(spark: SparkSession, table: str, key: Sequence[str], amount: str) -> tuple:
     """Measure a catalog table in plain SQL: its column names, rows, repeated keys and total."""
     columns = spark.sql(f"SELECT * FROM {table}").columns
+    repeated = f"SELECT 1 FROM {table} GROUP BY {', '.join(key)} HAVING count(*) > 1"
     totals = spark.sql(
-        f"""SELECT zeroifnull(sum(copies)), count_if(copies > 1), zeroifnull(sum(amount))
-        FROM (SELECT count(*) AS copies, sum({amount}) AS amount FROM {table}
-              GROUP BY {", ".join(key)})"""
+        f"""SELECT count(*), (SELECT count(*) FROM ({repeated})), zeroifnull(sum({amount}))
+        FROM {table}"""
     )
     return ",".join(columns), *totals.first()
