@@ -10,7 +10,7 @@ from tests.test_batch_costs import TODAY, rows_moved, sales
 from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
 from tillworks.plans import incremental
-from tillworks.plans.basket_flow import LINES
+from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import FACTS
 
 ROWS = 3000
@@ -85,3 +85,16 @@ def test_an_upsert_carries_other_rows_over_without_a_shuffle(
     moved = rows_moved(spark, monkeypatch, lambda: table.upsert(corrected, FACTS.key))
     assert moved["shuffled"] < 40 < moved["written"]
     assert_rows(table.read(), orders.fact_transactions(history.union(earlier_copies)))
+
+
+def test_reopened_baskets_are_summed_before_they_are_shuffled(
+    spark, warehouse, monkeypatch, products, history, earlier_copies
+):
+    history = history.withColumn("household_id", history.product_id)
+    load = warehouse, history, products, "history"
+    moved = rows_moved(spark, monkeypatch, lambda: incremental.refresh_baskets(*load))
+    assert moved["shuffled"] < 2.5 * ROWS
+    incremental.refresh_baskets(warehouse, earlier_copies, products, "late")
+    lines = cleaning.clean_transactions(history.union(earlier_copies))
+    expected = baskets.basket_summary(baskets.enrich_transactions(lines, products))
+    assert_rows(warehouse.table(BASKETS).read(), expected)

@@ -49,7 +49,7 @@ def warn_of_unmatched(enriched: DataFrame) -> None:
 
 
 def lines_in(enriched: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Keep the enriched lines of the ``chosen`` baskets, which are given by household and day.
+    """Keep the enriched lines or summaries of the ``chosen`` baskets, given by household and day.
 
     The join is on the basket's id. Were it on the columns that a summary groups by, Spark would
     reuse its partitions for the summary, and could then not split a shared card's huge basket.

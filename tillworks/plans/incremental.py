@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import week_start
 from tillworks.functions.numbers import cents
-from tillworks.operators import baskets, orders
+from tillworks.operators import baskets, orders, sieve
 from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.frames import union_all, within_range_of
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES
@@ -41,8 +41,10 @@ def _reopened_baskets(
     changes.apply_to(lines, changes.added.select(_BASKET_INPUTS), load_id)
     touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct())
     days = days_of(touched, "transaction_date")
-    enriched = baskets.enrich_transactions(lines.read(days), products)
-    return touched, days, baskets.basket_summary(baskets.lines_in(enriched, touched))
+    # The sieve passes whole baskets, so the exact choice can wait until they are one row each.
+    _, candidates = sieve.split(lines.read(days), touched)
+    summaries = baskets.basket_summary(baskets.enrich_transactions(candidates, products))
+    return touched, days, baskets.lines_in(summaries, touched)
 
 
 def refresh_baskets(
