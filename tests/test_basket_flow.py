@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import gzip
 import logging
 import threading
 from decimal import Decimal
@@ -175,3 +176,13 @@ def test_products_need_not_have_every_label(spark):
         [(1, "P1", " Milk", " acme", "-1")],
     )
     assert_rows(cleaning.clean_products(products), [("P1", " Milk", "ACME", 0.0)])
+
+
+def test_a_gzipped_file_gives_the_same_rows_and_is_kept_compact(spark, config):
+    plain = Path(config.path_of("transactions"))
+    plain.with_name("tills.csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    zipped = dataclasses.replace(config, files={"transactions": "tills.csv.gz"})
+    rows = basket_flow.extract_dataset(spark, zipped, "transactions")
+    expected = basket_flow.extract_dataset(spark, config, "transactions")
+    assert_rows(rows.drop("row_no"), expected.drop("row_no"))
+    assert {Path(file).suffixes[-2] for file in rows.inputFiles()} == {".zstd"}

@@ -21,7 +21,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.losses import rows_after_each_step
 from tillworks.parallel import side_by_side
 from tillworks.plans.runs import Run, RunReport
-from tillworks.scratch import materialize, released_afterwards
+from tillworks.scratch import COMPACT, materialize, released_afterwards
 from tillworks.sources.csv_files import MALFORMED, read_csv, validate
 from tillworks.warehouse.tables import Warehouse
 from tillworks.warehouse.versions import Version
@@ -35,7 +35,7 @@ LINES, BASKETS, HOUSEHOLD_SUMMARY = TABLES = ("transactions_clean", "baskets", "
 def _read(spark: SparkSession, config: FlowConfig, dataset: str) -> DataFrame:
     """Parse a dataset's files, once: their text is kept as Parquet for all that follows."""
     return materialize(
-        read_csv(spark, config.path_of(dataset), config.schema_of(dataset), config.csv)
+        read_csv(spark, config.path_of(dataset), config.schema_of(dataset), config.csv), COMPACT
     )
 
 
