@@ -135,6 +135,19 @@ def test_an_upsert_by_a_dated_key_does_not_read_the_other_months(monthly, rows):
     assert_rows(monthly.read([FEB]), [("A", FEB, "new"), ("", FEB, None)])
 
 
+def test_a_month_that_is_replaced_whole_is_searched_but_not_copied(monthly, rows, monkeypatch):
+    scan, scanned = tables.Table._scan, []
+
+    def noted(table, version, parts):
+        scanned.append([part["period"] for part in parts])
+        return scan(table, version, parts)
+
+    monkeypatch.setattr(tables.Table, "_scan", noted)
+    assert monthly.upsert(rows(("a", JAN, "new"), ("A", FEB, "new")), ["id"]) == (0, 2)
+    assert scanned[1:] == [["2025-02-01"]]
+    assert_rows(monthly.read(), [("a", JAN, "new"), ("A", FEB, "new"), *ROWS[2:]])
+
+
 def test_many_small_loads_are_merged_and_can_still_be_replayed(monthly, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     untouched, added = monthly.folders(), [(f"c{number}", MAR, None) for number in range(4)]

@@ -14,7 +14,7 @@ import posixpath
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -213,7 +213,7 @@ class Table:
         """Add rows, and return the table's row count."""
         if self.has_taken(load_id):
             return self.publish(self._current())
-        return self.publish(self._stage_exchange(self._base(rows), (), None, rows, load_id))
+        return self.publish(self._stage_exchange(self._base(rows), {}, None, rows, load_id))
 
     def replace_periods(
         self, days: Collection[date], rows: DataFrame, load_id: str | None = None
@@ -289,19 +289,24 @@ class Table:
     def _stage_exchange(
         self,
         base: Version,
-        losing: Collection[str],
+        losing: Mapping[str, int],
         remove: DataFrame | None,
         add: DataFrame,
         load_id: str | None = None,
     ) -> Version:
-        folders = Counter(part["period"] for part in base["parts"])
+        """Stage a change; ``losing`` counts the rows that ``remove`` takes from each period."""
+        folders, sizes = Counter(), Counter()
+        for part in base["parts"]:
+            folders[part["period"]] += 1
+            sizes[part["period"]] += part["rows"]
+        left = sizes - Counter(losing)
         periods = {*losing, *(period for period in folders if folders[period] >= MAX_FOLDERS)}
         rewritten = [part for part in base["parts"] if part["period"] in periods]
         rows, settled = self._in_table_shape(add, base), None
-        if rewritten:
-            staying = self._scan(base, rewritten)
+        if carried := [part for part in rewritten if left[part["period"]]]:
+            staying = self._scan(base, carried)
             if losing:
-                settled, candidates = _sieved(staying, _row_count(rewritten), remove)
+                settled, candidates = _sieved(staying, _row_count(carried), remove)
                 staying = candidates.join(remove, remove.columns, "anti")
             rows = rows.unionByName(staying)
         return self._stage_change(base, rewritten, rows, load_id, settled)
