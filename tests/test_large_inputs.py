@@ -9,7 +9,8 @@ from tests.support import assert_rows, feed, frame, shuffled_rows
 from tests.test_batch_costs import TODAY, rows_moved, sales
 from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
-from tillworks.plans import incremental
+from tillworks.operators.losses import rows_after_each_step
+from tillworks.plans import basket_flow, incremental
 from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import FACTS
 
@@ -98,3 +99,12 @@ def test_reopened_baskets_are_summed_before_they_are_shuffled(
     lines = cleaning.clean_transactions(history.union(earlier_copies))
     expected = baskets.basket_summary(baskets.enrich_transactions(lines, products))
     assert_rows(warehouse.table(BASKETS).read(), expected)
+
+
+def test_the_basket_tables_need_no_shuffle_of_whole_lines(spark, history, earlier_copies):
+    lines = history.withColumn("household_id", history.product_id).union(earlier_copies)
+    inputs = {name: feed(spark, f"raw_{name}", []) for name in ("products", "households")}
+    tables = basket_flow.basket_tables(inputs | {"transactions": lines})
+    assert sum(shuffled_rows(tables[BASKETS])) < 0.1 * ROWS
+    counts = rows_after_each_step("transactions", lines)
+    assert list(counts.values()) == [ROWS + 10, ROWS, ROWS, ROWS]
