@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_rows, feed, frame, shuffled_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    feed,
+    frame,
+    shuffled_rows,
+    started_together,
+)
 from tests.test_batch_costs import TODAY, rows_moved, sales
 from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
@@ -13,8 +23,14 @@ from tillworks.operators.losses import rows_after_each_step
 from tillworks.plans import basket_flow, incremental
 from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import FACTS
+from tillworks.queries.catalogue import all_queries
+from tillworks.queries.sql import definition
+from tillworks.session import TASK_BYTES, TASK_SIZES
 
 ROWS = 3000
+QUERIES = (
+    "late_partition_backfill",
+)
 
 
 @pytest.fixture(autouse=True)
@@ -108,3 +124,23 @@ def test_the_basket_tables_need_no_shuffle_of_whole_lines(spark, history, earlie
     assert sum(shuffled_rows(tables[BASKETS])) < 0.1 * ROWS
     counts = rows_after_each_step("transactions", lines)
     assert list(counts.values()) == [ROWS + 10, ROWS, ROWS, ROWS]
+
+
+@pytest.fixture(scope="class")
+def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
+    """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
+
+    def compare(name: str) -> set[str]:
+        session = spark.newSession()
+        assert_matches_sql(all_queries()[name](session, odd), definition(name), odd)
+        return {session.conf.get(setting) for setting in TASK_SIZES}
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sieve, "SMALL_BYTES", -1)
+        yield from started_together(request, compare)
+
+
+class TestQueries:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_a_query_keeps_its_rows_and_bounds_its_tasks(self, task_sizes, name):
+        assert task_sizes[name].result() == {TASK_BYTES}
