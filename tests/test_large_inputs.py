@@ -30,6 +30,7 @@ from tillworks.session import TASK_BYTES, TASK_SIZES
 ROWS = 3000
 QUERIES = (
     "late_partition_backfill",
+    "incremental_household_refresh",
 )
 
 
