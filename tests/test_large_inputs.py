@@ -8,6 +8,7 @@ from concurrent.futures import Future
 import pytest
 from pyspark.sql import DataFrame
 
+from tests import worked_examples as example
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -16,6 +17,7 @@ from tests.support import (
     shuffled_rows,
     started_together,
 )
+from tests.test_basket_flow import assert_holds_the_example
 from tests.test_batch_costs import TODAY, rows_moved, sales
 from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
@@ -127,6 +129,12 @@ def test_the_basket_tables_need_no_shuffle_of_whole_lines(spark, history, earlie
     assert list(counts.values()) == [ROWS + 10, ROWS, ROWS, ROWS]
 
 
+def test_the_basket_flow_stores_the_worked_example_compactly(spark, tmp_path, warehouse):
+    basket_flow.run_basket_flow(spark, example.write_example(tmp_path))
+    assert_holds_the_example(warehouse)
+    assert all(".zstd." in file for file in warehouse.table(LINES).read().inputFiles())
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
