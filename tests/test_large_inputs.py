@@ -27,12 +27,13 @@ from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import FACTS
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.sql import definition
-from tillworks.session import TASK_BYTES, TASK_SIZES
+from tillworks.session import TASK_BYTES, TASK_BYTES_SETTING, TASK_SIZES, limit_task_sizes
 
 ROWS = 3000
 QUERIES = (
     "late_partition_backfill",
     "incremental_household_refresh",
+    "column_profile",
 )
 
 
@@ -135,6 +136,14 @@ def test_the_basket_flow_stores_the_worked_example_compactly(spark, tmp_path, wa
     assert all(".zstd." in file for file in warehouse.table(LINES).read().inputFiles())
 
 
+def test_the_limit_on_tasks_can_be_chosen_and_raises_no_size(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "32m")
+    session.conf.set(TASK_SIZES[1], "8m")
+    limit_task_sizes(session)
+    assert [session.conf.get(setting) for setting in TASK_SIZES] == ["32m", "8m"]
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
