@@ -34,6 +34,7 @@ QUERIES = (
     "late_partition_backfill",
     "incremental_household_refresh",
     "column_profile",
+    "load_replace",
 )
 
 
