@@ -19,6 +19,7 @@ from tests.support import (
 )
 from tests.test_basket_flow import assert_holds_the_example
 from tests.test_batch_costs import TODAY, rows_moved, sales
+from tillworks.analytics import sketches
 from tillworks.operators import baskets, cleaning, orders, sieve
 from tillworks.operators.frames import keep_first
 from tillworks.operators.losses import rows_after_each_step
@@ -145,6 +146,13 @@ def test_the_limit_on_tasks_can_be_chosen_and_raises_no_size(spark):
     assert [session.conf.get(setting) for setting in TASK_SIZES] == ["32m", "8m"]
 
 
+def test_heavy_keys_are_found_without_shuffling_the_lines(history, earlier_copies):
+    lines = cleaning.clean_transactions(history.union(earlier_copies))
+    heavy = sketches.heavy_keys(lines, ["store_id"])
+    assert sum(shuffled_rows(heavy)) < 0.1 * ROWS
+    assert_rows(heavy, [("store_id", "S1", ROWS, ROWS)])
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
