@@ -153,6 +153,15 @@ def test_heavy_keys_are_found_without_shuffling_the_lines(history, earlier_copie
     assert_rows(heavy, [("store_id", "S1", ROWS, ROWS)])
 
 
+def test_a_repeated_upsert_shuffles_only_its_batch(spark, warehouse, monkeypatch, history):
+    table = FACTS.table_in(warehouse)
+    facts = spark.createDataFrame(orders.fact_transactions(history).toArrow())
+    table.upsert(facts, FACTS.key)
+    moved = rows_moved(spark, monkeypatch, lambda: table.upsert(facts, FACTS.key))
+    assert moved == {"shuffled": ROWS, "written": ROWS}
+    assert_rows(table.read(), facts)
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
