@@ -36,6 +36,7 @@ QUERIES = (
     "incremental_household_refresh",
     "column_profile",
     "load_replace",
+    "table_verify",
 )
 
 
