@@ -20,12 +20,13 @@ from tests.support import (
 from tests.test_basket_flow import assert_holds_the_example
 from tests.test_batch_costs import TODAY, rows_moved, sales
 from tillworks.analytics import sketches
-from tillworks.operators import baskets, cleaning, orders, sieve
+from tillworks.operators import baskets, cleaning, orders, sieve, timed_orders
 from tillworks.operators.frames import keep_first
 from tillworks.operators.losses import rows_after_each_step
 from tillworks.plans import basket_flow, incremental
 from tillworks.plans.basket_flow import BASKETS, LINES
 from tillworks.plans.order_flow import FACTS
+from tillworks.plans.trip_refresh import TRIPS, refresh_trips
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.sql import definition
 from tillworks.session import TASK_BYTES, TASK_BYTES_SETTING, TASK_SIZES, limit_task_sizes
@@ -164,6 +165,14 @@ def test_a_repeated_upsert_shuffles_only_its_batch(spark, warehouse, monkeypatch
     assert_rows(table.read(), facts)
 
 
+def test_trips_give_up_displaced_lines(warehouse, history, earlier_copies):
+    refresh_trips(warehouse, history, "history")
+    refresh_trips(warehouse, earlier_copies, "late")
+    valid = orders.valid_order_lines(history.union(earlier_copies))
+    lines = timed_orders.with_sale_time(keep_first(valid, orders.LINE_KEY, ["row_no"]))
+    assert_rows(warehouse.table(TRIPS).read(), timed_orders.shopping_trips(lines))
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
