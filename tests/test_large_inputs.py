@@ -40,6 +40,7 @@ QUERIES = (
     "table_verify",
     "clean_transactions",
     "enrich_transactions",
+    "sorted_basket_export",
 )
 
 
