@@ -41,6 +41,7 @@ QUERIES = (
     "clean_transactions",
     "enrich_transactions",
     "sorted_basket_export",
+    "store_returns",
 )
 
 
