@@ -42,6 +42,7 @@ QUERIES = (
     "enrich_transactions",
     "sorted_basket_export",
     "store_returns",
+    "sales_reconciliation",
 )
 
 
