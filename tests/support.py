@@ -127,13 +127,22 @@ def write_feeds(folder: Path, feeds: Mapping[str, Iterable[Sequence]]) -> str:
 
 def shuffled_rows(rows: DataFrame) -> list[int]:
     """Run a query and return how many rows each of its shuffles moved, the last shuffle first."""
+    return _shuffle_metrics(rows, "shuffleRecordsWritten")
+
+
+def shuffled_bytes(rows: DataFrame) -> list[int]:
+    """Like ``shuffled_rows``, in bytes before compression."""
+    return _shuffle_metrics(rows, "dataSize")
+
+
+def _shuffle_metrics(rows: DataFrame, metric: str) -> list[int]:
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         rows.collect()
         nodes, moved = [rows._jdf.queryExecution().executedPlan()], []
     for node in nodes:
         nodes += [node.children().apply(index) for index in range(node.children().size())]
         if node.nodeName() == "Exchange":
-            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+            moved.append(node.metrics().apply(metric).value())
     return moved
 
 

@@ -14,6 +14,7 @@ from tests.support import (
     assert_rows,
     feed,
     frame,
+    shuffled_bytes,
     shuffled_rows,
     started_together,
 )
@@ -30,6 +31,7 @@ from tillworks.plans.trip_refresh import TRIPS, refresh_trips
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.sql import definition
 from tillworks.session import TASK_BYTES, TASK_BYTES_SETTING, TASK_SIZES, limit_task_sizes
+from tillworks.sources.feeds import read_feed
 
 ROWS = 3000
 QUERIES = (
@@ -177,6 +179,30 @@ def test_trips_give_up_displaced_lines(warehouse, history, earlier_copies):
     assert_rows(warehouse.table(TRIPS).read(), timed_orders.shopping_trips(lines))
 
 
+def test_baskets_shuffle_their_labels_as_bits(spark, sample):
+    inputs = {name: read_feed(spark, sample, f"raw_{name}") for name in basket_flow.DATASETS}
+    tables = basket_flow.basket_tables(inputs)
+    as_text = baskets.basket_summary(tables[LINES])
+    assert shuffled_bytes(tables[BASKETS])[0] < 0.8 * shuffled_bytes(as_text)[0]
+    assert_rows(tables[BASKETS], as_text)
+
+
+def test_labels_without_a_bit_are_counted_too(spark):
+    lines = spark.range(900).selectExpr(
+        "id AS row_no",
+        "string(id % 2) AS household_id",
+        "DATE'2025-01-04' AS transaction_date",
+        *[f"'1' AS {name}" for name in ("product_id", "store_id")],
+        *[f"1 AS {name}" for name in ("quantity", "sales_amount")],
+        "if(id % 2 = 0, string(id % 3), NULL) AS department",
+        "nullif(string(id % 101), '7') AS category",
+    )
+    for listed in (lines, lines.where("row_no < 2"), lines.where("row_no < 0")):
+        summaries = baskets.basket_summary(lines, products=listed)
+        counts = summaries.select("departments_visited", "category_breadth")
+        assert_rows(counts, [(3, 100), (0, 100)])
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,16 @@ def label_count(label: str) -> Column:
     ``count_distinct``, this does not multiply the rows before the shuffle. Not for households.
     """
     return F.expr(f"bigint(size(collect_set({label})))")
+
+
+def label_place(label: str, listed: DataFrame) -> Column:
+    """Find a label's place, from 1, among the 64 commonest in ``listed``; 0 for any other label."""
+    common = listed.groupBy(label).count().orderBy(F.desc("count"), label).limit(64)
+    names = common.agg(F.sort_array(F.collect_list(label))).scalar()
+    return F.array_position(names, F.col(label).cast("string"))
+
+
+def placed_label_count(label: str, place: str) -> Column:
+    """Like ``label_count``, but a label with a ``label_place`` is shuffled as one bit, not text."""
+    bits = f"bit_or(if({place} > 0, shiftleft(1L, int({place} - 1)), 0L))"
+    return F.expr(f"bit_count({bits})") + label_count(f"if({place} = 0, {label}, NULL)")

@@ -7,10 +7,17 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import first_known, label_count, total
+from tillworks.functions.aggregates import (
+    first_known,
+    label_count,
+    label_place,
+    placed_label_count,
+    total,
+)
 from tillworks.functions.dates import days_between, is_weekend, iso_date, weekday_name
 from tillworks.functions.text import quoted
 from tillworks.operators.cleaning import PRODUCT_LABELS, ROW_NO
+from tillworks.operators.sieve import is_large
 
 log = logging.getLogger(__name__)
 
@@ -70,13 +77,21 @@ def basket_totals(lines: DataFrame, order: str = ROW_NO) -> DataFrame:
     )
 
 
-def basket_summary(enriched: DataFrame, order: str = ROW_NO) -> DataFrame:
+def basket_summary(
+    enriched: DataFrame, order: str = ROW_NO, products: DataFrame | None = None
+) -> DataFrame:
     """Roll enriched lines up to one row per basket.
 
     Spend is what was paid, not the list value, and ``avg_item_price`` is a mean per line. The
     basket's store is the first one known in ``order``. Every task sums its own lines before the one
     shuffle, so even a shared card's basket sends no more than a set of product ids from each.
+    Given the clean ``products``, a large input sends their labels as bits; the rows are the same.
     """
+    breadth = {name: label_count(name) for name in ("department", "category")}
+    if products is not None and is_large(enriched):
+        places = {f"_{name}": label_place(name, products) for name in breadth}
+        enriched = enriched.withColumns(places)
+        breadth = {name: placed_label_count(name, f"_{name}") for name in breadth}
     return (
         enriched.dropna(subset=BASKET_KEY)
         .groupBy(*BASKET_KEY)
@@ -86,8 +101,8 @@ def basket_summary(enriched: DataFrame, order: str = ROW_NO) -> DataFrame:
             label_count("product_id").alias("unique_products"),
             total("sales_amount").alias("total_spend"),
             F.try_divide(F.sum("sales_amount"), F.count("sales_amount")).alias("avg_item_price"),
-            label_count("department").alias("departments_visited"),
-            label_count("category").alias("category_breadth"),
+            breadth["department"].alias("departments_visited"),
+            breadth["category"].alias("category_breadth"),
         )
         .select(basket_id().alias("basket_id"), "*")
     )

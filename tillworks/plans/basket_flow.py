@@ -81,7 +81,7 @@ def basket_tables(
     households = cleaning.clean_households(inputs["households"])
 
     enriched = store(LINES, baskets.enrich_transactions(lines, products))
-    summaries = store(BASKETS, baskets.basket_summary(enriched))
+    summaries = store(BASKETS, baskets.basket_summary(enriched, products=products))
     shoppers = store(HOUSEHOLD_SUMMARY, baskets.household_summary(summaries, households))
     return {LINES: enriched, BASKETS: summaries, HOUSEHOLD_SUMMARY: shoppers}
 
