@@ -203,6 +203,18 @@ def test_labels_without_a_bit_are_counted_too(spark):
         assert_rows(counts, [(3, 100), (0, 100)])
 
 
+def test_a_first_delivery_shuffles_its_baskets_once(
+    spark, warehouse, monkeypatch, products, history
+):
+    history = history.withColumn("household_id", history.transaction_id)
+    load = warehouse, history, products, "history"
+    moved = rows_moved(spark, monkeypatch, lambda: incremental.refresh_baskets(*load))
+    # Twice for the ledger, once as the baskets' keys, and once as their sums.
+    assert moved["shuffled"] < 4.1 * ROWS
+    lines = baskets.enrich_transactions(cleaning.clean_transactions(history), products)
+    assert_rows(warehouse.table(BASKETS).read(), baskets.basket_summary(lines))
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

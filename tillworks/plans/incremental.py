@@ -17,7 +17,7 @@ from tillworks.operators.cleaning import ROW_NO
 from tillworks.operators.frames import union_all, within_range_of
 from tillworks.plans.basket_flow import BASKETS, HOUSEHOLD_SUMMARY, LINES
 from tillworks.plans.ledger import till_ledger
-from tillworks.scratch import materialize
+from tillworks.scratch import COMPACT, materialize
 from tillworks.warehouse.tables import Table, Warehouse, days_of
 
 _BASKET_INPUTS = [*baskets.BASKET_KEY, ROW_NO, "product_id", "store_id", "quantity", "sales_amount"]
@@ -38,13 +38,19 @@ def _reopened_baskets(
     """Return the keys and days of the baskets that gain or lose a line, and their new summaries."""
     changes = till_ledger(warehouse, BASKETS).admit(delivery, load_id)
     lines = warehouse.table(f"{BASKETS}_lines", by_month="transaction_date")
+    is_first = not lines.exists()
     changes.apply_to(lines, changes.added.select(_BASKET_INPUTS), load_id)
-    touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct())
+    touched = materialize(changes.lines.select(*baskets.BASKET_KEY).distinct(), COMPACT)
     days = days_of(touched, "transaction_date")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return baskets.basket_summary(baskets.enrich_transactions(rows, products), ROW_NO, products)
+
+    if is_first:
+        return touched, days, summed(lines.read())
     # The sieve passes whole baskets, so the exact choice can wait until they are one row each.
     _, candidates = sieve.split(lines.read(days), touched)
-    summaries = baskets.basket_summary(baskets.enrich_transactions(candidates, products))
-    return touched, days, baskets.lines_in(summaries, touched)
+    return touched, days, baskets.lines_in(summed(candidates), touched)
 
 
 def refresh_baskets(
@@ -71,7 +77,8 @@ def refresh_households(
     changed. If this stops halfway, call it again with the same ``load_id``.
     """
     reopened, days, after = _reopened_baskets(warehouse, delivery, products, load_id)
-    after, touched = materialize(after), materialize(reopened.select("household_id").distinct())
+    after = materialize(after, COMPACT)
+    touched = materialize(reopened.select("household_id").distinct(), COMPACT)
     stored = warehouse.table(BASKETS, by_month="transaction_date")
     totals = warehouse.table(f"{HOUSEHOLD_SUMMARY}_totals")
 
