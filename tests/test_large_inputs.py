@@ -215,6 +215,24 @@ def test_a_first_delivery_shuffles_its_baskets_once(
     assert_rows(warehouse.table(BASKETS).read(), baskets.basket_summary(lines))
 
 
+def test_a_basket_run_searches_all_ids_for_copies_once(
+    spark, tmp_path, monkeypatch, history, earlier_copies
+):
+    search, searched = sieve._repeated_digests, []
+
+    def noted(keys: DataFrame, key: list[str]) -> DataFrame:
+        searched.append(keys.count())
+        return search(keys, key)
+
+    monkeypatch.setattr(sieve, "_repeated_digests", noted)
+    inputs = {name: feed(spark, f"raw_{name}", []) for name in ("products", "households")}
+    inputs["transactions"] = history.union(earlier_copies)
+    flow = basket_flow.BasketFlow(spark, example.write_example(tmp_path))
+    flow.load(flow.transform(inputs))
+    assert ROWS < sum(searched) < 1.1 * ROWS
+    assert_rows(flow.warehouse.table(LINES).read(), basket_flow.basket_tables(inputs)[LINES])
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

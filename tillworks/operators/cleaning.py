@@ -16,7 +16,7 @@ from tillworks.functions.numbers import at_least
 from tillworks.functions.text import normalize_label, null_if_missing, strip, text_columns
 from tillworks.operators.casting import typed
 from tillworks.operators.frames import with_column_once
-from tillworks.operators.sieve import keep_first_in_place
+from tillworks.operators.sieve import contested, keep_first_in_place
 from tillworks.schemas import HOUSEHOLDS, PRODUCTS, TRANSACTIONS, DatasetSchema
 
 ROW_NO = "row_no"
@@ -25,11 +25,19 @@ PRODUCT_LABELS = ("department", "category", "brand")
 
 
 def first_copies(
-    rows: DataFrame, schema: DatasetSchema, order: Sequence[str] = (ROW_NO,)
+    rows: DataFrame,
+    schema: DatasetSchema,
+    order: Sequence[str] = (ROW_NO,),
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the first row of each untrimmed key, typed. All missing keys count as one."""
     keyed = rows.withColumns({name: null_if_missing(name) for name in schema.key})
-    return typed(keep_first_in_place(keyed, schema.key, order), schema)
+    return typed(keep_first_in_place(keyed, schema.key, order, keys), schema)
+
+
+def contested_ids(lines: DataFrame) -> DataFrame:
+    """Search till lines for repeated ids once, as ``keys`` for every step that cleans them."""
+    return contested(lines.select([null_if_missing(name).alias(name) for name in TRANSACTIONS.key]))
 
 
 def with_parsed_date(lines: DataFrame) -> DataFrame:
@@ -47,9 +55,11 @@ def is_usable() -> Column:
     return has_ids() & F.isnotnull("transaction_date")
 
 
-def usable_lines(lines: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:
+def usable_lines(
+    lines: DataFrame, order: Sequence[str] = (ROW_NO,), keys: DataFrame | None = None
+) -> DataFrame:
     """Keep the till lines that survive cleaning, typed and dated but otherwise as sent."""
-    return with_parsed_date(first_copies(lines, TRANSACTIONS, order)).where(is_usable())
+    return with_parsed_date(first_copies(lines, TRANSACTIONS, order, keys)).where(is_usable())
 
 
 def tidy_lines(lines: DataFrame) -> DataFrame:
@@ -58,13 +68,16 @@ def tidy_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(floored | {name: strip(name) for name in text_columns(lines)})
 
 
-def clean_transactions(lines: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:
+def clean_transactions(
+    lines: DataFrame, order: Sequence[str] = (ROW_NO,), keys: DataFrame | None = None
+) -> DataFrame:
     """Keep the first copy of each till line, with its date parsed and tidied, if it is usable.
 
     Copies are settled first, on untrimmed ids. So an unusable first copy hides a usable later
-    one, and ids that differ only in padding both survive.
+    one, and ids that differ only in padding both survive. ``keys`` are the ``contested_ids`` of
+    these lines, if the caller has them.
     """
-    return tidy_lines(usable_lines(lines, order))
+    return tidy_lines(usable_lines(lines, order, keys))
 
 
 def clean_products(products: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:

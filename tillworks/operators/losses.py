@@ -22,14 +22,17 @@ def _all_known(names: list[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def rows_after_each_step(dataset: str, rows: DataFrame) -> dict[str, int]:
+def rows_after_each_step(
+    dataset: str, rows: DataFrame, till_ids: DataFrame | None = None
+) -> dict[str, int]:
     """Count raw or typed rows as ``read`` and after each later step, in the order of the steps.
 
     Order lines have their copies settled last, so that count is the size of their fact table and
-    is not repeated here. Only keys and dates are read.
+    is not repeated here. Only keys and dates are read. ``till_ids`` are the ``contested_ids`` of
+    the till lines, if the caller has them.
     """
     if dataset == TRANSACTIONS.name:
-        tested = with_parsed_date(first_copies(rows, TRANSACTIONS))
+        tested = with_parsed_date(first_copies(rows, TRANSACTIONS, keys=till_ids))
         steps = {"deduplicate": F.lit(True), "drop_nulls": has_ids(), "drop_bad_dates": is_usable()}
     elif dataset == ORDER_LINES.name:
         tested = typed(rows, ORDER_LINES).withColumn("day", parse_date("order_timestamp"))

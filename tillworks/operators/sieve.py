@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import quoted
 from tillworks.operators.frames import keep_first
+from tillworks.scratch import COMPACT, materialize
 
 WORDS = 2**20
 # Up to this size, shuffling a source is cheaper than another pass over it.
@@ -45,15 +46,27 @@ def keep_first_in_place(
     """Like ``keep_first``, but only rows whose key may be repeated are sorted and shuffled.
 
     The others keep their order, so they compress and aggregate as well as their source does.
-    ``keys`` may offer a cheaper source of every row's key; surplus rows in it do no harm.
+    ``keys`` may offer a cheaper source with all copies of every repeated key; others do no harm.
     """
     keys = rows.select(*map(quoted, key)) if keys is None else keys
     if not _suits(rows, keys):
         return keep_first(rows, key, order)
-    marked = _is_marked(key, keys.groupBy(_digest(key).alias("digest")).count().where("count > 1"))
+    marked = _is_marked(key, _repeated_digests(keys, key))
     return rows.where(~marked).union(keep_first(rows.where(marked), key, order))
 
 
+def contested(keys: DataFrame) -> DataFrame:
+    """Store the keys that may be repeated, so that several searches for copies share one pass."""
+    if not _suits(keys, keys):
+        return keys
+    marked = _is_marked(keys.columns, _repeated_digests(keys, keys.columns))
+    return materialize(keys.where(marked), COMPACT)
+
+
+def _repeated_digests(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    return keys.groupBy(_digest(key).alias("digest")).count().where("count > 1")
+
+
 def _suits(rows: DataFrame, keys: DataFrame) -> bool:
     types = dict(rows.dtypes)
     alike = all(kind in _HASHED_TYPES and kind == types.get(name) for name, kind in keys.dtypes)

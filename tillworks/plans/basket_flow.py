@@ -70,13 +70,14 @@ def extract(
 def basket_tables(
     inputs: Mapping[str, DataFrame],
     store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+    till_ids: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Clean, enrich and roll up the three inputs into the three tables, by name.
 
     Each table passes through ``store`` before the next builds on it. By default nothing is
-    stored or computed.
+    stored or computed. ``till_ids`` are the lines' ``contested_ids``, if the caller has them.
     """
-    lines = cleaning.clean_transactions(inputs["transactions"])
+    lines = cleaning.clean_transactions(inputs["transactions"], keys=till_ids)
     products = cleaning.clean_products(inputs["products"])
     households = cleaning.clean_households(inputs["households"])
 
@@ -86,7 +87,9 @@ def basket_tables(
     return {LINES: enriched, BASKETS: summaries, HOUSEHOLD_SUMMARY: shoppers}
 
 
-def transform(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, Version]:
+def transform(
+    inputs: Mapping[str, DataFrame], warehouse: Warehouse, till_ids: DataFrame | None = None
+) -> dict[str, Version]:
     """Stage the three tables where no reader sees them, and warn of unmatched lines.
 
     Each table is computed from the staged copy of the one before, so nothing is computed twice.
@@ -98,7 +101,7 @@ def transform(inputs: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str
         staged[name] = table.stage(rows)
         return table.read_version(staged[name])
 
-    baskets.warn_of_unmatched(basket_tables(inputs, stage)[LINES])
+    baskets.warn_of_unmatched(basket_tables(inputs, stage, till_ids)[LINES])
     return staged
 
 
@@ -136,11 +139,12 @@ class BasketFlow:
 
     def transform(self, inputs: Mapping[str, DataFrame]) -> dict[str, Version]:
         """Stage the tables, and meanwhile log how many rows each step of cleaning leaves."""
+        till_ids = cleaning.contested_ids(inputs["transactions"])
 
         def log_losses(dataset: str) -> None:
-            self._run.log_rows({dataset: rows_after_each_step(dataset, inputs[dataset])})
+            self._run.log_rows({dataset: rows_after_each_step(dataset, inputs[dataset], till_ids)})
 
-        jobs = [functools.partial(transform, inputs, self.warehouse)]
+        jobs = [functools.partial(transform, inputs, self.warehouse, till_ids)]
         jobs += [functools.partial(log_losses, dataset) for dataset in DATASETS]
         return side_by_side(self.spark, operator.call, jobs)[0]
 
