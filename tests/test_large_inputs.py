@@ -233,6 +233,17 @@ def test_a_basket_run_searches_all_ids_for_copies_once(
     assert_rows(flow.warehouse.table(LINES).read(), basket_flow.basket_tables(inputs)[LINES])
 
 
+def test_a_backfill_carries_its_months_over_without_a_shuffle(
+    spark, warehouse, monkeypatch, products, history, earlier_copies
+):
+    incremental.backfill_months(warehouse, history, products, "history")
+    load = warehouse, earlier_copies, products, "late"
+    moved = rows_moved(spark, monkeypatch, lambda: incremental.backfill_months(*load))
+    assert moved["shuffled"] < 0.1 * ROWS < moved["written"]
+    lines = cleaning.clean_transactions(history.union(earlier_copies))
+    assert_rows(warehouse.table(LINES).read(), baskets.enrich_transactions(lines, products))
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

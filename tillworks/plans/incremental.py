@@ -114,7 +114,9 @@ def backfill_months(
     table = warehouse.table(LINES, by_month="transaction_date")
     lines = baskets.enrich_transactions(changes.added, products)
     if table.exists():
-        lines = lines.unionByName(table.read(months).join(changes.removed, ROW_NO, "left_anti"))
+        displaced = changes.removed.select(ROW_NO)
+        settled, candidates = sieve.split(table.read(months), displaced)
+        lines = union_all([lines, settled, candidates.join(displaced, ROW_NO, "left_anti")])
     table.replace_periods(months, lines, load_id)
     return months
 
