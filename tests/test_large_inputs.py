@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import worked_examples as example
 from tests.support import (
@@ -20,8 +20,9 @@ from tests.support import (
 )
 from tests.test_basket_flow import assert_holds_the_example
 from tests.test_batch_costs import TODAY, rows_moved, sales
+from tests.test_scale import plan_of
 from tillworks.analytics import sketches
-from tillworks.operators import baskets, cleaning, orders, sieve, timed_orders
+from tillworks.operators import audits, baskets, cleaning, orders, sieve, timed_orders
 from tillworks.operators.frames import keep_first
 from tillworks.operators.losses import rows_after_each_step
 from tillworks.plans import basket_flow, incremental
@@ -30,7 +31,13 @@ from tillworks.plans.order_flow import FACTS
 from tillworks.plans.trip_refresh import TRIPS, refresh_trips
 from tillworks.queries.catalogue import all_queries
 from tillworks.queries.sql import definition
-from tillworks.session import TASK_BYTES, TASK_BYTES_SETTING, TASK_SIZES, limit_task_sizes
+from tillworks.session import (
+    PARTITIONS_SETTING,
+    TASK_BYTES,
+    TASK_BYTES_SETTING,
+    TASK_SIZES,
+    limit_task_sizes,
+)
 from tillworks.sources.feeds import read_feed
 
 ROWS = 3000
@@ -244,6 +251,28 @@ def test_a_backfill_carries_its_months_over_without_a_shuffle(
     assert_rows(warehouse.table(LINES).read(), baskets.enrich_transactions(lines, products))
 
 
+@pytest.fixture
+def narrow(spark) -> SparkSession:
+    """A session with one shuffle partition, in which the sample's till lines fill several tasks."""
+    session = spark.newSession()
+    session.conf.set(PARTITIONS_SETTING, "1")
+    session.conf.set(TASK_BYTES_SETTING, "24k")
+    return session
+
+
+def test_shuffles_widen_with_the_feed_and_never_narrow(narrow, sample, year):
+    def partitions_after(folder: str) -> int:
+        read_feed(narrow, folder, "raw_transactions")
+        return int(narrow.conf.get(PARTITIONS_SETTING))
+
+    small, large, small_again = map(partitions_after, (sample, year, sample))
+    assert 5 < 5 * small < large == small_again
+
+
+def test_a_profile_sorts_no_values(history, capsys):
+    assert "Sort" not in plan_of(audits.column_profile(history), capsys)
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

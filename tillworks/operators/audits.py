@@ -196,7 +196,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
             total(F.when(F.isnull(value), count)).alias("null_count"),
             F.count(value).alias("distinct_count"),
             total(F.when(value != strip("value"), count)).alias("padded_count"),
-            F.max(F.length(value)).alias("max_length"),
+            # With a set among the aggregates, Spark hashes the few groups and sorts no values.
+            F.array_max(F.collect_set(F.length(value))).alias("max_length"),
             heaviest(value, count).alias("top_value"),
             F.zeroifnull(F.max(F.when(F.isnotnull(value), count))).alias("top_count"),
         )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES_SETTING = "spark.tillworks.task_bytes"
 TASK_BYTES = "16m"
@@ -12,6 +13,9 @@ TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Beyond this, the blocks of a shuffle get so small that spilling is the lesser cost.
+MAX_PARTITIONS = 20_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,8 +48,25 @@ def limit_task_sizes(spark: SparkSession) -> None:
     A line takes about 10 bytes in Parquet and 150 to 300 in memory, so Spark's usual 128 MB would
     have one task sort gigabytes. The limit stays set, because Spark reads it when a query runs.
     """
-    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     limit = spark.conf.get(TASK_BYTES_SETTING, TASK_BYTES)
     for name in TASK_SIZES:
-        if in_bytes(spark.conf.get(name)) > in_bytes(limit):
+        if _in_bytes(spark, spark.conf.get(name)) > _in_bytes(spark, limit):
             spark.conf.set(name, limit)
+
+
+def widen_shuffles(files: DataFrame) -> None:
+    """Raise the session's shuffle partitions to one for each task's worth of these files.
+
+    Spark merges small partitions, but does not split those of an aggregation or a window. With a
+    fixed number, the keys that one task holds would grow with the input. The number stays set.
+    """
+    spark = files.sparkSession
+    size = int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    task_bytes = _in_bytes(spark, spark.conf.get(TASK_BYTES_SETTING, TASK_BYTES))
+    needed = min(math.ceil(size / task_bytes), MAX_PARTITIONS)
+    if needed > int(spark.conf.get(PARTITIONS_SETTING)):
+        spark.conf.set(PARTITIONS_SETTING, needed)
+
+
+def _in_bytes(spark: SparkSession, size: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks import storage
 from tillworks.errors import MissingInput
 from tillworks.schemas import DatasetSchema
-from tillworks.session import limit_task_sizes
+from tillworks.session import limit_task_sizes, widen_shuffles
 
 
 def feed_path(folder: str, name: str) -> str:
@@ -26,7 +26,9 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if not storage.exists(spark, path):
         raise MissingInput(f"no feed at {path}")
     limit_task_sizes(spark)
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    widen_shuffles(rows)
+    return rows
 
 
 def read_raw(spark: SparkSession, folder: str, schema: DatasetSchema) -> DataFrame:
