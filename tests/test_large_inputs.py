@@ -39,6 +39,7 @@ from tillworks.session import (
     limit_task_sizes,
 )
 from tillworks.sources.feeds import read_feed
+from tillworks.warehouse.tables import Table
 
 ROWS = 3000
 QUERIES = (
@@ -273,6 +274,19 @@ def test_a_profile_sorts_no_values(history, capsys):
     assert "Sort" not in plan_of(audits.column_profile(history), capsys)
 
 
+def test_lines_that_are_loaded_twice_wait_in_compact_files(spark, odd, monkeypatch):
+    replace, sources = Table.replace, []
+
+    def noted(table: Table, rows: DataFrame) -> int:
+        sources.append(rows.inputFiles())
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", noted)
+    all_queries()["load_replace"](spark, odd)
+    _, second, third = sources
+    assert second and all(".zstd." in file for file in second + third)
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

@@ -20,7 +20,7 @@ from tillworks.plans.order_flow import FACTS, PRODUCTS, TARGETS, WEEKLY
 from tillworks.queries import baskets, orders
 from tillworks.queries.settings import database, new_warehouse, promo_discount_threshold
 from tillworks.schemas import BASKET_SCHEMAS, TRANSACTIONS
-from tillworks.scratch import materialize, new_folder
+from tillworks.scratch import COMPACT, materialize, new_folder
 from tillworks.session import limit_task_sizes
 from tillworks.sources.feeds import read_feed, read_raw, split_off_latest
 from tillworks.warehouse.checks import describe_by_name, describe_columns
@@ -32,7 +32,7 @@ def load_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store typed till rows, replace them twice by enriched lines, and audit each load."""
     warehouse = new_warehouse(spark)
     table, extracted = warehouse.table(LINES), baskets.extract_transactions(spark, folder)
-    enriched = materialize(baskets.enriched_lines(spark, folder))
+    enriched = materialize(baskets.enriched_lines(spark, folder), COMPACT)
     reports = []
     for load_no, rows in enumerate([extracted, enriched, enriched], start=1):
         input_rows = table.replace(rows)
