@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future
 
@@ -287,6 +288,14 @@ def test_lines_that_are_loaded_twice_wait_in_compact_files(spark, odd, monkeypat
     assert second and all(".zstd." in file for file in second + third)
 
 
+def test_heavy_keys_spread_the_search_for_copies(spark, narrow, sample, capsys):
+    heavy = all_queries()["approx_heavy_keys"](narrow, sample)
+    by_digest = r"hashpartitioning\(_groupingexpression#\d+L, (\d+)"
+    widths = re.findall(by_digest, plan_of(heavy, capsys))
+    assert widths and min(map(int, widths)) > 1
+    assert_rows(heavy, all_queries()["approx_heavy_keys"](spark, sample))
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
