@@ -296,6 +296,15 @@ def test_heavy_keys_spread_the_search_for_copies(spark, narrow, sample, capsys):
     assert_rows(heavy, all_queries()["approx_heavy_keys"](spark, sample))
 
 
+def test_the_sieve_does_not_repeat_the_validation_of_order_lines(history):
+    def null_word_tests(rows: DataFrame) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("INSET")
+
+    plain = keep_first(orders.valid_order_lines(history), orders.LINE_KEY, ["row_no"])
+    on_each_side = null_word_tests(plain.select(orders.FACT_COLUMNS))
+    assert 0 < null_word_tests(orders.fact_transactions(history)) <= 2 * on_each_side
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""

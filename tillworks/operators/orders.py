@@ -14,7 +14,7 @@ from tillworks.functions.text import quoted, strip
 from tillworks.operators.casting import typed
 from tillworks.operators.cleaning import ROW_NO, first_copies
 from tillworks.operators.frames import overall, with_column_once
-from tillworks.operators.sieve import keep_first_in_place
+from tillworks.operators.sieve import keep_first_valid
 from tillworks.schemas import CATALOG, ORDER_LINES
 from tillworks.scratch import materialize
 
@@ -54,8 +54,8 @@ def valid_order_lines(lines: DataFrame) -> DataFrame:
 
 def fact_transactions(lines: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:
     """Build the fact table: the first valid row of each order and product."""
-    keys = lines.select(*[strip(name).alias(name) for name in LINE_KEY])
-    return keep_first_in_place(valid_order_lines(lines), LINE_KEY, order, keys).select(FACT_COLUMNS)
+    key = {name: strip(name) for name in LINE_KEY}
+    return keep_first_valid(lines, key, order, valid_order_lines).select(FACT_COLUMNS)
 
 
 def dim_products(catalog: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataFrame:

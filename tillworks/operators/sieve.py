@@ -8,7 +8,7 @@ that way, and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,23 @@ def keep_first_in_place(
     return rows.where(~marked).union(keep_first(rows.where(marked), key, order))
 
 
+def keep_first_valid(
+    raw: DataFrame,
+    key: Mapping[str, Column],
+    order: Sequence[str],
+    to_valid: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Like ``keep_first_in_place`` on ``to_valid(raw)``; ``key`` gives a raw row's key columns.
+
+    The rows are divided while raw, because Spark would copy the validation into the dividing test.
+    """
+    names, keys = list(key), raw.select([value.alias(name) for name, value in key.items()])
+    if not _suits(keys, keys):
+        return keep_first(to_valid(raw), names, order)
+    marked = _is_marked(list(key.values()), _repeated_digests(keys, names))
+    return to_valid(raw.where(~marked)).union(keep_first(to_valid(raw.where(marked)), names, order))
+
+
 def contested(keys: DataFrame) -> DataFrame:
     """Store the keys that may be repeated, so that several searches for copies share one pass."""
     if not _suits(keys, keys):
@@ -73,12 +90,13 @@ def _suits(rows: DataFrame, keys: DataFrame) -> bool:
     return alike and is_large(rows)
 
 
-def _digest(key: Sequence[str]) -> Column:
+def _digest(key: Sequence[Column | str]) -> Column:
     """Hash a key to 40 bits, which shuffle smaller than 64 and still seldom collide."""
-    return F.shiftrightunsigned(F.xxhash64(*map(quoted, key)), 24)
+    values = [quoted(part) if isinstance(part, str) else part for part in key]
+    return F.shiftrightunsigned(F.xxhash64(*values), 24)
 
 
-def _is_marked(key: Sequence[str], digests: DataFrame) -> Column:
+def _is_marked(key: Sequence[Column | str], digests: DataFrame) -> Column:
     """True for every row whose key has one of the ``digests``, and for some others; never null."""
     gap = "word.place - if(i = 0, 0, words[i - 1].place + 1)"
     every_word = f"transform(words, (word, i) -> array_repeat(0L, {gap}) || array(word.bits))"
