@@ -55,6 +55,9 @@ QUERIES = (
     "store_returns",
     "sales_reconciliation",
 )
+WIDENED_QUERIES = (
+    "table_verify",
+)
 
 
 @pytest.fixture(autouse=True)
@@ -305,6 +308,13 @@ def test_the_sieve_does_not_repeat_the_validation_of_order_lines(history):
     assert 0 < null_word_tests(orders.fact_transactions(history)) <= 2 * on_each_side
 
 
+@pytest.mark.parametrize("name", WIDENED_QUERIES)
+def test_a_query_widens_its_shuffles_and_keeps_its_rows(narrow, sample, name):
+    rows = all_queries()[name](narrow, sample)
+    assert int(narrow.conf.get(PARTITIONS_SETTING)) > 1
+    assert_matches_sql(rows, definition(name), sample)
+
+
 @pytest.fixture(scope="class")
 def task_sizes(spark, odd, request) -> Iterator[dict[str, Future]]:
     """Hold each query to its SQL in a new session, and return the task sizes that it ran with."""
