@@ -60,6 +60,7 @@ WIDENED_QUERIES = (
     "clean_transactions",
     "enrich_transactions",
     "sorted_basket_export",
+    "store_returns",
 )
 
 
