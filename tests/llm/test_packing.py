@@ -6,12 +6,14 @@ import functools
 import math
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing
 from tests.support import assert_rows, frame
@@ -122,6 +124,51 @@ def test_pieces_hold_the_tokenizers_ids(spark, name):
     assert_rows(pieces, expected_pieces(tokenizer_file(name), rows, 64))
 
 
+def assert_encodes_like(tokenizer: Tokenizer, texts: list[str]) -> None:
+    encoder = packing._TextEncoder(tokenizer.to_str())
+    for text in texts:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        assert encoder.encode(pa.array([text])) == [ids.tobytes()]
+
+
+def test_the_forms_of_a_word_reach_the_tokenizer_once(tokenizer_path):
+    encoder = packing._TextEncoder(Tokenizer.from_file(tokenizer_path).to_str())
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    encoder.encode(pa.array(["Größe größe, GRÖßE!!", "größe."]))
+    encoder.encode(pa.array(["Größe? größe"]))
+    assert str(watched.mock_calls).lower().count("größe") == 1
+
+
+@pytest.mark.parametrize("remembered", [64, packing.REMEMBERED_BYTES])
+def test_shared_stems_change_no_id(tokenizer_path, monkeypatch, remembered):
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", remembered)
+    # Words made up for the test: each character in each place of a word.
+    characters = [*map(chr, range(0x400)), "\u0958", "\u212b", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    forms = ["{}", "{}.", "Ab{}", "aB{}?!", "{}Ab,", "Ab.{}", "A{}S;", "", "3", "Ab"]
+    texts = [" ".join(map(form.format, characters)) for form in forms]
+    assert_encodes_like(Tokenizer.from_file(tokenizer_path), texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_special_tokens(["END"]),
+        lambda tokenizer: setattr(
+            tokenizer,
+            "normalizer",
+            normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("or", "o r")]),
+        ),
+    ],
+    ids=["keeps case", "keeps punctuation", "reserves a word", "splits stems"],
+)
+def test_other_kinds_of_tokenizer_keep_their_ids(tokenizer_path, change):
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    change(tokenizer)
+    assert_encodes_like(tokenizer, ["Word word, WORD! The END. The end"])
+
+
 def test_sequences_hold_every_piece_once(spark, tokenizer_path):
     rows = [
         *ODD_ROWS, *((i, prose(i, i % 50) if i % 3 else "a crowd of copies") for i in range(300))

@@ -6,9 +6,10 @@ solves the problem on that histogram, and Spark then deals the pieces into the p
 
 from __future__ import annotations
 
+import itertools
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from operator import itemgetter
 from pathlib import Path
 
@@ -28,22 +29,73 @@ ID_BYTES = 4
 SLICE_BYTES = 8 << 20
 REMEMBERED_BYTES = 24 << 20
 BYTES_PER_CALL = 2048
+# The letters of Latin-1 words. Neither composing nor lower-casing turns one into a non-letter.
+STEM_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+END_MARKS = ".,;:!?"
+
+
+class _Remembered:
+    """The ids of the words that were met lately."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Return the packed ids of each word; only new words go to ``encode``, once each."""
+        # Codes are given in order of appearance, so the known words keep theirs.
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, encode(self._words[known:])])
+        found = self._ids.take(coded.indices[known:])
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        return found
+
+
+def _lines(words: pa.Array) -> Iterator[tuple[slice, str]]:
+    """Join runs of words by spaces, each run as much as the tokenizer gets in one call."""
+    runs = list(text_runs(words, BYTES_PER_CALL))
+    lines = pc.binary_join(lists(words, [run.stop - run.start for run in runs]), " ")
+    return zip(runs, lines.to_pylist())
+
+
+def _divided(ids: array, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32) * ID_BYTES), pa.py_buffer(ids.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 class _TextEncoder:
     """Turns texts into their ids, packed as unsigned 32-bit numbers.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. For such a
-    one, only the words that this task has not met lately go through the tokenizer.
+    one, only the words that this task has not met lately go through the tokenizer. If it also
+    ignores case and splits punctuation off, "Word", "word," and "WORD!" share one stem's ids.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._words, self._stems = _Remembered(), _Remembered()
         trial = " One word,  two\twords\r\n\x0b\x0cand 3 more. "
         self._by_word = self._whole(trial) == b"".join(map(self._whole, trial.split()))
+        self._last_ids = self._ids_that_end_words()
+        self._by_stem = len(self._last_ids) > 0 and self._shares_stems()
+
+    def _ids_that_end_words(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab(with_added_tokens=False) if suffix else {}
+        return np.array([i for token, i in tokens.items() if token.endswith(suffix)], np.uint32)
+
+    def _shares_stems(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(not token.content.strip(STEM_LETTERS + END_MARKS) for token in added):
+            return False
+        forms = list(zip(STEM_LETTERS, itertools.cycle(END_MARKS)))
+        written = " ".join(letter * 2 + mark for letter, mark in forms)
+        apart = " ".join(f"{letter.lower() * 2} {mark}" for letter, mark in forms)
+        return self._whole(written) == self._whole(apart)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -51,32 +103,41 @@ class _TextEncoder:
     def _each(self, words: pa.Array) -> pa.Array:
         """Encode many words a call, and divide the ids among them by their offsets."""
         word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
-        runs = list(text_runs(words, BYTES_PER_CALL))
-        lines = pc.binary_join(lists(words, [run.stop - run.start for run in runs]), " ")
         ids, id_starts = array("I"), [word_starts[:0]]
-        for run, line in zip(runs, lines.to_pylist()):
+        for run, line in _lines(words):
             encoding = self._tokenizer.encode(line, add_special_tokens=False)
             ids.fromlist(encoding.ids)
             starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
             id_starts.append(word_starts[run.start] + starts)
-        cuts = np.searchsorted(np.concatenate(id_starts), word_starts).astype(np.int32) * ID_BYTES
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids.tobytes())]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return _divided(ids, np.searchsorted(np.concatenate(id_starts), word_starts))
+
+    def _each_stem(self, stems: pa.Array) -> pa.Array:
+        """Like ``_each``, without the cost of offsets: the ids show where each stem ends."""
+        ids = array("I")
+        for _, line in _lines(stems):
+            ids.fromlist(self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(np.isin(np.asarray(ids), self._last_ids, kind="table")) + 1
+        return _divided(ids, np.append(0, ends)) if len(ends) == len(stems) else self._each(stems)
+
+    def _each_by_stem(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as a lower-case stem and its punctuation, and any others whole."""
+        plain = pc.match_substring_regex(words, f"^[{STEM_LETTERS}]+[{END_MARKS}]*$")
+        stems = pc.utf8_lower(pc.ascii_rtrim(words.filter(plain), END_MARKS))
+        stem_ids = self._stems.ids_of(stems, self._each_stem)
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, STEM_LETTERS), words).dictionary_encode()
+        return pc.binary_join_element_wise(
+            pc.replace_with_mask(pa.repeat(b"", len(words)), plain, stem_ids),
+            self._each(rests.dictionary).take(rests.indices),
+            b"",
+        )
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the packed ids of each text."""
         if not self._by_word:
             return [self._whole(text) for text in texts.to_pylist()]
         words, sizes = split_words(texts.cast(pa.string()))
-        # Codes are given in order of appearance, so the known words keep theirs.
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._each(self._words[known:])])
-        packed = pc.binary_join(lists(self._ids.take(coded.indices[known:]), sizes), b"")
-        if self._words.nbytes > REMEMBERED_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        return packed.to_pylist()
+        ids = self._words.ids_of(words, self._each_by_stem if self._by_stem else self._each)
+        return pc.binary_join(lists(ids, sizes), b"").to_pylist()
 
 
 def cut_pieces(
