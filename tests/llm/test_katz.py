@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import functools
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
-from tests.support import assert_rows
-from tillworks.llm import katz, queries, shards
+from tests.support import assert_rows, settings
+from tillworks.llm import batches, inputs, katz, queries, shards
 
 BEGIN, END = " begin", " end"
+IDLE_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
 
 
 class PlainKatz:
@@ -156,6 +160,64 @@ def test_crowded_shards_give_the_same_scores_in_turns(spark, monkeypatch):
     assert_rows(scored, [(doc_id, doc_id % 3 == 0, *plain.row(text)) for doc_id, text in rows])
 
 
+def test_a_lookup_that_stalls_is_run_again(spark, monkeypatch, tmp_path):
+    stalled, sat_out = tmp_path / "stalled", tmp_path / "sat_out"
+
+    def stalling_once(values, sizes):
+        if TaskContext.get().partitionId() == 0 and not stalled.exists():
+            stalled.touch()
+            time.sleep(45)
+            sat_out.touch()
+        return batches.lists(values, sizes)
+
+    monkeypatch.setattr(shards, "lists", stalling_once)
+    monkeypatch.setattr(inputs, "STALL_SECONDS", 15, raising=False)
+    rows = [(seed, prose(seed, 30)) for seed in range(6)]
+    plain = PlainKatz([text for _, text in rows], 2)
+    scored = katz.train_and_score(documents(spark, rows), F.lit(True))
+    assert_rows(scored, [(doc_id, False, *plain.row(text)) for doc_id, text in rows])
+    assert stalled.exists() and not sat_out.exists()
+    assert spark.conf.get(IDLE_TIMEOUT, None) is None
+
+
+def test_a_session_keeps_its_own_idle_timeout(spark):
+    with settings(spark, {IDLE_TIMEOUT: "0s"}), inputs.retrying_stalls(spark):
+        assert spark.conf.get(IDLE_TIMEOUT) == "0s"
+
+
+def test_small_keys_and_counts_travel_in_few_bytes(spark):
+    def contents(block):
+        return {"word": np.arange(50_000), "count": np.arange(50_000) % 200}
+
+    blocks = spark.range(1).toDF("block")
+    messages = shards.send(blocks, contents, ["word"], {"count": "long"}, 4)
+    table = shards.ShardedTable.summing(messages, 1, ["word"], 4, {"count": "long"})
+    answers = table.answers(blocks, contents).toArrow()
+    found = shards.received(answers, {"word": np.arange(50_000)}, 4, ["count"])
+    assert found["count"].tolist() == contents(None)["count"].tolist()
+    assert messages.toArrow().nbytes < 4 * 50_000 and answers.nbytes < 2 * 50_000
+
+
+def test_numbers_of_every_width_come_back_exactly():
+    runs = [[255, 0], [256], [], [2**16, 1], [2**32 - 1], [2**32], [-1, 2**63 - 1, -(2**63)], [7]]
+    column = pa.chunked_array(batches.packed(pa.array([run], pa.list_(pa.int64()))) for run in runs)
+    assert batches.unpacked(column).tolist() == [number for run in runs for number in run]
+    assert batches.packed_sizes(column).tolist() == [len(run) for run in runs]
+    assert batches.unpacked(batches.packed(pa.array([[0.1], [1e-300]]))).tolist() == [0.1, 1e-300]
+    for run in runs:
+        cell = pa.scalar(batches.to_bytes(np.array(run, np.int64)))
+        assert batches.from_bytes(cell).tolist() == run
+
+
+@pytest.mark.parametrize("largest", [3, 2**54 - 1, 2**54, 2**63 - 1, -1])
+def test_distinct_keys_come_in_order_however_wide(largest):
+    columns = np.random.default_rng(0).choice(np.array([0, 1, 2, largest]), (3, 500))
+    found, place = shards.distinct(dict(zip("abc", columns)))
+    expected, expected_place = np.unique(columns, axis=1, return_inverse=True)
+    assert np.array_equal(list(found.values()), expected)
+    assert np.array_equal(place, expected_place.ravel())
+
+
 def test_the_query_holds_out_a_seventh_and_prefers_its_training_texts(spark, year):
     scores = queries.language_model_scores(spark, year).toPandas()
     learned = scores[~scores.held_out]

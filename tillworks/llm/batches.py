@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+PACKED = "struct<kind: tinyint, numbers: binary>"
+
+_KINDS = tuple(map(np.dtype, ("uint8", "uint16", "uint32", "int64", "float64")))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -70,15 +73,59 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)
 
 
-def to_bytes(numbers: np.ndarray) -> bytes:
-    """Pack numbers into one value that Spark moves whole; by byte planes, which compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Return the numbers as the smallest of ``_KINDS`` that holds them exactly."""
+    if numbers.dtype.kind == "f":
+        return numbers.astype(np.float64, copy=False)
+    largest = int(numbers.max(initial=0))
+    fits = numbers.min(initial=0) >= 0 and largest < 2**32
+    return numbers.astype(np.min_scalar_type(largest) if fits else np.int64, copy=False)
+
+
+def to_bytes(integers: np.ndarray) -> bytes:
+    """Pack integers into one value that Spark moves whole; by byte planes, which compress well."""
+    narrow = _narrowed(integers)
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return bytes([_KINDS.index(narrow.dtype)]) + planes.tobytes()
+
+
+def from_bytes(cell: pa.Scalar) -> np.ndarray:
+    """Unpack what ``to_bytes`` has packed, as 64-bit integers."""
+    data = np.frombuffer(cell.as_buffer(), np.uint8)
+    kind = _KINDS[data[0]]
+    return np.column_stack(np.split(data[1:], kind.itemsize)).view(kind).ravel().astype(np.int64)
+
+
+def packed(column: pa.ListArray) -> pa.StructArray:
+    """Turn lists of numbers into ``PACKED`` values, in as few bytes as the largest number needs.
+
+    Spark copies such a value whole, whereas it converts an array element by element.
+    """
+    narrow = _narrowed(flat(column))
+    offsets = pa.array(bounds_of(list_sizes(column)) * narrow.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(narrow)]
+    kinds = np.full(len(column), _KINDS.index(narrow.dtype), np.int8)
+    numbers = pa.Array.from_buffers(pa.binary(), len(column), buffers)
+    return pa.StructArray.from_arrays([kinds, numbers], ["kind", "numbers"])
+
+
+def packed_sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return how many numbers each ``PACKED`` value holds."""
+    widths = np.array([kind.itemsize for kind in _KINDS])
+    lengths = pc.binary_length(pc.struct_field(column, "numbers")).to_numpy()
+    return lengths // widths[pc.struct_field(column, "kind").to_numpy()]
 
 
-def from_bytes(cell: pa.Scalar, dtype: type) -> np.ndarray:
-    """Unpack what ``to_bytes`` has packed."""
-    planes = np.split(np.frombuffer(cell.as_buffer(), np.uint8), np.dtype(dtype).itemsize)
-    return np.column_stack(planes).view(dtype).ravel()
+def unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return the numbers of all ``PACKED`` values in a column, one after the other, in 64 bits."""
+    kinds, sizes = pc.struct_field(column, "kind").to_numpy(), packed_sizes(column)
+    present = {code: _KINDS[code] for code in np.unique(kinds)}
+    numbers = np.empty(sizes.sum(), np.result_type(np.int64, *present.values()))
+    for code, kind in present.items():
+        cells = pc.struct_field(column, "numbers").filter(kinds == code)
+        joined = b"".join(cells.to_numpy(zero_copy_only=False))
+        numbers[np.repeat(kinds == code, sizes)] = np.frombuffer(joined, kind)
+    return numbers
 
 
 def one_row(**cells: object) -> pa.RecordBatch:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,13 @@ WIDE_ROWS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+STALL_SECONDS = 60
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_IDLE_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+_WORKER_IDLE_TIMEOUT = "spark.python.worker.idleTimeoutSeconds"
+_KILL_WHEN_IDLE = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -58,13 +63,27 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "6m")
 
 
-@contextmanager
-def small_footprint(spark: SparkSession) -> Iterator[None]:
+def small_footprint(spark: SparkSession) -> AbstractContextManager[None]:
     """Halve the batches that Python gets, and free each action's shuffle files as it ends.
 
     Meant for steps that store their results, after which nothing reads those files again.
     """
-    wanted = {_SHUFFLE_CLEANUP: "true", _BATCH_BYTES: "32m"}
+    return _settings(spark, {_SHUFFLE_CLEANUP: "true", _BATCH_BYTES: "32m"})
+
+
+def retrying_stalls(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fail a task whose Python worker is silent for ``STALL_SECONDS``, so that Spark retries it.
+
+    By default Spark waits for ever. Meant for steps that answer within seconds, and so not for a
+    caller's own functions. A session that has an idle timeout of its own keeps it.
+    """
+    if any(spark.conf.get(name, None) for name in (_IDLE_TIMEOUT, _WORKER_IDLE_TIMEOUT)):
+        return _settings(spark, {})
+    return _settings(spark, {_IDLE_TIMEOUT: f"{STALL_SECONDS}s", _KILL_WHEN_IDLE: "true"})
+
+
+@contextmanager
+def _settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in wanted}
     try:
         for name, value in wanted.items():

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -37,7 +38,7 @@ from tillworks.llm.batches import (
     text_runs,
     to_bytes,
 )
-from tillworks.llm.inputs import WIDE_ROWS, small_footprint, whole_text
+from tillworks.llm.inputs import WIDE_ROWS, retrying_stalls, small_footprint, whole_text
 from tillworks.llm.shards import Arrays, Block, ShardedTable, received, send
 from tillworks.scratch import materialize, temporarily
 
@@ -119,9 +120,8 @@ class KatzModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score every whole ``text``; ``train_and_score`` describes the result."""
-        blocks = _blocks(documents, F.lit(False))
         with small_footprint(documents.sparkSession):
-            with temporarily(blocks, WIDE_ROWS) as blocks:
+            with _stored_blocks(documents, F.lit(False)) as blocks:
                 corpus = _with_word_ids(blocks, self.vocabulary)
             return _scores(self, corpus)
 
@@ -209,14 +209,20 @@ def _blocks(documents: DataFrame, training: Column) -> DataFrame:
     )
 
 
+@contextmanager
+def _stored_blocks(documents: DataFrame, training: Column) -> Iterator[DataFrame]:
+    """Store the blocks and only then watch for stalls, as the documents may be slow to compute."""
+    with temporarily(_blocks(documents, training), WIDE_ROWS) as blocks:
+        with retrying_stalls(documents.sparkSession):
+            yield blocks
+
+
 def _vocabulary(blocks: DataFrame, shards: int) -> ShardedTable:
     """Number the training words. Frequent ones get small ids, which compress well."""
 
     def training_words(block: Block) -> Arrays:
         chosen = np.repeat(flat(block["training"]), flat(block["sizes"]))
-        codes, counts = np.unique(
-            from_bytes(block["codes"][0], np.int32)[chosen], return_counts=True
-        )
+        codes, counts = np.unique(from_bytes(block["codes"][0])[chosen], return_counts=True)
         return {"word_hash": flat(block["word_hash"])[codes], "count": counts}
 
     def numbered(shard: int, sums: Arrays) -> Arrays:
@@ -224,7 +230,7 @@ def _vocabulary(blocks: DataFrame, shards: int) -> ShardedTable:
         return {"word": FIRST_WORD + rank * shards + shard}
 
     keys = ["word_hash"]
-    messages = send(blocks, training_words, keys, _COUNT, shards)
+    messages = send(blocks, training_words, keys, ["count"], shards)
     return ShardedTable.summing(messages, blocks.count(), keys, shards, {"word": "long"}, numbered)
 
 
@@ -236,7 +242,7 @@ def _with_word_ids(blocks: DataFrame, vocabulary: ShardedTable) -> DataFrame:
         return {"word_hash": flat(block["word_hash"])}
 
     def translate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, sizes = from_bytes(block["codes"][0], np.int32), flat(block["sizes"])
+        codes, sizes = from_bytes(block["codes"][0]), flat(block["sizes"])
         ids = received(answers, hashes(block), shards, ["word"])["word"][codes]
         edges = np.repeat(bounds_of(sizes), 2)[1:-1]
         words = np.insert(ids, edges, np.tile([BEGIN, END], len(sizes)))
@@ -255,7 +261,7 @@ def _with_word_ids(blocks: DataFrame, vocabulary: ShardedTable) -> DataFrame:
 
 
 def _texts(block: Block) -> Stream:
-    return Stream(from_bytes(block["words"][0], np.int64), flat(block["sizes"]))
+    return Stream(from_bytes(block["words"][0]), flat(block["sizes"]))
 
 
 def _count(corpus: DataFrame, order: int, shards: int) -> ShardedTable:
@@ -265,7 +271,7 @@ def _count(corpus: DataFrame, order: int, shards: int) -> ShardedTable:
         ends, ngrams = stream.ngrams(order)
         return {**ngrams, "count": stream.words[ends] != BEGIN}
 
-    messages = send(corpus, training_ngrams, _key_names(order), _COUNT, shards)
+    messages = send(corpus, training_ngrams, _key_names(order), ["count"], shards)
     return ShardedTable.summing(messages, corpus.count(), _key_names(order), shards, _COUNT)
 
 
@@ -289,12 +295,19 @@ def _train(
 ) -> tuple[KatzModel, DataFrame]:
     if order < 1 or discount_up_to < 1:
         raise ValueError("order and discount_up_to must be at least 1")
-    with temporarily(_blocks(documents, training), WIDE_ROWS) as blocks:
+    with _stored_blocks(documents, training) as blocks:
         (words,) = blocks.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()
         shards = max(FEWEST_SHARDS, (words or 0) // WORDS_PER_SHARD)
         vocabulary = _vocabulary(blocks, shards)
         corpus = _with_word_ids(blocks, vocabulary)
+    with retrying_stalls(documents.sparkSession):
+        return _estimated(vocabulary, corpus, order, discount_up_to), corpus
+
 
+def _estimated(
+    vocabulary: ShardedTable, corpus: DataFrame, order: int, discount_up_to: int
+) -> KatzModel:
+    shards = vocabulary.shards
     unigrams = _count(corpus, 1, shards)
     seen, distinct_tokens, tokens = _counts_of_counts(unigrams, discount_up_to + 1)
     freed = good_turing(seen)
@@ -304,7 +317,7 @@ def _train(
     model = KatzModel(vocabulary, (unigrams,), smoothing)
     for longer in range(2, order + 1):
         model = _extended(model, _count(corpus, longer, shards), discount_up_to)
-    return model, corpus
+    return model
 
 
 def _extended(model: KatzModel, ngrams: ShardedTable, discount_up_to: int) -> KatzModel:
@@ -334,21 +347,24 @@ def _extended(model: KatzModel, ngrams: ShardedTable, discount_up_to: int) -> Ka
         uncovered = np.maximum(1 - sums["covered"], np.finfo(float).eps)
         return {"count": sums["count"], "total": total, "backoff": left_over / uncovered}
 
+    def terms(block: Block) -> Arrays:
+        """Return a block's contexts and what it adds to their sums; zeros where it adds nothing."""
+        zeros = np.zeros_like(flat(block["word_1"]))
+        return {
+            name: flat(block[name]) if name in block.column_names else zeros
+            for name in (*columns, "count")
+        }
+
+    def to_contexts(blocks: DataFrame) -> DataFrame:
+        return send(blocks, terms, context_names, [*parts, "count"], contexts.shards)
+
     parts = {"total": "long", "freed": "double", "covered": "double"}
     columns = {**dict.fromkeys(context_names, "long"), **parts}
     schema = "block long, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     shards = ngrams.rows.withColumnRenamed("shard", "block")
-    followed = send(
-        _evaluate(model, shards, suffixes, contributions, schema),
-        lambda block: {name: flat(block[name]) for name in columns},
-        context_names,
-        parts,
-        contexts.shards,
-    )
-    zeros = F.array_repeat(F.lit(0), F.size("word_1"))
-    messages = followed.withColumn("count", zeros).unionByName(
-        contexts.rows.withColumns({"block": F.lit(-1), **dict.fromkeys(parts, zeros)})
-    )
+    followed = _evaluate(model, shards, suffixes, contributions, schema)
+    counted = contexts.rows.withColumn("block", F.lit(-1).cast("long"))
+    messages = to_contexts(followed).unionByName(to_contexts(counted))
     values = {"count": "long", "total": "long", "backoff": "double"}
     contexts = ShardedTable.summing(
         messages, ngrams.shards + 1, context_names, contexts.shards, values, weights
@@ -430,4 +446,5 @@ def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double"
     )
-    return _evaluate(model, corpus, _texts, totals, schema)
+    with retrying_stalls(corpus.sparkSession):
+        return materialize(_evaluate(model, corpus, _texts, totals, schema))

@@ -5,6 +5,8 @@ bounded amount of data, first reduces its keys to the distinct ones. It then sen
 one message with that shard's keys as arrays. A shard is chosen by the hash of the whole key, so
 even a key on every line of the corpus costs just one array entry per block. Where there are so many
 blocks that even this could crowd a task, the shards of such keys take their messages in turns.
+
+Messages and their answers travel ``packed``. Stored tables hold plain arrays, which SQL can read.
 """
 
 from __future__ import annotations
@@ -17,7 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import flat, list_sizes, lists, one_row, single_rows
+from tillworks.llm.batches import (
+    PACKED,
+    flat,
+    lists,
+    one_row,
+    packed,
+    packed_sizes,
+    single_rows,
+    unpacked,
+)
 from tillworks.llm.inputs import WIDE_ROWS
 from tillworks.llm.turns import meet_in_turns, turns_needed, with_own_turn
 from tillworks.scratch import materialize
@@ -31,21 +42,30 @@ MESSAGES_PER_TURN = 1 << 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Return a stable argsort; by a far quicker plain sort, if positions fit beside the numbers."""
+    bits = len(numbers).bit_length()
+    if int(numbers.view(np.uint64).max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(numbers, kind="stable")
+    tagged = numbers << bits | np.arange(len(numbers))
+    tagged.sort()
+    return tagged & ((1 << bits) - 1)
+
+
 def distinct(keys: Arrays) -> tuple[Arrays, np.ndarray]:
-    """Return the distinct keys in order, and each key's place among them.
-
-    A key of several columns must not hold negative numbers.
-    """
-    code, *others = keys.values()
-    for column in others:
-        span = int(column.max(initial=0)) + 1
-        if (int(code.max(initial=0)) + 1) * span >= 2**63:
-            code = np.unique(code, return_inverse=True)[1]
-        code = code * span + column
-    codes, place = np.unique(code, return_inverse=True)
-    example = np.empty(len(codes), np.int64)
-    example[place] = np.arange(len(code))
-    return {name: column[example] for name, column in keys.items()}, place
+    """Return the distinct keys of 64-bit integers in order, and each key's place among them."""
+    last, *earlier = reversed(keys.values())
+    order = _stable_order(last)
+    for column in earlier:
+        order = order[_stable_order(column[order])]
+    ordered = {name: column[order] for name, column in keys.items()}
+    is_new = np.zeros(len(order), bool)
+    is_new[:1] = True
+    for column in ordered.values():
+        is_new[1:] |= column[1:] != column[:-1]
+    firsts, place = np.flatnonzero(is_new), np.empty_like(order)
+    place[order] = np.cumsum(is_new) - 1
+    return {name: column[firsts] for name, column in ordered.items()}, place
 
 
 def _sums(values: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -84,23 +104,31 @@ def _arrays(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
 
 
+def _message_schema(names: Sequence[str]) -> str:
+    return ", ".join(["block long", "shard long", *(f"{name} {PACKED}" for name in names)])
+
+
+def _for_sending(messages: pa.RecordBatch) -> pa.RecordBatch:
+    block, shard, *contents = messages.columns
+    return pa.record_batch([block, shard, *map(packed, contents)], messages.column_names)
+
+
 def send(
     blocks: DataFrame,
     contents: Callable[[Block], Arrays],
     keys: Sequence[str],
-    values: Mapping[str, str],
+    values: Sequence[str],
     shards: int,
 ) -> DataFrame:
-    """Turn each block's ``contents`` into messages; ``values`` gives the type of each to sum."""
+    """Turn each block's ``contents`` into messages, with the ``values`` summed per key."""
 
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
             columns = contents(block)
             routing = Routing({name: columns[name] for name in keys}, shards)
-            yield routing.messages(block, {name: columns[name] for name in values})
+            yield _for_sending(routing.messages(block, {name: columns[name] for name in values}))
 
-    types = {**dict.fromkeys(keys, "long"), **values}
-    return blocks.mapInArrow(messages, f"block long, shard long, {_arrays(types)}")
+    return blocks.mapInArrow(messages, _message_schema([*keys, *values]))
 
 
 def _added_up(
@@ -108,8 +136,8 @@ def _added_up(
 ) -> tuple[Arrays, Arrays]:
     """Sum by key in the order of the blocks, so that a repeated task rounds its sums alike."""
     messages = messages.sort_by("block")
-    found, place = distinct({name: flat(messages[name]) for name in keys})
-    return found, {name: _sums(flat(messages[name]), place) for name in summed}
+    found, place = distinct({name: unpacked(messages[name]) for name in keys})
+    return found, {name: _sums(unpacked(messages[name]), place) for name in summed}
 
 
 def _with_subtotals(messages: DataFrame, keys: Sequence[str], summed: Sequence[str]) -> DataFrame:
@@ -118,7 +146,7 @@ def _with_subtotals(messages: DataFrame, keys: Sequence[str], summed: Sequence[s
     def subtotal(received: pa.Table) -> pa.Table:
         found, sums = _added_up(received, keys, summed)
         turn, shard = (received[name][0].as_py() for name in ("turn", "shard"))
-        return pa.table(one_row(block=turn, shard=shard, **found, **sums))
+        return pa.table(_for_sending(one_row(block=turn, shard=shard, **found, **sums)))
 
     crowded = turns_needed(messages, "shard", MESSAGES_PER_TURN).where("turns > 1")
     queued = with_own_turn(messages, crowded, "shard", "block")
@@ -174,27 +202,27 @@ class ShardedTable:
         keys, values = self.keys, self.rows.drop("shard", *self.keys).columns
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            both = {name: np.concatenate([flat(shard[name]), flat(asked[name])]) for name in keys}
-            place, sizes = distinct(both)[1], list_sizes(asked[keys[0]])
+            both = {key: np.concatenate([flat(shard[key]), unpacked(asked[key])]) for key in keys}
+            place, sizes = distinct(both)[1], packed_sizes(asked[keys[0]])
             reply = asked.select(["block", "shard"])
             for name in values:
                 stored = flat(shard[name])
                 by_place = np.zeros(len(place), stored.dtype)
                 by_place[place[: len(stored)]] = stored
-                reply = reply.append_column(name, lists(by_place[place[len(stored) :]], sizes))
+                found = lists(by_place[place[len(stored) :]], sizes)
+                reply = reply.append_column(name, packed(found))
             return reply
 
-        schema = self.rows.select(F.col("shard").alias("block"), "shard", *values).schema
-        questions = send(blocks, keys_of, keys, {}, self.shards)
+        questions = send(blocks, keys_of, keys, [], self.shards)
         if blocks.count() > MESSAGES_PER_TURN:
             questions = materialize(questions)
             met = meet_in_turns(questions, self.rows, "shard", "block", MESSAGES_PER_TURN)
         else:
             met = questions.groupBy("shard").cogroup(self.rows.groupBy("shard"))
-        return met.applyInArrow(answer, schema)
+        return met.applyInArrow(answer, _message_schema(values))
 
 
 def received(answers: pa.Table, keys: Arrays, shards: int, names: Sequence[str]) -> Arrays:
     """Line up the answers that came back to a block with the ``keys`` that it asked for."""
     answers, place = answers.sort_by("shard"), Routing(keys, shards).place
-    return {name: flat(answers[name])[place] for name in names}
+    return {name: unpacked(answers[name])[place] for name in names}
